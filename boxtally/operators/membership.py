@@ -1,0 +1,20 @@
+"""Set membership with SQL's treatment of nulls."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def not_in(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
+    """The rows for which `key NOT IN (listed)` holds, `listed` having one column.
+
+    An empty list keeps every row. Otherwise null keys are dropped, and a null in the list drops
+    everything. Spark's own NOT IN broadcasts the list whatever its size; this is an ordinary
+    anti join, which is shuffled when the list is large.
+    """
+    listed = listed.toDF(key)
+    # Null for an empty list, else whether the list holds a null.
+    holds_null = listed.select(F.max(F.col(key).isNull())).scalar()
+    passes = holds_null.isNull() | (~holds_null & F.col(key).isNotNull())
+    return rows.where(passes).join(listed, key, "left_anti")

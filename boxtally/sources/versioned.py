@@ -1,0 +1,153 @@
+"""Tables that change in one atomic step, on plain files.
+
+A merge reads the rows it is about to replace, so an overwrite that stops midway would lose them
+for good. Here every write goes to a new folder and only counts once a small commit file lists
+it. A stop at any point leaves the previous version whole, and a job's progress marker is saved
+in the same step as its rows.
+
+    <root>/data/write=<id>/[<key>=<value>/...]part-*.parquet
+    <root>/commits/<version>.json
+
+A table has one writer at a time. Nothing is ever deleted: `superseded_folders` names what a
+retention job may remove.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from boxtally.sources import files
+from boxtally.sources.parquet import partition_counts, partition_folder
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    name: str
+    write_options: Mapping[str, Any] = field(default_factory=dict)
+    read_options: Mapping[str, Any] = field(default_factory=dict)
+
+
+PARQUET = FileFormat("parquet")
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One version: its live folders, and the notes that writers have left so far."""
+
+    version: int = 0
+    schema: dict | None = None
+    folders: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+class VersionedTable:
+    """A table under `root`. Partitions are named by their folder, such as 'season=2024'.
+
+    Partition values must be fit for a folder name as they are: numbers, dates or plain words.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_by: Sequence[str] = (),
+        file_format: FileFormat = PARQUET,
+    ) -> None:
+        self.spark = spark
+        self.root = root
+        self.partition_by = tuple(partition_by)
+        self._format = file_format
+        self._data = f"{root}/data"
+
+    def current(self) -> Commit:
+        """The newest commit; version 0 if there is none."""
+        names = files.matching(self.spark, f"{self.root}/commits", "*.json")
+        if not names:
+            return Commit()
+        return Commit(**json.loads(files.read_text(self.spark, f"{self.root}/commits/{names[-1]}")))
+
+    def exists(self) -> bool:
+        return self.current().version > 0
+
+    def note(self, name: str, default: Any = None) -> Any:
+        return self.current().notes.get(name, default)
+
+    def folders(self) -> list[str]:
+        """The folders that make up the current version, for readers outside Spark."""
+        return [f"{self._data}/{folder}" for folder in self.current().folders]
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that were replaced or never committed. Meaningful while no write is running."""
+        written = files.matching(self.spark, self._data, self._folder_pattern("write=*"))
+        unused = set(written) - set(self.current().folders)
+        return [f"{self._data}/{folder}" for folder in sorted(unused)]
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that `rows` fall into."""
+        found = partition_counts(rows, self.partition_by)
+        return {partition_folder(self.partition_by, values) for values in found}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Scan the current version, or some of its partitions. Later commits do not affect it."""
+        commit = self.current()
+        if commit.schema is None:
+            raise FileNotFoundError(f"no table has been committed at {self.root}")
+        schema = StructType.fromJson(commit.schema)
+        paths = [
+            f"{self._data}/{folder}"
+            for folder in commit.folders
+            if partitions is None or _partition_of(folder) in partitions
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.load(
+            paths, self._format.name, schema, basePath=self._data, **self._format.read_options
+        ).select(*schema.names)
+
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        """Make `rows` the whole table."""
+        self._commit(self.current(), [], rows, notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add `rows` without rewriting anything."""
+        self.replace_partitions(rows, (), **notes)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes: Any) -> None:
+        """Drop what `partitions` hold and add `rows`. No other file is touched."""
+        before = self.current()
+        kept = [folder for folder in before.folders if _partition_of(folder) not in partitions]
+        self._commit(before, kept, rows, notes)
+
+    def register(self, name: str) -> None:
+        """Point the catalog view `name` at the current version of an unpartitioned table."""
+        scans = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in self.folders())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {scans}")
+
+    def _folder_pattern(self, write: str) -> str:
+        return "/".join([write, *(f"{key}=*" for key in self.partition_by)])
+
+    def _commit(self, before: Commit, kept: list[str], rows: DataFrame, notes: dict) -> None:
+        version = before.version + 1
+        write = f"write=v{version}-{uuid.uuid4().hex[:12]}"
+        rows.write.save(
+            f"{self._data}/{write}",
+            self._format.name,
+            partitionBy=list(self.partition_by) or None,
+            **self._format.write_options,
+        )
+        written = files.matching(self.spark, self._data, self._folder_pattern(write))
+        commit = Commit(version, rows.schema.jsonValue(), kept + written, {**before.notes, **notes})
+        files.create_text(
+            self.spark, f"{self.root}/commits/{version:012d}.json", json.dumps(asdict(commit))
+        )
