@@ -12,7 +12,7 @@ def latest_amount(day: Column, amount: Column) -> Column:
     """A group's last `day` and its greatest 32-bit `amount` on that day, as a struct.
 
     Equal to `max(struct(day, amount))` on rows without nulls. A struct makes Spark sort every
-    input row by the group key; the pair packed into one bigint is hashed, three times faster.
+    input row by the group key, while the pair packed into one bigint is hashed.
     """
     packed = F.max(
         F.shiftleft(F.unix_date(day).cast("bigint"), 32) + (amount.cast("bigint") + _INT_OFFSET)
@@ -21,3 +21,18 @@ def latest_amount(day: Column, amount: Column) -> Column:
         F.date_from_unix_date(F.shiftright(packed, 32).cast("int")).alias("day"),
         (packed.bitwiseAND(2**32 - 1) - _INT_OFFSET).cast("int").alias("amount"),
     )
+
+
+def score_total(score: Column) -> Column:
+    """The sum of scores, equal to the last bit in whatever order they are added.
+
+    Ranks depend on that: two equal sets of scores must tie. A score is whole dollars times a
+    32-bit multiplier, so its whole part and its short fraction each add up without rounding.
+    """
+    whole = F.rint(score)
+    return F.sum(whole) + F.sum(score - whole)
+
+
+def ratio(numerator: Column, denominator: Column) -> Column:
+    """The quotient, or null unless the denominator is positive."""
+    return F.when(denominator > 0, F.try_divide(numerator, denominator))

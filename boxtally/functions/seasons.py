@@ -12,9 +12,9 @@ PLAYOFFS = "Playoffs"
 SEASON_TYPE_FOLDERS = {REGULAR_SEASON: "regular_season", PLAYOFFS: "playoffs"}
 
 
-def season_label(season: int) -> str:
+def season_label(season: Column) -> Column:
     """The label of the season that starts in a year: 1999 gives '1999-00'."""
-    return f"{season}-{(season + 1) % 100:02d}"
+    return F.concat_ws("-", season, F.right((season + 1).cast("string"), F.lit(2)))
 
 
 def first_year(label: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,13 +12,21 @@ from pyspark.sql import types as T
 # Cell texts that readers of a publication take for a missing value.
 MISSING_MARKERS = ("nan", "None")
 
+# The accented letters of Latin-1 and Latin Extended-A, with their base letters.
+_BASE_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, range(0xC0, 0x180))
+    if letter.islower() and not unicodedata.is_normalized("NFD", letter)
+}
+
 
 def cell_text(value: Column, data_type: T.DataType) -> Column:
     """Render a value for a published sheet. Timestamps show their day; NaN is missing."""
     if isinstance(data_type, T.StringType):
         return F.when(~value.isin(*MISSING_MARKERS), value)
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return F.when(~F.isnan(value), F.replace(value.cast("string"), F.lit("Infinity"), F.lit("inf")))
+        text = F.replace(value.cast("string"), F.lit("Infinity"), F.lit("inf"))
+        return F.when(~F.isnan(value), text)
     if isinstance(data_type, T.TimestampNTZType):
         return value.cast("date").cast("string")
     return value.cast("string")
@@ -28,6 +37,12 @@ def plain_form(title: Column) -> Column:
     return F.lower(F.trim(title))
 
 
+def bare_form(title: Column) -> Column:
+    """Only the letters and digits of a title, in lower case and without accents."""
+    letters = F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}]", "")
+    return F.translate(letters, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, so that look-alike letters of other scripts stay different."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

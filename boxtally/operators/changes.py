@@ -15,13 +15,12 @@ from boxtally.workspace import materialize
 def version_calendar(rows: DataFrame, group: Sequence[str], version: str) -> DataFrame:
     """Each group's distinct versions, with the `previous` and the `following` one."""
     in_order = Window.partitionBy(*group).orderBy(version)
-    calendar = (
+    return (
         rows.select(*group, version)
         .distinct()
         .withColumn("previous", F.lag(version).over(in_order))
         .withColumn("following", F.lead(version).over(in_order))
     )
-    return materialize(calendar, "versions")
 
 
 def changes_between_versions(
@@ -42,7 +41,7 @@ def changes_between_versions(
     Each row is sent to the two comparisons it takes part in, and one aggregation lines them up:
     a single shuffle, before which copies are already combined.
     """
-    calendar = version_calendar(rows, group, version)
+    calendar = materialize(version_calendar(rows, group, version), "versions")
     comparable = calendar.where(F.coalesce("previous", "following").isNotNull())
     counted = rows.withColumn("counts", F.lit(True) if counts is None else counts)
     sides = (

@@ -26,10 +26,10 @@ def merge_into(
 
     `delivery` has the table's columns, and `combine` folds such rows to one per key. If that fold
     ignores order and repeats, so does the table. Only partitions that gain or hold a delivered
-    key are rewritten, and the commit lists them in its note `rewritten`.
+    key are rewritten.
     """
     if not table.exists():
-        table.replace(clustered(combine(delivery), table.partition_by), rewritten=None, **notes)
+        table.replace(clustered(combine(delivery), table.partition_by), **notes)
         return
     delivered = materialize(combine(delivery), "delivery")
     affected = delivered.select(*table.partition_by)
@@ -39,9 +39,16 @@ def merge_into(
         affected = affected.union(known.select(*table.partition_by))
     touched = table.partitions_of(affected)
     merged = combine(table.read(touched).unionByName(delivered))
-    table.replace_partitions(
-        clustered(merged, table.partition_by), touched, rewritten=sorted(touched), **notes
-    )
+    table.replace_partitions(clustered(merged, table.partition_by), touched, **notes)
+
+
+def not_yet_stored(table: VersionedTable, delivery: DataFrame) -> DataFrame:
+    """The distinct rows of `delivery` that the table lacks. Only their partitions are read."""
+    if not table.exists():
+        return delivery.distinct()
+    stored = table.read(table.partitions_of(delivery)).select(*delivery.columns)
+    # Copies are folded before the anti join, where they would all meet in one task.
+    return delivery.distinct().subtract(stored)
 
 
 def arrived_between(column: str, start: date | None, end: date | None) -> Column:

@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxtally.operators.slices import SlicedWindow, magnitude_slice
+from boxtally.operators.slices import SlicedWindow, preceding, total
 
 
 def top_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int, ties: bool = False
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    count: int,
+    ties: bool = False,
 ) -> DataFrame:
     """The first `count` rows of each group, numbered in `place`; with `ties`, sharing places.
 
@@ -27,41 +31,45 @@ def newest(rows: DataFrame, keys: Sequence[str], version: str = "fetched_at") ->
     return top_rows(rows, keys, [F.desc(version)], 1).drop("place")
 
 
-def value_levels(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct `value`: how many rows are `level` with it and how many `above` it.
+def with_rank(
+    rows: DataFrame, group: Sequence[str], member: str, value: str, name: str, sliced: bool
+) -> DataFrame:
+    """Add the column `name`: 1 plus the number of the group's members with a greater `value`.
 
-    Ties are counted before the shuffle, and the distinct values are accumulated in slices.
+    When `sliced`, even the members that share one value are spread over several tasks.
     """
-    levels = (
-        rows.groupBy(*group, value)
-        .agg(F.count("*").alias("level"))
-        .withColumn("slice", -magnitude_slice(F.col(value)))
-    )
-    window = SlicedWindow(group, "slice", F.desc(value))
+    window = SlicedWindow(group, [F.desc(value), member], sliced)
+    by_value = Window.partitionBy(*window.keys).orderBy(F.desc(value))
+    ranked = window.cut(rows).withColumn(name, F.rank().over(by_value).cast("bigint"))
+    if not sliced:
+        return ranked
+
+    # A slice may begin in the middle of a tie, which has its rank from the slice it began in.
+    last_tie = F.struct("least", (F.col("above") + F.col("least_rank")).alias("rank"))
     carried = window.carry_in(
-        levels, {"rows": F.sum("level")}, {"in_higher_slices": F.sum("rows").over(window.earlier_slices)}
+        ranked,
+        {"members": F.count("*"), "least": F.min(value), "least_rank": F.max(name)},
+        {
+            "above": F.zeroifnull(F.sum("members").over(preceding(window.across))),
+            "open_tie": F.min(last_tie).over(preceding(window.across)),
+        },
+    )
+    rank = F.when(F.col(value) == F.col("open_tie.least"), F.col("open_tie.rank")).otherwise(
+        F.zeroifnull("above") + F.col(name)
     )
-    above = F.zeroifnull("in_higher_slices") + F.zeroifnull(F.sum("level").over(window.earlier_inside))
-    return carried.select(*group, value, "level", above.alias("above"))
+    return carried.select(*rows.columns, rank.alias(name))
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the column `name`: 1 plus the number of the group's rows with a greater `value`.
+def with_middle_flag(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Flag the middle row of each group in `order`, or the middle two of an even count.
 
-    `rows` is read more than once. Materialize it if it is costly, or if `value` is a
-    floating-point sum, which may differ in its last bit between two computations.
+    Their mean is the exact median, found without gathering the values as `median()` does.
     """
-    ranks = value_levels(rows, group, value).select(*group, value, (F.col("above") + 1).alias(name))
-    return rows.join(ranks, [*group, value]).select(*rows.columns, name)
-
-
-def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's median of `value` as `name`, without gathering the values as `median()` does."""
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("size"))
-    half = F.col("size") / 2
-    middle = (
-        value_levels(rows, group, value)
-        .join(sizes, list(group))
-        .where((F.col("above") <= half) & (F.col("above") + F.col("level") >= half))
-    )
-    return middle.groupBy(*group).agg(F.avg(value).alias(name))
+    window = SlicedWindow(group, order, sliced=True)
+    slices = window.cut(rows)
+    sizes = slices.groupBy(*group).agg(F.count("*").alias("members"))
+    numbered = window.with_earlier(slices, before=total(F.lit(1))).join(sizes, list(group))
+    after = F.col("members") - F.col("before") - 1
+    return numbered.select(*rows.columns, (F.abs(F.col("before") - after) <= 1).alias(name))

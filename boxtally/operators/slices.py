@@ -1,52 +1,135 @@
-"""Ordered windows that never put a whole group into one task.
+"""Ordered windows that never put a dominant group into one task.
 
 `Window.partitionBy(group)` sorts each group in a single task, so one dominant group sets the
-pace of the job. Here a group is cut into consecutive slices. Window functions run inside each
-slice, and what they need from earlier slices is carried in from one summary row per slice.
+pace of the job. Where there is such a group, the rows are cut into slices of equal size by range
+partitioning. Window functions then run inside each slice, and what they need from earlier slices
+is carried in from one summary row per slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Slices per factor of e in `magnitude_slice`: each spans under 1% of its values' size.
-SLICES_PER_E_FOLD = 128
+from boxtally.workspace import materialize
+
+
+def preceding(window: WindowSpec, rows: int | None = None) -> WindowSpec:
+    """The frame of all rows before the current one, or of the last `rows` of them."""
+    return window.rowsBetween(-rows if rows else Window.unboundedPreceding, -1)
+
+
+@dataclass(frozen=True)
+class Fold:
+    """A summary of the rows before each row.
+
+    `over_earlier` folds a column over a window's earlier rows, and `merge` joins the folds of two
+    stretches of rows, either of which may be null for an empty stretch.
+    """
+
+    value: Column
+    over_earlier: Callable[[Column, WindowSpec], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def total(value: Column) -> Fold:
+    """The sum of the earlier values; 0 if there are none."""
+    return Fold(
+        value,
+        lambda column, window: F.zeroifnull(F.sum(column).over(preceding(window))),
+        lambda first, second: F.zeroifnull(first) + F.zeroifnull(second),
+    )
+
+
+def least(value: Column) -> Fold:
+    """The smallest of the earlier values."""
+    return Fold(value, lambda column, window: F.min(column).over(preceding(window)), F.least)
+
+
+def previous(value: Column) -> Fold:
+    """The value of the row before. `value` must not be null."""
+    return Fold(
+        value,
+        lambda column, window: F.lag(column).over(window),
+        lambda first, second: F.coalesce(second, first),
+    )
+
+
+def recent(value: Column, count: int) -> Fold:
+    """An array of the values of the `count` rows before, nulls included."""
+
+    def tail(values: Column) -> Column:
+        return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
+
+    return Fold(
+        F.array(value),
+        lambda column, window: tail(
+            F.flatten(F.collect_list(column).over(preceding(window, count)))
+        ),
+        lambda first, second: F.coalesce(tail(F.concat(first, second)), second),
+    )
 
 
 class SlicedWindow:
-    """Window specs for rows ordered by the column `slice_by`, then by `order`, within `group`.
+    """Rows in `order` within `group`; plain Spark windows unless `sliced`.
 
-    `slice_by` must have a bounded number of values, as days or `magnitude_slice` have, and
-    neither it nor the group columns may be null.
+    `order` must tell a group's rows apart, and the group columns must not be null.
     """
 
-    def __init__(self, group: Sequence[str], slice_by: str, *order: str | Column) -> None:
-        self.keys = [*group, slice_by]
+    def __init__(self, group: Sequence[str], order: Sequence[str | Column], sliced: bool) -> None:
+        self.group = list(group)
+        self.sliced = sliced
+        self.keys = [*group, "slice"] if sliced else list(group)
         self.inside = Window.partitionBy(*self.keys).orderBy(*order)
-        self.earlier_inside = self.inside.rowsBetween(Window.unboundedPreceding, -1)
-        self.across = Window.partitionBy(*group).orderBy(slice_by)
-        self.earlier_slices = self.across.rowsBetween(Window.unboundedPreceding, -1)
+        self.across = Window.partitionBy(*group).orderBy("slice")
+        self._sort_key = [*group, *order]
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Give each row its slice. The result is written, as range bounds differ between runs."""
+        if not self.sliced:
+            return rows
+        ranges = rows.repartitionByRange(*self._sort_key)
+        return materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")
+
+    def with_earlier(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add one column per fold to rows that have been `cut`."""
+        folded = rows.withColumns(
+            {name: fold.over_earlier(fold.value, self.inside) for name, fold in folds.items()}
+        )
+        if not self.sliced:
+            return folded
+        summary, carried, merged = {}, {}, {}
+        for name, fold in folds.items():
+            summary[name] = F.max_by(fold.merge(F.col(name), fold.value), "place_in_slice")
+            carried[f"carried_{name}"] = fold.over_earlier(F.col(name), self.across)
+            merged[name] = fold.merge(F.col(f"carried_{name}"), F.col(name))
+        numbered = folded.withColumn("place_in_slice", F.row_number().over(self.inside))
+        return self.carry_in(numbered, summary, carried).withColumns(merged).select(*folded.columns)
+
+    def with_count_up_to(self, rows: DataFrame, day: str, offset: int, name: str) -> DataFrame:
+        """Add the number of the group's rows whose `day` is at most this row's plus `offset`."""
+        by_day = Window.partitionBy(*self.group).orderBy(day)
+        reach = by_day.rangeBetween(Window.unboundedPreceding, offset)
+        if not self.sliced:
+            return rows.withColumn(name, F.count("*").over(reach))
+        days = rows.groupBy(*self.group, day).agg(F.count("*").alias(name))
+        counts = days.withColumn(name, F.zeroifnull(F.sum(name).over(reach)))
+        return rows.join(counts, [*self.group, day])
 
     def carry_in(
         self, rows: DataFrame, summary: Mapping[str, Column], carried: Mapping[str, Column]
     ) -> DataFrame:
         """Aggregate each slice to `summary`, and join the columns `carried` back to its rows.
 
-        `carried` are window functions of the summary over `across` or `earlier_slices`. `rows`
-        is read twice, so it should be cheap to read.
+        `carried` are window functions over `across` of the summary and of each other. They are
+        null in a group's first slice, which leaves at most one row per range partition to join.
         """
-        slices = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in summary.items()))
-        carry = slices.select(*self.keys, *(value.alias(name) for name, value in carried.items()))
-        return rows.join(carry, self.keys)
-
-
-def magnitude_slice(value: Column) -> Column:
-    """A slice number that never falls as `value` rises, without a pass over the data.
-
-    Slices are logarithmic, so all 64-bit values fall into about eleven thousand of them.
-    """
-    number = value.cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * SLICES_PER_E_FOLD)
+        slices = rows.groupBy(*self.keys).agg(*(summary[name].alias(name) for name in summary))
+        for name, value in carried.items():
+            slices = slices.withColumn(name, value)
+        continued = slices.withColumn("continues", F.row_number().over(self.across) > 1)
+        carry = continued.where("continues").select(*self.keys, *carried)
+        return rows.join(F.broadcast(carry), self.keys, "left")

@@ -9,19 +9,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from boxtally.sources import files
+from boxtally.sources.literals import small_table
 
-FOOTER_SCHEMA = "path string, row_count bigint, columns array<string>"
+FOOTER_SCHEMA = "path string, row_count bigint, columns array<string>, schema_json string"
 
 
 def read_footers(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """One row per file matching `pattern`: its `path`, `row_count` and top-level `columns`.
+    """One row per file matching `pattern`: its `path`, `row_count`, `columns` and `schema_json`.
 
     No data page is read. The storage must be one that Arrow can open (local, S3, GCS, HDFS, Azure).
     """
     if not files.matching(spark, root, pattern):
-        return spark.createDataFrame([], FOOTER_SCHEMA)
+        return small_table(spark, [], FOOTER_SCHEMA)
     listing = spark.read.format("binaryFile").load(f"{root}/{pattern}")
     return listing.select(F.col("_metadata.file_path")).mapInArrow(_describe_files, FOOTER_SCHEMA)
 
@@ -30,14 +32,16 @@ def _describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         uris = batch.column(0).to_pylist()
         footers = [_read_footer(uri) for uri in uris]
+        schemas = [
+            from_arrow_schema(footer.schema.to_arrow_schema(), prefer_timestamp_ntz=True)
+            for footer in footers
+        ]
         yield pa.record_batch(
             {
                 "path": pa.array([unquote(uri) for uri in uris], pa.string()),
                 "row_count": pa.array([footer.num_rows for footer in footers], pa.int64()),
-                "columns": pa.array(
-                    [footer.schema.to_arrow_schema().names for footer in footers],
-                    pa.list_(pa.string()),
-                ),
+                "columns": pa.array([schema.names for schema in schemas], pa.list_(pa.string())),
+                "schema_json": pa.array([schema.json() for schema in schemas], pa.string()),
             }
         )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxtally.sources import files
+from boxtally.sources.literals import small_table
 
 PartitionCounts = dict[tuple, int]
 
@@ -17,14 +18,17 @@ class RowCountError(RuntimeError):
     """Storage does not hold the rows that were delivered to it."""
 
 
-def save_table(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
+def save_table(
+    rows: DataFrame, out_dir: str, name: str, partition_by: str | None = None
+) -> DataFrame:
     """Replace the table `name` under `out_dir`, and return a scan of it.
 
     For tables that a rerun rebuilds. Use a `VersionedTable` where readers must never find the
     table half written.
     """
     path = f"{out_dir}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -48,10 +52,23 @@ def replace_partitions(rows: DataFrame, root: str, keys: Sequence[str]) -> None:
     )
 
 
+def replace_partitions_checked(
+    rows: DataFrame, root: str, keys: Sequence[str], delivered: PartitionCounts
+) -> DataFrame:
+    """`replace_partitions`, verified against the `delivered` counts. Returns a scan of the table."""
+    replace_partitions(rows, root, keys)
+    stored = read_partitioned(rows.sparkSession, root, rows.schema)
+    if delivered:
+        leading = [partition[0] for partition in delivered]
+        touched = stored.where(F.col(keys[0]).between(min(leading), max(leading)))
+        check_counts(delivered, partition_counts(touched, keys), root)
+    return stored
+
+
 def read_partitioned(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Scan a partitioned table with its columns in the order of `schema`; empty if unwritten."""
     if not files.exists(spark, root):
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(root).select(*schema.names)
 
 

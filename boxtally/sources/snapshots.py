@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxtally.sources import files
+from boxtally.sources.literals import small_table
 from boxtally.sources.parquet import replace_partitions
 from boxtally.sources.tables import MissingColumnsError, schema_of
 
@@ -28,6 +29,11 @@ SOURCE_HEADERS = {
 _ABSENT = "\U0010ffff\U0010fffe"
 
 
+def file_pattern(year: int | None = None) -> str:
+    """The glob for the data files of the lake, or of one release year."""
+    return f"release_year={'*' if year is None else year}/scraped_date=*/*.parquet"
+
+
 def write_snapshot_lake(snapshots: DataFrame, root: str) -> None:
     """Store snapshots under their source headers, replacing the scrapes they belong to."""
     replace_partitions(snapshots.withColumnsRenamed(SOURCE_HEADERS), root, FOLDER_KEYS)
@@ -42,10 +48,10 @@ def read_snapshot_lake(spark: SparkSession, root: str, year: int | None = None)
     """
     if not files.exists(spark, root):
         raise FileNotFoundError(f"no snapshot lake at {root}")
-    pattern = f"release_year={'*' if year is None else year}/scraped_date=*/*.parquet"
+    pattern = file_pattern(year)
     found = files.matching(spark, root, pattern)
     if not found:
-        return spark.createDataFrame([], f"{schema_of('chart_snapshots')}, source_file string")
+        return small_table(spark, [], f"{schema_of('chart_snapshots')}, source_file string")
     for folder in {path.rpartition("/")[0] for path in found}:
         _check_folder_date(folder)
 

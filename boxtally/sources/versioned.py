@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from boxtally.sources import files
+from boxtally.sources.literals import small_table
 from boxtally.sources.parquet import partition_counts, partition_folder
 
 
@@ -39,11 +40,12 @@ PARQUET = FileFormat("parquet")
 
 @dataclass(frozen=True)
 class Commit:
-    """One version: its live folders, and the notes that writers have left so far."""
+    """One version: its live folders, the partitions it changed and the notes left so far."""
 
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
+    changed: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -83,6 +85,10 @@ class VersionedTable:
     def note(self, name: str, default: Any = None) -> Any:
         return self.current().notes.get(name, default)
 
+    def last_written(self) -> list[str]:
+        """The partitions that the newest commit added to, replaced or emptied."""
+        return self.current().changed
+
     def folders(self) -> list[str]:
         """The folders that make up the current version, for readers outside Spark."""
         return [f"{self._data}/{folder}" for folder in self.current().folders]
@@ -110,7 +116,7 @@ class VersionedTable:
             if partitions is None or _partition_of(folder) in partitions
         ]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema)
         return self.spark.read.load(
             paths, self._format.name, schema, basePath=self._data, **self._format.read_options
         ).select(*schema.names)
@@ -147,7 +153,9 @@ class VersionedTable:
             **self._format.write_options,
         )
         written = files.matching(self.spark, self._data, self._folder_pattern(write))
-        commit = Commit(version, rows.schema.jsonValue(), kept + written, {**before.notes, **notes})
+        folders = kept + written
+        changed = sorted({_partition_of(folder) for folder in set(folders) ^ set(before.folders)})
+        commit = Commit(version, rows.schema.jsonValue(), folders, changed, before.notes | notes)
         files.create_text(
             self.spark, f"{self.root}/commits/{version:012d}.json", json.dumps(asdict(commit))
         )

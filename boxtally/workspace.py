@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from boxtally.sources import files
 
@@ -39,7 +40,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a working table, and return a scan of that table.
 
     This cuts the lineage as `checkpoint()` does. In addition later steps read only the columns
@@ -48,10 +49,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, which in the same pass also computes the aggregate `measure`."""
+    observed = Observation()
+    stored = materialize(rows.observe(observed, measure.alias("measure")), label)
+    return stored, observed.get["measure"]
+
+
 def discard_working_folders(spark: SparkSession) -> None:
     """Remove the folders that `new_folder` named in this process, once no result reads them."""
     while _made_here:
