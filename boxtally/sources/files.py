@@ -21,14 +21,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The paths under `root` that match a glob pattern, relative to `root` and sorted."""
     filesystem, hadoop_pattern = locate(spark, f"{root}/{pattern}")
-    found = filesystem.globStatus(hadoop_pattern)
-    if found is None:
-        return []
-    # Joined inside the JVM: fetching the paths one by one takes several round trips each.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
+    found = [status.getPath().toString() for status in filesystem.globStatus(hadoop_pattern) or ()]
     depth = pattern.count("/") + 1
-    return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n") if path)
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
