@@ -16,22 +16,21 @@ _NUMBER_TEXT = rf"^\s*{_DECIMAL}\s*\z"
 _FLOAT_TEXT = rf"^\s*({_DECIMAL}|(?i:[+-]?inf(inity)?|nan))\s*\z"
 _DATE_TEXT = rf"^\s*(\d{{4}}([-/])\d\d?\2\d\d?)([ T]{_TIME})?\s*\z"
 
-# Per integer type: how many digits always fit, and a magnitude that never does.
-_INTEGER_LIMITS = {"int": (9, 2.2e9), "bigint": (18, 1e19)}
-
 
 def whole_number(text: Column, int_type: str = "bigint") -> Column:
     """Read a decimal number and round it half away from zero; null if unreadable or too large."""
-    safe_digits, too_large = _INTEGER_LIMITS[int_type]
+    # Plain digits, by far the usual case, need neither the pattern nor decimal arithmetic.
+    has_digits_at_both_ends = text.between("0", ":") & F.right(text, F.lit(1)).between("0", "9")
+    plain = F.when(has_digits_at_both_ends, text.try_cast("bigint"))
+
+    # The magnitude keeps exponents such as 1e-999999999 away from the decimal arithmetic.
     magnitude = F.abs(text.try_cast("double"))
-    # Plain digits, by far the usual case, skip the decimal arithmetic. The magnitude tests
-    # keep exponents such as 1e-999999999 away from it too.
-    return (
-        F.when(text.rlike(rf"^\d{{1,{safe_digits}}}\z"), text.cast(int_type))
-        .when(~text.rlike(_NUMBER_TEXT), None)
+    rounded = (
+        F.when(~text.rlike(_NUMBER_TEXT), None)
         .when(magnitude < 0.1, 0)
-        .when(magnitude < too_large, text.try_cast("decimal(20,0)").try_cast(int_type))
+        .when(magnitude < 1e19, text.try_cast("decimal(20,0)").try_cast("bigint"))
     )
+    return F.coalesce(plain, rounded).try_cast(int_type)
 
 
 def money(column: str, int_type: str = "bigint") -> Column:

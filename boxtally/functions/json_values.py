@@ -23,11 +23,11 @@ def as_number(value: Column) -> Column:
 
 def as_whole_number(value: Column, int_type: str) -> Column:
     """A number without a fraction, however it is written: 101, 101.0 and 1.01e2 are all 101."""
-    stored = F.schema_of_variant(value)
+    stored, number = F.schema_of_variant(value), value.try_cast("double")
     is_whole = (
         (stored == "BIGINT")
         | stored.like("DECIMAL(%,0)")
-        | ((stored == "DOUBLE") & (value.try_cast("double") % 1 == 0))
+        | ((stored == "DOUBLE") & (number % 1 == 0) & (number < 2.0**63))
     )
     return F.when(is_whole, value.try_cast(int_type))
 

@@ -12,8 +12,8 @@ TASK_ROWS = "spark.boxtally.taskRows"
 
 
 def hot_group_rows(spark: SparkSession) -> int:
-    """The size up to which a group is never worth splitting for a window."""
-    return int(spark.conf.get(HOT_GROUP_ROWS, "100000"))
+    """The size up to which one task sorts or writes a group sooner than it could be split."""
+    return int(spark.conf.get(HOT_GROUP_ROWS, "500000"))
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ on how often a path crosses between blocks, not on how long it is.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from boxtally import limits
 from boxtally.workspace import materialize, materialize_measuring
 
+# Range partitions are only about equal, so they are aimed below the size of a block.
+_BLOCK_FILL = 0.8
+
 _UNREACHED = np.iinfo(np.int64).max // 2
 
 
@@ -33,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = edges.select(
             "a", "b", *(F.xxhash64(end, F.lit(attempt)).alias(f"{end}_priority") for end in "ab")
         )
-        blocks, is_whole = _in_blocks(ranked, ["a", "b"])
+        blocks, is_whole = _in_blocks(ranked)
         roots = (
             blocks.groupBy("block")
             .applyInArrow(_block_components, "vertex string, root string, priority bigint")
@@ -58,7 +62,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, locality: Sequence[str
     results are null where no source can be reached. Edges that are close in the columns `locality`
     share a block; that affects only the number of passes.
     """
-    blocks, is_whole = _in_blocks(edges, [*locality, "a", "b"], keep=["a", "b"])
+    blocks, is_whole = _in_blocks(edges.select("a", "b", *locality), locality)
     label = F.when(F.col("distance").isNotNull(), F.struct("distance", "source"))
     ends = blocks.select("block", F.explode(F.array("a", "b")).alias("vertex"))
     seeds = ends.join(sources, "vertex").distinct().withColumn("distance", F.lit(0).cast("bigint"))
@@ -82,20 +86,21 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, locality: Sequence[str
     return best.select("vertex", "best.*")
 
 
-def _in_blocks(
-    edges: DataFrame, order: Sequence[str], keep: Sequence[str] = ("*",)
-) -> tuple[DataFrame, bool]:
+def _in_blocks(edges: DataFrame, locality: Sequence[str] = ()) -> tuple[DataFrame, bool]:
     """Write edges with the number of their `block`, and tell whether there is only one.
 
-    A block is a stretch of `order` that one task can hold, so a hub's edges can span many.
+    A block is a stretch of the sorted edges that one task can hold, so a hub's edges can span many.
     """
-    size = limits.task_rows(edges.sparkSession)
-    numbered = (
-        edges.repartitionByRange(*order)
+    size, order = limits.task_rows(edges.sparkSession), [*locality, "a", "b"]
+    edges, total = materialize_measuring(edges, "edges", F.count("*"))
+    if total <= size:
+        return edges.drop(*locality).withColumn("block", F.lit(0).cast("bigint")), True
+    blocks = (
+        edges.repartitionByRange(math.ceil(total / (size * _BLOCK_FILL)), *order)
         .sortWithinPartitions(*order)
-        .select(*keep, F.expr(f"monotonically_increasing_id() div {size}").alias("block"))
+        .withColumn("block", F.expr(f"monotonically_increasing_id() div {size}"))
     )
-    return materialize_measuring(numbered, "edges", F.min("block").eqNullSafe(F.max("block")))
+    return materialize(blocks.drop(*locality), "blocks"), False
 
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 def _spread_in_blocks(blocks: DataFrame, seeds: DataFrame) -> DataFrame:
     return (
         blocks.groupBy("block")
-        .cogroup(seeds.groupBy("block"))
+        .cogroup(seeds.withColumnRenamed("block", "seeded_block").groupBy("seeded_block"))
         .applyInArrow(_block_paths, "block bigint, vertex string, distance bigint, source bigint")
     )
 

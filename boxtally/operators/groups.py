@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from boxtally import limits
 from boxtally.workspace import materialize, materialize_measuring
 
+SAMPLE_ROWS = 200_000
+
 
 def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether some group is large, and larger than an even share of a shuffle."""
+    """Whether some group of a stored table is large, and larger than an even share of a shuffle.
+
+    The sizes are estimated from a sample, so the check shuffles little however big the table is.
+    Its answer only chooses a plan.
+    """
     spark = rows.sparkSession
-    largest, everything = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
-    even_share = (everything or 0) / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (largest or 0) > max(limits.hot_group_rows(spark), even_share)
+    large, size = limits.hot_group_rows(spark), rows.count()
+    if size <= large:
+        return False
+    fraction = min(1.0, SAMPLE_ROWS / size)
+    sampled = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
+    largest = sampled.agg(F.max("count")).first()[0] / fraction
+    return largest > max(large, size / int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def split_oversized(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

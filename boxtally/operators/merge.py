@@ -24,9 +24,9 @@ def merge_into(
 ) -> None:
     """Insert the new keys of `delivery` and update the known ones, in one commit.
 
-    `delivery` has the table's columns, and `combine` folds such rows to one per key. If that fold
-    ignores order and repeats, so does the table. Only partitions that gain or hold a delivered
-    key are rewritten.
+    `combine` folds delivered rows, and likewise the table's own, to one table row per key. If that
+    fold ignores order and repeats, so does the table. Only partitions that gain or hold a
+    delivered key are rewritten.
     """
     if not table.exists():
         table.replace(clustered(combine(delivery), table.partition_by), **notes)

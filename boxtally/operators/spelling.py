@@ -61,7 +61,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
 def within_edits(
     probes: DataFrame, candidates: DataFrame, edits: int, crowded: int = CROWDED_BUCKET
 ) -> DataFrame:
-    """Every `probe` and `candidate` at a Levenshtein `distance` up to `edits` (1 or 2), once or more.
+    """Every `probe` and `candidate` at an edit `distance` up to `edits` (1 or 2), once or more.
 
     Both inputs are one column of distinct texts. A candidate is filed under each way of hiding
     `edits` of its pieces, and a probe looks up each way in which it could be such a candidate with

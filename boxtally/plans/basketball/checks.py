@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.rules import names_of_true
-from boxtally.plans.basketball.logs import PLAYER_SEASON, TEAM_LINE, player_lines, team_lines
+from boxtally.plans.basketball.logs import (
+    MAIN_COUNTS,
+    PLAYER_SEASON,
+    TEAM_LINE,
+    player_lines,
+    team_lines,
+)
+from boxtally.registry import job
 from boxtally.sources.parquet import save_table
 from boxtally.sources.tables import BOX_SCORE_COUNTS, read_table
 from boxtally.workspace import output_folder
 
-RECONCILED = ("pts", "reb", "ast")
-
 
 def with_broken_rules(lines: DataFrame, index: DataFrame) -> DataFrame:
     """Add `broken_rules` to player lines. A comparison with an unknown value breaks no rule."""
@@ -33,6 +38,7 @@ def with_broken_rules(lines: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+@job
 def player_log_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -60,22 +66,23 @@ def player_log_validation(
     )
 
 
+@job
 def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the team games in which the player lines and the team's line disagree."""
     teams = team_lines(spark, data_dir).select(
         *TEAM_LINE,
         F.lit(True).alias("has_team_row"),
-        *(F.col(name).alias(f"team_{name}") for name in RECONCILED),
+        *(F.col(name).alias(f"team_{name}") for name in MAIN_COUNTS),
     )
     players = (
         player_lines(spark, data_dir)
         .groupBy(*TEAM_LINE)
         .agg(
             F.count("*").alias("player_rows"),
-            *(F.sum(name).alias(f"player_{name}") for name in RECONCILED),
+            *(F.sum(name).alias(f"player_{name}") for name in MAIN_COUNTS),
         )
     )
-    agreements = (F.col(f"team_{name}").eqNullSafe(F.col(f"player_{name}")) for name in RECONCILED)
+    agreements = (F.equal_null(f"team_{name}", f"player_{name}") for name in MAIN_COUNTS)
     issue = (
         F.when(F.col("has_team_row").isNull(), "no_team_row")
         .when(F.col("player_rows").isNull(), "no_player_rows")
@@ -87,7 +94,7 @@ def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             *TEAM_LINE,
             issue.alias("issue"),
             F.zeroifnull("player_rows").alias("player_rows"),
-            *(f"{side}_{name}" for name in RECONCILED for side in ("team", "player")),
+            *(f"{side}_{name}" for name in MAIN_COUNTS for side in ("team", "player")),
         )
         .where(F.col("issue").isNotNull())
     )

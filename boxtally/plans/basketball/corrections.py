@@ -11,56 +11,53 @@ from pyspark.sql import functions as F
 from boxtally.functions.seasons import first_year
 from boxtally.operators.changes import changes_between_versions
 from boxtally.operators.merge import deliveries, merge_into
-from boxtally.plans.basketball.logs import PLAYER_LINE
+from boxtally.plans.basketball.logs import MAIN_COUNTS, PLAYER_LINE
+from boxtally.registry import job
 from boxtally.sources.tables import read_table
 from boxtally.sources.versioned import VersionedTable
 from boxtally.workspace import output_folder
 
 DELIVERY_CUTOFFS = (date(2025, 4, 1),)
-COMPARED = ["pts", "reb", "ast"]
-LINE_VALUES = ["player_name", "team_id", "season_year", "season_type", "game_date", "mins", *COMPARED]
-RECEIPT = [*PLAYER_LINE, "fetched_at"]
+LINE_DETAILS = ["player_name", "team_id", "season_year", "season_type", "game_date", "mins"]
 
 
-def decade() -> Column:
-    """The partition of a line. Later fetches cover recent seasons, so old decades stay as stored."""
-    season = F.zeroifnull(first_year(F.col("season_year")))
-    return (season - season % 10).alias("decade")
+def season_partition() -> Column:
+    """The partition of a stored line. A fetch covers few seasons, and the others stay as stored."""
+    return F.zeroifnull(first_year(F.col("season_year"))).alias("season")
 
 
-def merge_player_lines(lines: VersionedTable, receipts: VersionedTable, delivery: DataFrame) -> None:
+def merge_player_lines(lines: VersionedTable, delivery: DataFrame) -> None:
     """Merge fetched player lines into `lines`, in any order and any number of times.
 
-    `receipts` has a row per line and fetch seen so far. Fetches are counted there, which keeps a
-    repeated delivery from counting twice. It is committed first, so a rerun repairs a stop between
-    the two commits.
+    A line remembers the times of its `fetches`, so that a repeated delivery does not count twice.
+    However many copies arrive, that is one timestamp for each time its season was fetched.
     """
-    delivered = delivery.select(*RECEIPT).distinct()
-    if receipts.exists():
-        delivered = delivered.join(receipts.read(), RECEIPT, "left_anti")
-    receipts.append(delivered)
+    values = [*LINE_DETAILS, *MAIN_COUNTS, "fetched_at", "season"]
 
     def combine(rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy(*PLAYER_LINE)
             .agg(
-                F.max_by(F.struct(*LINE_VALUES, "fetched_at"), "fetched_at").alias("newest"),
-                F.min("first_fetched_at").alias("first_fetched_at"),
-                F.max("fetch_count").alias("fetch_count"),
+                F.max_by(F.struct(*values), "fetched_at").alias("newest"),
+                F.array_distinct(F.flatten(F.collect_set("fetches"))).alias("fetches"),
             )
-            .select(*PLAYER_LINE, "newest.*", "first_fetched_at", "fetch_count")
-            .where(F.col("fetched_at").isNotNull())
-            .select("*", decade())
+            .select(*PLAYER_LINE, "newest.*", "fetches")
         )
 
-    histories = receipts.read().groupBy(*PLAYER_LINE)
-    histories = histories.agg(
-        F.min("fetched_at").alias("first_fetched_at"), F.count("*").alias("fetch_count")
-    )
-    updates = delivery.select(*RECEIPT, *LINE_VALUES).unionByName(histories, allowMissingColumns=True)
-    merge_into(lines, updates, PLAYER_LINE, combine)
+    delivered = delivery.select("*", season_partition(), F.array("fetched_at").alias("fetches"))
+    merge_into(lines, delivered, PLAYER_LINE, combine)
+
+
+def current_lines(lines: VersionedTable) -> DataFrame:
+    """The merged lines, each with the time of its first fetch and its number of fetches."""
+    history = {
+        "first_fetched_at": F.array_min("fetches"),
+        "fetch_count": F.size("fetches").cast("bigint"),
+    }
+    return lines.read().withColumns(history).drop("season", "fetches")
 
 
+@job
 def player_logs_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -68,28 +65,28 @@ def player_logs_upsert(
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
     """Merge successive fetches into one current line per player and game, applying corrections."""
-    out_dir = output_folder(spark, out_dir)
-    lines = VersionedTable(spark, f"{out_dir}/player_lines", ["decade"])
-    receipts = VersionedTable(spark, f"{out_dir}/player_line_receipts")
+    lines = VersionedTable(spark, f"{output_folder(spark, out_dir)}/player_lines", ["season"])
     fetched = read_table(spark, data_dir, "player_game_logs")
     for delivery in deliveries(fetched, "fetched_at", cutoffs):
-        merge_player_lines(lines, receipts, delivery)
-    return lines.read().drop("decade")
+        merge_player_lines(lines, delivery)
+    return current_lines(lines)
 
 
+@job
 def player_log_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each new fetch of a season changes: lines added, withdrawn or corrected."""
     partition = ["season_year", "season_type"]
     fetched = read_table(spark, data_dir, "player_game_logs")
+    changes = changes_between_versions(fetched, partition, "fetched_at", PLAYER_LINE, MAIN_COUNTS)
     change_type = (
         F.when(~F.col("was_present"), "added")
         .when(~F.col("is_present"), "removed")
         .otherwise("changed")
     )
-    return changes_between_versions(fetched, partition, "fetched_at", PLAYER_LINE, COMPARED).select(
+    return changes.select(
         *partition,
         "fetched_at",
         *PLAYER_LINE,
         change_type.alias("change_type"),
-        *(f"{side}_{name}" for name in COMPARED for side in ("old", "new")),
+        *(f"{side}_{name}" for name in MAIN_COUNTS for side in ("old", "new")),
     )

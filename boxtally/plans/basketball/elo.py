@@ -7,8 +7,6 @@ in a table, and a single date with too many games for a task is rated by joins.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +16,8 @@ from boxtally import limits
 from boxtally.functions.seasons import PLAYOFFS, REGULAR_SEASON
 from boxtally.operators.groups import split_oversized
 from boxtally.plans.basketball import logs
-from boxtally.workspace import materialize, materialize_measuring
+from boxtally.registry import job
+from boxtally.workspace import materialize, materialize_measuring, new_folder
 
 START_RATING = 1500.0
 K_FACTOR = 20
@@ -39,12 +38,13 @@ def rating_change(own, opponent, result):
 
 
 def elo_ratings(sides: DataFrame) -> DataFrame:
-    """Rate games given as one row per team, with its `opponent_id` and a `result` of 0, 0.5 or 1."""
+    """Rate games given as one row per team, with its `opponent_id` and `result`: 0, 0.5 or 1."""
     fitting, oversized = split_oversized(sides, ["league_id"])
     rated = _replay_in_tasks(fitting.withColumn("rating", F.lit(START_RATING)))
     return rated if oversized is None else rated.union(_replay_era_by_era(oversized))
 
 
+@job
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every team's Elo rating through its league's whole history."""
     lines = logs.team_lines(spark, data_dir)
@@ -73,7 +73,8 @@ def _replay(sides: pa.Table) -> pa.Table:
     before, after = np.empty(len(sides)), np.empty(len(sides))
     for day in map(slice, starts, [*starts[1:], None]):
         before[day] = ratings[team[day]]
-        np.add.at(ratings, team[day], rating_change(before[day], ratings[opponent[day]], result[day]))
+        change = rating_change(before[day], ratings[opponent[day]], result[day])
+        np.add.at(ratings, team[day], change)
         after[day] = ratings[team[day]]
     rated = sides.select(LINE).append_column("rating_before", [before])
     return rated.append_column("rating_after", [after])
@@ -109,18 +110,22 @@ def _eras(sides: DataFrame) -> DataFrame:
 
 
 def _replay_era_by_era(sides: DataFrame) -> DataFrame:
+    history = new_folder(sides.sparkSession, "elo")
+    read_rated = sides.sparkSession.read.schema(_RATED).parquet
     eras, last_era = materialize_measuring(_eras(sides), "eras", F.max("era"))
     sides = materialize(sides.join(eras, ["league_id", "game_date"]), "sides", partition_by="era")
     ratings = sides.select(*TEAM, F.lit(START_RATING).alias("rating")).distinct()
-    history = []
     for era in range(1, last_era + 1):
         ratings = materialize(ratings, "ratings")
         playing = sides.where(F.col("era") == era).join(ratings, TEAM)
         rated = _replay_in_tasks(playing.where(~F.col("crowded")))
-        rated = materialize(rated.union(_rate_single_dates(playing.where("crowded"))), "era")
-        history.append(rated)
-        reached = rated.groupBy(*TEAM).agg(F.max_by("rating_after", "game_date").alias("reached"))
+        rated.union(_rate_single_dates(playing.where("crowded"))).write.parquet(f"{history}/{era}")
+        reached = (
+            read_rated(f"{history}/{era}")
+            .groupBy(*TEAM)
+            .agg(F.max_by("rating_after", "game_date").alias("reached"))
+        )
         ratings = ratings.join(reached, TEAM, "left").select(
             *TEAM, F.coalesce("reached", "rating").alias("rating")
         )
-    return reduce(DataFrame.union, history)
+    return read_rated(f"{history}/*")

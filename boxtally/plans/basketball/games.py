@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.seasons import PLAYOFFS, venue
 from boxtally.plans.basketball.logs import LEAGUE_SEASON, as_home_and_away, paired_games, team_lines
+from boxtally.registry import job
 from boxtally.sources.parquet import save_table
 from boxtally.workspace import materialize, output_folder
 
 
+@job
 def game_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save one row per game with its home side, away side and winner, and quarantine the rest."""
     out_dir = output_folder(spark, out_dir)
@@ -33,8 +35,9 @@ def game_results(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return games
 
 
+@job
 def playoff_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the playoff series and their winners. A season's last series to start is its final."""
+    """Rebuild the playoff series and their winners. The last series to start is the final."""
     lines = team_lines(spark, data_dir).where(F.col("season_type") == PLAYOFFS)
     first, second = F.col("first"), F.col("second")
     series = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.casts import is_finite
 from boxtally.functions.seasons import REGULAR_SEASON
+from boxtally.operators.groups import has_hot_group
 from boxtally.operators.ranking import newest
 from boxtally.sources.tables import read_table
 
@@ -21,6 +22,7 @@ PLAYER_LINE = ["game_id", "player_id"]
 LEAGUE_SEASON = ["league_id", "season_year"]
 PLAYER_SEASON = ["player_id", "season_year"]
 GAME_ORDER = ["game_date", "game_id"]
+MAIN_COUNTS = ["pts", "reb", "ast"]
 
 
 def team_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,15 @@ def player_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest(read_table(spark, data_dir, "player_game_logs"), PLAYER_LINE)
 
 
+def lines_per_owner(fetched: DataFrame, owner: str) -> tuple[DataFrame, bool]:
+    """The newest lines for windows over their `owner`, a team or player id, and whether one is hot.
+
+    If none is, the lines are shuffled by their owner at once, and the windows need no shuffle.
+    """
+    hot = has_hot_group(fetched, [owner])
+    return newest(fetched if hot else fetched.repartition(owner), [owner, "game_id"]), hot
+
+
 def in_regular_season() -> Column:
     return F.col("season_type") == REGULAR_SEASON
 
@@ -67,4 +78,5 @@ def from_both_sides(games: DataFrame) -> DataFrame:
 def as_home_and_away(games: DataFrame) -> DataFrame:
     """The paired games with one `home` and one `away` side. Sides need the field `venue`."""
     hosted = (F.col("own.venue") == "home") & (F.col("opponent.venue") == "away")
-    return from_both_sides(games).where(hosted).withColumnsRenamed({"own": "home", "opponent": "away"})
+    sides = {"own": "home", "opponent": "away"}
+    return from_both_sides(games).where(hosted).withColumnsRenamed(sides)

@@ -11,7 +11,9 @@ with careers as (
 ),
 profiles as (
     from player_index
-    qualify row_number() over (partition by person_id order by season_year desc, fetched_at desc) = 1
+    qualify row_number() over (
+        partition by person_id order by season_year desc, fetched_at desc
+    ) = 1
 )
 select
     careers.*, player_last_name, player_position, country,

@@ -4,11 +4,14 @@ with lines as (
         dense_rank() over (partition by season_year, season_type order by fetched_at) as fetch_no
     from player_game_logs
 ),
-fetches as (select distinct season_year, season_type, fetch_no, fetched_at from lines where fetch_no > 1)
+fetches as (
+    select distinct season_year, season_type, fetch_no, fetched_at from lines where fetch_no > 1
+)
 select
     season_year, season_type, fetches.fetched_at, game_id, player_id,
-    case when a.compared is null then 'added' when b.compared is null then 'removed' else 'changed' end
-        as change_type,
+    case
+        when a.compared is null then 'added' when b.compared is null then 'removed' else 'changed'
+    end as change_type,
     a.compared[1] as old_pts, b.compared[1] as new_pts,
     a.compared[2] as old_reb, b.compared[2] as new_reb,
     a.compared[3] as old_ast, b.compared[3] as new_ast

@@ -11,7 +11,8 @@ with checked as (
             pts <> 2 * fgm::bigint + coalesce(fg3m, 0) + ftm,
             reb <> oreb::bigint + dreb,
             not exists (
-                from player_index i where i.person_id = l.player_id and i.season_year = l.season_year
+                from player_index i
+                where i.person_id = l.player_id and i.season_year = l.season_year
             )
         ]) as is_broken
     from player_game_logs l

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.aggregates import ratio
-from boxtally.operators.groups import has_hot_group
 from boxtally.operators.ranking import top_rows
 from boxtally.operators.slices import SlicedWindow, previous, recent, total
 from boxtally.plans.basketball.logs import (
     GAME_ORDER,
     PLAYER_SEASON,
     in_regular_season,
+    lines_per_owner,
     player_lines,
 )
+from boxtally.registry import job
 from boxtally.sources.tables import read_table
 
 MAIN_STATISTICS = ("pts", "reb", "ast", "stl", "blk")
@@ -23,6 +24,7 @@ FORM_GAMES = 5
 FORM_DAYS = 7
 
 
+@job
 def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate each player's totals, averages and shooting per season and season type."""
     has_shooting = F.col("fgm").isNotNull() & F.col("fga").isNotNull()
@@ -42,6 +44,7 @@ def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each player's regular-season career with their latest entry in the player index."""
     careers = (
@@ -68,14 +71,13 @@ def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every player game the player's form before it: recent averages and points so far."""
-    sliced = has_hot_group(read_table(spark, data_dir, "player_game_logs"), PLAYER_SEASON)
-    season = SlicedWindow(PLAYER_SEASON, ["day", "game_id"], sliced)
-    games = player_lines(spark, data_dir).select(
-        "game_id", *PLAYER_SEASON, F.unix_date("game_date").alias("day"), "pts", "mins"
-    )
-    games = season.cut(games)
+    lines, hot = lines_per_owner(read_table(spark, data_dir, "player_game_logs"), "player_id")
+    season = SlicedWindow(PLAYER_SEASON, ["day", "game_id"], sliced=hot)
+    day = F.unix_date("game_date").alias("day")
+    games = season.cut(lines.select("game_id", *PLAYER_SEASON, day, "pts", "mins"))
     form = season.with_earlier(
         season.with_count_up_to(games, "day", -FORM_DAYS - 1, "games_long_ago"),
         games_before=total(F.lit(1)),
@@ -93,11 +95,12 @@ def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of each player's teams, one row per unbroken stay."""
-    sliced = has_hot_group(read_table(spark, data_dir, "player_game_logs"), ["player_id"])
-    career = SlicedWindow(["player_id"], GAME_ORDER, sliced)
-    games = career.cut(player_lines(spark, data_dir).select("player_id", *GAME_ORDER, "team_id"))
+    lines, hot = lines_per_owner(read_table(spark, data_dir, "player_game_logs"), "player_id")
+    career = SlicedWindow(["player_id"], GAME_ORDER, sliced=hot)
+    games = career.cut(lines.select("player_id", *GAME_ORDER, "team_id"))
     games = career.with_earlier(games, last_team=previous(F.col("team_id")))
     joined = ~F.col("team_id").eqNullSafe(F.col("last_team"))
     games = career.with_earlier(games, stint_before=total(joined.cast("int")))
@@ -119,6 +122,7 @@ def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def season_leaders(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """List the top players per game in five statistics, for every league and season."""
     player = ["league_id", "season_year", "player_id"]

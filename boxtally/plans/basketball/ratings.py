@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boxtally.operators.ridge import solve_ridge
 from boxtally.plans.basketball import logs
 from boxtally.plans.basketball.logs import LEAGUE_SEASON, TEAM_LINE
+from boxtally.registry import job
 
 AVERAGE_RATING = 100
 TEAM_PENALTY = 1.0
@@ -17,7 +18,7 @@ TOLERANCE = 1e-6
 
 
 def margin_equations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per regular-season game and team: the game's margin as `target`, and the team's `sign` in it."""
+    """Per regular-season game and team: the margin as `target`, and the team's `sign` in it."""
     lines = logs.team_lines(spark, data_dir).where(logs.in_regular_season())
     first, second = F.col("first"), F.col("second")
     sides = F.stack(F.lit(2), first.team_id, F.lit(1.0), second.team_id, F.lit(-1.0))
@@ -29,6 +30,7 @@ def margin_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every team season by its point margins, adjusted for its opponents' strength."""
     entries = margin_equations(spark, data_dir).withColumnsRenamed(
@@ -43,6 +45,7 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each player's effect on the point margin, adjusted for teammates and opponents."""
     minutes = logs.player_lines(spark, data_dir).where(logs.took_the_floor())

@@ -6,8 +6,9 @@ with lines as (
 )
 select
     season_year,
-    case when matchup like '% vs. %' then 'home' when matchup like '% @ %' then 'away' else 'unknown' end
-        as venue,
+    case
+        when matchup like '% vs. %' then 'home' when matchup like '% @ %' then 'away' else 'unknown'
+    end as venue,
     case
         when days is null then 'first' when days <= 1 then '0' when days = 2 then '1'
         when days = 3 then '2' else '3+'

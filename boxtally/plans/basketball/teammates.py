@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.operators.graphs import nearest_sources
-from boxtally.operators.ranking import top_rows
-from boxtally.plans.basketball.logs import TEAM_LINE, player_lines, took_the_floor
+from boxtally.operators.ranking import newest, top_rows
+from boxtally.plans.basketball.logs import PLAYER_LINE, TEAM_LINE, player_lines, took_the_floor
+from boxtally.registry import job
 from boxtally.sources.tables import read_table
 from boxtally.workspace import materialize
 
@@ -15,30 +16,43 @@ from boxtally.workspace import materialize
 TILE_PLAYERS = 256
 
 
-def teammate_pairs(spark: SparkSession, data_dir: str, tile_players: int = TILE_PLAYERS) -> DataFrame:
-    """Count for every pair of teammates the games that they played and won together.
+def lineup_tiles(fetched: DataFrame, tile_players: int) -> DataFrame:
+    """The newest lines of the `players` who took the floor, as one array per game and team.
 
-    Only players of one team in one game meet, and every pair that meets is part of the result.
+    A line-up with more than `tile_players` is hashed into tiles of about that size. It gets an
+    array for each pair of tiles `low` and `high`, so no array outgrows two tiles.
     """
     crowded = (
-        read_table(spark, data_dir, "player_game_logs")
-        .groupBy(*TEAM_LINE)
-        .agg(F.ceil(F.count("*") / tile_players).cast("int").alias("tiles"))
+        fetched.groupBy(*TEAM_LINE)
+        .agg(F.ceil(F.count_distinct("player_id") / tile_players).cast("int").alias("tiles"))
         .where(F.col("tiles") > 1)
     )
     tiles = F.coalesce("tiles", F.lit(1))
-    lines = (
-        player_lines(spark, data_dir)
+    player = F.struct("player_id", "game_date", (F.col("wl") == "W").alias("won"), "tile")
+    return (
+        newest(fetched, PLAYER_LINE)
         .where(took_the_floor())
-        .select(*TEAM_LINE, "player_id", "game_date", (F.col("wl") == "W").alias("won"))
         .join(materialize(crowded, "lineups"), TEAM_LINE, "left")
         .withColumn("tile", F.pmod(F.hash("player_id"), tiles))
         .withColumn("visited", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumns({"low": F.least("tile", "visited"), "high": F.greatest("tile", "visited")})
+        .groupBy(*TEAM_LINE, "low", "high")
+        .agg(F.collect_list(player).alias("players"))
     )
+
+
+@job
+def teammate_pairs(
+    spark: SparkSession, data_dir: str, tile_players: int = TILE_PLAYERS
+) -> DataFrame:
+    """Count for every pair of teammates the games that they played and won together.
+
+    Only players of one team in one game meet, and every pair that meets is part of the result.
+    """
     return (
-        lines.alias("a")
-        .join(lines.alias("b"), [*TEAM_LINE, "low", "high"])
+        lineup_tiles(read_table(spark, data_dir, "player_game_logs"), tile_players)
+        .withColumn("a", F.explode("players"))
+        .withColumn("b", F.explode("players"))
         .where("a.player_id < b.player_id AND a.tile + b.tile = low + high")
         .groupBy(F.col("a.player_id").alias("player_a"), F.col("b.player_id").alias("player_b"))
         .agg(
@@ -51,6 +65,7 @@ def teammate_pairs(spark: SparkSession, data_dir: str, tile_players: int = TILE_
     )
 
 
+@job
 def teammate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the teammate links from each player to the nearest one who leads a league in games.
 

@@ -12,6 +12,7 @@ from boxtally.operators.ranking import with_rank
 from boxtally.operators.slices import SlicedWindow, previous, total
 from boxtally.plans.basketball import logs
 from boxtally.plans.basketball.logs import GAME_ORDER, LEAGUE_SEASON
+from boxtally.registry import job
 from boxtally.sources.tables import read_table
 
 TEAM_SEASON = [*LEAGUE_SEASON, "team_id"]
@@ -20,6 +21,7 @@ TEAM_SEASON = [*LEAGUE_SEASON, "team_id"]
 POSSESSION_WEIGHTS = {"fga": 100, "fta": 44, "oreb": -100, "tov": 100}
 
 
+@job
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the table of every league and season, with the longest winning and losing streaks."""
     sliced = has_hot_group(read_table(spark, data_dir, "team_game_logs"), LEAGUE_SEASON)
@@ -62,6 +64,7 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute pace, and points scored and allowed per 100 possessions, for every team season."""
     hundredths = sum(
@@ -89,15 +92,14 @@ def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def rest_and_venue_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per season how home court and days of rest change the chance of winning."""
     group = ["team_id", "season_year"]
-    sliced = has_hot_group(read_table(spark, data_dir, "team_game_logs"), group)
-    season = SlicedWindow(group, GAME_ORDER, sliced)
-    lines = (
-        logs.team_lines(spark, data_dir)
-        .where(logs.in_regular_season())
-        .select(*group, *GAME_ORDER, venue(F.col("matchup")).alias("venue"), "wl", "pts")
+    lines, hot = logs.lines_per_owner(read_table(spark, data_dir, "team_game_logs"), "team_id")
+    season = SlicedWindow(group, GAME_ORDER, sliced=hot)
+    lines = lines.where(logs.in_regular_season()).select(
+        *group, *GAME_ORDER, venue(F.col("matchup")).alias("venue"), "wl", "pts"
     )
     days_off = F.datediff("game_date", "last_played") - 1
     rest = (

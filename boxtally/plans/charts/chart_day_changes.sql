@@ -1,6 +1,7 @@
 with days as {{daily_gross}},
 scrapes as (
-    select *, lag(scraped_date) over (partition by release_year order by scraped_date) as previous_date
+    select
+        *, lag(scraped_date) over (partition by release_year order by scraped_date) as previous_date
     from (select distinct release_year, scraped_date from chart_snapshots)
     qualify previous_date is not null
 ),
@@ -9,7 +10,8 @@ earlier as (
     from scrapes s join days d on d.release_year = s.release_year and d.scraped_date = previous_date
 ),
 later as (
-    select s.*, title, gross as new_gross from scrapes s join days using (release_year, scraped_date)
+    select s.*, title, gross as new_gross
+    from scrapes s join days using (release_year, scraped_date)
 )
 select
     release_year, scraped_date, title, previous_date,

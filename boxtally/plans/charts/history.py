@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from boxtally.operators.changes import changes_between_versions
 from boxtally.operators.merge import deliveries, merge_into
 from boxtally.plans.charts.gross import TITLE, along_run, chart_lines, daily_gross, read_snapshots
+from boxtally.registry import job
 from boxtally.sources.parquet import save_table
 from boxtally.sources.versioned import VersionedTable
 from boxtally.workspace import output_folder
@@ -34,6 +35,7 @@ def gross_ranges(snapshots: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+@job
 def title_gross_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -42,6 +44,7 @@ def title_gross_history(
     return save_table(ranges, output_folder(spark, out_dir), "gross_history")
 
 
+@job
 def chart_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the titles that entered, left or changed from one scrape to the next."""
     changes = changes_between_versions(
@@ -90,6 +93,7 @@ def merge_latest_gross(table: VersionedTable, snapshots: DataFrame) -> None:
     merge_into(table, delivery, TITLE, combine)
 
 
+@job
 def title_latest_upsert(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boxtally.functions.casts import money
 from boxtally.functions.rules import names_of_true
 from boxtally.plans.charts.gross import SCRAPE, TITLE, daily_gross, read_snapshots
+from boxtally.registry import job
 from boxtally.sources.parquet import save_table
 from boxtally.workspace import output_folder
 
@@ -28,6 +29,7 @@ def faulty_rows(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(missing_title | ~adds_up).withColumn("reasons", names_of_true(reasons))
 
 
+@job
 def snapshot_quality_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -62,6 +64,7 @@ def snapshot_quality_report(
     )
 
 
+@job
 def revenue_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the titles whose amounts the mart's 32-bit columns turn into zero."""
     # The 32-bit range is symmetric about -0.5. One comparison reads each text only once.
@@ -81,6 +84,7 @@ def revenue_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def snapshot_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of days on which a chart was not scraped."""
     in_order = Window.partitionBy("release_year").orderBy("scraped_date")
@@ -101,6 +105,7 @@ def snapshot_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def gross_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a running total fell, and when it was back at its earlier level."""
     runs = (

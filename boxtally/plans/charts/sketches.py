@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.operators.ranking import top_rows
 from boxtally.plans.charts.gross import SCRAPE, TITLE, chart_lines, read_snapshots
+from boxtally.registry import job
 from boxtally.sources.parquet import save_table
 from boxtally.workspace import output_folder
 
@@ -21,9 +17,12 @@ DISTINCT_PRECISION = 14
 QUANTILE_SKETCH_SIZE = 1600
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A title is heavy above this share of a year's rows. Its count may fall short by the second share.
-HEAVY_SHARE = 0.01
-UNDERCOUNT_SHARE = 0.0025
+# A title is heavy if it has more than one in this many of a year's rows.
+HEAVY_ONE_IN = 100
+
+# Counters of the frequent-items sketch. Its counts are never too low, and too high by at most
+# 0.05% of the rows.
+TRACKED_TITLES = 5000
 
 
 def title_summaries(snapshots: DataFrame) -> DataFrame:
@@ -50,6 +49,7 @@ def distinct_title_estimates(summaries: DataFrame) -> DataFrame:
     )
 
 
+@job
 def approx_distinct_titles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -60,6 +60,7 @@ def approx_distinct_titles(
     )
 
 
+@job
 def approx_gross_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the upper quantiles of worldwide gross for every scrape."""
     # Unlike percentile_approx, this sketch keeps all 64 bits of the amounts it returns.
@@ -80,40 +81,16 @@ def approx_gross_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("sketch")
 
 
+@job
 def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the titles that hold over 1% of a release year's rows, such as placeholders."""
-    counted = (
-        chart_lines(read_snapshots(spark, data_dir))
-        .select(*TITLE)
-        .dropna()
-        .mapInArrow(_count_frequent_titles, "release_year int, title string, rows bigint")
-        .groupBy(*TITLE)
-        .agg(F.sum("rows").alias("approx_rows"))
-    )
-    # Fewer than 1 / share titles can exceed a share, and the year's total comes before them all.
-    share = HEAVY_SHARE - UNDERCOUNT_SHARE
-    largest = top_rows(counted, ["release_year"], [F.desc("approx_rows")], int(1 / share) + 1)
+    frequent = F.expr(f"approx_top_k(release_group, {2 * HEAVY_ONE_IN}, {TRACKED_TITLES})")
     return (
-        largest.withColumn("year_rows", F.max("approx_rows").over(Window.partitionBy("release_year")))
-        .where(F.col("title").isNotNull() & (F.col("approx_rows") > F.col("year_rows") * share))
+        read_snapshots(spark, data_dir)
+        .where(F.col("release_group").isNotNull())
+        .groupBy("release_year")
+        .agg(F.count("*").alias("year_rows"), frequent.alias("frequent"))
+        .select("*", F.inline("frequent").alias("title", "approx_rows"))
+        .where(F.col("approx_rows") * HEAVY_ONE_IN > F.col("year_rows"))
         .select(*TITLE, "year_rows", "approx_rows")
     )
-
-
-def _count_frequent_titles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lossy counting: per batch and year, its total under a null title and its frequent titles.
-
-    A title loses at most `UNDERCOUNT_SHARE` of each batch, and so at most that share overall.
-    """
-    for batch in batches:
-        for year in pc.unique(batch["release_year"]):
-            titles = batch["title"].filter(pc.equal(batch["release_year"], year))
-            counts = pc.value_counts(titles)
-            kept = counts.filter(pc.greater(counts.field("counts"), len(titles) * UNDERCOUNT_SHARE))
-            yield pa.record_batch(
-                {
-                    "release_year": pa.repeat(year, len(kept) + 1),
-                    "title": pa.concat_arrays([kept.field("values"), pa.nulls(1, titles.type)]),
-                    "rows": pa.concat_arrays([kept.field("counts"), pa.array([len(titles)])]),
-                }
-            )

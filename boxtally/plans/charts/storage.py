@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.casts import midnight
 from boxtally.plans.charts.gross import SCRAPE, read_snapshots
+from boxtally.registry import job
 from boxtally.sources import parquet
 from boxtally.sources.footers import read_footers
 from boxtally.sources.snapshots import (
     SOURCE_HEADERS,
-    file_pattern,
+    folder_pattern,
     read_snapshot_lake,
     write_snapshot_lake,
 )
@@ -32,11 +35,15 @@ def with_provenance(scanned: DataFrame) -> DataFrame:
     )
 
 
-def folder_schemas(spark: SparkSession, lake: str, required: list[str]) -> DataFrame:
+@job
+def check_snapshot_folders(
+    spark: SparkSession, lake: str, required: Sequence[str] = tuple(SOURCE_HEADERS.values())
+) -> DataFrame:
     """Judge every scrape folder by the columns that its files store, reading only their footers.
 
     A column is missing from a folder if any of its files lacks it.
     """
+    wanted = F.lit(list(required))
 
     def key(name: str) -> Column:
         return F.regexp_extract("path", f".*/{name}=([^/]*)/", 1)
@@ -45,20 +52,21 @@ def folder_schemas(spark: SparkSession, lake: str, required: list[str]) -> DataF
         return F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_set(columns)))), ",")
 
     return (
-        read_footers(spark, lake, file_pattern())
+        read_footers(spark, f"{lake}/{folder_pattern()}/*.parquet")
         .groupBy(
             key("release_year").try_cast("int").alias("release_year"),
             key("scraped_date").try_cast("date").alias("scraped_date"),
         )
         .agg(
             F.sum("row_count").alias("row_count"),
-            listed(F.array_except(F.lit(required), "columns")).alias("missing_columns"),
-            listed(F.array_except("columns", F.lit(required))).alias("extra_columns"),
+            listed(F.array_except(wanted, "columns")).alias("missing_columns"),
+            listed(F.array_except("columns", wanted)).alias("extra_columns"),
         )
         .withColumn("usable", F.col("missing_columns") == "")
     )
 
 
+@job
 def compact_by_month(spark: SparkSession, lake: str, monthly_lake: str) -> DataFrame:
     """Copy the daily folders into monthly ones, check the counts and return a scan of the copy.
 
@@ -70,19 +78,21 @@ def compact_by_month(spark: SparkSession, lake: str, monthly_lake: str) -> DataF
         .withColumn("scrape_month", F.trunc("scraped_date", "month"))
     )
     daily_counts = parquet.partition_counts(rows, MONTH)
-    return parquet.replace_partitions_checked(rows, monthly_lake, MONTH, daily_counts)
+    parquet.replace_partitions_checked(rows, monthly_lake, MONTH, daily_counts)
+    return parquet.read_partitioned(spark, monthly_lake, rows.schema)
 
 
 def monthly_folder_report(monthly: DataFrame) -> DataFrame:
     """What each folder of a compacted lake holds."""
     contents = (
-        monthly.groupBy(*MONTH, "scraped_date", F.col("_metadata.file_name"))
+        monthly.withColumn("file", F.input_file_name())
+        .groupBy(*MONTH, "scraped_date", "file")
         .count()
         .groupBy(*MONTH)
         .agg(
             F.sum("count").alias("row_count"),
             F.count_distinct("scraped_date").alias("day_count"),
-            F.count_distinct("file_name").alias("file_count"),
+            F.count_distinct("file").alias("file_count"),
         )
     )
     titles = monthly.groupBy(*MONTH).agg(F.count_distinct("release_group").alias("title_count"))
@@ -91,6 +101,7 @@ def monthly_folder_report(monthly: DataFrame) -> DataFrame:
     )
 
 
+@job
 def snapshot_lake_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the snapshots in the lake and scan it, giving each row its folder and its keys."""
     lake = f"{output_folder(spark, out_dir)}/snapshots"
@@ -98,6 +109,7 @@ def snapshot_lake_scan(spark: SparkSession, data_dir: str, out_dir: str | None =
     return with_provenance(read_snapshot_lake(spark, lake))
 
 
+@job
 def snapshot_lake_compaction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,8 @@ with numbered as (
     select
         *,
         row_number() over (partition by release_year, title order by scraped_date)
-        - row_number() over (partition by release_year, title, gross order by scraped_date) as island
+        - row_number() over (partition by release_year, title, gross order by scraped_date)
+            as island
     from {{daily_gross}}
 ),
 stretches as (

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxtally import limits
 from boxtally.functions.aggregates import ratio
-from boxtally.operators.changes import version_calendar
-from boxtally.operators.groups import has_hot_group
 from boxtally.operators.ranking import top_rows, with_rank
 from boxtally.plans.charts.gross import (
     SCRAPE,
@@ -17,10 +16,13 @@ from boxtally.plans.charts.gross import (
     daily_gross,
     read_snapshots,
 )
+from boxtally.registry import job
+from boxtally.workspace import materialize_measuring
 
 WEEK = 7
 
 
+@job
 def daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the running totals into takings per scrape, with a trailing weekly sum."""
     by_day = Window.partitionBy(*TITLE).orderBy("day")
@@ -38,6 +40,7 @@ def daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.withColumn("takings_7d", F.try_sum("takings").over(last_week)).drop("day")
 
 
+@job
 def weekly_top_titles(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Find the titles that gained most in each week, Monday to Sunday, of each chart."""
     # One maximum per weekday finds the week's last gross in a single hash aggregation.
@@ -57,6 +60,7 @@ def weekly_top_titles(spark: SparkSession, data_dir: str, count: int = 10) -> Da
     return leaders.select("release_year", "week_start", "place", "title", "week_gross", "gain")
 
 
+@job
 def title_run_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each title's run: its opening week, its final gross and how long it earned."""
     whole_run = Window.partitionBy(*TITLE)
@@ -81,20 +85,30 @@ def title_run_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def daily_chart_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every title on every scrape day, beside its previous and its best rank."""
     snapshots = read_snapshots(spark, data_dir)
-    gross = daily_gross(snapshots)
-    sliced = has_hot_group(snapshots, SCRAPE)
-    ranked = with_rank(gross, SCRAPE, "title", "gross", "chart_rank", sliced)
-    # One row per release year and calendar day, however many titles there are.
-    calendar = F.broadcast(version_calendar(gross, ["release_year"], "scraped_date"))
-    was_listed = F.lag("scraped_date").over(along_run()) == F.col("previous")
-    return ranked.join(calendar, SCRAPE).select(
-        *SCRAPE,
-        "title",
-        "gross",
-        "chart_rank",
-        F.when(was_listed, F.lag("chart_rank").over(along_run())).alias("previous_rank"),
-        F.min("chart_rank").over(along_run()).alias("best_rank"),
+    in_order = Window.partitionBy("release_year").orderBy("scraped_date")
+    calendar, longest_chart = materialize_measuring(
+        chart_lines(snapshots)
+        .groupBy(*SCRAPE)
+        .agg(F.count(F.when(F.col("title").isNotNull(), F.col("gross"))).alias("lines"))
+        .where(F.col("lines") > 0)
+        .withColumn("previous", F.lag("scraped_date").over(in_order)),
+        "calendar",
+        F.zeroifnull(F.max("lines")),
+    )
+    sliced = longest_chart > limits.hot_group_rows(spark)
+    ranked = with_rank(daily_gross(snapshots), SCRAPE, "title", "gross", "chart_rank", sliced)
+    run = ranked.withColumns(
+        {
+            "last_listed": F.lag("scraped_date").over(along_run()),
+            "last_rank": F.lag("chart_rank").over(along_run()),
+            "best_rank": F.min("chart_rank").over(along_run()),
+        }
+    )
+    previous_rank = F.when(F.col("last_listed") == F.col("previous"), F.col("last_rank"))
+    return run.join(calendar, SCRAPE).select(
+        *SCRAPE, "title", "gross", "chart_rank", previous_rank.alias("previous_rank"), "best_rank"
     )

@@ -2,7 +2,8 @@ with labelled as (
     select
         title,
         coalesce(nullif(upper(trim(rated, ' ')), ''), 'UNKNOWN') as rating,
-        [trim(piece, ' ') for piece in split(lower(genres), ',') if trim(piece, ' ') <> ''] as pieces
+        [trim(piece, ' ') for piece in split(lower(genres), ',') if trim(piece, ' ') <> '']
+            as pieces
     from (select distinct title, rated, genres from {{box_office_mart}} where title is not null)
 ),
 memberships as (

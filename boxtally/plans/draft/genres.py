@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boxtally.plans.draft.scores import latest_revenue
 from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import sheets_from_tables
+from boxtally.registry import job
 from boxtally.sources.tables import read_table
 
 
@@ -16,12 +17,14 @@ def genre_list(genres: Column) -> Column:
     return F.array_remove(F.split(F.trim(F.lower(genres)), " *, *"), "")
 
 
+@job
 def genre_rating_totals(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
     """Total the latest revenue by genre, age rating, both and overall, counting no title twice."""
     sheets = sheets_from_tables(spark, data_dir)
     revenue = latest_revenue(read_table(spark, data_dir, "chart_snapshots"), sheets, year)
     genres, rated = genre_list(F.col("genres")), F.upper(F.trim("rated"))
-    labelled = revenue.join(sheets.ratings.distinct(), F.col("title") == F.col("movie"), "left").select(
+    ratings = sheets.ratings.distinct().withColumnRenamed("movie", "title")
+    labelled = revenue.join(ratings, "title", "left").select(
         "title",
         "revenue",
         F.explode(F.when(F.size(genres) > 0, genres).otherwise(F.lit(["unknown"]))).alias("genre"),

@@ -7,20 +7,49 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.aggregates import score_total
 from boxtally.operators.ranking import with_middle_flag
-from boxtally.operators.slices import SlicedWindow, least
+from boxtally.operators.slices import SlicedWindow, least, previous
 from boxtally.plans.draft import scores
 from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import sheets_from_tables
+from boxtally.registry import job
 from boxtally.sources.tables import read_table
 
 # Pick numbers have at most 18 digits, so this one comes after them all.
 NEVER_PICKED = 10**18
 
 
+def numbered_picks(picks: DataFrame) -> DataFrame:
+    """The distinct picks whose overall number is written in digits, with that `pick_no`."""
+    return (
+        picks.where(F.col("overall_pick").rlike(r"^[0-9]{1,18}\z"))
+        .select(F.col("overall_pick").try_cast("bigint").alias("pick_no"), "drafter_name", "movie")
+        .distinct()
+    )
+
+
+@job
+def draft_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pick numbers that follow a gap in the draft order, or that several picks share."""
+    numbers = (
+        numbered_picks(read_table(spark, data_dir, "draft_picks"))
+        .groupBy("pick_no")
+        .agg(F.count("*").alias("picks"))
+    )
+    order = SlicedWindow([], ["pick_no"], sliced=True)
+    skipped = F.greatest(F.col("pick_no") - F.zeroifnull("before") - 1, F.lit(0))
+    return (
+        order.with_earlier(order.cut(numbers), before=previous(F.col("pick_no")))
+        .select("pick_no", "picks", skipped.alias("missing_before"))
+        .where((F.col("picks") > 1) | (F.col("missing_before") > 0))
+    )
+
+
+@job
 def draft_round_returns(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
     """Compare the draft rounds by the revenue and the score that their picks bring."""
     sheets = sheets_from_tables(spark, data_dir)
-    revenue = scores.latest_revenue(read_table(spark, data_dir, "chart_snapshots"), sheets, year)
+    snapshots = read_table(spark, data_dir, "chart_snapshots")
+    revenue = scores.latest_revenue(snapshots, sheets, year, blank_is_least=True)
     picks = scores.best_multipliers(sheets, ["round_drafted", "overall_pick", "name"])
     by_revenue = ["revenue", "overall_pick", "name", "title"]
     return (
@@ -36,6 +65,7 @@ def draft_round_returns(spark: SparkSession, data_dir: str, year: int = DRAFT_YE
     )
 
 
+@job
 def draft_missed_picks(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
     """Show for each pick the highest-earning title that was still available at that point.
 
@@ -44,25 +74,19 @@ def draft_missed_picks(spark: SparkSession, data_dir: str, year: int = DRAFT_YEA
     """
     sheets = sheets_from_tables(spark, data_dir)
     revenue = scores.latest_revenue(read_table(spark, data_dir, "chart_snapshots"), sheets, year)
-    titles = revenue.select(F.col("title").alias("movie"), "revenue")
-    picks = (
-        sheets.picks.where(F.col("overall_pick").rlike(r"^[0-9]{1,18}\z"))
-        .select(F.col("overall_pick").try_cast("bigint").alias("pick_no"), "drafter_name", "movie")
-        .distinct()
-    )
+    titles = revenue.where(F.col("title") != "").select(F.col("title").alias("movie"), "revenue")
+    picks = numbered_picks(sheets.picks)
     first_picks = picks.groupBy("movie").agg(F.min("pick_no").alias("pick_no"))
+    offer = F.struct((-F.col("revenue").cast("bigint")).alias("rank"), "movie", "revenue")
     returns = titles.join(first_picks, "movie", "left").select(
-        F.coalesce("pick_no", F.lit(NEVER_PICKED)).alias("pick_no"),
-        F.struct((-F.col("revenue").cast("bigint")).alias("rank"), "movie", "revenue").alias("offer"),
+        F.coalesce("pick_no", F.lit(NEVER_PICKED)).alias("pick_no"), offer.alias("offer")
     )
     best_returns = returns.groupBy("pick_no").agg(F.min("offer").alias("offer"))
     events = picks.join(titles, "movie", "left").unionByName(best_returns, allowMissingColumns=True)
 
     # A return has no drafter, which sorts it before the picks of its number.
-    backwards = SlicedWindow(["year"], [F.desc("pick_no"), "drafter_name", "movie"], sliced=True)
-    played = backwards.with_earlier(
-        backwards.cut(events.withColumn("year", F.lit(year))), best=least(F.col("offer"))
-    )
+    backwards = SlicedWindow([], [F.desc("pick_no"), "drafter_name", "movie"], sliced=True)
+    played = backwards.with_earlier(backwards.cut(events), best=least(F.col("offer")))
     return played.where(F.col("offer").isNull()).select(
         *picks.columns,
         F.col("revenue").alias("picked_revenue"),
@@ -71,6 +95,7 @@ def draft_missed_picks(spark: SparkSession, data_dir: str, year: int = DRAFT_YEA
     )
 
 
+@job
 def best_undrafted_titles(
     spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR, count: int = 25
 ) -> DataFrame:

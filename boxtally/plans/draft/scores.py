@@ -59,10 +59,18 @@ def latest_scraped_revenue(scraped: DataFrame, sheets: Sheets) -> DataFrame:
     )
 
 
-def latest_revenue(snapshots: DataFrame, sheets: Sheets, year: int) -> DataFrame:
-    """One row per mart title, with its last `day` and its `revenue` then, 0 if unknown."""
+def latest_revenue(
+    snapshots: DataFrame, sheets: Sheets, year: int, blank_is_least: bool = False
+) -> DataFrame:
+    """One row per mart title, with its last `day` and its greatest `revenue` then.
+
+    A blank hand-entered revenue counts 0. For scoring it is `blank_is_least`: it then only counts
+    if the day has no other figure, not even a negative one.
+    """
     scraped = latest_scraped_revenue(scraped_revenue(snapshots, year), sheets)
-    return scraped.unionByName(latest_per_title(manual_revenue(sheets))).fillna(0, ["revenue"])
+    manual = manual_revenue(sheets)
+    manual = latest_per_title(manual if blank_is_least else manual.fillna(0, ["revenue"]))
+    return scraped.unionByName(manual.fillna(0, ["revenue"]))
 
 
 def best_multipliers(sheets: Sheets, holder: Sequence[str]) -> DataFrame:

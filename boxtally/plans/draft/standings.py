@@ -11,13 +11,16 @@ from boxtally.operators.ranking import with_rank
 from boxtally.plans.draft import scores
 from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import Sheets, sheets_from_tables, withheld_titles
+from boxtally.registry import job
 from boxtally.sources.tables import read_table
 
 
+@job
 def draft_standings(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
     """Rank the drafters by their titles' latest revenue times multiplier."""
     sheets = sheets_from_tables(spark, data_dir)
-    revenue = scores.latest_revenue(read_table(spark, data_dir, "chart_snapshots"), sheets, year)
+    snapshots = read_table(spark, data_dir, "chart_snapshots")
+    revenue = scores.latest_revenue(snapshots, sheets, year, blank_is_least=True)
     totals = (
         scores.holdings(sheets)
         .join(revenue, "title")
@@ -30,33 +33,37 @@ def draft_standings(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR)
             F.min(F.struct(-F.col("score"), "title")).getField("title").alias("best_title"),
         )
     )
-    of_draft = totals.withColumn("draft_year", F.lit(year))
-    ranked = with_rank(of_draft, ["draft_year"], "name", "total_score", "standing", sliced=True)
-    return ranked.drop("draft_year")
+    return with_rank(totals, [], "name", "total_score", "standing", sliced=True)
 
 
 def revenue_as_of_each_day(snapshots: DataFrame, sheets: Sheets, year: int) -> DataFrame:
     """For each drafted title and scrape day `as_of`, the last `revenue` known by then."""
-    scraped = (
+    picked = sheets.picks.select(F.col("movie").alias("title")).distinct()
+    counted = picked.join(withheld_titles(sheets), "title", "left_anti")
+    figures = (
         scores.scraped_revenue(snapshots, year)
-        .join(_counted_picks(sheets), "title", "left_semi")
+        .join(counted, "title", "left_semi")
         .unionByName(scores.manual_revenue(sheets))
     )
-    figures = scraped.groupBy("title", "day").agg(F.max("revenue").alias("revenue"))
-    replaced_on = F.lead("day").over(Window.partitionBy("title").orderBy("day"))
-
     # The scrape days are bounded by the calendar, so they can travel as one array.
     days = snapshots.where(F.col("release_year") == year).agg(F.collect_set("scraped_date"))
-    is_known = F.col("day").isNull() | (F.col("day") <= F.col("as_of"))
-    still_stands = F.col("replaced_on").isNull() | (F.col("as_of") < F.col("replaced_on"))
+    asked = picked.select("title", F.explode(days.scalar()).alias("day"))
+    timeline = (
+        figures.withColumn("has_figure", F.lit(True))
+        .unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
+        .groupBy("title", "day")
+        .agg(*(F.max(name).alias(name) for name in ("revenue", "has_figure", "is_asked")))
+    )
+    figure = F.when(F.col("has_figure"), F.zeroifnull("revenue"))
+    last_known = F.last(figure, ignorenulls=True).over(Window.partitionBy("title").orderBy("day"))
     return (
-        figures.withColumn("replaced_on", replaced_on)
-        .withColumn("as_of", F.explode(days.scalar()))
-        .where(is_known & still_stands)
-        .select("title", "as_of", "revenue")
+        timeline.withColumn("revenue", last_known)
+        .where(F.col("is_asked") & F.col("revenue").isNotNull())
+        .select("title", F.col("day").alias("as_of"), "revenue")
     )
 
 
+@job
 def draft_standings_by_day(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
     """Replay the standings for every scrape day, carrying each title's last revenue forward."""
     sheets = sheets_from_tables(spark, data_dir)
@@ -69,8 +76,3 @@ def draft_standings_by_day(spark: SparkSession, data_dir: str, year: int = DRAFT
     # A day has at most as many drafters as the whole draft has picks.
     sliced = has_hot_group(sheets.picks, [])
     return with_rank(totals, ["as_of"], "name", "total_score", "standing", sliced)
-
-
-def _counted_picks(sheets: Sheets) -> DataFrame:
-    picked = sheets.picks.select(F.col("movie").alias("title")).distinct()
-    return picked.join(withheld_titles(sheets), "title", "left_anti")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.seasons import (
@@ -14,11 +15,18 @@ from boxtally.functions.seasons import (
     season_label,
     season_type_folder,
 )
+from boxtally.session import run_together
+from boxtally.sources.literals import small_table
+from boxtally.sources.parquet import PartitionCounts
 
 FIRST_SEASON = 1946
 CURRENT_SEASON = 2024
 ALL_SEASONS = range(FIRST_SEASON, CURRENT_SEASON + 1)
 
+# What names a partition in reports on the whole lake.
+PARTITION = ["dataset", "season", "season_type"]
+PARTITION_SCHEMA = "dataset string, season int, season_type string"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -72,7 +80,7 @@ def last_fetches(keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def partition_columns(dataset: Dataset) -> list[Column]:
-    """`dataset`, `season` and `season_type` of a dataset's rows, for reports on the whole lake."""
+    """The `PARTITION` of a dataset's rows."""
     season_type = F.col("season_type") if "season_type" in dataset.keys else F.lit(None)
     return [
         F.lit(dataset.name).alias("dataset"),
@@ -82,8 +90,21 @@ def partition_columns(dataset: Dataset) -> list[Column]:
 
 
 def partition_path() -> Column:
-    """The folder that `partition_columns` name, like 'playerindex/season=1999'."""
+    """The folder of a `PARTITION`, like 'playerindex/season=1999'."""
     folders = (
         F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in ("season", "season_type")
     )
     return F.concat_ws("/", "dataset", *folders)
+
+
+def write_each(
+    spark: SparkSession, chosen: Sequence[Dataset], write: Callable[[Dataset], PartitionCounts]
+) -> DataFrame:
+    """Write datasets side by side, and list the `row_count` of every written partition."""
+    written = run_together(spark, (partial(write, dataset) for dataset in chosen))
+    rows = (
+        (dataset.name, season, season_type[0] if season_type else None, row_count)
+        for dataset, counts in zip(chosen, written, strict=True)
+        for (season, *season_type), row_count in counts.items()
+    )
+    return small_table(spark, rows, f"{PARTITION_SCHEMA}, row_count bigint")

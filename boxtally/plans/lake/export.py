@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boxtally.plans.lake.datasets import PLAYER_INDEX, dataset_named
+from boxtally.registry import job
 from boxtally.sources.json_records import export_json_records
 from boxtally.sources.tables import read_table
 from boxtally.workspace import output_folder
 
 
+@job
 def json_records_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = PLAYER_INDEX.name
 ) -> DataFrame:

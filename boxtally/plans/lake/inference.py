@@ -13,16 +13,18 @@ from pyspark.sql import types as T
 from boxtally.functions.json_values import kind_of
 from boxtally.operators.ranking import top_rows
 from boxtally.plans.lake.responses import LAST_VALUE_WINS, attempt_order, with_records
+from boxtally.registry import job
 from boxtally.session import run_together, session_settings
-from boxtally.sources.drifting import read_drifting
+from boxtally.sources.drifting import partitions_by_schema, union_widened
+from boxtally.sources.literals import small_table
 from boxtally.sources.parquet import replace_partitions
 from boxtally.sources.tables import read_table
 from boxtally.workspace import materialize, output_folder
 
 PARTITION = ["endpoint", "season_year", "season_type"]
-PROVENANCE = ["request_id", "record_no"]
+PROVENANCE = T.StructType().add("request_id", "long").add("record_no", "integer")
 
-# How each inferred type is stored. Text also stands in for a field that only ever was null.
+# How each inferred type that is not nested is stored.
 STORED_TYPES = {
     "boolean": T.BooleanType(),
     "bigint": T.LongType(),
@@ -30,16 +32,8 @@ STORED_TYPES = {
     "date": T.DateType(),
     "timestamp": T.TimestampNTZType(),
     "string": T.StringType(),
-    "unknown": T.StringType(),
 }
 
-# Spark's names for the types inside a variant, and the column types that store them.
-_NESTED_TYPES = (
-    (r"DECIMAL\(\d+,\d+\)", "DOUBLE"),
-    (r"(OBJECT<>|\bVARIANT|\bVOID)(?=[,>]|$)", "STRING"),
-    (r"\bOBJECT<", "STRUCT<"),
-)
-
 
 def field_types(responses: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per `group` and top-level field of the good responses: its type and how often it has a value.
@@ -89,6 +83,7 @@ def field_types(responses: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+@job
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each endpoint's fields and types, and count how often a field is null or absent."""
     responses = read_table(spark, data_dir, "stats_responses")
@@ -96,59 +91,70 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_inferred(responses: DataFrame, root: str) -> None:
-    """Land each request's last good answer, every partition with the columns its records have.
+    """Land each request's last good answer, every partition with the columns its records fill.
 
     One write has one schema, so there is a write per distinct layout of fields. The answers are
-    first sorted into a folder per layout, and each write reads only its own.
+    first sorted into a folder per layout, and each write reads only its own. A field that is null
+    throughout a partition has no type there and is left out.
     """
     judged = with_records(responses).withColumn("is_good", F.col("fault").isNull())
-    answers = top_rows(judged, ["request_id"], [F.desc("is_good"), attempt_order().desc()], 1)
-    answers = materialize(
-        answers.where("is_good").select(
-            F.to_json(F.struct(*PARTITION)).alias("partition"), *PARTITION, "request_id", "body"
-        ),
-        "answers",
+    answers = (
+        top_rows(judged, ["request_id"], [F.desc("is_good"), attempt_order().desc()], 1)
+        .where("is_good")
+        .select(*responses.columns)
+        # A folder name cannot tell an empty key from a null one.
+        .replace("", None, PARTITION)
+        .withColumn("partition", F.to_json(F.struct(*PARTITION)))
     )
+    answers = materialize(answers, "answers")
     field = F.struct("field_name", "inferred_type", "nested_type")
-    fields = (
+    # One row per partition, holding what is to be its schema.
+    schemas = (
         field_types(answers, ["partition"])
         .groupBy("partition")
-        .agg(F.sort_array(F.collect_list(field)).alias("fields"))
-        .withColumn("layout", F.md5(F.to_json("fields")))
+        .agg(F.sort_array(F.collect_list(F.when(F.col("value_count") > 0, field))))
+        .collect()
     )
     # Records that are all empty objects have no fields, and still are rows.
-    layouts = {"bare": [], **dict(fields.select("layout", "fields").distinct().collect())}
-    laid_out = answers.join(fields.drop("fields"), "partition", "left").fillna("bare", ["layout"])
+    layouts = {(): 0}
+    numbers = [(name, layouts.setdefault(tuple(fields), len(layouts))) for name, fields in schemas]
+    numbered = small_table(responses.sparkSession, numbers, "partition string, layout int")
+    laid_out = answers.join(numbered, "partition", "left").fillna(0, ["layout"])
     laid_out = materialize(laid_out, "layouts", partition_by="layout")
+    columns = column_names(field.field_name for fields in layouts for field in fields)
 
-    columns = column_names(field.field_name for fields in layouts.values() for field in fields)
-    run_together(
-        responses.sparkSession,
-        (
-            partial(_land_layout, laid_out.where(F.col("layout") == layout), fields, columns, root)
-            for layout, fields in layouts.items()
-        ),
-    )
+    def land(fields: Sequence[Row]) -> None:
+        rows = _typed_records(laid_out.where(F.col("layout") == layouts[fields]), fields, columns)
+        replace_partitions(rows, root, PARTITION)
+
+    run_together(responses.sparkSession, (partial(land, fields) for fields in layouts))
 
 
 def read_inferred(spark: SparkSession, root: str) -> DataFrame:
     """Read all inferred partitions as one table, each column in its widest stored type."""
-    keys = T.StructType([T.StructField(name, T.StringType()) for name in PARTITION])
-    return read_drifting(spark, root, keys)
+    keys = [T.StructField(name, T.StringType()) for name in PARTITION]
+    pattern = "/".join([root, *(f"{name}=*" for name in PARTITION), "*.parquet"])
+    scans = [
+        spark.read.schema(T.StructType([*schema, *keys])).option("basePath", root).parquet(*folders)
+        for schema, folders in partitions_by_schema(spark, pattern)
+    ]
+    no_rows = small_table(spark, [], T.StructType([*keys, *PROVENANCE]))
+    return union_widened([no_rows, *scans])
 
 
+@job
 def json_inferred_landing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land any endpoint's records with types inferred per partition, and read them as one table."""
+    """Land any endpoint's records with types inferred per partition, and read them as a table."""
     root = f"{output_folder(spark, out_dir)}/inferred_records"
     land_inferred(read_table(spark, data_dir, "stats_responses"), root)
     return read_inferred(spark, root)
 
 
 def column_names(field_names: Iterable[str]) -> dict[str, str]:
-    """A column for each field: its own name, with underscores added until no case of it is taken."""
-    taken, columns = {"", *PARTITION, *PROVENANCE}, {}
+    """A column for each field: its name, with underscores added until no case of it is taken."""
+    taken, columns = {"", *PARTITION, *PROVENANCE.names}, {}
     for field_name in sorted(set(field_names)):
         column = field_name
         while column.lower() in taken:
@@ -161,18 +167,27 @@ def column_names(field_names: Iterable[str]) -> dict[str, str]:
 def _stored_type(field: Row) -> T.DataType:
     if field.inferred_type in STORED_TYPES:
         return STORED_TYPES[field.inferred_type]
-    spelled = field.nested_type
-    for pattern, stored in _NESTED_TYPES:
-        spelled = re.sub(pattern, stored, spelled)
-    return T.DataType.fromDDL(spelled)
+    # Variants say OBJECT where columns say STRUCT. Quoted field names are skipped.
+    spelled = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", field.nested_type)
+    return _storable(T.DataType.fromDDL(spelled))
+
+
+def _storable(kind: T.DataType) -> T.DataType:
+    """A nested type as Parquet can hold it. What it cannot is kept as JSON text."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_storable(kind.elementType))
+    if isinstance(kind, T.StructType) and 0 < len(kind) == len(set(map(str.lower, kind.names))):
+        return T.StructType([T.StructField(one.name, _storable(one.dataType)) for one in kind])
+    if isinstance(kind, T.DecimalType):
+        return T.DoubleType()
+    return kind if kind in STORED_TYPES.values() else T.StringType()
 
 
-def _land_layout(answers: DataFrame, fields: list[Row], columns: dict[str, str], root: str) -> None:
+def _typed_records(answers: DataFrame, fields: Sequence[Row], columns: dict[str, str]) -> DataFrame:
     types = {field.field_name: _stored_type(field) for field in fields}
     as_sent = T.StructType([T.StructField(name, kind) for name, kind in types.items()])
     as_stored = T.StructType([T.StructField(columns[name], kind) for name, kind in types.items()])
     records = F.from_json("body", T.ArrayType(as_sent)).cast(T.ArrayType(as_stored))
-    rows = answers.select("*", F.posexplode(records).alias("place", "record")).select(
+    return answers.select("*", F.posexplode(records).alias("place", "record")).select(
         *PARTITION, "request_id", (F.col("place") + 1).alias("record_no"), "record.*"
     )
-    replace_partitions(rows, root, PARTITION)

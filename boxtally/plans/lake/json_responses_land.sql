@@ -2,19 +2,22 @@ with answers as (
     select request_id, p.season, p.season_type, records
     from {{judged_responses}} r
     join {{lake_partitions}} p
-        on p.dataset = r.endpoint and p.season_year = r.season_year and p.source_type = r.season_type
+        on p.dataset = r.endpoint and p.season_year = r.season_year
+        and p.source_type = r.season_type
     where endpoint = 'teamgamelogs' and records is not null
     qualify row_number() over (partition by request_id order by attempt desc, response_id desc) = 1
 ),
 unpacked as (
-    select *, unnest(records) as record, generate_subscripts(records, 1)::int as record_no from answers
+    select *, unnest(records) as record, generate_subscripts(records, 1)::int as record_no
+    from answers
 ),
 typed as (
     select
         *,
         [
             if(
-                json_type(field) in ('UBIGINT', 'BIGINT', 'DOUBLE') and try_cast(field as double) % 1 = 0,
+                json_type(field) in ('UBIGINT', 'BIGINT', 'DOUBLE')
+                    and try_cast(field as double) % 1 = 0,
                 try_cast(field as bigint),
                 null
             )

@@ -1,6 +1,10 @@
 -- Every response with its records as a list, which is null unless the response is good.
-select *, if(len([1 for item in items if json_type(item) = 'OBJECT']) = len(items), items, null) as records
+select
+    *, if([1 for item in items if json_type(item) <> 'OBJECT'] = [], items, null) as records
 from (
     select *, if(json_type(parsed) = 'ARRAY', json_extract(parsed, '$[*]'), null) as items
-    from (select *, if(http_status = 200, try_cast(body as json), null) as parsed from stats_responses)
+    from (
+        select *, if(http_status = 200, try_cast(body as json), null) as parsed
+        from stats_responses
+    )
 )

@@ -1,0 +1,3 @@
+select * replace ((sum(rows_loaded) over (partition by dataset))::bigint as dataset_rows)
+from {{lake_full_refresh}}
+where partition_key in (select partition_key from {{lake_records}} where fetched_at >= '2025-04-01')

@@ -1,6 +1,7 @@
 -- Every partition of a full refresh, with the label and season type that its records carry.
 select
-    dataset || '/season=' || season || coalesce('/season_type=' || season_type, '') as partition_key,
+    dataset || '/season=' || season || coalesce('/season_type=' || season_type, '')
+        as partition_key,
     dataset,
     season::int as season,
     printf('%d-%02d', season, (season + 1) % 100) as season_year,

@@ -4,4 +4,5 @@ with records (dataset, season_year, source_type, fetched_at) as (
     union all select 'playergamelogs', season_year, season_type, fetched_at from player_game_logs
     union all select 'playerindex', season_year, '', fetched_at from player_index
 )
-select p.*, fetched_at from records join {{lake_partitions}} p using (dataset, season_year, source_type)
+select p.*, fetched_at
+from records join {{lake_partitions}} p using (dataset, season_year, source_type)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from boxtally.operators.merge import arrived_between
 from boxtally.plans.lake import datasets
 from boxtally.plans.lake.datasets import ALL_SEASONS, CURRENT_SEASON, FIRST_SEASON, Dataset
+from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.sources import parquet
 from boxtally.sources.literals import small_table
@@ -20,9 +20,6 @@ from boxtally.sources.parquet import PartitionCounts
 from boxtally.sources.tables import read_table, schema_of
 from boxtally.workspace import output_folder
 
-log = logging.getLogger(__name__)
-
-PARTITION = ["dataset", "season", "season_type"]
 INITIAL_LOAD_END = date(2025, 4, 1)
 
 
@@ -33,26 +30,30 @@ def read_dataset(spark: SparkSession, lake: str, dataset: Dataset) -> DataFrame:
     return parquet.read_partitioned(spark, f"{lake}/{dataset.name}", schema)
 
 
-def land(records: DataFrame, dataset: Dataset, lake: str, seasons: range) -> PartitionCounts:
+def land(
+    records: DataFrame, dataset: Dataset, lake: str, seasons: range, only_stale: bool = False
+) -> PartitionCounts:
     """Replace each partition that `records` deliver with its last fetch, and verify the counts.
 
-    Partitions without records are not written, and keep whatever they held.
+    Partitions without records are not written, and keep whatever they held. With `only_stale`,
+    neither are those that already hold all of their last fetch.
     """
-    spark = records.sparkSession
+    spark, fetch = records.sparkSession, [*dataset.keys, "fetched_at"]
     keyed = datasets.with_partition_keys(records, dataset, seasons)
     fetches = datasets.last_fetches(keyed, dataset.keys)
+    if only_stale:
+        held = datasets.last_fetches(read_dataset(spark, lake, dataset), dataset.keys)
+        fetches = fetches.join(held, [*fetch, "row_count"], "left_anti")
     # At most one row per season and season type.
     delivered = fetches.collect()
-    if not delivered:
-        return {}
     wanted = F.broadcast(small_table(spark, delivered, fetches.schema))
-    rows = keyed.join(wanted, [*dataset.keys, "fetched_at"], "left_semi").select(*keyed.columns)
-    counts = {tuple(fetch[key] for key in dataset.keys): fetch.row_count for fetch in delivered}
+    rows = keyed.join(wanted, fetch, "left_semi").select(*keyed.columns)
+    counts = {tuple(row[key] for key in dataset.keys): row.row_count for row in delivered}
     parquet.replace_partitions_checked(rows, f"{lake}/{dataset.name}", dataset.keys, counts)
-    log.info("%s: %d rows in %d partitions", dataset.name, sum(counts.values()), len(counts))
     return counts
 
 
+@job
 def load_lake(
     spark: SparkSession,
     data_dir: str,
@@ -60,37 +61,30 @@ def load_lake(
     full_refresh: bool = False,
     current_season: int = CURRENT_SEASON,
     first_season: int = FIRST_SEASON,
-    names: Iterable[str] | None = None,
+    names: Sequence[str] = tuple(datasets.DATASETS),
+    only_stale: bool = False,
     fetched_from: date | None = None,
     fetched_before: date | None = None,
 ) -> DataFrame:
-    """Load the current season of every dataset, or with `full_refresh` all seasons.
+    """Load the current season of every dataset into the lake, or all seasons on a full refresh.
 
-    `names` picks datasets, and the two dates limit the fetches that are considered. Returns the
-    `rows_loaded` per written partition and the `dataset_rows` of its dataset.
+    `names` picks datasets, `only_stale` skips partitions that are up to date, and the two dates
+    limit the fetches that are considered. Returns the `rows_loaded` per written partition and the
+    `dataset_rows` of its dataset.
     """
-    chosen = [datasets.dataset_named(name) for name in dict.fromkeys(names or datasets.DATASETS)]
+    chosen = [datasets.dataset_named(name) for name in dict.fromkeys(names)]
     seasons = range(first_season if full_refresh else current_season, current_season + 1)
+    considered = arrived_between("fetched_at", fetched_from, fetched_before)
 
-    def load(dataset: Dataset) -> list[tuple]:
-        records = read_table(spark, data_dir, dataset.table).where(
-            arrived_between("fetched_at", fetched_from, fetched_before)
-        )
-        return [
-            (dataset.name, season, season_type[0] if season_type else None, rows)
-            for (season, *season_type), rows in land(records, dataset, lake, seasons).items()
-        ]
-
-    loads = run_together(spark, (partial(load, dataset) for dataset in chosen))
-    loaded = small_table(
-        spark,
-        (partition for partitions in loads for partition in partitions),
-        "dataset string, season int, season_type string, rows_loaded bigint",
-    )
-    return loaded.select(
+    def load(dataset: Dataset) -> PartitionCounts:
+        records = read_table(spark, data_dir, dataset.table).where(considered)
+        return land(records, dataset, lake, seasons, only_stale)
+
+    return datasets.write_each(spark, chosen, load).select(
         datasets.partition_path().alias("partition_key"),
-        "*",
-        F.sum("rows_loaded").over(Window.partitionBy("dataset")).alias("dataset_rows"),
+        *datasets.PARTITION,
+        F.col("row_count").alias("rows_loaded"),
+        F.sum("row_count").over(Window.partitionBy("dataset")).alias("dataset_rows"),
     )
 
 
@@ -104,11 +98,12 @@ def lake_contents(spark: SparkSession, lake: str) -> DataFrame:
     scans = run_together(spark, (partial(fetch_times, one) for one in datasets.DATASETS.values()))
     return (
         reduce(DataFrame.union, scans)
-        .groupBy(*PARTITION)
+        .groupBy(*datasets.PARTITION)
         .agg(F.count("*").alias("row_count"), F.max("fetched_at").alias("fetched_at"))
     )
 
 
+@job
 def lake_full_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -120,6 +115,7 @@ def lake_full_refresh(
     return load_lake(spark, data_dir, _lake(spark, out_dir), True, current_season, first_season)
 
 
+@job
 def lake_incremental_load(
     spark: SparkSession,
     data_dir: str,
@@ -127,14 +123,33 @@ def lake_incremental_load(
     current_season: int = CURRENT_SEASON,
     since: date = INITIAL_LOAD_END,
 ) -> DataFrame:
-    """Fill the lake from the fetches before a date, then reload the current season from the rest."""
+    """Fill the lake from the fetches before a date, then reload the current season from the rest.
+
+    The result lists every stored partition, and whether the second load `reloaded` it.
+    """
     lake = _lake(spark, out_dir)
     load = partial(load_lake, spark, data_dir, lake, current_season=current_season)
     load(full_refresh=True, fetched_before=since)
-    reloaded = [row.partition_key for row in load(fetched_from=since).select("partition_key").collect()]
-    return lake_contents(spark, lake).withColumn("reloaded", datasets.partition_path().isin(reloaded))
+    written = load(fetched_from=since).select("partition_key").collect()
+    reloaded = datasets.partition_path().isin([row.partition_key for row in written])
+    return lake_contents(spark, lake).withColumn("reloaded", reloaded)
+
+
+@job
+def lake_catch_up_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = INITIAL_LOAD_END
+) -> DataFrame:
+    """Fill the lake from the fetches before a date, then reload only the partitions gone stale.
+
+    An incremental load misses corrections to past seasons. This ends with the same lake as a full
+    refresh without rewriting all of it, and lists the partitions that it had to reload.
+    """
+    load = partial(load_lake, spark, data_dir, _lake(spark, out_dir), full_refresh=True)
+    load(fetched_before=since)
+    return load(only_stale=True)
 
 
+@job
 def land_team_game_logs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -142,6 +157,7 @@ def land_team_game_logs(
     return _land_table(spark, data_dir, out_dir, datasets.TEAM_GAME_LOGS)
 
 
+@job
 def land_player_game_logs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -149,6 +165,7 @@ def land_player_game_logs(
     return _land_table(spark, data_dir, out_dir, datasets.PLAYER_GAME_LOGS)
 
 
+@job
 def land_player_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the player index by season, and return what the lake then holds."""
     return _land_table(spark, data_dir, out_dir, datasets.PLAYER_INDEX)

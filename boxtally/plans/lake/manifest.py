@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 from boxtally.functions.seasons import SEASON_TYPE_FOLDERS, season_label
 from boxtally.plans.lake import datasets
 from boxtally.plans.lake.datasets import CURRENT_SEASON, DATASETS, FIRST_SEASON
+from boxtally.registry import job
 from boxtally.sources.literals import small_table
 from boxtally.sources.tables import read_table
 
 
 def wanted_partitions(spark: SparkSession, seasons: range) -> DataFrame:
     """Every partition of every dataset for `seasons`, whether or not it has records."""
+    season_types = SEASON_TYPE_FOLDERS.values()
     wanted = (
         (dataset.name, season, season_type)
         for dataset in DATASETS.values()
         for season in seasons
-        for season_type in (SEASON_TYPE_FOLDERS.values() if "season_type" in dataset.keys else [None])
+        for season_type in (season_types if "season_type" in dataset.keys else [None])
     )
-    return small_table(spark, wanted, "dataset string, season int, season_type string").select(
+    return small_table(spark, wanted, datasets.PARTITION_SCHEMA).select(
         datasets.partition_path().alias("partition_key"),
         "dataset",
         "season",
@@ -31,6 +33,7 @@ def wanted_partitions(spark: SparkSession, seasons: range) -> DataFrame:
     )
 
 
+@job
 def lake_partition_manifest(
     spark: SparkSession,
     data_dir: str,
@@ -44,9 +47,7 @@ def lake_partition_manifest(
         .select(*datasets.partition_columns(dataset), "fetched_at")
         for dataset in DATASETS.values()
     )
-    delivered = datasets.last_fetches(
-        reduce(DataFrame.union, records), ["dataset", "season", "season_type"]
-    ).select(
+    delivered = datasets.last_fetches(reduce(DataFrame.union, records), datasets.PARTITION).select(
         datasets.partition_path().alias("partition_key"),
         "fetches",
         F.col("fetched_at").alias("last_fetched_at"),

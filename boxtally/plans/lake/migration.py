@@ -7,63 +7,55 @@ so it cannot prune by it, and a partition cannot grow beyond one file.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.plans.lake.datasets import DATASETS, Dataset, partition_path
-from boxtally.session import run_together
-from boxtally.sources import files, parquet
-from boxtally.sources.literals import small_table
-
-
-def old_file_pattern(dataset: Dataset) -> str:
-    return "/".join([dataset.name, *(f"{key}=*" for key in dataset.keys)]) + ".parquet"
+from boxtally.plans.lake.datasets import DATASETS, Dataset, partition_path, write_each
+from boxtally.registry import job
+from boxtally.sources import parquet
+from boxtally.sources.drifting import partitions_by_schema, union_widened
 
 
-def read_old_layout(spark: SparkSession, old_lake: str, dataset: Dataset) -> DataFrame:
-    """Scan a dataset with every column that any of its files has, and its keys from the paths.
+def read_old_layout(spark: SparkSession, old_lake: str, dataset: Dataset) -> DataFrame | None:
+    """Scan a dataset with its keys from the paths, or return None if the lake has none of it.
 
-    A stored column with the name of a key is kept as `source_<name>`.
+    Its files may differ in columns and types. A stored column with the name of a key is kept as
+    `source_<name>`.
     """
-    stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(
-        f"{old_lake}/{old_file_pattern(dataset)}"
-    )
-    tail = "/".join(f"{key}=([^/]*)" for key in dataset.keys) + r"\.parquet$"
+    tail = "/".join(f"{key}=([^/]*)" for key in dataset.keys) + r"\.parquet(/[^/]*)?$"
     keys = {
         key: F.regexp_extract("_metadata.file_path", tail, group)
         for group, key in enumerate(dataset.keys, start=1)
     }
     keys["season"] = keys["season"].cast("int")
-    clashes = {name: f"source_{name}" for name in stored.columns if name.lower() in keys}
-    return stored.withColumnsRenamed(clashes).withColumns(keys)
+
+    pattern = "/".join([old_lake, dataset.name, *(f"{key}=*" for key in dataset.keys)])
+    scans = [
+        spark.read.schema(schema)
+        .parquet(*paths, recursiveFileLookup=True)
+        .toDF(*(f"source_{name}" if name.lower() in keys else name for name in schema.names))
+        .withColumns(keys)
+        for schema, paths in partitions_by_schema(spark, f"{pattern}.parquet")
+    ]
+    return union_widened(scans) if scans else None
 
 
+@job
 def migrate_lake(spark: SparkSession, old_lake: str, new_lake: str) -> DataFrame:
-    """Copy every dataset into the folder layout, check the counts and list the moves.
+    """Copy a lake with keys in its file names into partition folders, and check the row counts.
 
-    The old lake is only read.
+    The old lake is only read. The result lists each partition's old and new path.
     """
 
-    def migrate(dataset: Dataset) -> list[tuple]:
-        if not files.matching(spark, old_lake, old_file_pattern(dataset)):
-            return []
+    def migrate(dataset: Dataset) -> parquet.PartitionCounts:
         rows = read_old_layout(spark, old_lake, dataset)
+        if rows is None:
+            return {}
         counts = parquet.partition_counts(rows, dataset.keys)
         parquet.replace_partitions_checked(rows, f"{new_lake}/{dataset.name}", dataset.keys, counts)
-        return [
-            (dataset.name, season, season_type[0] if season_type else None, row_count)
-            for (season, *season_type), row_count in counts.items()
-        ]
+        return counts
 
-    moves = run_together(spark, (partial(migrate, dataset) for dataset in DATASETS.values()))
-    moved = small_table(
-        spark,
-        (partition for partitions in moves for partition in partitions),
-        "dataset string, season int, season_type string, row_count bigint",
-    )
-    return moved.select(
+    return write_each(spark, list(DATASETS.values()), migrate).select(
         F.concat(partition_path(), F.lit(".parquet")).alias("old_path"),
         partition_path().alias("new_path"),
         "*",

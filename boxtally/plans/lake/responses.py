@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions import json_values
 from boxtally.plans.lake.datasets import ALL_SEASONS, TEAM_GAME_LOGS, with_partition_keys
+from boxtally.registry import job
 from boxtally.session import run_together, session_settings
 from boxtally.sources import parquet
 from boxtally.sources.tables import read_table
 from boxtally.workspace import materialize, output_folder
 
-log = logging.getLogger(__name__)
-
 HTTP_OK = 200
 
 # The declared fields of a team record. The service spells their names in upper case.
@@ -47,18 +44,16 @@ def with_records(responses: DataFrame, record_type: str = "struct<>") -> DataFra
     default record type checks and counts the records without keeping their fields; the type
     'variant' gives each record as a map of variants.
     """
-    # Spark stops reading after the first JSON value. Inside an envelope that must be read to its
-    # end, whatever follows the array is an error too.
-    enveloped = F.concat(F.lit('{"values":['), "body", F.lit('],"complete":true}'))
+    # Only inside an object does Spark report that it read a part of the array and not all of it.
     envelope = F.from_json(
-        F.when(F.col("http_status") == HTTP_OK, enveloped),
-        f"values array<array<{record_type}>>, complete boolean, corrupt string",
+        F.when(F.col("http_status") == HTTP_OK, F.concat(F.lit('{"items":'), "body", F.lit("}"))),
+        f"items array<{record_type}>, corrupt string",
         _STRICT_JSON,
     )
-    is_one_array = F.expr(
-        "envelope.complete AND envelope.corrupt IS NULL AND size(envelope.values) = 1"
-    )
-    items = F.when(is_one_array, F.get("envelope.values", 0))
+    # Spark ignores what follows a value. Nothing does if the array needs the last character.
+    text = F.rtrim("body", F.lit(" \t\r\n"))
+    fills_body = F.json_array_length(F.left(text, F.length(text) - 1)).isNull()
+    items = F.when(F.col("envelope.corrupt").isNull() & fills_body, F.col("envelope.items"))
     if record_type == "variant":
         items = items.try_cast("array<map<string, variant>>")
     fault = (
@@ -102,6 +97,7 @@ def read_team_records(responses: DataFrame) -> DataFrame:
         return materialize(unpacked, "records")
 
 
+@job
 def json_responses_land(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -131,11 +127,11 @@ def json_responses_land(
         ],
     )
     root = f"{out_dir}/{TEAM_GAME_LOGS.name}"
-    stored = parquet.replace_partitions_checked(records, root, keys, counts)
-    log.info("%s: %d rows in %d partitions", root, sum(counts.values()), len(counts))
-    return stored
+    parquet.replace_partitions_checked(records, root, keys, counts)
+    return parquet.read_partitioned(spark, root, records.schema)
 
 
+@job
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how often answers were broken, how often a retry helped and what is still missing."""
     is_good = F.col("record_count").isNotNull()
@@ -163,6 +159,24 @@ def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def fetch_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests that still lack a good answer, so that a fetcher can send them again."""
+    return (
+        with_records(read_table(spark, data_dir, "stats_responses"))
+        .groupBy("request_id", "endpoint", "season_year", "season_type")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count("fault").alias("faults"),
+            F.max("attempt").alias("last_attempt"),
+            F.max_by("fault", attempt_order()).alias("last_fault"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .where(F.col("faults") == F.col("responses"))
+        .drop("faults")
+    )
+
+
 def _typed(name: str, kind: str) -> Column:
     value = F.col(f"record.{name.upper()}")
     if kind == "string":

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.aggregates import latest_amount
+from boxtally.functions.casts import calendar_date, is_finite, real_number, whole_number
 from boxtally.plans.mart.build import DRAFT_YEAR, scraped_amount
-from boxtally.plans.mart.sheets import sheets_from_tables, type_manual_adds, withheld_titles
+from boxtally.plans.mart.sheets import (
+    MANUAL_AMOUNTS,
+    sheets_from_tables,
+    type_manual_adds,
+    withheld_titles,
+)
+from boxtally.registry import job
 from boxtally.sources.tables import read_table
 
 TITLE_LISTS = ("draft", "ratings", "manual", "exclusion", "movie")
@@ -15,10 +22,11 @@ TITLE_LISTS = ("draft", "ratings", "manual", "exclusion", "movie")
 
 def chart_of_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """The snapshots of one release year, with the chart's title as `title`."""
-    snapshots = read_table(spark, data_dir, "chart_snapshots")
-    return snapshots.where(F.col("release_year") == year).withColumnRenamed("release_group", "title")
+    snapshots = read_table(spark, data_dir, "chart_snapshots").where(F.col("release_year") == year)
+    return snapshots.withColumnRenamed("release_group", "title")
 
 
+@job
 def mart_row_disposition(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
     """Account for every snapshot row: kept for the mart, or dropped for which reason."""
     titles = (
@@ -47,6 +55,7 @@ def mart_row_disposition(spark: SparkSession, data_dir: str, year: int = DRAFT_Y
     )
 
 
+@job
 def sheet_key_audit(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
     """List the sheet titles that match no figures, or that are repeated and multiply mart rows."""
     sheets = sheets_from_tables(spark, data_dir)
@@ -75,6 +84,7 @@ def sheet_key_audit(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR)
     )
 
 
+@job
 def manual_override_impact(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
     """Show how much scraped history each manual title replaces, and how the figures compare."""
     entered = (
@@ -106,3 +116,56 @@ def manual_override_impact(spark: SparkSession, data_dir: str, year: int = DRAFT
             F.coalesce("excluded", F.lit(False)).alias("also_excluded"),
         )
     )
+
+
+@job
+def sheet_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the filled sheet cells that the mart cannot use, and would pass over in silence.
+
+    An unreadable figure becomes null, a miswritten rule is ignored, and a pick whose round is
+    written like '04' misses the rule for round '4'.
+    """
+    sheets = sheets_from_tables(spark, data_dir)
+    manual_problems = {
+        amount: F.when(whole_number(F.col(amount)).isNull(), "unreadable_number").when(
+            whole_number(F.col(amount), "int").isNull(), "too_large"
+        )
+        for amount in MANUAL_AMOUNTS
+    }
+    has_no_date = calendar_date(F.col("release_date")).isNull()
+    manual_problems["release_date"] = F.when(has_no_date, "unreadable_date")
+
+    multiplies = F.col("rule_type").isin("movie", "round")
+    multiplier = real_number(F.col("multiplier"))
+    rule_problems = {
+        "rule_type": F.when(~multiplies & (F.col("rule_type") != "exclusion"), "unknown_rule_type"),
+        "multiplier": F.when(~multiplies, None)
+        .when(multiplier.isNull(), "unreadable_number")
+        .when(~is_finite(multiplier), "not_finite"),
+    }
+    pick_problems = {
+        column: F.when(~F.col(column).rlike(r"^[1-9][0-9]*\z"), "not_a_plain_number")
+        for column in ("round", "overall_pick")
+    }
+    cells = (
+        _problem_cells("manual", sheets.manual_adds, "title", manual_problems)
+        .union(_problem_cells("rules", sheets.rules, "rule_value", rule_problems))
+        .union(_problem_cells("draft", sheets.picks, "movie", pick_problems))
+    )
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("sheet_rows"))
+
+
+def _problem_cells(
+    name: str, sheet: DataFrame, subject: str, problems: dict[str, Column]
+) -> DataFrame:
+    cells = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.col(column).alias("cell"),
+            problem.alias("problem"),
+        )
+        for column, problem in problems.items()
+    ]
+    return sheet.select(
+        F.lit(name).alias("sheet"), F.col(subject).alias("subject"), F.inline(F.array(*cells))
+    ).where((F.col("cell") != "") & F.col("problem").isNotNull())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boxtally.plans.mart import build
 from boxtally.plans.mart.sheets import Sheets, sheets_from_tables
+from boxtally.registry import job
 from boxtally.sources.parquet import partition_counts
 from boxtally.sources.tables import read_table
 from boxtally.sources.versioned import VersionedTable
@@ -17,17 +18,17 @@ from boxtally.workspace import output_folder
 
 def build_years(snapshots: DataFrame, sheets: Sheets, years: Sequence[int]) -> DataFrame:
     """The marts of `years` in one pass, with 64-bit amounts. The same sheets apply to each."""
-    terms = build.title_terms(sheets)
-    scraped = (
-        build.scraped_figures(snapshots, "bigint")
-        .where(F.col("release_year").isin(list(years)))
-        .withColumnRenamed("release_year", "draft_year")
+    years = sorted(set(years))
+    scraped = build.scraped_figures(snapshots.where(F.col("release_year").isin(years)), "bigint")
+    manual = build.manual_figures(sheets.manual_adds, "bigint")
+    return build.mart_rows(
+        scraped.select(F.col("release_year").alias("draft_year"), *manual.columns),
+        manual.withColumn("draft_year", F.explode(F.lit(years).cast("array<int>"))),
+        build.title_terms(sheets),
     )
-    manual = build.manual_mart_rows(build.manual_figures(sheets.manual_adds, "bigint"), terms)
-    every_year = F.explode(F.lit(list(years)).cast("array<int>")).alias("draft_year")
-    return manual.select(every_year, "*").unionByName(build.scraped_mart_rows(scraped, terms))
 
 
+@job
 def mart_all_years(
     spark: SparkSession,
     data_dir: str,
@@ -37,7 +38,7 @@ def mart_all_years(
     """Backfill one mart partition per release year, or rebuild only `years`."""
     snapshots = read_table(spark, data_dir, "chart_snapshots")
     if years is None:
-        years = sorted(year for (year,) in partition_counts(snapshots, ["release_year"]))
+        years = [year for (year,) in partition_counts(snapshots, ["release_year"])]
     marts = VersionedTable(spark, f"{output_folder(spark, out_dir)}/yearly_marts", ["draft_year"])
     marts.replace_partitions(
         build_years(snapshots, sheets_from_tables(spark, data_dir), years),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.functions.casts import midnight, money
-from boxtally.plans.mart.sheets import Sheets, split_rules, type_manual_adds, withheld_titles
+from boxtally.plans.mart.sheets import Sheets, split_rules, type_manual_adds, withholding_rows
 from boxtally.workspace import materialize
 
 DRAFT_YEAR = 2025
@@ -35,6 +35,10 @@ def scraped_figures(snapshots: DataFrame, int_type: str = "int") -> DataFrame:
     )
 
 
+def figures_of_year(snapshots: DataFrame, year: int) -> DataFrame:
+    return scraped_figures(snapshots.where(F.col("release_year") == year)).drop("release_year")
+
+
 def manual_figures(manual_adds: DataFrame, int_type: str = "int") -> DataFrame:
     """One typed row per hand-entered row, dated by its release."""
     return type_manual_adds(manual_adds, int_type).select(
@@ -49,55 +53,51 @@ def title_terms(sheets: Sheets) -> DataFrame:
     is written so that its true size decides how it is joined.
     """
     rules = split_rules(sheets.rules)
+    mentions = withholding_rows(sheets).select(
+        F.col("title").alias("movie"), F.lit(True).alias("withheld")
+    )
+    for sheet in (sheets.picks, sheets.ratings, rules.movie_multipliers):
+        mentions = mentions.union(sheet.select("movie", F.lit(False)))
     terms = (
-        sheets.picks.join(rules.round_multipliers.toDF("round", "by_round"), "round", "left")
-        .join(sheets.ratings, "movie", "full")
-        .join(rules.movie_multipliers.toDF("movie", "by_movie"), "movie", "full")
-        .join(withheld_titles(sheets).withColumnRenamed("title", "movie"), "movie", "full")
+        mentions.groupBy("movie")
+        .agg(F.max("withheld").alias("withheld"))
+        .join(sheets.picks, "movie", "left")
+        .join(sheets.ratings, "movie", "left")
+        .join(rules.movie_multipliers.toDF("movie", "by_movie"), "movie", "left")
+        .join(rules.round_multipliers.toDF("round", "by_round"), "round", "left")
         .select(
             "movie",
+            "withheld",
             F.col("round").alias("round_drafted"),
             "overall_pick",
             F.coalesce("by_movie", "by_round").alias("multiplier"),
             F.col("drafter_name").alias("name"),
             "rated",
             "genres",
-            F.col("overridden").isNotNull().alias("withheld"),
         )
     )
     return materialize(terms, "terms")
 
 
-def scraped_mart_rows(figures: DataFrame, terms: DataFrame) -> DataFrame:
-    """Scraped figures with their terms, but for titles that are overridden or excluded."""
-    return _with_terms(figures, terms).where(~F.col("withheld")).drop("withheld")
-
-
-def manual_mart_rows(figures: DataFrame, terms: DataFrame) -> DataFrame:
-    """Hand-entered figures with their terms. They count even if their title is excluded."""
-    return _with_terms(figures, terms).drop("withheld")
-
-
-def figures_of_year(snapshots: DataFrame, year: int) -> DataFrame:
-    return scraped_figures(snapshots).where(F.col("release_year") == year).drop("release_year")
-
+def mart_rows(scraped: DataFrame, manual: DataFrame | None, terms: DataFrame) -> DataFrame:
+    """Every figure that counts, with its pick, its rating and its multiplier.
 
-def build_mart(snapshots: DataFrame, sheets: Sheets, year: int) -> DataFrame:
-    """The mart of one draft year: every figure that counts, with its pick, rating and multiplier."""
-    terms = title_terms(sheets)
-    return scraped_mart_rows(figures_of_year(snapshots, year), terms).unionByName(
-        manual_mart_rows(manual_figures(sheets.manual_adds), terms)
-    )
-
-
-def _with_terms(figures: DataFrame, terms: DataFrame) -> DataFrame:
-    return figures.join(terms, F.col("title").eqNullSafe(F.col("movie")), "left").select(
-        *figures.columns,
-        "round_drafted",
-        "overall_pick",
-        F.coalesce("multiplier", F.lit(1).cast("float")).alias("multiplier"),
-        "name",
-        "rated",
-        "genres",
-        F.coalesce("withheld", F.lit(False)).alias("withheld"),
+    Scraped figures count unless their title is overridden or excluded. Hand-entered ones always
+    do; pass None for them when adding to a mart that already has them.
+    """
+    figures = scraped.withColumn("is_scraped", F.lit(True))
+    if manual is not None:
+        figures = figures.unionByName(manual.withColumn("is_scraped", F.lit(False)))
+    return (
+        figures.join(terms, F.col("title").eqNullSafe(F.col("movie")), "left")
+        .where(~(F.col("is_scraped") & F.col("withheld").eqNullSafe(True)))
+        .select(
+            *scraped.columns,
+            "round_drafted",
+            "overall_pick",
+            F.coalesce("multiplier", F.lit(1).cast("float")).alias("multiplier"),
+            "name",
+            "rated",
+            "genres",
+        )
     )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.plans.mart.build import DRAFT_YEAR, build_mart, scraped_figures
+from boxtally.plans.mart import build
+from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import land_sheets, sheets_from_grids
+from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.sources.parquet import save_table
 from boxtally.sources.publication import publication, publish
@@ -20,29 +22,53 @@ from boxtally.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-Grids = Iterable[tuple[str, str]]
+# The CSV exports of the sheets, as (worksheet name, path).
+Grids = Sequence[tuple[str, str]]
 
 
+@job
 def refresh_mart(
-    spark: SparkSession, lake: str, grids: Grids, out_dir: str, year: int = DRAFT_YEAR
-) -> VersionedTable:
-    """Replace the saved mart. Every input is checked for its columns before anything is written."""
-    snapshots, sheets = run_together(
+    spark: SparkSession,
+    lake: str,
+    grids: Grids,
+    out_dir: str,
+    year: int = DRAFT_YEAR,
+    view: str | None = None,
+) -> DataFrame:
+    """Replace the saved mart from a snapshot lake and the four sheets, and return its rows.
+
+    Every input is checked for its columns before the mart is written. With `view`, SQL users find
+    the new mart under that name in the catalog.
+    """
+    sheets = sheets_from_grids(spark, grids)
+    scraped, manual, terms = run_together(
         spark,
-        [lambda: read_snapshot_lake(spark, lake, year), lambda: sheets_from_grids(spark, grids)],
+        [
+            lambda: build.figures_of_year(read_snapshot_lake(spark, lake, year), year),
+            lambda: build.manual_figures(sheets.manual_adds),
+            lambda: build.title_terms(sheets),
+        ],
     )
     mart = VersionedTable(spark, f"{out_dir}/mart")
-    mart.replace(build_mart(snapshots, sheets, year), draft_year=year)
-    return mart
+    mart.replace(build.mart_rows(scraped, manual, terms), draft_year=year)
+    if view:
+        mart.register(view)
+    return mart.read()
 
 
+@job
 def refresh_and_publish(
-    spark: SparkSession, lake: str, grids: Grids, out_dir: str, year: int = DRAFT_YEAR
+    spark: SparkSession,
+    lake: str,
+    grids: Grids,
+    out_dir: str,
+    year: int = DRAFT_YEAR,
+    view: str | None = None,
 ) -> DataFrame:
     """Replace the saved mart and then its publication, and return the published rows."""
-    mart = refresh_mart(spark, lake, grids, out_dir, year)
     root = f"{out_dir}/publication"
-    log.info("published %d rows to %s", publish(mart.read(), root), root)
+    published = publish(refresh_mart(spark, lake, grids, out_dir, year, view), root)
+    log.info("published %d rows to %s", published, root)
     return publication(spark, root).read()
 
 
@@ -60,15 +86,17 @@ def land_inputs(spark: SparkSession, data_dir: str, out_dir: str, year: int) ->
     return lake, grids
 
 
+@job
 def box_office_mart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = DRAFT_YEAR
 ) -> DataFrame:
     """Build and save the draft mart from the chart snapshots and the four hand-kept sheets."""
     out_dir = output_folder(spark, out_dir)
     lake, grids = land_inputs(spark, data_dir, out_dir, year)
-    return refresh_mart(spark, lake, grids, out_dir, year).read()
+    return refresh_mart(spark, lake, grids, out_dir, year)
 
 
+@job
 def box_office_daily_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = DRAFT_YEAR
 ) -> DataFrame:
@@ -78,10 +106,11 @@ def box_office_daily_publish(
     return refresh_and_publish(spark, lake, grids, out_dir, year)
 
 
+@job
 def snapshot_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the snapshots of all years as a typed revenue table."""
     cleaned = (
-        scraped_figures(read_table(spark, data_dir, "chart_snapshots"))
+        build.scraped_figures(read_table(spark, data_dir, "chart_snapshots"))
         .withColumn("year_part", F.col("release_year").cast("string"))
         .drop("release_year")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.text import ascii_lower
 from boxtally.plans.mart.sheets import WORKSHEETS
+from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.sources.parquet import save_table
 from boxtally.sources.tables import read_table
@@ -62,6 +63,7 @@ def load_exports(exports: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     return dict(zip(WORKSHEETS, saved, strict=True))
 
 
+@job
 def sheet_grid_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the exported grids by their headers, reject malformed ones and list the loaded cells."""
     exports = read_table(spark, data_dir, "sheet_exports")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from boxtally.operators.merge import arrived_between
 from boxtally.plans.mart import build
 from boxtally.plans.mart.sheets import sheets_from_tables
+from boxtally.registry import job
 from boxtally.sources.tables import read_table
 from boxtally.sources.versioned import VersionedTable
 from boxtally.workspace import output_folder
@@ -27,20 +28,19 @@ def take_in_snapshots(
     that adds the rows also moves the note `landed_through`, which makes a repeated call a no-op.
     A changed sheet affects old rows too and calls for a full rebuild.
     """
-    saved = mart.current()
-    landed_through = saved.notes.get("landed_through")
+    landed_through = mart.commit.notes.get("landed_through")
     if landed_through:
         snapshots = snapshots.where(F.col("landed_at") > F.to_timestamp_ntz(F.lit(landed_through)))
     newest = snapshots.agg(F.max("landed_at").cast("string")).first()[0]
-    if saved.version and newest is None:
+    if mart.exists() and newest is None:
         return
 
-    rows = build.scraped_mart_rows(build.figures_of_year(snapshots, year), terms)
-    if not saved.version:
-        rows = rows.unionByName(build.manual_mart_rows(build.manual_figures(manual_adds), terms))
+    manual = None if mart.exists() else build.manual_figures(manual_adds)
+    rows = build.mart_rows(build.figures_of_year(snapshots, year), manual, terms)
     mart.append(rows, landed_through=newest)
 
 
+@job
 def mart_incremental_refresh(
     spark: SparkSession,
     data_dir: str,

@@ -2,7 +2,8 @@ with listed (sheet, title) as (
     select 'draft', movie from draft_picks
     union all select 'ratings', movie from movie_ratings
     union all select 'manual', title from manual_adds
-    union all select rule_type, rule_value from draft_rules where rule_type in ('exclusion', 'movie')
+    union all select rule_type, rule_value from draft_rules
+    where rule_type in ('exclusion', 'movie')
 ),
 counted as (
     select

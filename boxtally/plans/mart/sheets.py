@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.casts import calendar_date, real_number, whole_number
+from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.sources.grids import read_grid, write_grid
 from boxtally.sources.parquet import save_table
@@ -36,6 +37,8 @@ WORKSHEETS = {
     "Multipliers and Exclusions": Worksheet("draft_rules", ("type", "value", "multiplier")),
 }
 
+MANUAL_AMOUNTS = ("revenue", "domestic_rev", "foreign_rev")
+
 
 class Sheets(NamedTuple):
     """The sheets as all-text tables without nulls, with the columns of their raw tables."""
@@ -86,10 +89,7 @@ def land_sheets(spark: SparkSession, data_dir: str, out_dir: str) -> list[tuple[
 def type_manual_adds(manual_adds: DataFrame, int_type: str = "int") -> DataFrame:
     return manual_adds.select(
         "title",
-        *(
-            whole_number(F.col(amount), int_type).alias(amount)
-            for amount in ("revenue", "domestic_rev", "foreign_rev")
-        ),
+        *(whole_number(F.col(amount), int_type).alias(amount) for amount in MANUAL_AMOUNTS),
         calendar_date(F.col("release_date")).alias("first_seen_date"),
     )
 
@@ -109,20 +109,21 @@ def split_rules(rules: DataFrame) -> Rules:
     )
 
 
-def withheld_titles(sheets: Sheets) -> DataFrame:
-    """The titles whose scraped figures do not count, once each, and whether they are `overridden`.
+def withholding_rows(sheets: Sheets) -> DataFrame:
+    """Each mention of a `title` that keeps its scraped figures out of the mart.
 
-    The others are excluded. As soon as any title is listed the null title is too: as with SQL's
-    NOT IN, a line without a title cannot be shown to be absent from a list.
+    The title is `overridden` by a manual row, or else excluded. Every mention also brings the null
+    title: as with SQL's NOT IN, a line without a title cannot be shown to be absent from a list.
     """
-    listed = sheets.manual_adds.select("title", F.lit(True).alias("overridden")).union(
-        split_rules(sheets.rules).exclusions.select("movie", F.lit(False))
-    )
-    return (
-        listed.withColumn("title", F.explode(F.array("title", F.lit(None))))
-        .groupBy("title")
-        .agg(F.max("overridden").alias("overridden"))
-    )
+    overrides = sheets.manual_adds.select("title", F.lit(True).alias("overridden"))
+    exclusions = sheets.rules.where(F.col("rule_type") == "exclusion")
+    listed = overrides.union(exclusions.select("rule_value", F.lit(False)))
+    return listed.withColumn("title", F.explode(F.array("title", F.lit(None))))
+
+
+def withheld_titles(sheets: Sheets) -> DataFrame:
+    """`withholding_rows` once per title. An override goes before an exclusion."""
+    return withholding_rows(sheets).groupBy("title").agg(F.max("overridden").alias("overridden"))
 
 
 def with_multipliers(picks: DataFrame, rules: Rules) -> DataFrame:
@@ -144,11 +145,13 @@ def with_multipliers(picks: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+@job
 def manual_adds_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the hand-entered figures and dates. What cannot be read becomes null."""
     return type_manual_adds(read_table(spark, data_dir, "manual_adds"))
 
 
+@job
 def draft_rules_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the rule sheet as three tables, one per kind of rule, and list their rows."""
     out_dir = output_folder(spark, out_dir)
@@ -164,6 +167,7 @@ def draft_rules_split(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@job
 def pick_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each pick's multiplier: its movie rule's, else its round rule's, else 1."""
     rules = split_rules(read_table(spark, data_dir, "draft_rules"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.plans.charts.gross import TITLE, along_run, chart_lines, read_snapshots
+from boxtally.registry import job
 from boxtally.sources.parquet import save_table
 from boxtally.workspace import materialize, output_folder
 
@@ -61,7 +62,7 @@ def staged_days(figures: DataFrame) -> DataFrame:
 
 
 def expected_levels(days: DataFrame) -> DataFrame:
-    """Add the usual daily `growth` of each day's stage, and the level that its neighbours expect."""
+    """Add the usual daily `growth` of each day's stage, and the level its neighbours expect."""
     shape = days.groupBy("stage").agg(F.percentile_approx("step", 0.5, 1000).alias("growth"))
     usual_rise = F.sum(F.zeroifnull(F.col("growth") * F.col("days"))).over(along_run())
     size = F.col("level") - F.col("usual_rise")
@@ -75,7 +76,8 @@ def expected_levels(days: DataFrame) -> DataFrame:
         days.join(F.broadcast(shape), "stage")
         .withColumn("usual_rise", usual_rise)
         .withColumn("sizes", F.sort_array(neighbours, asc=False))
-        .select(*TITLE_DAY, "level", "stage", "growth", (median + F.col("usual_rise")).alias("expected"))
+        .withColumn("expected", median + F.col("usual_rise"))
+        .select(*TITLE_DAY, "level", "stage", "growth", "expected")
     )
 
 
@@ -86,6 +88,7 @@ def error_probability(miss: Column, spread: Column) -> Column:
     return if_wrong / (if_wrong + (FIGURES_PER_ERROR - 1) * if_right)
 
 
+@job
 def gross_anomaly_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from boxtally.operators.ranking import with_middle_flag
 from boxtally.plans.charts.gross import TITLE, daily_gross, read_snapshots
 from boxtally.plans.draft.genres import genre_list
 from boxtally.plans.models.training import as_vector, fit_and_forecast, training_rows
+from boxtally.registry import job
 from boxtally.sources.tables import read_table
 from boxtally.workspace import materialize, output_folder
 
@@ -72,6 +73,7 @@ def opening_weeks(snapshots: DataFrame, ratings: DataFrame, training_end: date)
     )
 
 
+@job
 def gross_forecast(
     spark: SparkSession,
     data_dir: str,

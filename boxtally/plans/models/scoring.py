@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Transformer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxtally.operators.slices import preceding
 from boxtally.plans.basketball.logs import PLAYER_SEASON, in_regular_season, player_lines
 from boxtally.plans.basketball.players import QUALIFYING_GAMES
-from boxtally.plans.models.training import as_vector, fit_and_forecast, training_rows
+from boxtally.plans.models.training import as_vector, fit_and_forecast, linear_score, training_rows
 from boxtally.plans.models.winners import FORECAST_SEASON
+from boxtally.registry import job
 from boxtally.workspace import materialize, output_folder
 
 INPUTS = ("previous_ppg", "off_recent_level", "uncertainty", "uncertain_ppg", "experience")
@@ -48,6 +48,7 @@ def season_steps(lines: DataFrame, season: str) -> DataFrame:
     ).where(F.col("previous_ppg").isNotNull())
 
 
+@job
 def player_scoring_projection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, season: str = FORECAST_SEASON
 ) -> DataFrame:
@@ -57,9 +58,9 @@ def player_scoring_projection(
     """
     examples = materialize(season_steps(player_lines(spark, data_dir), season), "examples")
 
-    def forecast(model: Transformer) -> DataFrame:
-        projected = F.greatest(F.col("previous_ppg") + F.col("prediction"), F.lit(0.0))
-        return model.transform(as_vector(*INPUTS)(examples.where(~F.col("is_training")))).select(
+    def forecast(model: LinearRegressionModel) -> DataFrame:
+        projected = F.greatest(F.col("previous_ppg") + linear_score(model, INPUTS), F.lit(0.0))
+        return examples.where(~F.col("is_training")).select(
             "player_id", "previous_ppg", "actual_ppg", projected.alias("projected_ppg")
         )
 

@@ -13,6 +13,7 @@ from boxtally.plans.basketball import logs
 from boxtally.plans.basketball.logs import PLAYER_SEASON
 from boxtally.plans.basketball.players import QUALIFYING_GAMES
 from boxtally.plans.models.training import as_vector
+from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.sources.literals import small_table
 from boxtally.sources.parquet import save_table
@@ -50,6 +51,7 @@ def style_profiles(lines: DataFrame) -> DataFrame:
     )
 
 
+@job
 def player_archetypes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cluster the player seasons into four styles of play, and save the styles' centres."""
     profiles = as_vector(*FEATURES)(style_profiles(logs.player_lines(spark, data_dir)))
@@ -70,6 +72,7 @@ def player_archetypes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return labelled.select(*PLAYER_SEASON, "games", "archetype")
 
 
+@job
 def similar_player_seasons(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Find for each player season the most similar seasons of other players."""
     profiles = style_profiles(logs.player_lines(spark, data_dir))

@@ -6,7 +6,9 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Predictor, Transformer
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from boxtally.sources.parquet import save_table
 log = logging.getLogger(__name__)
 
 
-def training_rows(examples: DataFrame, inputs: Sequence[str], neutral: Sequence[float]) -> DataFrame:
+def training_rows(examples: DataFrame, inputs: Sequence[str], neutral: list[float]) -> DataFrame:
     """The examples marked `is_training`, and one featureless example per `neutral` label.
 
     Those act as a weak prior, and make a model without any history predict the neutral outcome.
@@ -34,6 +36,14 @@ def as_vector(*inputs: str) -> Callable[[DataFrame], DataFrame]:
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform
 
 
+def linear_score(
+    model: LinearRegressionModel | LogisticRegressionModel, inputs: Sequence[str]
+) -> Column:
+    """A model's weighted sum of its inputs. As a plain expression it needs no vector per row."""
+    weights = zip(inputs, model.coefficients.toArray().tolist(), strict=True)
+    return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+
+
 def fit_and_forecast(
     learner: Predictor,
     training: DataFrame,
@@ -41,7 +51,7 @@ def fit_and_forecast(
     errors: dict[str, Column],
     model_dir: str,
 ) -> DataFrame:
-    """Fit a model, and save it under `model_dir` with its forecasts and a report of their `errors`."""
+    """Fit a model, and save it under `model_dir` with its forecasts and their `errors`."""
     spark = training.sparkSession
     model = learner.fit(training)
     forecasts, _ = run_together(

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boxtally.functions.seasons import venue
 from boxtally.operators.slices import preceding
 from boxtally.plans.basketball import logs
-from boxtally.plans.models.training import as_vector, fit_and_forecast, training_rows
+from boxtally.plans.models.training import as_vector, fit_and_forecast, linear_score, training_rows
+from boxtally.registry import job
 from boxtally.workspace import materialize, output_folder
 
 FORECAST_SEASON = "2024-25"
@@ -57,7 +56,8 @@ def with_form(games: DataFrame) -> DataFrame:
     team = Window.partitionBy("team_id")
 
     def mean_margin(frame: WindowSpec) -> Column:
-        return F.zeroifnull(F.sum("margin").over(frame) / (F.sum("games").over(frame) + PRIOR_GAMES))
+        weight = F.sum("games").over(frame) + PRIOR_GAMES
+        return F.zeroifnull(F.sum("margin").over(frame) / weight)
 
     so_far = preceding(Window.partitionBy("team_id", "season_no").orderBy("game_date"))
     form = days.withColumn("season_no", F.dense_rank().over(team.orderBy("season_year"))).select(
@@ -74,6 +74,7 @@ def with_form(games: DataFrame) -> DataFrame:
     return games.withColumns(leads).drop("home", "away")
 
 
+@job
 def game_winner_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, season: str = FORECAST_SEASON
 ) -> DataFrame:
@@ -91,14 +92,14 @@ def game_winner_forecast(
     examples = materialize(examples, "examples")
     home_share = examples.where("is_training").agg(F.coalesce(F.avg("label"), F.lit(0.5))).scalar()
 
-    def forecast(model: Transformer) -> DataFrame:
-        upcoming = as_vector(*INPUTS)(examples.where(~F.col("is_training")))
-        return model.transform(upcoming).select(
+    def forecast(model: LogisticRegressionModel) -> DataFrame:
+        probability = 1 / (1 + F.exp(-linear_score(model, INPUTS)))
+        return examples.where(~F.col("is_training")).select(
             "game_id",
             "home_team_id",
             "away_team_id",
             (F.col("margin") > 0).alias("home_won"),
-            _uncertain(vector_to_array("probability")[1]).alias("home_win_probability"),
+            _uncertain(probability).alias("home_win_probability"),
             _uncertain(home_share).alias("baseline_probability"),
         )
 

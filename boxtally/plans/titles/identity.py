@@ -21,6 +21,7 @@ from boxtally.operators.spelling import within_edits
 from boxtally.plans.charts.gross import TITLE, along_run, chart_lines, read_snapshots
 from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import Sheets, sheets_from_tables
+from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.workspace import materialize
 
@@ -128,6 +129,7 @@ def match_entries(entries: DataFrame, runs: DataFrame, year: int) -> DataFrame:
     )
 
 
+@job
 def title_identity_resolution(
     spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR
 ) -> DataFrame:

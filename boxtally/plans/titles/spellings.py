@@ -11,13 +11,17 @@ from boxtally.operators.spelling import one_edit_links, within_edits
 from boxtally.plans.mart.audits import chart_of_year
 from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import sheets_from_tables
+from boxtally.registry import job
 from boxtally.sources.tables import read_table
 from boxtally.workspace import materialize
 
 SUGGESTION_EDITS = 2
 
 
-def title_match_suggestions(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
+@job
+def title_match_suggestions(
+    spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR
+) -> DataFrame:
     """Suggest the intended chart title for each drafted title that matches nothing exactly."""
     sheets = sheets_from_tables(spark, data_dir)
     mentions = (
@@ -46,10 +50,12 @@ def title_match_suggestions(spark: SparkSession, data_dir: str, year: int = DRAF
         .join(candidates, "candidate")
         .groupBy("probe")
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
+        .select("probe", "best.*")
     )
-    return unmatched.join(nearest, "probe", "left").select("movie", "best.suggestion", "best.distance")
+    return unmatched.join(nearest, "probe", "left").select("movie", "suggestion", "distance")
 
 
+@job
 def title_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the spellings that chains of single edits connect, and name each group's usual one."""
     sheets = sheets_from_tables(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_changing_settings = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,18 +39,22 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    """Apply `settings` to the actions run inside the block, and restore the session after it."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    """Apply `settings` to the actions run inside the block, and restore the session after it.
+
+    Threads take turns, so that none restores a setting that another still needs.
+    """
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

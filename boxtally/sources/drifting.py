@@ -1,4 +1,4 @@
-"""Reading Parquet folders whose columns and types differ as one table.
+"""Reading Parquet partitions whose columns and types differ as one table.
 
 Spark's `mergeSchema` adds columns up, but fails when a column is a number here and text there.
 """
@@ -6,7 +6,7 @@ Spark's `mergeSchema` adds columns up, but fails when a column is a number here
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxtally.sources.footers import read_footers
-from boxtally.sources.literals import small_table
 
 # Pairs of types of which the second holds the values of both.
-_WIDENINGS = ((T.LongType(), T.DoubleType()), (T.DateType(), T.TimestampNTZType()))
+_WIDENINGS = (
+    (T.IntegerType(), T.LongType()),
+    (T.IntegerType(), T.DoubleType()),
+    (T.LongType(), T.DoubleType()),
+    (T.DateType(), T.TimestampNTZType()),
+)
+
+
+def partitions_by_schema(spark: SparkSession, pattern: str) -> list[tuple[T.StructType, list[str]]]:
+    """Each schema among the files that match `pattern`, with the partitions that have it.
+
+    A partition is a file's path up to its last `key=value` part, and must have a single schema.
+    """
+    found = (
+        read_footers(spark, pattern)
+        .groupBy("schema_json")
+        .agg(F.collect_set(F.regexp_extract("path", "^.*=[^/]*", 0)))
+        .collect()
+    )
+    return [(T.StructType.fromJson(json.loads(text)), paths) for text, paths in sorted(found)]
 
 
 def wider_type(one: T.DataType, other: T.DataType) -> T.DataType:
@@ -37,35 +55,28 @@ def wider_type(one: T.DataType, other: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def read_drifting(spark: SparkSession, root: str, keys: T.StructType) -> DataFrame:
-    """Scan all `key=value` folders under `root` with every column in its widest stored type.
+def union_widened(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows of `tables`, with every column that any of them has, in its widest type."""
+    widest = reduce(wider_type, (table.schema for table in tables))
 
-    Each folder must have a single schema. Folders with the same one are read by one scan.
-    """
-    pattern = "/".join([*(f"{name}=*" for name in keys.names), "*.parquet"])
-    folder = F.regexp_replace("path", "/[^/]*$", "")
-    stored = read_footers(spark, root, pattern).select("schema_json", folder).distinct()
-    folders = defaultdict(list)
-    for schema_json, path in sorted(stored.collect()):
-        folders[schema_json].append(path)
-
-    schemas = {text: T.StructType.fromJson(json.loads(text)) for text in folders}
-    widest = reduce(wider_type, schemas.values(), keys)
-    table = small_table(spark, [], widest)
-    for text, schema in schemas.items():
-        reader = spark.read.schema(T.StructType([*schema, *keys])).option("basePath", root)
-        scan = reader.parquet(*folders[text])
-        table = table.union(scan.select(*(_as_field(scan.schema, field) for field in widest)))
-    return table
-
-
-def _as_field(stored: T.StructType, wanted: T.StructField) -> Column:
-    if wanted.name not in stored.names:
+    def widened(table: DataFrame) -> DataFrame:
+        stored = {field.name: field.dataType for field in table.schema}
+        return table.withColumns(
+            {
+                field.name: _converted(field.name, stored.get(field.name), field.dataType)
+                for field in widest
+                if stored.get(field.name) != field.dataType
+            }
+        )
+
+    return reduce(DataFrame.unionByName, map(widened, tables))
+
+
+def _converted(name: str, stored: T.DataType | None, wanted: T.DataType) -> Column:
+    if stored is None:
         return F.lit(None)
-    value, kind = F.col(f"`{wanted.name.replace('`', '``')}`"), stored[wanted.name].dataType
-    if kind == wanted.dataType:
-        return value
-    if not isinstance(kind, (T.ArrayType, T.StructType)):
-        return value.cast(wanted.dataType)
+    value = F.col(f"`{name.replace('`', '``')}`")
+    if not isinstance(stored, (T.ArrayType, T.StructType)):
+        return value.cast(wanted)
     text = F.to_json(value)
-    return text if wanted.dataType == T.StringType() else F.from_json(text, wanted.dataType)
+    return text if wanted == T.StringType() else F.from_json(text, wanted)

@@ -13,17 +13,25 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, hadoop_path = locate(spark, path)
-    return filesystem.exists(hadoop_path)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path exists, or any path that matches a glob pattern."""
+    return len(_glob(spark, pattern)) > 0
 
 
 def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
-    """The paths under `root` that match a glob pattern, relative to `root` and sorted."""
-    filesystem, hadoop_pattern = locate(spark, f"{root}/{pattern}")
-    found = [status.getPath().toString() for status in filesystem.globStatus(hadoop_pattern) or ()]
+    """The paths under `root` that match a glob pattern, relative to `root` and sorted.
+
+    Every path costs a call into the JVM, so this is for folders rather than for data files.
+    """
     depth = pattern.count("/") + 1
-    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+    paths = (status.getPath().toString() for status in _glob(spark, f"{root}/{pattern}"))
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The matching path that sorts last, if there is one."""
+    found = _glob(spark, pattern)
+    return found[-1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -47,3 +55,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if filesystem.exists(target) or not filesystem.rename(draft, target):
         raise FileExistsError(f"{path} was created by another writer")
+
+
+def _glob(spark: SparkSession, pattern: str):
+    filesystem, hadoop_pattern = locate(spark, pattern)
+    return filesystem.globStatus(hadoop_pattern) or []

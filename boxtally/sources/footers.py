@@ -17,14 +17,14 @@ from boxtally.sources.literals import small_table
 FOOTER_SCHEMA = "path string, row_count bigint, columns array<string>, schema_json string"
 
 
-def read_footers(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+def read_footers(spark: SparkSession, pattern: str) -> DataFrame:
     """One row per file matching `pattern`: its `path`, `row_count`, `columns` and `schema_json`.
 
-    No data page is read. The storage must be one that Arrow can open (local, S3, GCS, HDFS, Azure).
+    No data page is read. Arrow must be able to open the storage: local, S3, GCS, HDFS or Azure.
     """
-    if not files.matching(spark, root, pattern):
+    if not files.exists(spark, pattern):
         return small_table(spark, [], FOOTER_SCHEMA)
-    listing = spark.read.format("binaryFile").load(f"{root}/{pattern}")
+    listing = spark.read.format("binaryFile").load(pattern)
     return listing.select(F.col("_metadata.file_path")).mapInArrow(_describe_files, FOOTER_SCHEMA)
 
 

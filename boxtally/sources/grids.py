@@ -22,6 +22,8 @@ READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
+    # By default this is NUL, which the reader then drops beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "mode": "FAILFAST",
     "enforceSchema": False,

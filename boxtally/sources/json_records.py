@@ -22,7 +22,7 @@ def read_json_records(
     With `arrays`, each file is one JSON array of records. Such a file cannot be split between
     tasks, so prefer lines for anything large.
     """
-    return spark.read.schema(schema).options(mode="FAILFAST", multiLine=arrays, **_FORMATS).json(path)
+    return spark.read.options(mode="FAILFAST", multiLine=arrays, **_FORMATS).json(path, schema)
 
 
 def export_json_records(rows: DataFrame, out_dir: str, name: str) -> DataFrame:

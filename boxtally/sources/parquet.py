@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boxtally import limits
 from boxtally.sources import files
 from boxtally.sources.literals import small_table
 
+log = logging.getLogger(__name__)
+
 PartitionCounts = dict[tuple, int]
 
 
@@ -32,19 +36,28 @@ def save_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Arrange rows for a partitioned write: one file for a small partition, many for a hot one."""
+def clustered(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> DataFrame:
+    """Arrange rows for a partitioned write: one file for a small partition, many for a hot one.
+
+    If the `largest` partition is known to be small, the write costs files rather than bytes. The
+    partitions are then spread over all cores, where rebalancing would merge them into one task.
+    """
+    spark = rows.sparkSession
+    if largest is not None and largest <= limits.hot_group_rows(spark):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
     return rows.hint("rebalance", *keys)
 
 
-def replace_partitions(rows: DataFrame, root: str, keys: Sequence[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, root: str, keys: Sequence[str], largest: int | None = None
+) -> None:
     """Replace the partitions that `rows` has rows for, and leave the files of all others alone.
 
     Spark stages the new files and moves them in when every task has succeeded. A stop can
     therefore leave a delivered partition old or absent, but never doubled, and a rerun heals it.
     """
     (
-        clustered(rows, keys)
+        clustered(rows, keys, largest)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -54,15 +67,23 @@ def replace_partitions(rows: DataFrame, root: str, keys: Sequence[str]) -> None:
 
 def replace_partitions_checked(
     rows: DataFrame, root: str, keys: Sequence[str], delivered: PartitionCounts
-) -> DataFrame:
-    """`replace_partitions`, verified against the `delivered` counts. Returns a scan of the table."""
-    replace_partitions(rows, root, keys)
-    stored = read_partitioned(rows.sparkSession, root, rows.schema)
-    if delivered:
-        leading = [partition[0] for partition in delivered]
-        touched = stored.where(F.col(keys[0]).between(min(leading), max(leading)))
-        check_counts(delivered, partition_counts(touched, keys), root)
-    return stored
+) -> None:
+    """`replace_partitions`, and fail unless storage then holds exactly the `delivered` counts."""
+    if not delivered:
+        return
+    replace_partitions(rows, root, keys, max(delivered.values()))
+    # Only the delivered folders are listed, however much else the table holds.
+    touched = {f"{root}/{keys[0]}={partition[0]}" for partition in delivered}
+    scan = rows.sparkSession.read.schema(rows.schema).option("basePath", root).parquet(*touched)
+    stored = partition_counts(scan, keys)
+    wrong = {
+        partition: (count, stored.get(partition, 0))
+        for partition, count in delivered.items()
+        if stored.get(partition) != count
+    }
+    if wrong:
+        raise RowCountError(f"{root}: delivered and stored row counts differ: {wrong}")
+    log.info("%s: stored %d rows in %d partitions", root, sum(delivered.values()), len(delivered))
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -81,14 +102,3 @@ def partition_counts(rows: DataFrame, keys: Sequence[str]) -> PartitionCounts:
     """Rows per partition. On a stored table this reads only the Parquet footers."""
     counted = rows.groupBy(*keys).agg(F.count("*")).collect()
     return {tuple(row[:-1]): row[-1] for row in counted}
-
-
-def check_counts(delivered: Mapping[tuple, int], stored: Mapping[tuple, int], table: str) -> None:
-    """Fail unless every delivered partition is stored with exactly its delivered row count."""
-    wrong = {
-        partition: (rows, stored.get(partition, 0))
-        for partition, rows in delivered.items()
-        if stored.get(partition, 0) != rows
-    }
-    if wrong:
-        raise RowCountError(f"{table}: delivered and stored row counts differ: {wrong}")

@@ -18,8 +18,8 @@ PUBLISHED_CSV = FileFormat(
 
 def render_text(rows: DataFrame) -> DataFrame:
     """Turn every column into cell text."""
-    return rows.select(
-        *(cell_text(F.col(column.name), column.dataType).alias(column.name) for column in rows.schema)
+    return rows.withColumns(
+        {field.name: cell_text(F.col(field.name), field.dataType) for field in rows.schema}
     )
 
 

@@ -29,9 +29,9 @@ SOURCE_HEADERS = {
 _ABSENT = "\U0010ffff\U0010fffe"
 
 
-def file_pattern(year: int | None = None) -> str:
-    """The glob for the data files of the lake, or of one release year."""
-    return f"release_year={'*' if year is None else year}/scraped_date=*/*.parquet"
+def folder_pattern(year: int | None = None) -> str:
+    """The glob for the scrape folders of the lake, or of one release year."""
+    return f"release_year={'*' if year is None else year}/scraped_date=*"
 
 
 def write_snapshot_lake(snapshots: DataFrame, root: str) -> None:
@@ -48,14 +48,13 @@ def read_snapshot_lake(spark: SparkSession, root: str, year: int | None = None)
     """
     if not files.exists(spark, root):
         raise FileNotFoundError(f"no snapshot lake at {root}")
-    pattern = file_pattern(year)
-    found = files.matching(spark, root, pattern)
-    if not found:
-        return small_table(spark, [], f"{schema_of('chart_snapshots')}, source_file string")
-    for folder in {path.rpartition("/")[0] for path in found}:
+    for folder in files.matching(spark, root, folder_pattern(year)):
         _check_folder_date(folder)
+    data_files = f"{root}/{folder_pattern(year)}/*.parquet"
+    if not files.exists(spark, data_files):
+        return small_table(spark, [], f"{schema_of('chart_snapshots')}, source_file string")
 
-    stored = spark.read.schema(_stored_schema()).option("basePath", root).parquet(f"{root}/{pattern}")
+    stored = spark.read.schema(_stored_schema()).option("basePath", root).parquet(data_files)
     snapshots = stored.select(
         *(F.col(header).alias(column) for column, header in SOURCE_HEADERS.items()),
         *FOLDER_KEYS,
@@ -67,12 +66,13 @@ def read_snapshot_lake(spark: SparkSession, root: str, year: int | None = None)
 
 
 def _stored_schema() -> T.StructType:
-    # Spark fills a column that a file lacks with the column's default, and a stored null with null.
-    absent = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
-    required = [T.StructField(name, T.StringType(), True, absent) for name in SOURCE_HEADERS.values()]
+    # A column that a file lacks is read as its default, while a stored null stays null.
+    default = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
+    schema = T.StructType()
+    for header in SOURCE_HEADERS.values():
+        schema.add(header, T.StringType(), metadata=default)
     return (
-        T.StructType(required)
-        .add("landed_at", T.TimestampNTZType())
+        schema.add("landed_at", T.TimestampNTZType())
         .add("release_year", T.IntegerType())
         .add("scraped_date", T.DateType())
     )

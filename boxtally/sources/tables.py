@@ -124,14 +124,3 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     path = table_path(data_dir, name)
     require_columns(spark.read.parquet(path).columns, COLUMN_TYPES[name], path)
     return read_table(spark, data_dir, name)
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a raw table as a stream of files, with its declared schema."""
-    reader = spark.readStream.schema(schema_of(name))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The braces make the path a pattern, which lets the table be one file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

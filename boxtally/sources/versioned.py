@@ -1,9 +1,9 @@
 """Tables that change in one atomic step, on plain files.
 
 A merge reads the rows it is about to replace, so an overwrite that stops midway would lose them
-for good. Here every write goes to a new folder and only counts once a small commit file lists
-it. A stop at any point leaves the previous version whole, and a job's progress marker is saved
-in the same step as its rows.
+for good. Here Spark writes to a new folder every time, and the folder only counts once a small
+commit file lists it. A stop at any point leaves the previous version whole, and a job's progress
+marker is saved in the same step as its rows.
 
     <root>/data/write=<id>/[<key>=<value>/...]part-*.parquet
     <root>/commits/<version>.json
@@ -49,14 +49,11 @@ class Commit:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
-
-
 class VersionedTable:
-    """A table under `root`. Partitions are named by their folder, such as 'season=2024'.
+    """The table under `root`, at its newest `commit` when it was opened or last written.
 
-    Partition values must be fit for a folder name as they are: numbers, dates or plain words.
+    Partitions are named by their folder, such as 'season=2024'. Their values must be fit for a
+    folder name as they are: numbers, dates or plain words.
     """
 
     def __init__(
@@ -68,35 +65,26 @@ class VersionedTable:
     ) -> None:
         self.spark = spark
         self.root = root
-        self.partition_by = tuple(partition_by)
+        self.partition_by = list(partition_by)
         self._format = file_format
         self._data = f"{root}/data"
-
-    def current(self) -> Commit:
-        """The newest commit; version 0 if there is none."""
-        names = files.matching(self.spark, f"{self.root}/commits", "*.json")
-        if not names:
-            return Commit()
-        return Commit(**json.loads(files.read_text(self.spark, f"{self.root}/commits/{names[-1]}")))
+        newest = files.last_match(spark, f"{root}/commits/*.json")
+        self.commit = Commit(**json.loads(files.read_text(spark, newest))) if newest else Commit()
 
     def exists(self) -> bool:
-        return self.current().version > 0
+        return self.commit.version > 0
 
-    def note(self, name: str, default: Any = None) -> Any:
-        return self.current().notes.get(name, default)
-
-    def last_written(self) -> list[str]:
-        """The partitions that the newest commit added to, replaced or emptied."""
-        return self.current().changed
-
-    def folders(self) -> list[str]:
-        """The folders that make up the current version, for readers outside Spark."""
-        return [f"{self._data}/{folder}" for folder in self.current().folders]
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that make up the table, or some of its partitions."""
+        return [
+            f"{self._data}/{folder}"
+            for folder in self.commit.folders
+            if partitions is None or _partition_of(folder) in partitions
+        ]
 
     def superseded_folders(self) -> list[str]:
         """Folders that were replaced or never committed. Meaningful while no write is running."""
-        written = files.matching(self.spark, self._data, self._folder_pattern("write=*"))
-        unused = set(written) - set(self.current().folders)
+        unused = set(self._written_folders("write=*")) - set(self.commit.folders)
         return [f"{self._data}/{folder}" for folder in sorted(unused)]
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -105,16 +93,10 @@ class VersionedTable:
         return {partition_folder(self.partition_by, values) for values in found}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """Scan the current version, or some of its partitions. Later commits do not affect it."""
-        commit = self.current()
-        if commit.schema is None:
+        """Scan the table, or some of its partitions. Later commits do not affect the scan."""
+        if not self.exists():
             raise FileNotFoundError(f"no table has been committed at {self.root}")
-        schema = StructType.fromJson(commit.schema)
-        paths = [
-            f"{self._data}/{folder}"
-            for folder in commit.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
+        schema, paths = StructType.fromJson(self.commit.schema), self.folders(partitions)
         if not paths:
             return small_table(self.spark, [], schema)
         return self.spark.read.load(
@@ -123,39 +105,42 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole table."""
-        self._commit(self.current(), [], rows, notes)
+        self._write(rows, [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add `rows` without rewriting anything."""
-        self.replace_partitions(rows, (), **notes)
+        self._write(rows, self.commit.folders, notes)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes: Any) -> None:
-        """Drop what `partitions` hold and add `rows`. No other file is touched."""
-        before = self.current()
-        kept = [folder for folder in before.folders if _partition_of(folder) not in partitions]
-        self._commit(before, kept, rows, notes)
+    def replace_partitions(self, rows: DataFrame, replaced: Collection[str], **notes: Any) -> None:
+        """Drop what the `replaced` partitions hold and add `rows`. No other file is touched."""
+        kept = [folder for folder in self.commit.folders if _partition_of(folder) not in replaced]
+        self._write(rows, kept, notes)
 
     def register(self, name: str) -> None:
-        """Point the catalog view `name` at the current version of an unpartitioned table."""
+        """Point the catalog view `name` at this version of an unpartitioned Parquet table."""
         scans = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in self.folders())
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {scans}")
 
-    def _folder_pattern(self, write: str) -> str:
-        return "/".join([write, *(f"{key}=*" for key in self.partition_by)])
+    def _written_folders(self, write: str) -> list[str]:
+        pattern = "/".join([write, *(f"{key}=*" for key in self.partition_by)])
+        return files.matching(self.spark, self._data, pattern)
 
-    def _commit(self, before: Commit, kept: list[str], rows: DataFrame, notes: dict) -> None:
-        version = before.version + 1
+    def _write(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
+        before, version = self.commit, self.commit.version + 1
         write = f"write=v{version}-{uuid.uuid4().hex[:12]}"
         rows.write.save(
             f"{self._data}/{write}",
             self._format.name,
-            partitionBy=list(self.partition_by) or None,
+            partitionBy=self.partition_by or None,
             **self._format.write_options,
         )
-        written = files.matching(self.spark, self._data, self._folder_pattern(write))
-        folders = kept + written
+        folders = kept + self._written_folders(write)
         changed = sorted({_partition_of(folder) for folder in set(folders) ^ set(before.folders)})
         commit = Commit(version, rows.schema.jsonValue(), folders, changed, before.notes | notes)
-        files.create_text(
-            self.spark, f"{self.root}/commits/{version:012d}.json", json.dumps(asdict(commit))
-        )
+        marker = f"{self.root}/commits/{version:012d}.json"
+        files.create_text(self.spark, marker, json.dumps(asdict(commit)))
+        self.commit = commit
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]

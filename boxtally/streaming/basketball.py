@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.seasons import venue
 from boxtally.operators.merge import merge_into, not_yet_stored
 from boxtally.operators.ranking import newest
-from boxtally.plans.basketball.corrections import COMPARED, decade
-from boxtally.plans.basketball.logs import PLAYER_LINE, PLAYER_SEASON, in_regular_season
+from boxtally.plans.basketball.corrections import season_partition
+from boxtally.plans.basketball.logs import (
+    MAIN_COUNTS,
+    PLAYER_LINE,
+    PLAYER_SEASON,
+    in_regular_season,
+)
 from boxtally.plans.lake import datasets
+from boxtally.registry import job
 from boxtally.sources.literals import small_table
 from boxtally.sources.parquet import clustered, partition_folder
 from boxtally.sources.versioned import VersionedTable
 from boxtally.streaming.runner import CATCH_UP, Pace, is_applied
 from boxtally.workspace import output_folder
 
+FETCHED_GAME = ["game_id", "fetched_at"]
+
 
 def land_newest_fetches(lake: VersionedTable, batch: DataFrame, batch_id: int) -> None:
     """Per partition: a newer fetch replaces the stored one, more of the same fetch adds to it.
@@ -25,22 +35,60 @@ def land_newest_fetches(lake: VersionedTable, batch: DataFrame, batch_id: int) -
     """
     if is_applied(lake, batch_id):
         return
-    keys = lake.partition_by
-    stored = lake.note("fetches", {})
-    arrivals = batch.groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
+    keys, stored = lake.partition_by, lake.commit.notes.get("fetches", {})
+    arrivals = datasets.last_fetches(batch, keys)
     taken, replaced = [], {}
     # At most one row per season and season type.
     for arrival in arrivals.collect():
-        folder, fetch = partition_folder(keys, arrival[:-1]), arrival.fetched_at.isoformat()
-        if fetch >= stored.get(folder, fetch):
+        folder = partition_folder(keys, [arrival[key] for key in keys])
+        fetch, held = arrival.fetched_at.isoformat(), stored.get(folder, "")
+        if fetch >= held:
             taken.append(arrival)
-        if fetch > stored.get(folder, ""):
+        if fetch > held:
             replaced[folder] = fetch
     wanted = F.broadcast(small_table(lake.spark, taken, arrivals.schema))
-    rows = batch.join(wanted, wanted.columns, "left_semi").select(*batch.columns)
-    lake.replace_partitions(clustered(rows, keys), replaced, batch=batch_id, fetches=stored | replaced)
+    rows = batch.join(wanted, [*keys, "fetched_at"], "left_semi").select(*batch.columns)
+    rows = clustered(rows, keys, max((arrival.row_count for arrival in taken), default=0))
+    lake.replace_partitions(rows, replaced, batch=batch_id, fetches=stored | replaced)
+
+
+def pair_new_sides(
+    sides: VersionedTable, pairs: VersionedTable, batch: DataFrame, batch_id: int
+) -> None:
+    """Store a batch's unseen team lines in `sides`, and append the `pairs` that they complete.
+
+    Lines are marked with the batch that first brought them. A pair belongs to the batch of its
+    later line, so it is emitted once however far apart the two arrive.
+    """
+    if is_applied(pairs, batch_id):
+        return
+    if not is_applied(sides, batch_id):
+        unseen = not_yet_stored(sides, batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        sides.append(clustered(unseen, sides.partition_by), batch=batch_id)
+    known = sides.read(sides.commit.changed)
+    new, old = known.where(F.col("batch") == batch_id), known.where(F.col("batch") < batch_id)
+    pairs.append(_paired(new, known).union(_paired(old, new)), batch=batch_id)
+
+
+def update_player_totals(
+    lines: VersionedTable, totals: VersionedTable, batch: DataFrame, batch_id: int
+) -> None:
+    """Merge a batch into the newest `lines`, and sum the `totals` of the seasons that changed."""
+    if not is_applied(lines, batch_id):
+        merge_into(lines, batch, PLAYER_LINE, partial(newest, keys=PLAYER_LINE), batch=batch_id)
+    summed = (
+        lines.read(lines.commit.changed)
+        .where(in_regular_season())
+        .groupBy(*PLAYER_SEASON, "season")
+        .agg(
+            F.count("*").alias("games"),
+            *(F.sum(name).alias(f"total_{name}") for name in MAIN_COUNTS),
+        )
+    )
+    totals.replace_partitions(clustered(summed, totals.partition_by), lines.commit.changed)
 
 
+@job
 def stream_lake_landing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -49,91 +97,61 @@ def stream_lake_landing(
     root = f"{output_folder(spark, out_dir)}/streamed_lake/{dataset.name}"
     lake = VersionedTable(spark, root, dataset.keys)
     records = pace.follow(spark, data_dir, dataset.table)
-    stored = pace.feed(
-        datasets.with_partition_keys(records, dataset, datasets.ALL_SEASONS),
-        lambda batch, batch_id: land_newest_fetches(lake, batch, batch_id),
-        lake,
-    )
-    return stored.groupBy(*dataset.keys).agg(
-        F.max("fetched_at").alias("fetched_at"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("player_id").alias("players"),
-        F.sum("pts").alias("total_pts"),
+    keyed = datasets.with_partition_keys(records, dataset, datasets.ALL_SEASONS)
+    return (
+        pace.feed(keyed, partial(land_newest_fetches, lake), lake)
+        .groupBy(*dataset.keys)
+        .agg(
+            F.max("fetched_at").alias("fetched_at"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("player_id").alias("players"),
+            F.sum("pts").alias("total_pts"),
+        )
     )
 
 
+@job
 def stream_game_pairing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append a game result as soon as both its home line and its away line have arrived.
-
-    Lines wait in a table, marked with the batch that first brought them. A pair belongs to the
-    batch of its later line, so it is emitted once however far apart the two arrive.
-    """
+    """Append a game result as soon as both its home line and its away line have arrived."""
     out_dir = output_folder(spark, out_dir)
     sides = VersionedTable(spark, f"{out_dir}/game_sides", ["fetched_on"])
     pairs = VersionedTable(spark, f"{out_dir}/game_pairs")
-    game = ["game_id", "fetched_at"]
-
-    def pair_up(batch: DataFrame, batch_id: int) -> None:
-        if is_applied(pairs, batch_id):
-            return
-        if not is_applied(sides, batch_id):
-            unseen = not_yet_stored(sides, batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-            sides.append(clustered(unseen, sides.partition_by), batch=batch_id)
-        waiting = sides.read(sides.last_written())
-        home, away = (waiting.where(F.col("venue") == side).alias(side) for side in ("home", "away"))
-        completed = (
-            home.join(away, game)
-            .where(F.greatest("home.batch", "away.batch") == batch_id)
-            .select(
-                *game,
-                F.col("home.team_id").alias("home_team_id"),
-                F.col("away.team_id").alias("away_team_id"),
-                "home.game_date",
-                F.col("home.pts").alias("home_pts"),
-                F.col("away.pts").alias("away_pts"),
-            )
-        )
-        pairs.append(completed, batch=batch_id)
-
     lines = pace.follow(spark, data_dir, "team_game_logs").select(
-        *game,
+        *FETCHED_GAME,
         "team_id",
         "game_date",
         "pts",
         venue(F.col("matchup")).alias("venue"),
         F.col("fetched_at").cast("date").alias("fetched_on"),
     )
-    return pace.feed(lines.where(F.col("venue") != "unknown"), pair_up, pairs)
+    located = lines.where(F.col("venue") != "unknown")
+    return pace.feed(located, partial(pair_new_sides, sides, pairs), pairs)
 
 
+@job
 def stream_player_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep players' regular-season totals current, replacing corrected lines instead of adding."""
     out_dir = output_folder(spark, out_dir)
-    lines = VersionedTable(spark, f"{out_dir}/totalled_lines", ["decade"])
-    totals = VersionedTable(spark, f"{out_dir}/player_totals", ["decade"])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if not is_applied(lines, batch_id):
-            merge_into(
-                lines, batch, PLAYER_LINE, lambda rows: newest(rows, PLAYER_LINE), batch=batch_id
-            )
-        changed = lines.last_written()
-        summed = (
-            lines.read(changed)
-            .where(in_regular_season())
-            .groupBy(*PLAYER_SEASON, "decade")
-            .agg(
-                F.count("*").alias("games"),
-                *(F.sum(name).alias(f"total_{name}") for name in COMPARED),
-            )
-        )
-        totals.replace_partitions(clustered(summed, totals.partition_by), changed)
-
+    lines = VersionedTable(spark, f"{out_dir}/totalled_lines", ["season"])
+    totals = VersionedTable(spark, f"{out_dir}/player_totals", ["season"])
     fetched = pace.follow(spark, data_dir, "player_game_logs").select(
-        *PLAYER_LINE, "season_year", "season_type", *COMPARED, "fetched_at", decade()
+        *PLAYER_LINE, "season_year", "season_type", *MAIN_COUNTS, "fetched_at", season_partition()
+    )
+    return pace.feed(fetched, partial(update_player_totals, lines, totals), totals).drop("season")
+
+
+def _paired(hosts: DataFrame, guests: DataFrame) -> DataFrame:
+    home = hosts.where(F.col("venue") == "home").alias("home")
+    away = guests.where(F.col("venue") == "away").alias("away")
+    return home.join(away, FETCHED_GAME).select(
+        *FETCHED_GAME,
+        F.col("home.team_id").alias("home_team_id"),
+        F.col("away.team_id").alias("away_team_id"),
+        "home.game_date",
+        F.col("home.pts").alias("home_pts"),
+        F.col("away.pts").alias("away_pts"),
     )
-    return pace.feed(fetched, update, totals).drop("decade")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxtally.operators.merge import merge_into, not_yet_stored
 from boxtally.plans.charts.gross import SCRAPE, TITLE, chart_lines
+from boxtally.registry import job
 from boxtally.sources.parquet import clustered
 from boxtally.sources.snapshots import SOURCE_HEADERS
 from boxtally.sources.versioned import VersionedTable
@@ -17,44 +18,65 @@ MILESTONES = (1_000_000, 10_000_000, 100_000_000, 1_000_000_000)
 WINDOW_DAYS = 7
 
 
+@job
 def stream_snapshot_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Drop redelivered chart lines from the snapshot stream, storing each distinct line once."""
-    root = f"{output_folder(spark, out_dir)}/distinct_lines"
-    table = VersionedTable(spark, root, ["scrape_month"])
+    """Drop redelivered chart lines from the snapshot stream, storing each distinct line once.
+
+    A batch is compared only with the stored lines of its own weeks.
+    """
+    table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/distinct_lines", ["week"])
 
     def append_new_lines(batch: DataFrame, _: int) -> None:
         table.append(clustered(not_yet_stored(table, batch), table.partition_by))
 
     lines = pace.follow(spark, data_dir, "chart_snapshots").select(
-        *SCRAPE, *SOURCE_HEADERS, F.trunc("scraped_date", "month").alias("scrape_month")
+        *SCRAPE, *SOURCE_HEADERS, F.trunc("scraped_date", "week").alias("week")
     )
-    return pace.feed(lines, append_new_lines, table).drop("scrape_month")
+    return pace.feed(lines, append_new_lines, table).drop("week")
+
 
+def first_passes(lines: DataFrame) -> DataFrame:
+    """Per title and milestone that it reaches, the first such day and the greatest gross then.
 
+    `lines` have a title, a `reached_on` day and a `gross`. The result has them too, and is all
+    that later lines need to be compared with.
+    """
+    # Inverting its bits reverses the order of a gross and cannot overflow.
+    line = F.struct("reached_on", F.bitwise_not("gross").alias("inverted"))
+    firsts = [
+        F.struct(
+            F.lit(milestone).cast("bigint").alias("milestone"),
+            F.min(F.when(F.col("gross") >= milestone, line)).alias("first"),
+        )
+        for milestone in MILESTONES
+    ]
+    return (
+        lines.groupBy(*TITLE)
+        .agg(F.array(*firsts).alias("firsts"))
+        .select(*TITLE, F.inline("firsts"))
+        .where(F.col("title").isNotNull() & F.col("first").isNotNull())
+        .withColumn("gross", F.bitwise_not("first.inverted"))
+        .select(*TITLE, "milestone", "first.reached_on", "gross")
+    )
+
+
+@job
 def stream_gross_milestones(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of the day on which each title first passed each milestone of gross."""
     table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/milestones", ["release_year"])
-    key = [*TITLE, "milestone"]
-
-    def earliest(passes: DataFrame) -> DataFrame:
-        first = F.min(F.struct("reached_on", (-F.col("gross")).alias("negated")))
-        return passes.groupBy(*key).agg(
-            first.reached_on.alias("reached_on"), (-first.negated).alias("gross")
-        )
-
-    passes = (
-        chart_lines(pace.follow(spark, data_dir, "chart_snapshots"))
-        .withColumn("milestone", F.explode(F.lit(list(MILESTONES)).cast("array<bigint>")))
-        .where(F.col("title").isNotNull() & (F.col("gross") >= F.col("milestone")))
-        .select(*key, F.col("scraped_date").alias("reached_on"), "gross")
+    lines = chart_lines(pace.follow(spark, data_dir, "chart_snapshots"))
+    return pace.feed(
+        lines.withColumnRenamed("scraped_date", "reached_on"),
+        lambda batch, _: merge_into(table, batch, [*TITLE, "milestone"], first_passes),
+        table,
     )
-    return pace.feed(passes, lambda batch, _: merge_into(table, batch, key, earliest), table)
 
 
+@job
 def stream_landing_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

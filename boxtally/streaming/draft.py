@@ -10,11 +10,13 @@ from boxtally.functions.casts import midnight
 from boxtally.plans.draft import scores
 from boxtally.plans.mart import build
 from boxtally.plans.mart.sheets import sheets_from_tables
+from boxtally.registry import job
 from boxtally.sources.versioned import VersionedTable
 from boxtally.streaming.runner import CATCH_UP, Pace, is_applied
-from boxtally.workspace import output_folder
+from boxtally.workspace import materialize, output_folder
 
 
+@job
 def stream_mart_feed(
     spark: SparkSession,
     data_dir: str,
@@ -28,18 +30,15 @@ def stream_mart_feed(
     terms = build.title_terms(sheets)
 
     def append(figures: DataFrame, batch_id: int) -> None:
-        if is_applied(mart, batch_id):
-            return
-        rows = build.scraped_mart_rows(figures, terms)
-        if not mart.exists():
-            manual = build.manual_figures(sheets.manual_adds)
-            rows = rows.unionByName(build.manual_mart_rows(manual, terms))
-        mart.append(rows, batch=batch_id)
+        if not is_applied(mart, batch_id):
+            manual = None if mart.exists() else build.manual_figures(sheets.manual_adds)
+            mart.append(build.mart_rows(figures, manual, terms), batch=batch_id)
 
     snapshots = pace.follow(spark, data_dir, "chart_snapshots")
     return pace.feed(build.figures_of_year(snapshots, year), append, mart)
 
 
+@job
 def stream_draft_scoreboard(
     spark: SparkSession,
     data_dir: str,
@@ -49,21 +48,22 @@ def stream_draft_scoreboard(
 ) -> DataFrame:
     """Keep each drafter's score current as snapshots arrive, late and restated ones included.
 
-    Only each title's latest figure is kept. A scrape moves nearly every title, so the scores are
-    summed afresh from those figures rather than patched.
+    Only each drafted title's latest figure is kept. A scrape moves nearly every title, so the
+    scores are summed afresh from those figures rather than patched.
     """
     out_dir = output_folder(spark, out_dir)
     figures = VersionedTable(spark, f"{out_dir}/scoreboard_figures_{year}")
     scoreboard = VersionedTable(spark, f"{out_dir}/scoreboard_{year}")
     sheets = sheets_from_tables(spark, data_dir)
+    holdings = materialize(scores.holdings(sheets), "holdings")
 
     def update(scraped: DataFrame, _: int) -> None:
         known = figures.read() if figures.exists() else scores.manual_revenue(sheets)
-        arrived = scores.latest_scraped_revenue(scraped, sheets)
+        arrived = scores.latest_scraped_revenue(scraped, sheets).join(holdings, "title", "semi")
         figures.replace(scores.latest_per_title(known.unionByName(arrived)))
         scoreboard.replace(
             figures.read()
-            .join(scores.holdings(sheets), "title")
+            .join(holdings, "title")
             .groupBy("name")
             .agg(
                 F.count("*").alias("titles"),

@@ -6,12 +6,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from boxtally.sources.literals import small_table
-from boxtally.sources.tables import stream_table
+from boxtally.sources.tables import schema_of
 from boxtally.sources.versioned import VersionedTable
 
+# The number of the empty batch that creates a job's tables if no file has arrived yet.
 NO_BATCH = -1
 
 
@@ -19,24 +19,26 @@ NO_BATCH = -1
 class Pace:
     """How a stream takes in files.
 
-    Without an `interval` such as '5 minutes' it catches up with what has arrived and stops.
+    Without an `interval` such as '5 minutes' it catches up with what has arrived and stops. A
+    backlog is cut into batches, by `files_per_batch` if given and else by bytes, so that a failure
+    repeats one batch rather than all of it.
     """
 
-    files_per_batch: int | None = None
     interval: str | None = None
+    bytes_per_batch: int = 512 * 2**30
+    files_per_batch: int | None = None
 
     def follow(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        return stream_table(spark, data_dir, table, self.files_per_batch)
-
-    def run(self, writer: DataStreamWriter, job_dir: str) -> None:
-        """Run a stream from its checkpoint until it has caught up, is stopped or fails."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger)
-        query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        """A raw table as a stream of files, with its declared schema."""
+        reader = spark.readStream.schema(schema_of(table))
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        # By default Spark skips a file that is dated over a week before the newest one.
+        reader = reader.option("maxFileAge", "36500d")
+        # The braces make the path a pattern, which lets the table be one file as well as a folder.
+        return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
     def feed(
         self,
@@ -50,7 +52,18 @@ class Pace:
         After a stop Spark repeats the last batch under the same number. `apply_batch` must either
         be harmless to repeat, or save that number with its rows and skip what `is_applied`.
         """
-        self.run(stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch), table.root)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(apply_batch)
+            .option("checkpointLocation", f"{table.root}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         if not table.exists():
             apply_batch(small_table(table.spark, [], stream.schema), NO_BATCH)
         return table.read()
@@ -61,5 +74,5 @@ CATCH_UP = Pace()
 
 def is_applied(table: VersionedTable, batch_id: int) -> bool:
     """Whether a commit with the note `batch` has already stored this batch."""
-    applied = table.note("batch")
+    applied = table.commit.notes.get("batch")
     return applied is not None and batch_id <= applied

@@ -1,7 +1,7 @@
 select
-    release_year, title, milestone::bigint as milestone,
+    release_year, title, milestone,
     min(scraped_date) as reached_on,
-    arg_max(gross, scraped_date) as gross
-from (select *, unnest([1000000, 10000000, 100000000, 1000000000]) as milestone from {{daily_gross}})
+    arg_min(gross, scraped_date) as gross
+from (select *, unnest([1e6, 1e7, 1e8, 1e9]::bigint[]) as milestone from {{daily_gross}})
 where gross >= milestone
 group by all

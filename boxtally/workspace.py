@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,12 +19,12 @@ _made_here: list[str] = []
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder the cluster names for checkpoints. Only a local session may go without one."""
+    """The folder the cluster names for checkpoints. Only a single machine may go without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="boxtally-"))
     return context.getCheckpointDir()
@@ -60,8 +62,16 @@ def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple
     return stored, observed.get["measure"]
 
 
-def discard_working_folders(spark: SparkSession) -> None:
-    """Remove the folders that `new_folder` named in this process, once no result reads them."""
-    while _made_here:
-        filesystem, path = files.locate(spark, _made_here.pop())
-        filesystem.delete(path, True)
+@contextmanager
+def working_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that `new_folder` named while it ran.
+
+    Results read from those folders, so they must be used up inside the block.
+    """
+    kept = len(_made_here)
+    try:
+        yield
+    finally:
+        while len(_made_here) > kept:
+            filesystem, path = files.locate(spark, _made_here.pop())
+            filesystem.delete(path, True)
