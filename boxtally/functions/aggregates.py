@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_OFFSET = 2**31
+# Per integer type: how many values it has, and a type that holds that number.
+_PACKINGS = {"int": (2**32, "bigint"), "bigint": (2**64, "decimal(20,0)")}
 
 
-def latest_amount(day: Column, amount: Column) -> Column:
-    """A group's last `day` and its greatest 32-bit `amount` on that day, as a struct.
+def last_amount(amount: Column, order: Column, int_type: str) -> Column:
+    """The greatest `amount` among the rows that have one and come last in the 32-bit `order`.
 
-    Equal to `max(struct(day, amount))` on rows without nulls. A struct makes Spark sort every
-    input row by the group key, while the pair packed into one bigint is hashed.
+    `max(struct(order, amount))` says the same, but a struct makes Spark sort every input row by
+    the group key, while the pair packed into one number is hashed.
     """
-    packed = F.max(
-        F.shiftleft(F.unix_date(day).cast("bigint"), 32) + (amount.cast("bigint") + _INT_OFFSET)
-    )
-    return F.struct(
-        F.date_from_unix_date(F.shiftright(packed, 32).cast("int")).alias("day"),
-        (packed.bitwiseAND(2**32 - 1) - _INT_OFFSET).cast("int").alias("amount"),
-    )
+    span, wide = _PACKINGS[int_type]
+    step, half = (F.lit(str(number)).cast(wide) for number in (span, span // 2))
+    packed = F.max(order * step + (amount + half))
+    return (F.pmod(packed, step) - half).cast(int_type)
 
 
 def score_total(score: Column) -> Column:

@@ -20,7 +20,8 @@ _DATE_TEXT = rf"^\s*(\d{{4}}([-/])\d\d?\2\d\d?)([ T]{_TIME})?\s*\z"
 def whole_number(text: Column, int_type: str = "bigint") -> Column:
     """Read a decimal number and round it half away from zero; null if unreadable or too large."""
     # Plain digits, by far the usual case, need neither the pattern nor decimal arithmetic.
-    has_digits_at_both_ends = text.between("0", ":") & F.right(text, F.lit(1)).between("0", "9")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    has_digits_at_both_ends = text.between("0", ":") & last_byte.between(b"0", b"9")
     plain = F.when(has_digits_at_both_ends, text.try_cast("bigint"))
 
     # The magnitude keeps exponents such as 1e-999999999 away from the decimal arithmetic.

@@ -1,6 +1,6 @@
 """Sizes at which a job changes from its ordinary plan to one for very large groups.
 
-Both are Spark settings. They choose between plans and never change a result.
+All are Spark settings. They choose between plans and never change a result.
 """
 
 from __future__ import annotations
@@ -19,3 +19,7 @@ def hot_group_rows(spark: SparkSession) -> int:
 def task_rows(spark: SparkSession) -> int:
     """The most rows that a Python task may hold in memory at once."""
     return int(spark.conf.get(TASK_ROWS, "2000000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

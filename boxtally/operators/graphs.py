@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = edges.select(
             "a", "b", *(F.xxhash64(end, F.lit(attempt)).alias(f"{end}_priority") for end in "ab")
         )
-        blocks, is_whole = _in_blocks(ranked)
+        blocks, is_whole = _in_blocks(materialize(ranked, "edges"))
         roots = (
             blocks.groupBy("block")
             .applyInArrow(_block_components, "vertex string, root string, priority bigint")
@@ -58,9 +58,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame, locality: Sequence[str]) -> DataFrame:
     """Each `vertex` of the text edges `a`, `b`, its `distance` from the nearest `source` and which.
 
-    `sources` maps some vertices to a bigint `source`, the smallest of which wins a tie. Both
-    results are null where no source can be reached. Edges that are close in the columns `locality`
-    share a block; that affects only the number of passes.
+    `edges` is a stored table. `sources` maps some vertices to a bigint `source`, the smallest of
+    which wins a tie. Both results are null where no source can be reached. Edges that are close in
+    the columns `locality` share a block; that affects only the number of passes.
     """
     blocks, is_whole = _in_blocks(edges.select("a", "b", *locality), locality)
     label = F.when(F.col("distance").isNotNull(), F.struct("distance", "source"))
@@ -87,12 +87,12 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, locality: Sequence[str
 
 
 def _in_blocks(edges: DataFrame, locality: Sequence[str] = ()) -> tuple[DataFrame, bool]:
-    """Write edges with the number of their `block`, and tell whether there is only one.
+    """Give stored edges the number of their `block`, and tell whether there is only one.
 
     A block is a stretch of the sorted edges that one task can hold, so a hub's edges can span many.
     """
     size, order = limits.task_rows(edges.sparkSession), [*locality, "a", "b"]
-    edges, total = materialize_measuring(edges, "edges", F.count("*"))
+    total = edges.count()
     if total <= size:
         return edges.drop(*locality).withColumn("block", F.lit(0).cast("bigint")), True
     blocks = (

@@ -26,7 +26,7 @@ def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
     fraction = min(1.0, SAMPLE_ROWS / size)
     sampled = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
     largest = sampled.agg(F.max("count")).first()[0] / fraction
-    return largest > max(large, size / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return largest > max(large, size / limits.shuffle_partitions(spark))
 
 
 def split_oversized(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

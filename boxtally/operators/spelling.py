@@ -8,6 +8,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxtally.operators.shaping import spread
 from boxtally.workspace import materialize, materialize_measuring
 
 Pairs = list[tuple[int, int]]
@@ -38,7 +39,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     each other, so linking each to the smallest connects them without listing their pairs.
     """
     filed = (
-        texts.toDF("text")
+        spread(texts.toDF("text"), "text")
         .withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
         .select(
             "text",
@@ -115,7 +116,8 @@ def _hide_pieces(rows: DataFrame, text: str, hidden: Pairs, growths: Pairs) -> D
 
     # `length` is the candidate's. The hidden pieces run from a to b and from c to d.
     cut = (
-        rows.select("*", _inline(growths).alias("first_growth", "second_growth"))
+        spread(rows, text)
+        .select("*", _inline(growths).alias("first_growth", "second_growth"))
         .withColumn("length", F.length("rest") - first_growth - second_growth)
         .select("*", _inline(hidden).alias("first", "second"))
         .withColumns(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boxtally.functions.casts import money
+from boxtally.operators.shaping import with_costly_columns
 from boxtally.sources.tables import read_table
 
 TITLE = ["release_year", "title"]
@@ -22,22 +23,20 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_lines(snapshots: DataFrame) -> DataFrame:
     """Every snapshot row with its `title` and its worldwide `gross`, null if unreadable."""
-    return snapshots.select(
-        "release_year",
-        F.col("release_group").alias("title"),
-        "scraped_date",
-        money("worldwide").alias("gross"),
+    return with_costly_columns(snapshots, {"gross": money("worldwide")}).select(
+        "release_year", F.col("release_group").alias("title"), "scraped_date", "gross"
     )
 
 
+def readable_lines(snapshots: DataFrame) -> DataFrame:
+    """The chart lines that have both a title and a gross."""
+    return chart_lines(snapshots).dropna()
+
+
 def daily_gross(snapshots: DataFrame) -> DataFrame:
     """Per release year, title and day, the greatest readable worldwide amount."""
-    return (
-        chart_lines(snapshots)
-        .groupBy(*TITLE, "scraped_date")
-        .agg(F.max("gross").alias("gross"))
-        .where(F.col("title").isNotNull() & F.col("gross").isNotNull())
-    )
+    days = readable_lines(snapshots).groupBy(*TITLE, "scraped_date")
+    return days.agg(F.max("gross").alias("gross"))
 
 
 def along_run() -> WindowSpec:

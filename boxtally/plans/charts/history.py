@@ -8,9 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxtally.functions.aggregates import last_amount
 from boxtally.operators.changes import changes_between_versions
 from boxtally.operators.merge import deliveries, merge_into
-from boxtally.plans.charts.gross import TITLE, along_run, chart_lines, daily_gross, read_snapshots
+from boxtally.plans.charts.gross import (
+    TITLE,
+    along_run,
+    chart_lines,
+    daily_gross,
+    read_snapshots,
+    readable_lines,
+)
 from boxtally.registry import job
 from boxtally.sources.parquet import save_table
 from boxtally.sources.versioned import VersionedTable
@@ -75,21 +83,14 @@ def merge_latest_gross(table: VersionedTable, snapshots: DataFrame) -> None:
     """Merge a delivery of snapshots into the table of each title's current gross."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*TITLE)
-            .agg(
-                F.min("first_date").alias("first_date"),
-                F.max(F.struct("last_date", "gross")).alias("latest"),
-            )
-            .select(*TITLE, "first_date", "latest.*")
-            .where(F.col("title").isNotNull() & F.col("gross").isNotNull())
+        return rows.groupBy(*TITLE).agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            last_amount(F.col("gross"), F.unix_date("last_date"), "bigint").alias("gross"),
         )
 
-    # A line without an amount gets no date and so loses to every other line.
-    day = F.when(F.col("gross").isNotNull(), F.col("scraped_date"))
-    delivery = chart_lines(snapshots).select(
-        *TITLE, day.alias("first_date"), day.alias("last_date"), "gross"
-    )
+    day = F.col("scraped_date")
+    delivery = readable_lines(snapshots).withColumns({"first_date": day, "last_date": day})
     merge_into(table, delivery, TITLE, combine)
 
 

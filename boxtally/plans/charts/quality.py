@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.casts import money
 from boxtally.functions.rules import names_of_true
+from boxtally.operators.shaping import with_costly_columns
 from boxtally.plans.charts.gross import SCRAPE, TITLE, daily_gross, read_snapshots
 from boxtally.registry import job
 from boxtally.sources.parquet import save_table
@@ -17,7 +18,8 @@ MONEY_COLUMNS = ("worldwide", "domestic", "foreign_gross")
 
 def faulty_rows(snapshots: DataFrame) -> DataFrame:
     """The rows that lack a title, have an unreadable amount or do not add up, with `reasons`."""
-    worldwide, domestic, foreign = (_amount_or_none_yet(column) for column in MONEY_COLUMNS)
+    amounts = {f"{column}_amount": _amount_or_none_yet(column) for column in MONEY_COLUMNS}
+    worldwide, domestic, foreign = map(F.col, amounts)
     missing_title = F.coalesce("release_group", F.lit("")) == ""
     adds_up = F.coalesce(worldwide == F.try_add(domestic, foreign), F.lit(False))
     unreadable = worldwide.isNull() | domestic.isNull() | foreign.isNull()
@@ -26,7 +28,11 @@ def faulty_rows(snapshots: DataFrame) -> DataFrame:
         "unreadable_amount": unreadable,
         "sum_mismatch": ~unreadable & ~adds_up,
     }
-    return snapshots.where(missing_title | ~adds_up).withColumn("reasons", names_of_true(reasons))
+    return (
+        with_costly_columns(snapshots, amounts)
+        .where(missing_title | ~adds_up)
+        .select(*snapshots.columns, names_of_true(reasons).alias("reasons"))
+    )
 
 
 @job
@@ -67,14 +73,14 @@ def snapshot_quality_report(
 @job
 def revenue_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the titles whose amounts the mart's 32-bit columns turn into zero."""
-    # The 32-bit range is symmetric about -0.5. One comparison reads each text only once.
-    overflows = F.abs(F.col("amount") + 0.5) > 2**31
-    return (
+    texts = (
         read_snapshots(spark, data_dir)
         .withColumnRenamed("release_group", "title")
         .unpivot([*TITLE, "scraped_date"], list(MONEY_COLUMNS), "source_column", "text")
-        .withColumn("amount", money("text"))
-        .where(overflows)
+    )
+    return (
+        with_costly_columns(texts, {"amount": money("text")})
+        .where(~F.col("amount").between(-(2**31), 2**31 - 1))
         .groupBy(*TITLE, "source_column")
         .agg(
             F.count("*").alias("rows_zeroed"),

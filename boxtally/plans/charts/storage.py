@@ -77,8 +77,8 @@ def compact_by_month(spark: SparkSession, lake: str, monthly_lake: str) -> DataF
         .drop("source_file")
         .withColumn("scrape_month", F.trunc("scraped_date", "month"))
     )
-    daily_counts = parquet.partition_counts(rows, MONTH)
-    parquet.replace_partitions_checked(rows, monthly_lake, MONTH, daily_counts)
+    months = parquet.partition_extents(rows, MONTH)
+    parquet.replace_partitions_checked(rows, monthly_lake, MONTH, months)
     return parquet.read_partitioned(spark, monthly_lake, rows.schema)
 
 

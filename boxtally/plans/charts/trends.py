@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxtally import limits
-from boxtally.functions.aggregates import ratio
+from boxtally.functions.aggregates import last_amount, ratio
 from boxtally.operators.ranking import top_rows, with_rank
 from boxtally.plans.charts.gross import (
     SCRAPE,
     TITLE,
     along_run,
-    chart_lines,
     daily_gross,
     read_snapshots,
+    readable_lines,
 )
 from boxtally.registry import job
 from boxtally.workspace import materialize_measuring
@@ -43,16 +43,11 @@ def daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def weekly_top_titles(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Find the titles that gained most in each week, Monday to Sunday, of each chart."""
-    # One maximum per weekday finds the week's last gross in a single hash aggregation.
-    sunday_to_monday = [
-        F.max(F.when(F.col("weekday") == day, F.col("gross"))) for day in reversed(range(WEEK))
-    ]
+    weekday = F.weekday("scraped_date")
     weeks = (
-        chart_lines(read_snapshots(spark, data_dir))
-        .withColumn("weekday", F.weekday("scraped_date"))
-        .groupBy(*TITLE, F.date_sub("scraped_date", "weekday").alias("week_start"))
-        .agg(F.coalesce(*sunday_to_monday).alias("week_gross"))
-        .where(F.col("title").isNotNull() & F.col("week_gross").isNotNull())
+        readable_lines(read_snapshots(spark, data_dir))
+        .groupBy(*TITLE, F.date_sub("scraped_date", weekday).alias("week_start"))
+        .agg(last_amount(F.col("gross"), weekday, "bigint").alias("week_gross"))
     )
     gross_before = F.lag("week_gross", 1, 0).over(Window.partitionBy(*TITLE).orderBy("week_start"))
     gains = weeks.withColumn("gain", F.try_subtract("week_gross", gross_before))
@@ -91,13 +86,12 @@ def daily_chart_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_snapshots(spark, data_dir)
     in_order = Window.partitionBy("release_year").orderBy("scraped_date")
     calendar, longest_chart = materialize_measuring(
-        chart_lines(snapshots)
+        readable_lines(snapshots)
         .groupBy(*SCRAPE)
-        .agg(F.count(F.when(F.col("title").isNotNull(), F.col("gross"))).alias("lines"))
-        .where(F.col("lines") > 0)
+        .count()
         .withColumn("previous", F.lag("scraped_date").over(in_order)),
         "calendar",
-        F.zeroifnull(F.max("lines")),
+        F.zeroifnull(F.max("count")),
     )
     sliced = longest_chart > limits.hot_group_rows(spark)
     ranked = with_rank(daily_gross(snapshots), SCRAPE, "title", "gross", "chart_rank", sliced)

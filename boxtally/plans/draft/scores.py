@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.functions.aggregates import latest_amount
+from boxtally.functions.aggregates import last_amount
 from boxtally.functions.casts import is_finite
 from boxtally.plans.mart.build import scraped_amount
 from boxtally.plans.mart.sheets import (
@@ -50,11 +50,10 @@ def latest_per_title(figures: DataFrame) -> DataFrame:
 
 def latest_scraped_revenue(scraped: DataFrame, sheets: Sheets) -> DataFrame:
     """`latest_per_title` of the scraped figures that the sheets let count."""
-    latest = latest_amount(F.col("day"), F.col("revenue")).alias("latest")
+    revenue = last_amount(F.col("revenue"), F.unix_date("day"), "int")
     return (
         scraped.groupBy("title")
-        .agg(latest)
-        .select("title", "latest.day", F.col("latest.amount").alias("revenue"))
+        .agg(F.max("day").alias("day"), revenue.alias("revenue"))
         .join(withheld_titles(sheets), "title", "left_anti")
     )
 

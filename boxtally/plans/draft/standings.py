@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boxtally.functions.aggregates import score_total
 from boxtally.operators.groups import has_hot_group
 from boxtally.operators.ranking import with_rank
+from boxtally.operators.shaping import spread
 from boxtally.plans.draft import scores
 from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import Sheets, sheets_from_tables, withheld_titles
@@ -47,7 +48,7 @@ def revenue_as_of_each_day(snapshots: DataFrame, sheets: Sheets, year: int) -> D
     )
     # The scrape days are bounded by the calendar, so they can travel as one array.
     days = snapshots.where(F.col("release_year") == year).agg(F.collect_set("scraped_date"))
-    asked = picked.select("title", F.explode(days.scalar()).alias("day"))
+    asked = spread(picked, "title").select("title", F.explode(days.scalar()).alias("day"))
     timeline = (
         figures.withColumn("has_figure", F.lit(True))
         .unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)

@@ -17,7 +17,7 @@ from boxtally.functions.seasons import (
 )
 from boxtally.session import run_together
 from boxtally.sources.literals import small_table
-from boxtally.sources.parquet import PartitionCounts
+from boxtally.sources.parquet import Extents, measure_extents
 
 FIRST_SEASON = 1946
 CURRENT_SEASON = 2024
@@ -66,15 +66,14 @@ def with_partition_keys(records: DataFrame, dataset: Dataset, seasons: range) ->
 
 
 def last_fetches(keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per partition: its number of `fetches`, and `fetched_at` and `row_count` of the last one."""
+    """Per partition: its number of `fetches`, and `fetched_at` and the extent of the last one."""
     return (
-        keyed.groupBy(*keys, "fetched_at")
-        .count()
+        measure_extents(keyed, [*keys, "fetched_at"])
         .groupBy(*keys)
         .agg(
             F.count("*").alias("fetches"),
             F.max("fetched_at").alias("fetched_at"),
-            F.max_by("count", "fetched_at").alias("row_count"),
+            *(F.max_by(name, "fetched_at").alias(name) for name in ("row_count", "splits")),
         )
     )
 
@@ -98,13 +97,13 @@ def partition_path() -> Column:
 
 
 def write_each(
-    spark: SparkSession, chosen: Sequence[Dataset], write: Callable[[Dataset], PartitionCounts]
+    spark: SparkSession, chosen: Sequence[Dataset], write: Callable[[Dataset], Extents]
 ) -> DataFrame:
     """Write datasets side by side, and list the `row_count` of every written partition."""
     written = run_together(spark, (partial(write, dataset) for dataset in chosen))
     rows = (
-        (dataset.name, season, season_type[0] if season_type else None, row_count)
-        for dataset, counts in zip(chosen, written, strict=True)
-        for (season, *season_type), row_count in counts.items()
+        (dataset.name, season, season_type[0] if season_type else None, extent.row_count)
+        for dataset, extents in zip(chosen, written, strict=True)
+        for (season, *season_type), extent in extents.items()
     )
     return small_table(spark, rows, f"{PARTITION_SCHEMA}, row_count bigint")

@@ -16,7 +16,6 @@ from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.sources import parquet
 from boxtally.sources.literals import small_table
-from boxtally.sources.parquet import PartitionCounts
 from boxtally.sources.tables import read_table, schema_of
 from boxtally.workspace import output_folder
 
@@ -32,7 +31,7 @@ def read_dataset(spark: SparkSession, lake: str, dataset: Dataset) -> DataFrame:
 
 def land(
     records: DataFrame, dataset: Dataset, lake: str, seasons: range, only_stale: bool = False
-) -> PartitionCounts:
+) -> parquet.Extents:
     """Replace each partition that `records` deliver with its last fetch, and verify the counts.
 
     Partitions without records are not written, and keep whatever they held. With `only_stale`,
@@ -48,9 +47,9 @@ def land(
     delivered = fetches.collect()
     wanted = F.broadcast(small_table(spark, delivered, fetches.schema))
     rows = keyed.join(wanted, fetch, "left_semi").select(*keyed.columns)
-    counts = {tuple(row[key] for key in dataset.keys): row.row_count for row in delivered}
-    parquet.replace_partitions_checked(rows, f"{lake}/{dataset.name}", dataset.keys, counts)
-    return counts
+    extents = parquet.as_extents(delivered, dataset.keys)
+    parquet.replace_partitions_checked(rows, f"{lake}/{dataset.name}", dataset.keys, extents)
+    return extents
 
 
 @job
@@ -76,7 +75,7 @@ def load_lake(
     seasons = range(first_season if full_refresh else current_season, current_season + 1)
     considered = arrived_between("fetched_at", fetched_from, fetched_before)
 
-    def load(dataset: Dataset) -> PartitionCounts:
+    def load(dataset: Dataset) -> parquet.Extents:
         records = read_table(spark, data_dir, dataset.table).where(considered)
         return land(records, dataset, lake, seasons, only_stale)
 

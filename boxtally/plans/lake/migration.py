@@ -47,13 +47,13 @@ def migrate_lake(spark: SparkSession, old_lake: str, new_lake: str) -> DataFrame
     The old lake is only read. The result lists each partition's old and new path.
     """
 
-    def migrate(dataset: Dataset) -> parquet.PartitionCounts:
+    def migrate(dataset: Dataset) -> parquet.Extents:
         rows = read_old_layout(spark, old_lake, dataset)
         if rows is None:
             return {}
-        counts = parquet.partition_counts(rows, dataset.keys)
-        parquet.replace_partitions_checked(rows, f"{new_lake}/{dataset.name}", dataset.keys, counts)
-        return counts
+        old = parquet.partition_extents(rows, dataset.keys)
+        parquet.replace_partitions_checked(rows, f"{new_lake}/{dataset.name}", dataset.keys, old)
+        return old
 
     return write_each(spark, list(DATASETS.values()), migrate).select(
         F.concat(partition_path(), F.lit(".parquet")).alias("old_path"),

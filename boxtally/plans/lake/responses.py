@@ -119,15 +119,15 @@ def json_responses_land(
         .select("request_id", "record_no", *keys, *TEAM_RECORD)
     )
     broken = parsed.where(F.col("fault").isNotNull()).select(*responses.columns, "fault")
-    counts, _ = run_together(
+    extents, _ = run_together(
         spark,
         [
-            lambda: parquet.partition_counts(records, keys),
+            lambda: parquet.partition_extents(records, keys),
             lambda: parquet.save_table(broken, out_dir, "quarantine"),
         ],
     )
     root = f"{out_dir}/{TEAM_GAME_LOGS.name}"
-    parquet.replace_partitions_checked(records, root, keys, counts)
+    parquet.replace_partitions_checked(records, root, keys, extents)
     return parquet.read_partitioned(spark, root, records.schema)
 
 

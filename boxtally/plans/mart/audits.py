@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.functions.aggregates import latest_amount
+from boxtally.functions.aggregates import last_amount
 from boxtally.functions.casts import calendar_date, is_finite, real_number, whole_number
 from boxtally.plans.mart.build import DRAFT_YEAR, scraped_amount
 from boxtally.plans.mart.sheets import (
@@ -92,12 +92,14 @@ def manual_override_impact(spark: SparkSession, data_dir: str, year: int = DRAFT
         .groupBy("title")
         .agg(F.count("*").alias("manual_rows"), F.max("revenue").alias("manual_revenue"))
     )
+    last_revenue = last_amount(scraped_amount("worldwide"), F.unix_date("scraped_date"), "int")
     scraped = (
         chart_of_year(spark, data_dir, year)
         .groupBy("title")
         .agg(
             F.count("*").alias("replaced_rows"),
-            latest_amount(F.col("scraped_date"), scraped_amount("worldwide")).alias("last"),
+            F.max("scraped_date").alias("last_scraped_date"),
+            last_revenue.alias("last_scraped_revenue"),
         )
     )
     excluded = (
@@ -111,8 +113,8 @@ def manual_override_impact(spark: SparkSession, data_dir: str, year: int = DRAFT
         .select(
             *entered.columns,
             F.zeroifnull("replaced_rows").alias("replaced_rows"),
-            F.col("last.day").alias("last_scraped_date"),
-            F.col("last.amount").alias("last_scraped_revenue"),
+            "last_scraped_date",
+            "last_scraped_revenue",
             F.coalesce("excluded", F.lit(False)).alias("also_excluded"),
         )
     )

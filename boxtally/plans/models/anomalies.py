@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.plans.charts.gross import TITLE, along_run, chart_lines, read_snapshots
+from boxtally.plans.charts.gross import TITLE, along_run, read_snapshots, readable_lines
 from boxtally.registry import job
 from boxtally.sources.parquet import save_table
 from boxtally.workspace import materialize, output_folder
@@ -35,37 +35,49 @@ ERROR_SCALE = math.log(10)
 LEAST_SPREAD = 0.005
 
 
-def staged_days(figures: DataFrame) -> DataFrame:
-    """Per title and day: its log gross `level`, its `stage` and the `days` since the last one."""
+def level() -> Column:
+    """The gross on a scale where a misplaced digit is the same step for every title."""
+    return F.log1p(F.greatest("gross", F.lit(0)))
+
+
+def staged_days(lines: DataFrame) -> DataFrame:
+    """Per title and day: its greatest `gross`, its `stage`, and its `step` in level per day.
+
+    A day `is_unanimous` if all of its `row_count` lines give the same gross.
+    """
     # One row per release year.
-    charts = F.broadcast(figures.groupBy("release_year").agg(F.min("scraped_date").alias("began")))
-    opened = F.first("scraped_date").over(along_run())
+    charts = F.broadcast(lines.groupBy("release_year").agg(F.min("scraped_date").alias("began")))
     stage = (
-        F.when(F.col("figures") > 2, SHARED_TITLE)
-        .when(opened == F.col("began"), ALREADY_RUNNING)
-        .otherwise(F.least(F.datediff("scraped_date", opened), F.lit(LAST_STAGE)))
+        F.when(~F.col("is_unanimous") & (F.col("row_count") > 3), SHARED_TITLE)
+        .when(F.col("opened") == F.col("began"), ALREADY_RUNNING)
+        .otherwise(F.least(F.datediff("scraped_date", "opened"), F.lit(LAST_STAGE)))
     )
-    days = F.datediff("scraped_date", F.lag("scraped_date").over(along_run()))
     return (
-        figures.where(F.col("gross") > 0)
-        .groupBy(*TITLE_DAY)
-        .agg(F.log(F.max("gross")).alias("level"), F.count("*").alias("figures"))
-        .join(charts, "release_year")
-        .select(
-            *TITLE_DAY,
-            "level",
-            stage.alias("stage"),
-            days.alias("days"),
-            ((F.col("level") - F.lag("level").over(along_run())) / days).alias("step"),
+        lines.groupBy(*TITLE_DAY)
+        .agg(
+            F.max("gross").alias("gross"),
+            F.count("*").alias("row_count"),
+            (F.min("gross") == F.max("gross")).alias("is_unanimous"),
         )
+        .withColumns(
+            {
+                "opened": F.first("scraped_date").over(along_run()),
+                "days": F.datediff("scraped_date", F.lag("scraped_date").over(along_run())),
+                "rise": level() - F.lag(level()).over(along_run()),
+            }
+        )
+        .join(charts, "release_year")
+        .withColumns({"stage": stage, "step": F.col("rise") / F.col("days")})
+        .drop("opened", "began", "rise")
     )
 
 
-def expected_levels(days: DataFrame) -> DataFrame:
+def with_expected_level(days: DataFrame) -> DataFrame:
     """Add the usual daily `growth` of each day's stage, and the level its neighbours expect."""
+    # One row per stage.
     shape = days.groupBy("stage").agg(F.percentile_approx("step", 0.5, 1000).alias("growth"))
     usual_rise = F.sum(F.zeroifnull(F.col("growth") * F.col("days"))).over(along_run())
-    size = F.col("level") - F.col("usual_rise")
+    size = F.col("size")
     neighbours = F.array(*(F.lead(size, offset).over(along_run()) for offset in NEIGHBOURS))
     # Sorted in descending order, the missing neighbours come last.
     known = sum(F.get("sizes", place).isNotNull().cast("int") for place in range(len(NEIGHBOURS)))
@@ -74,10 +86,10 @@ def expected_levels(days: DataFrame) -> DataFrame:
     median = F.when(F.abs(high - size) < F.abs(low - size), high).otherwise(low)
     return (
         days.join(F.broadcast(shape), "stage")
-        .withColumn("usual_rise", usual_rise)
+        .withColumn("size", level() - usual_rise)
         .withColumn("sizes", F.sort_array(neighbours, asc=False))
-        .withColumn("expected", median + F.col("usual_rise"))
-        .select(*TITLE_DAY, "level", "stage", "growth", "expected")
+        .withColumn("expected", level() + median - size)
+        .drop("days", "step", "size", "sizes")
     )
 
 
@@ -97,25 +109,30 @@ def gross_anomaly_scores(
     The learned shape is saved. A figure without neighbours keeps the prior, and a negative total
     is certainly wrong.
     """
-    figures = materialize(
-        chart_lines(read_snapshots(spark, data_dir))
-        .groupBy(*TITLE_DAY, "gross")
-        .agg(F.count("*").alias("row_count")),
-        "figures",
-    ).dropna()
-    expected = materialize(expected_levels(materialize(staged_days(figures), "days")), "levels")
-
-    usual_miss = F.percentile_approx(F.abs(F.col("miss")), 0.8, 1000)
-    judged = figures.join(expected, TITLE_DAY, "left").withColumn(
-        "miss", F.log("gross") - F.col("expected")
-    )
-    model = judged.groupBy("stage", "growth").agg(
-        F.greatest(usual_miss, F.lit(LEAST_SPREAD)).alias("spread")
+    lines = readable_lines(read_snapshots(spark, data_dir))
+    days = materialize(with_expected_level(materialize(staged_days(lines), "days")), "levels")
+    miss = level() - F.col("expected")
+
+    # Most days have one figure. Only the others have to go back to their lines.
+    day = [*TITLE_DAY, "stage", "growth", "expected"]
+    disputed = (
+        lines.join(days.where(~F.col("is_unanimous")).select(*day), TITLE_DAY)
+        .groupBy(*day, "gross")
+        .agg(F.count("*").alias("row_count"))
     )
+    agreed = days.where("is_unanimous").select(*disputed.columns)
+    figures = agreed.union(materialize(disputed, "figures"))
+
+    usual_miss = F.greatest(F.percentile_approx(F.abs(miss), 0.8, 1000), F.lit(LEAST_SPREAD))
+    model = figures.groupBy("stage", "growth").agg(usual_miss.alias("spread"))
     model = save_table(model, output_folder(spark, out_dir), "run_shape")
     score = F.when(F.col("gross") < 0, 1.0).otherwise(
-        F.coalesce(error_probability(F.col("miss"), F.col("spread")), F.lit(1 / FIGURES_PER_ERROR))
+        F.coalesce(error_probability(miss, F.col("spread")), F.lit(1 / FIGURES_PER_ERROR))
     )
-    return judged.join(model, "stage", "left").select(
-        *figures.columns, F.exp("expected").alias("expected_gross"), score.alias("anomaly_score")
+    return figures.join(model, "stage").select(
+        *TITLE_DAY,
+        "gross",
+        "row_count",
+        F.expm1("expected").alias("expected_gross"),
+        score.alias("anomaly_score"),
     )

@@ -47,6 +47,9 @@ def opening_weeks(snapshots: DataFrame, ratings: DataFrame, training_end: date)
     def last_gross(first_day: int, last_day: int) -> Column:
         return F.max_by("gross", F.when(age.between(first_day, last_day), age))
 
+    def share_by(day: int) -> Column:
+        return _within(last_gross(0, day) / last_gross(*FIRST_WEEK), 0, 1)
+
     titles = (
         days.withColumn("age", F.datediff("scraped_date", opened))
         .groupBy(*TITLE)
@@ -54,7 +57,7 @@ def opening_weeks(snapshots: DataFrame, ratings: DataFrame, training_end: date)
             F.min("scraped_date").alias("opened"),
             last_gross(*FIRST_WEEK).alias("early_gross"),
             last_gross(*FOURTH_WEEK).alias("actual_gross"),
-            *(last_gross(0, day).alias(f"by_day_{day}") for day in SHAPE_DAYS),
+            *(share_by(day).alias(f"share_by_day_{day}") for day in SHAPE_DAYS),
             F.min(F.when(age <= FIRST_WEEK[1], FIRST_WEEK[1] - age)).alias("days_unseen"),
         )
         .where(F.col("actual_gross").isNotNull())
@@ -62,7 +65,6 @@ def opening_weeks(snapshots: DataFrame, ratings: DataFrame, training_end: date)
     genres = ratings.groupBy(F.col("movie").alias("title")).agg(F.max("genres").alias("genres"))
     return titles.join(genres, "title", "left").withColumns(
         {
-            **{f"share_by_day_{d}": _within(F.col(f"by_day_{d}") / early, 0, 1) for d in SHAPE_DAYS},
             **{f"opened_on_{day}": (F.weekday("opened") == day).cast("int") for day in range(7)},
             "log_early_gross": F.log(early),
             "genres": genre_list(F.coalesce("genres", F.lit(""))),

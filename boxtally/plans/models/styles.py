@@ -55,14 +55,16 @@ def style_profiles(lines: DataFrame) -> DataFrame:
 def player_archetypes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cluster the player seasons into four styles of play, and save the styles' centres."""
     profiles = as_vector(*FEATURES)(style_profiles(logs.player_lines(spark, data_dir)))
-    if profiles.isEmpty():
-        centres, labelled = [], profiles.withColumn("archetype", F.lit(0))
+    # k-means needs two different points, and then one of them lies above the mean.
+    if profiles.where(F.greatest(*FEATURES) > 0).isEmpty():
+        centres, labelled = [[0.0] * len(FEATURES)], profiles.withColumn("archetype", F.lit(0))
     else:
-        learners = (
-            KMeans(k=ARCHETYPES, seed=seed, maxIter=200, tol=1e-3, predictionCol="archetype")
-            for seed in range(STARTS)
+        # Each seeding step finds a new centre even where one outlier draws nearly all the weight.
+        learner = KMeans(
+            k=ARCHETYPES, initSteps=ARCHETYPES - 1, maxIter=200, tol=1e-3, predictionCol="archetype"
         )
-        models = run_together(spark, [partial(learner.fit, profiles) for learner in learners])
+        starts = (partial(learner.fit, profiles, {learner.seed: seed}) for seed in range(STARTS))
+        models = run_together(spark, starts)
         best = min(models, key=lambda model: model.summary.trainingCost)
         centres, labelled = best.clusterCenters(), best.transform(profiles)
 

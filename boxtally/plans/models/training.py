@@ -21,15 +21,15 @@ log = logging.getLogger(__name__)
 
 
 def training_rows(examples: DataFrame, inputs: Sequence[str], neutral: list[float]) -> DataFrame:
-    """The examples marked `is_training`, and one featureless example per `neutral` label.
+    """The examples marked `is_training`.
 
-    Those act as a weak prior, and make a model without any history predict the neutral outcome.
+    Without any, one featureless example per `neutral` label makes the model predict that outcome.
     """
     past = examples.where("is_training").select(*inputs, "label")
+    if not past.isEmpty():
+        return past
     blank = [[] if isinstance(field.dataType, T.ArrayType) else 0 for field in past.schema[:-1]]
-    return past.union(
-        small_table(past.sparkSession, ([*blank, label] for label in neutral), past.schema)
-    )
+    return small_table(past.sparkSession, ([*blank, label] for label in neutral), past.schema)
 
 
 def as_vector(*inputs: str) -> Callable[[DataFrame], DataFrame]:

@@ -10,6 +10,8 @@ between two unrelated runs?
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,27 +36,72 @@ PLACEHOLDER_LINES = 2.5
 # A sheet entry may have one slip for every so many characters.
 CHARACTERS_PER_SLIP = 5
 
-# Keeps both distributions proper on a chart where nothing moves.
-LEAST_SPREAD = 0.01
+# Before revenue is looked at, the odds that a run continues the only one with a like title. They
+# are shared out when several runs have that title.
+PRIOR_ODDS = 4
+
+# The usual size of a step in log gross where none is expected: in a flat run, or downwards.
+LEAST_STEP = 0.01
+
+
+class StepModel(NamedTuple):
+    """How log gross moves: its `daily` step within a run, and its `spread` between two runs."""
+
+    daily: float
+    spread: float
+
+    @classmethod
+    def fit(cls, runs: DataFrame) -> StepModel:
+        daily, spread = runs.agg(
+            F.percentile_approx("mean_step", 0.5),
+            F.sqrt(F.var_pop("first_level") + F.var_pop("last_level")),
+        ).first()
+        return cls(daily or 0.0, max(spread or 0.0, 1.0))
+
+    @property
+    def greatest_ratio(self) -> float:
+        return self.spread * math.sqrt(2 / math.pi) / LEAST_STEP
+
+    def likelihood_ratio(self, step: Column, days: Column, own_daily: Column) -> Column:
+        """How much likelier a `step` over `days` is for one film than for two.
+
+        Steps within a run are Cauchy, whose tails allow for an opening weekend. They are weighed
+        against the peak of a normal distribution of the gaps between unrelated runs.
+        """
+        usual_rise = F.coalesce(own_daily, F.lit(self.daily)) * F.sqrt(days)
+        scale = F.greatest(F.when(step > 0, usual_rise), F.lit(LEAST_STEP))
+        return self.greatest_ratio * LEAST_STEP * scale / (scale**2 + step**2)
 
 
 def chart_runs(snapshots: DataFrame) -> DataFrame:
-    """One row per release year and title, with both ends of its run and its mean daily step."""
+    """One row per release year and title, with both ends of its run and its mean daily step.
+
+    An end's level is the median log gross of three days, so one wrong figure cannot hide a rename.
+    """
+    level = F.col("level")
+    before = F.lag(level).over(along_run())
+    three_days = [before, level, F.lead(level).over(along_run())]
+    median = sum(three_days) - F.least(*three_days) - F.greatest(*three_days)
     days = (
         chart_lines(snapshots)
         .where(F.col("title") != "")
         .groupBy(*TITLE, "scraped_date")
         .agg(F.log(F.max("gross")).alias("level"), F.count("*").alias("lines"))
-        .withColumn("step", F.abs(F.col("level") - F.lag("level").over(along_run())))
+        .withColumns({"step": F.abs(level - before), "median": median})
     )
-    dated = F.when(F.col("level").isNotNull(), F.col("scraped_date"))
+
+    def end_level(pick: Callable[[str, Column], Column]) -> Column:
+        day = F.col("scraped_date")
+        ends = (pick(name, F.when(F.isnotnull(name), day)) for name in ("median", "level"))
+        return F.coalesce(*ends)
+
     return (
         days.groupBy(*TITLE)
         .agg(
             F.min("scraped_date").alias("first_date"),
             F.max("scraped_date").alias("last_date"),
-            F.min_by("level", dated).alias("first_level"),
-            F.max_by("level", dated).alias("last_level"),
+            end_level(F.min_by).alias("first_level"),
+            end_level(F.max_by).alias("last_level"),
             F.avg("step").alias("mean_step"),
             F.sum("lines").alias("chart_rows"),
             (F.avg("lines") > PLACEHOLDER_LINES).alias("is_placeholder"),
@@ -66,24 +113,30 @@ def chart_runs(snapshots: DataFrame) -> DataFrame:
 def continuations(runs: DataFrame) -> DataFrame:
     """Runs `a` and `b` where b continues a under a like title, with the `confidence` of that."""
     named = runs.where(~F.col("is_placeholder"))
-    forms = named.select("form").distinct()
-    alike = within_edits(forms, forms, 1).distinct()
+    model = StepModel.fit(named)
+    # A title can be so common that no revenue would prove a link. Its runs need not be paired.
+    forms = materialize(
+        named.groupBy("form")
+        .agg((PRIOR_ODDS / F.count("*")).alias("prior"))
+        .where(F.col("prior") * model.greatest_ratio > 1),
+        "forms",
+    )
+    linkable = named.join(forms, "form")
     pause = F.datediff("new.first_date", "old.last_date")
+    step = F.col("new.first_level") - F.col("old.last_level")
+    ratio = model.likelihood_ratio(step, pause, F.col("old.mean_step"))
     handovers = (
-        alike.join(named.alias("old"), F.col("old.form") == F.col("probe"))
-        .join(named.alias("new"), F.col("new.form") == F.col("candidate"))
+        within_edits(forms.select("form"), forms.select("form"), 1)
+        .distinct()
+        .join(linkable.alias("old"), F.col("old.form") == F.col("probe"))
+        .join(linkable.alias("new"), F.col("new.form") == F.col("candidate"))
         .where(pause.between(1, MAX_PAUSE_DAYS))
-        .select(
-            F.col("old.run").alias("a"),
-            F.col("new.run").alias("b"),
-            _same_film_odds(named, F.col("new.first_level") - F.col("old.last_level"), pause),
-        )
+        .select("old.run", "new.run", F.least("old.prior", "new.prior") * ratio)
+        .toDF("a", "b", "odds")
         .where(F.col("odds") > 1)
     )
-    # A run has at most one predecessor and one successor.
-    for end, other in ("ab", "ba"):
-        handovers = top_rows(handovers, [end], [F.desc("odds"), other], 1)
-    return handovers.select("a", "b", (1 - 1 / (1 + F.col("odds"))).alias("confidence"))
+    likeliest = top_rows(handovers, ["b"], [F.desc("odds"), "a"], 1)
+    return likeliest.select("a", "b", (1 - 1 / (1 + F.col("odds"))).alias("confidence"))
 
 
 def sheet_entries(sheets: Sheets) -> DataFrame:
@@ -160,7 +213,9 @@ def title_identity_resolution(
 
 
 def _form(title: Column) -> Column:
-    return F.coalesce(F.nullif(bare_form(title), F.lit("")), title)
+    """What is compared of a title: its letters and digits, without a note like '(Re-release)'."""
+    bare = bare_form(F.regexp_replace(title, r"\([^()]*\)\s*\z", ""))
+    return F.coalesce(F.nullif(bare, F.lit("")), title)
 
 
 def _films(runs: DataFrame) -> DataFrame:
@@ -188,23 +243,3 @@ def _films(runs: DataFrame) -> DataFrame:
     return chained.join(openings, "chain", "left").select(
         "run", *TITLE, *openings.columns[1:], evidence.alias("evidence"), "confidence"
     )
-
-
-def _same_film_odds(runs: DataFrame, step: Column, days: Column) -> Column:
-    """How much likelier a `step` in log gross over `days` is for one film than for two.
-
-    Steps within a run are modelled as Cauchy, whose tails allow for an opening weekend, and the
-    gaps between unrelated runs as normal.
-    """
-    usual_step, gap_mean, gap_variance = runs.agg(
-        F.percentile_approx("mean_step", 0.5),
-        F.avg(F.col("first_level") - F.col("last_level")),
-        F.var_pop("first_level") + F.var_pop("last_level"),
-    ).first()
-    scale = max(usual_step or 0, LEAST_SPREAD) * F.sqrt(days)
-    spread = max(math.sqrt(gap_variance or 0), 1)
-    within_run = F.try_divide(scale, math.pi * (scale**2 + step**2))
-    surprise_if_unrelated = F.exp(((step - (gap_mean or 0)) / spread) ** 2 / 2)
-    # Far out the normal tail is the thinner one, which must not count as evidence for a match.
-    capped = F.least(surprise_if_unrelated, F.lit(math.e))
-    return (within_run * capped * spread * math.sqrt(2 * math.pi)).alias("odds")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,19 @@ from boxtally.sources.literals import small_table
 
 log = logging.getLogger(__name__)
 
-PartitionCounts = dict[tuple, int]
+# Files of this many rows are large enough not to be worth a shuffle.
+FILE_ROWS = 200_000
+
+
+class Extent(NamedTuple):
+    """The rows of a partition, and the number of input splits that they lie in."""
+
+    row_count: int
+    splits: int
+
+
+# A table's partitions by their key values.
+Extents = dict[tuple, Extent]
 
 
 class RowCountError(RuntimeError):
@@ -36,20 +49,49 @@ def save_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def clustered(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> DataFrame:
+def measure_extents(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `Extent` of each value of `keys`, from a scan of those columns alone."""
+    return (
+        rows.groupBy(*keys, F.spark_partition_id())
+        .count()
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("splits"))
+    )
+
+
+def as_extents(measured: Iterable[Row], keys: Sequence[str]) -> Extents:
+    return {tuple(row[key] for key in keys): Extent(row.row_count, row.splits) for row in measured}
+
+
+def partition_extents(rows: DataFrame, keys: Sequence[str]) -> Extents:
+    """The partitions that `rows` fall into. Their number is bounded by seasons or the calendar."""
+    return as_extents(measure_extents(rows, keys).collect(), keys)
+
+
+def partition_counts(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
+    """Rows per partition. On a stored table this reads only the Parquet footers."""
+    return {tuple(row[:-1]): row[-1] for row in rows.groupBy(*keys).count().collect()}
+
+
+def clustered(rows: DataFrame, keys: Sequence[str], extents: Extents | None = None) -> DataFrame:
     """Arrange rows for a partitioned write: one file for a small partition, many for a hot one.
 
-    If the `largest` partition is known to be small, the write costs files rather than bytes. The
-    partitions are then spread over all cores, where rebalancing would merge them into one task.
+    A rebalancing shuffle does that for any input. Known `extents` allow two cheaper ways.
     """
-    spark = rows.sparkSession
-    if largest is not None and largest <= limits.hot_group_rows(spark):
-        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+    if extents:
+        spark = rows.sparkSession
+        row_counts, splits = zip(*extents.values(), strict=True)
+        if max(row_counts) <= limits.hot_group_rows(spark):
+            # The cost is in opening files. Rebalancing would leave them all to a few tasks.
+            return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+        if sum(splits) <= 2 * len(extents) + sum(row_counts) / FILE_ROWS:
+            # The rows arrive grouped, as whole fetches and scrapes do, and need no shuffle at all.
+            return rows
     return rows.hint("rebalance", *keys)
 
 
 def replace_partitions(
-    rows: DataFrame, root: str, keys: Sequence[str], largest: int | None = None
+    rows: DataFrame, root: str, keys: Sequence[str], extents: Extents | None = None
 ) -> None:
     """Replace the partitions that `rows` has rows for, and leave the files of all others alone.
 
@@ -57,7 +99,7 @@ def replace_partitions(
     therefore leave a delivered partition old or absent, but never doubled, and a rerun heals it.
     """
     (
-        clustered(rows, keys, largest)
+        clustered(rows, keys, extents)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -66,24 +108,25 @@ def replace_partitions(
 
 
 def replace_partitions_checked(
-    rows: DataFrame, root: str, keys: Sequence[str], delivered: PartitionCounts
+    rows: DataFrame, root: str, keys: Sequence[str], delivered: Extents
 ) -> None:
     """`replace_partitions`, and fail unless storage then holds exactly the `delivered` counts."""
     if not delivered:
         return
-    replace_partitions(rows, root, keys, max(delivered.values()))
+    replace_partitions(rows, root, keys, delivered)
     # Only the delivered folders are listed, however much else the table holds.
     touched = {f"{root}/{keys[0]}={partition[0]}" for partition in delivered}
     scan = rows.sparkSession.read.schema(rows.schema).option("basePath", root).parquet(*touched)
     stored = partition_counts(scan, keys)
     wrong = {
-        partition: (count, stored.get(partition, 0))
-        for partition, count in delivered.items()
-        if stored.get(partition) != count
+        partition: (extent.row_count, stored.get(partition, 0))
+        for partition, extent in delivered.items()
+        if stored.get(partition) != extent.row_count
     }
     if wrong:
         raise RowCountError(f"{root}: delivered and stored row counts differ: {wrong}")
-    log.info("%s: stored %d rows in %d partitions", root, sum(delivered.values()), len(delivered))
+    total = sum(stored[partition] for partition in delivered)
+    log.info("%s: stored %d rows in %d partitions", root, total, len(delivered))
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -96,9 +139,3 @@ def read_partitioned(spark: SparkSession, root: str, schema: StructType) -> Data
 def partition_folder(keys: Sequence[str], values: Sequence) -> str:
     """A partition's path below its table, such as 'season=1999/season_type=playoffs'."""
     return "/".join(f"{key}={value}" for key, value in zip(keys, values, strict=True))
-
-
-def partition_counts(rows: DataFrame, keys: Sequence[str]) -> PartitionCounts:
-    """Rows per partition. On a stored table this reads only the Parquet footers."""
-    counted = rows.groupBy(*keys).agg(F.count("*")).collect()
-    return {tuple(row[:-1]): row[-1] for row in counted}

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from boxtally.sources import files
 from boxtally.sources.literals import small_table
-from boxtally.sources.parquet import replace_partitions
+from boxtally.sources.parquet import partition_extents, replace_partitions
 from boxtally.sources.tables import MissingColumnsError, schema_of
 
 FOLDER_KEYS = ("release_year", "scraped_date")
@@ -36,7 +36,8 @@ def folder_pattern(year: int | None = None) -> str:
 
 def write_snapshot_lake(snapshots: DataFrame, root: str) -> None:
     """Store snapshots under their source headers, replacing the scrapes they belong to."""
-    replace_partitions(snapshots.withColumnsRenamed(SOURCE_HEADERS), root, FOLDER_KEYS)
+    scrapes = partition_extents(snapshots, FOLDER_KEYS)
+    replace_partitions(snapshots.withColumnsRenamed(SOURCE_HEADERS), root, FOLDER_KEYS, scrapes)
 
 
 def read_snapshot_lake(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:

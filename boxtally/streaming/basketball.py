@@ -20,7 +20,7 @@ from boxtally.plans.basketball.logs import (
 from boxtally.plans.lake import datasets
 from boxtally.registry import job
 from boxtally.sources.literals import small_table
-from boxtally.sources.parquet import clustered, partition_folder
+from boxtally.sources.parquet import as_extents, clustered, partition_folder
 from boxtally.sources.versioned import VersionedTable
 from boxtally.streaming.runner import CATCH_UP, Pace, is_applied
 from boxtally.workspace import output_folder
@@ -48,7 +48,7 @@ def land_newest_fetches(lake: VersionedTable, batch: DataFrame, batch_id: int) -
             replaced[folder] = fetch
     wanted = F.broadcast(small_table(lake.spark, taken, arrivals.schema))
     rows = batch.join(wanted, [*keys, "fetched_at"], "left_semi").select(*batch.columns)
-    rows = clustered(rows, keys, max((arrival.row_count for arrival in taken), default=0))
+    rows = clustered(rows, keys, as_extents(taken, keys))
     lake.replace_partitions(rows, replaced, batch=batch_id, fetches=stored | replaced)
 
 

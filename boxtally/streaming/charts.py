@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxtally.functions.aggregates import last_amount
 from boxtally.operators.merge import merge_into, not_yet_stored
-from boxtally.plans.charts.gross import SCRAPE, TITLE, chart_lines
+from boxtally.plans.charts.gross import SCRAPE, TITLE, readable_lines
 from boxtally.registry import job
 from boxtally.sources.parquet import clustered
 from boxtally.sources.snapshots import SOURCE_HEADERS
@@ -37,43 +38,27 @@ def stream_snapshot_dedup(
     return pace.feed(lines, append_new_lines, table).drop("week")
 
 
-def first_passes(lines: DataFrame) -> DataFrame:
-    """Per title and milestone that it reaches, the first such day and the greatest gross then.
-
-    `lines` have a title, a `reached_on` day and a `gross`. The result has them too, and is all
-    that later lines need to be compared with.
-    """
-    # Inverting its bits reverses the order of a gross and cannot overflow.
-    line = F.struct("reached_on", F.bitwise_not("gross").alias("inverted"))
-    firsts = [
-        F.struct(
-            F.lit(milestone).cast("bigint").alias("milestone"),
-            F.min(F.when(F.col("gross") >= milestone, line)).alias("first"),
-        )
-        for milestone in MILESTONES
-    ]
-    return (
-        lines.groupBy(*TITLE)
-        .agg(F.array(*firsts).alias("firsts"))
-        .select(*TITLE, F.inline("firsts"))
-        .where(F.col("title").isNotNull() & F.col("first").isNotNull())
-        .withColumn("gross", F.bitwise_not("first.inverted"))
-        .select(*TITLE, "milestone", "first.reached_on", "gross")
-    )
-
-
 @job
 def stream_gross_milestones(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of the day on which each title first passed each milestone of gross."""
     table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/milestones", ["release_year"])
-    lines = chart_lines(pace.follow(spark, data_dir, "chart_snapshots"))
-    return pace.feed(
-        lines.withColumnRenamed("scraped_date", "reached_on"),
-        lambda batch, _: merge_into(table, batch, [*TITLE, "milestone"], first_passes),
-        table,
+    key = [*TITLE, "milestone"]
+
+    def earliest(passes: DataFrame) -> DataFrame:
+        return passes.groupBy(*key).agg(
+            F.min("reached_on").alias("reached_on"),
+            last_amount(F.col("gross"), -F.unix_date("reached_on"), "bigint").alias("gross"),
+        )
+
+    passes = (
+        readable_lines(pace.follow(spark, data_dir, "chart_snapshots"))
+        .withColumnRenamed("scraped_date", "reached_on")
+        .withColumn("milestone", F.explode(F.lit(list(MILESTONES)).cast("array<bigint>")))
+        .where(F.col("gross") >= F.col("milestone"))
     )
+    return pace.feed(passes, lambda batch, _: merge_into(table, batch, key, earliest), table)
 
 
 @job

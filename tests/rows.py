@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -49,6 +49,15 @@ def snapshot(title: str | None, worldwide: str | None = "$100", day: int = 1, **
     }
 
 
+def chart_run(title: str, opened: date, days: int, total: float, half_life: float) -> list[dict]:
+    """Daily lines of a title that earns half of what is left of `total` every `half_life` days."""
+    grosses = (round(total * (1 - 0.5 ** ((day + 1) / half_life))) for day in range(days))
+    return [
+        snapshot(title, f"${gross:,}", scraped_date=opened + timedelta(day))
+        for day, gross in enumerate(grosses)
+    ]
+
+
 def team_line(game_id: int, team_id: int, **changes) -> dict:
     return {"game_id": game_id, "team_id": team_id, **_GAME, **changes}
 

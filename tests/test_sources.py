@@ -153,8 +153,9 @@ def test_second_writer_of_a_version_is_refused(spark, out_dir):
 
 def test_partition_with_a_wrong_row_count_fails_the_load(spark, out_dir):
     rows = small_table(spark, [(1, "a"), (2, "b")], "key int, value string")
+    delivered = {(1,): parquet.Extent(1, 1), (2,): parquet.Extent(5, 1)}
     with pytest.raises(parquet.RowCountError, match=r"\(2,\): \(5, 1\)"):
-        parquet.replace_partitions_checked(rows, out_dir, ["key"], {(1,): 1, (2,): 5})
+        parquet.replace_partitions_checked(rows, out_dir, ["key"], delivered)
 
 
 def test_hot_partition_is_written_by_several_tasks(spark, out_dir):
@@ -165,6 +166,16 @@ def test_hot_partition_is_written_by_several_tasks(spark, out_dir):
     assert files[:2] == [1, 1] and files[2] > 1
 
 
+def test_large_delivery_is_shuffled_only_if_its_partitions_are_mixed(spark, tiny_limits):
+    grouped, mixed = (
+        spark.range(800, numPartitions=8).withColumn("key", F.expr(key))
+        for key in ("id div 200", "id % 4")
+    )
+    for rows in (grouped, mixed):
+        arranged = parquet.clustered(rows, ["key"], parquet.partition_extents(rows, ["key"]))
+        assert (arranged is rows) == (rows is grouped)
+
+
 def test_json_export_replaces_the_earlier_one(spark, out_dir):
     schema = "id bigint, at timestamp_ntz"
     export_json_records(small_table(spark, [(1, None), (2, None)], schema), out_dir, "rows")
