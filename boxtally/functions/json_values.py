@@ -21,15 +21,17 @@ def as_number(value: Column) -> Column:
     return F.when(is_number, value.try_cast("double"))
 
 
-def as_whole_number(value: Column, int_type: str) -> Column:
-    """A number without a fraction, however it is written: 101, 101.0 and 1.01e2 are all 101."""
-    stored, number = F.schema_of_variant(value), value.try_cast("double")
-    is_whole = (
-        (stored == "BIGINT")
-        | stored.like("DECIMAL(%,0)")
-        | ((stored == "DOUBLE") & (number % 1 == 0) & (number < 2.0**63))
-    )
-    return F.when(is_whole, value.try_cast(int_type))
+def as_int(value: Column) -> Column:
+    return _as_whole_number(value, "int")
+
+
+def as_bigint(value: Column) -> Column:
+    return _as_whole_number(value, "bigint")
+
+
+def as_date(value: Column) -> Column:
+    """A string like '2024-10-22'."""
+    return _day_if(value.cast("string"), _DATE_TEXT)
 
 
 def as_day(value: Column) -> Column:
@@ -55,5 +57,16 @@ def kind_of(value: Column) -> Column:
     )
 
 
+def _as_whole_number(value: Column, int_type: str) -> Column:
+    """A number without a fraction, however it is written: 101, 101.0 and 1.01e2 are all 101."""
+    stored, number = F.schema_of_variant(value), value.try_cast("double")
+    is_whole = (
+        (stored == "BIGINT")
+        | stored.like("DECIMAL(%,0)")
+        | ((stored == "DOUBLE") & (number % 1 == 0) & (number < 2.0**63))
+    )
+    return F.when(is_whole, value.try_cast(int_type))
+
+
 def _day_if(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.substring(text, 1, 10).try_cast("date"))

@@ -73,13 +73,11 @@ def snapshot_quality_report(
 @job
 def revenue_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the titles whose amounts the mart's 32-bit columns turn into zero."""
-    texts = (
+    return (
         read_snapshots(spark, data_dir)
         .withColumnRenamed("release_group", "title")
-        .unpivot([*TITLE, "scraped_date"], list(MONEY_COLUMNS), "source_column", "text")
-    )
-    return (
-        with_costly_columns(texts, {"amount": money("text")})
+        .withColumns({column: money(column) for column in MONEY_COLUMNS})
+        .unpivot([*TITLE, "scraped_date"], list(MONEY_COLUMNS), "source_column", "amount")
         .where(~F.col("amount").between(-(2**31), 2**31 - 1))
         .groupBy(*TITLE, "source_column")
         .agg(
@@ -140,4 +138,4 @@ def gross_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _amount_or_none_yet(column: str) -> Column:
     """An amount, reading the chart's dash for 'no takings' as 0."""
-    return F.when(F.col(column) == "-", 0).otherwise(money(column))
+    return F.coalesce(money(column), F.when(F.col(column) == "-", 0))

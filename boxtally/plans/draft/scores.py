@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 from boxtally.functions.aggregates import last_amount
 from boxtally.functions.casts import is_finite
 from boxtally.plans.mart.build import scraped_amount
-from boxtally.plans.mart.sheets import (
-    Sheets,
-    split_rules,
-    type_manual_adds,
-    with_multipliers,
-    withheld_titles,
-)
+from boxtally.plans.mart.sheets import Sheets, split_rules, type_manual_adds, withheld_titles
 
 
 def scraped_revenue(snapshots: DataFrame, year: int) -> DataFrame:
@@ -73,16 +67,32 @@ def latest_revenue(
 
 
 def best_multipliers(sheets: Sheets, holder: Sequence[str]) -> DataFrame:
-    """The greatest finite multiplier per `holder` and title.
+    """The greatest finite multiplier per `holder` and title, where there is one.
 
-    `holder` is any of the mart's columns `round_drafted`, `overall_pick` and `name`.
+    `holder` is any of the mart's columns `round_drafted`, `overall_pick` and `name`. The rules are
+    reduced to one row per movie and per round first, so repeated rules multiply nothing.
     """
+    rules = split_rules(sheets.rules)
+    by_movie = rules.movie_multipliers.groupBy("movie").agg(
+        _greatest_finite(F.col("multiplier")).alias("by_movie"),
+        F.bool_and(F.isnotnull("multiplier")).alias("movie_decides"),
+    )
+    by_round = rules.round_multipliers.groupBy("round").agg(
+        _greatest_finite(F.coalesce("multiplier", F.lit(1))).alias("by_round"),
+        F.lit(True).alias("round_decides"),
+    )
+    from_round = F.when(F.col("round_decides"), F.col("by_round")).otherwise(1)
+    # An unreadable movie rule gives a mart row with the round's multiplier.
+    best = F.when(F.col("movie_decides"), F.col("by_movie")).otherwise(
+        F.greatest("by_movie", from_round)
+    )
     return (
-        with_multipliers(sheets.picks, split_rules(sheets.rules))
+        sheets.picks.join(by_movie, "movie", "left")
+        .join(by_round, "round", "left")
         .withColumnsRenamed({"round": "round_drafted", "drafter_name": "name", "movie": "title"})
-        .where(is_finite(F.col("multiplier")))
         .groupBy(*holder, "title")
-        .agg(F.max("multiplier").alias("multiplier"))
+        .agg(F.max(best).cast("double").alias("multiplier"))
+        .where(F.col("multiplier").isNotNull())
     )
 
 
@@ -92,4 +102,8 @@ def holdings(sheets: Sheets) -> DataFrame:
 
 
 def score() -> Column:
-    return F.zeroifnull("revenue") * F.col("multiplier").cast("double")
+    return F.zeroifnull("revenue") * F.col("multiplier")
+
+
+def _greatest_finite(number: Column) -> Column:
+    return F.max(F.when(is_finite(number), number))

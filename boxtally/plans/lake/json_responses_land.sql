@@ -1,46 +1,12 @@
-with answers as (
-    select request_id, p.season, p.season_type, records
-    from {{judged_responses}} r
-    join {{lake_partitions}} p
-        on p.dataset = r.endpoint and p.season_year = r.season_year
-        and p.source_type = r.season_type
-    where endpoint = 'teamgamelogs' and records is not null
-    qualify row_number() over (partition by request_id order by attempt desc, response_id desc) = 1
-),
-unpacked as (
-    select *, unnest(records) as record, generate_subscripts(records, 1)::int as record_no
-    from answers
-),
-typed as (
-    select
-        *,
-        [
-            if(
-                json_type(field) in ('UBIGINT', 'BIGINT', 'DOUBLE')
-                    and try_cast(field as double) % 1 = 0,
-                try_cast(field as bigint),
-                null
-            )
-            for field in json_extract(record, ['GAME_ID', 'TEAM_ID', 'PTS', 'REB'])
-        ] as whole,
-        [
-            if(json_type(field) = 'VARCHAR', field ->> '$', null)
-            for field in json_extract(record, ['GAME_DATE', 'MATCHUP', 'WL'])
-        ] as texts
-    from unpacked
-)
 select
     request_id, record_no, season, season_type,
-    whole[1] as game_id,
-    whole[2] as team_id,
-    if(len(texts[1]) = 19, try_strptime(texts[1], '%Y-%m-%dT%H:%M:%S')::date, null) as game_date,
-    texts[2] as matchup,
-    texts[3] as wl,
-    try_cast(whole[3] as int) as pts,
-    if(
-        json_type(record, 'FG_PCT') in ('UBIGINT', 'BIGINT', 'DOUBLE'),
-        try_cast(record -> 'FG_PCT' as double),
-        null
-    ) as fg_pct,
-    try_cast(whole[4] as int) as reb
-from typed
+    field['GAME_ID'].whole as game_id,
+    field['TEAM_ID'].whole as team_id,
+    field['GAME_DATE'].day as game_date,
+    field['MATCHUP'].text as matchup,
+    field['WL'].text as wl,
+    try_cast(field['PTS'].whole as int) as pts,
+    field['FG_PCT'].number as fg_pct,
+    try_cast(field['REB'].whole as int) as reb
+from {{answered_records}}
+where dataset = 'teamgamelogs'

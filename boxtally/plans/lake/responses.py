@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.functions import json_values
-from boxtally.plans.lake.datasets import ALL_SEASONS, TEAM_GAME_LOGS, with_partition_keys
+from boxtally.functions.json_values import as_bigint, as_date, as_day, as_int, as_number, as_text
+from boxtally.plans.lake.datasets import (
+    ALL_SEASONS,
+    PLAYER_GAME_LOGS,
+    PLAYER_INDEX,
+    TEAM_GAME_LOGS,
+    Dataset,
+    with_partition_keys,
+)
 from boxtally.registry import job
 from boxtally.session import run_together, session_settings
 from boxtally.sources import parquet
@@ -15,16 +24,37 @@ from boxtally.workspace import materialize, output_folder
 
 HTTP_OK = 200
 
-# The declared fields of a team record. The service spells their names in upper case.
-TEAM_RECORD = {
-    "game_id": "bigint",
-    "team_id": "bigint",
-    "game_date": "date",
-    "matchup": "string",
-    "wl": "string",
-    "pts": "int",
-    "fg_pct": "double",
-    "reb": "int",
+Fields = Mapping[str, Callable[[Column], Column]]
+
+# The declared fields of each dataset's records, and how they are read. The service spells their
+# names in upper case.
+RECORD_FIELDS: dict[Dataset, Fields] = {
+    TEAM_GAME_LOGS: {
+        "game_id": as_bigint,
+        "team_id": as_bigint,
+        "game_date": as_day,
+        "matchup": as_text,
+        "wl": as_text,
+        "pts": as_int,
+        "fg_pct": as_number,
+        "reb": as_int,
+    },
+    PLAYER_GAME_LOGS: {
+        "game_id": as_bigint,
+        "player_id": as_bigint,
+        "player_name": as_text,
+        "game_date": as_day,
+        "min": as_number,
+        "pts": as_int,
+    },
+    PLAYER_INDEX: {
+        "person_id": as_bigint,
+        "player_last_name": as_text,
+        "jersey_number": as_text,
+        "draft_year": as_int,
+        "birth_date": as_date,
+        "birthplace": lambda place: as_text(F.try_variant_get(place, "$.TOWN", "variant")),
+    },
 }
 
 # A name that is repeated within an object counts by its last value instead of being an error.
@@ -76,61 +106,81 @@ def attempt_order() -> Column:
     return F.struct("attempt", "response_id")
 
 
-def read_team_records(responses: DataFrame) -> DataFrame:
+def read_records(responses: DataFrame, fields: Fields) -> DataFrame:
     """One row per typed record, and one without a `record_no` for a response that has none.
 
     Only broken responses keep their `body`. The result is written, so that no body is parsed twice.
     """
-    fields = ", ".join(f"{name.upper()}: variant" for name in TEAM_RECORD)
+    declared = ", ".join(f"{name.upper()}: variant" for name in fields)
     unpacked = (
-        with_records(responses, f"struct<{fields}>")
+        with_records(responses, f"struct<{declared}>")
         .withColumn("body", F.when(F.col("fault").isNotNull(), F.col("body")))
         .select("*", F.posexplode_outer("records").alias("place", "record"))
         .select(
             *responses.columns,
             "fault",
             (F.col("place") + 1).alias("record_no"),
-            *(_typed(name, kind).alias(name) for name, kind in TEAM_RECORD.items()),
+            *(read(F.col(f"record.{name.upper()}")).alias(name) for name, read in fields.items()),
         )
     )
     with session_settings(responses.sparkSession, LAST_VALUE_WINS):
         return materialize(unpacked, "records")
 
 
-@job
-def json_responses_land(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Turn raw answers into typed team game logs in the lake, and quarantine the broken ones."""
-    out_dir = f"{output_folder(spark, out_dir)}/responses"
-    responses = read_table(spark, data_dir, "stats_responses")
-    asked = responses.where(F.col("endpoint") == TEAM_GAME_LOGS.name)
-    parsed = read_team_records(with_partition_keys(asked, TEAM_GAME_LOGS, ALL_SEASONS))
+def land_responses(responses: DataFrame, dataset: Dataset, lake: str) -> DataFrame:
+    """Land the records of each request's last good answer, and return what the dataset then holds.
 
+    Broken answers go to `quarantine/<dataset>` with their fault, and never stop the load.
+    """
+    spark, root = responses.sparkSession, f"{lake}/{dataset.name}"
+    asked = responses.where(F.col("endpoint") == dataset.name)
+    parsed = read_records(with_partition_keys(asked, dataset, ALL_SEASONS), RECORD_FIELDS[dataset])
     last_good = (
         parsed.where(F.col("fault").isNull() & (F.zeroifnull("record_no") <= 1))
         .groupBy("request_id")
         .agg(F.max(attempt_order()).response_id.alias("response_id"))
     )
-    keys = TEAM_GAME_LOGS.keys
     records = (
         parsed.where(F.col("record_no").isNotNull())
         .join(last_good, "response_id", "left_semi")
-        .select("request_id", "record_no", *keys, *TEAM_RECORD)
+        .select("request_id", "record_no", *dataset.keys, *RECORD_FIELDS[dataset])
     )
     broken = parsed.where(F.col("fault").isNotNull()).select(*responses.columns, "fault")
     extents, _ = run_together(
         spark,
         [
-            lambda: parquet.partition_extents(records, keys),
-            lambda: parquet.save_table(broken, out_dir, "quarantine"),
+            lambda: parquet.partition_extents(records, dataset.keys),
+            lambda: parquet.save_table(broken, f"{lake}/quarantine", dataset.name),
         ],
     )
-    root = f"{out_dir}/{TEAM_GAME_LOGS.name}"
-    parquet.replace_partitions_checked(records, root, keys, extents)
+    parquet.replace_partitions_checked(records, root, dataset.keys, extents)
     return parquet.read_partitioned(spark, root, records.schema)
 
 
+@job
+def json_responses_land(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Turn raw answers into typed team game logs in the lake, and quarantine the broken ones."""
+    return _land_table(spark, data_dir, out_dir, TEAM_GAME_LOGS)
+
+
+@job
+def json_player_logs_land(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Turn raw answers into typed player game logs in the lake, and quarantine the broken ones."""
+    return _land_table(spark, data_dir, out_dir, PLAYER_GAME_LOGS)
+
+
+@job
+def json_player_index_land(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Turn raw answers into a typed player index in the lake, and quarantine the broken ones."""
+    return _land_table(spark, data_dir, out_dir, PLAYER_INDEX)
+
+
 @job
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how often answers were broken, how often a retry helped and what is still missing."""
@@ -177,12 +227,8 @@ def fetch_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _typed(name: str, kind: str) -> Column:
-    value = F.col(f"record.{name.upper()}")
-    if kind == "string":
-        return json_values.as_text(value)
-    if kind == "date":
-        return json_values.as_day(value)
-    if kind == "double":
-        return json_values.as_number(value)
-    return json_values.as_whole_number(value, kind)
+def _land_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None, dataset: Dataset
+) -> DataFrame:
+    responses = read_table(spark, data_dir, "stats_responses")
+    return land_responses(responses, dataset, f"{output_folder(spark, out_dir)}/responses")

@@ -7,10 +7,13 @@ which adaptive execution splits a hot title.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.functions.casts import midnight, money
+from boxtally.operators.groups import has_hot_group, left_join
 from boxtally.plans.mart.sheets import Sheets, split_rules, type_manual_adds, withholding_rows
 from boxtally.workspace import materialize
 
@@ -20,6 +23,13 @@ DRAFT_YEAR = 2025
 AMOUNTS = {"revenue": "worldwide", "domestic_rev": "domestic", "foreign_rev": "foreign_gross"}
 
 
+class Terms(NamedTuple):
+    """What the sheets say about each title, and whether one title dominates the sheets."""
+
+    rows: DataFrame
+    has_hot_title: bool
+
+
 def scraped_amount(column: str, int_type: str = "int") -> Column:
     """Money text as the mart counts it: 0 if it is missing, unreadable or too large."""
     return F.coalesce(money(column, int_type), F.lit(0))
@@ -46,40 +56,36 @@ def manual_figures(manual_adds: DataFrame, int_type: str = "int") -> DataFrame:
     )
 
 
-def title_terms(sheets: Sheets) -> DataFrame:
-    """Per `movie`, one row for each combination of its picks, ratings and rules.
+def title_terms(sheets: Sheets) -> Terms:
+    """Per title, one row for each combination of its picks, ratings and rules.
 
     Repeated sheet rows multiply on purpose: a title picked twice counts for both picks. The table
     is written so that its true size decides how it is joined.
     """
     rules = split_rules(sheets.rules)
-    mentions = withholding_rows(sheets).select(
-        F.col("title").alias("movie"), F.lit(True).alias("withheld")
-    )
-    for sheet in (sheets.picks, sheets.ratings, rules.movie_multipliers):
+    by_title = [sheets.picks, sheets.ratings, rules.movie_multipliers.toDF("movie", "by_movie")]
+    mentions = withholding_rows(sheets).select("title", F.lit(True)).toDF("movie", "withheld")
+    for sheet in by_title:
         mentions = mentions.union(sheet.select("movie", F.lit(False)))
-    terms = (
-        mentions.groupBy("movie")
-        .agg(F.max("withheld").alias("withheld"))
-        .join(sheets.picks, "movie", "left")
-        .join(sheets.ratings, "movie", "left")
-        .join(rules.movie_multipliers.toDF("movie", "by_movie"), "movie", "left")
-        .join(rules.round_multipliers.toDF("round", "by_round"), "round", "left")
-        .select(
-            "movie",
-            "withheld",
-            F.col("round").alias("round_drafted"),
-            "overall_pick",
-            F.coalesce("by_movie", "by_round").alias("multiplier"),
-            F.col("drafter_name").alias("name"),
-            "rated",
-            "genres",
-        )
+    hot = has_hot_group(mentions, ["movie"])
+
+    terms = mentions.groupBy("movie").agg(F.max("withheld").alias("withheld"))
+    for sheet in by_title:
+        terms = left_join(terms, sheet, "movie", hot)
+    terms = terms.join(rules.round_multipliers.toDF("round", "by_round"), "round", "left").select(
+        F.col("movie").alias("title"),
+        "withheld",
+        F.col("round").alias("round_drafted"),
+        "overall_pick",
+        F.coalesce("by_movie", "by_round").alias("multiplier"),
+        F.col("drafter_name").alias("name"),
+        "rated",
+        "genres",
     )
-    return materialize(terms, "terms")
+    return Terms(materialize(terms, "terms"), hot)
 
 
-def mart_rows(scraped: DataFrame, manual: DataFrame | None, terms: DataFrame) -> DataFrame:
+def mart_rows(scraped: DataFrame, manual: DataFrame | None, terms: Terms) -> DataFrame:
     """Every figure that counts, with its pick, its rating and its multiplier.
 
     Scraped figures count unless their title is overridden or excluded. Hand-entered ones always
@@ -89,7 +95,7 @@ def mart_rows(scraped: DataFrame, manual: DataFrame | None, terms: DataFrame) ->
     if manual is not None:
         figures = figures.unionByName(manual.withColumn("is_scraped", F.lit(False)))
     return (
-        figures.join(terms, F.col("title").eqNullSafe(F.col("movie")), "left")
+        left_join(figures, terms.rows, "title", terms.has_hot_title)
         .where(~(F.col("is_scraped") & F.col("withheld").eqNullSafe(True)))
         .select(
             *scraped.columns,

@@ -20,7 +20,11 @@ DELIVERY_CUTOFFS = (date(2025, 4, 1), date(2025, 4, 16))
 
 
 def take_in_snapshots(
-    mart: VersionedTable, snapshots: DataFrame, manual_adds: DataFrame, terms: DataFrame, year: int
+    mart: VersionedTable,
+    snapshots: DataFrame,
+    manual_adds: DataFrame,
+    terms: build.Terms,
+    year: int,
 ) -> None:
     """Append the snapshots that landed after those the mart already has.
 

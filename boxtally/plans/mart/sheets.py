@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.casts import calendar_date, real_number, whole_number
+from boxtally.operators.groups import has_hot_group, left_join
 from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.sources.grids import read_grid, write_grid
@@ -126,25 +127,6 @@ def withheld_titles(sheets: Sheets) -> DataFrame:
     return withholding_rows(sheets).groupBy("title").agg(F.max("overridden").alias("overridden"))
 
 
-def with_multipliers(picks: DataFrame, rules: Rules) -> DataFrame:
-    """One row per pick, movie rule and round rule, with the multiplier that prevails."""
-    by_movie, by_round = F.col("by_movie"), F.col("by_round")
-    source = (
-        F.when(by_movie.isNotNull(), "movie")
-        .when(by_round.isNotNull(), "round")
-        .otherwise("default")
-    )
-    return (
-        picks.join(rules.movie_multipliers.toDF("movie", "by_movie"), "movie", "left")
-        .join(rules.round_multipliers.toDF("round", "by_round"), "round", "left")
-        .select(
-            *picks.columns,
-            F.coalesce(by_movie, by_round, F.lit(1).cast("float")).alias("multiplier"),
-            source.alias("multiplier_source"),
-        )
-    )
-
-
 @job
 def manual_adds_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the hand-entered figures and dates. What cannot be read becomes null."""
@@ -169,6 +151,21 @@ def draft_rules_split(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def pick_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each pick's multiplier: its movie rule's, else its round rule's, else 1."""
-    rules = split_rules(read_table(spark, data_dir, "draft_rules"))
-    return with_multipliers(read_table(spark, data_dir, "draft_picks"), rules)
+    """Show each pick's multiplier: its movie rule's, else its round rule's, else 1.
+
+    As in the mart, a pick has a row for each combination of its movie rules and its round rules.
+    """
+    picks, tagged = (read_table(spark, data_dir, name) for name in ("draft_picks", "draft_rules"))
+    rules, hot = split_rules(tagged), has_hot_group(tagged, ["rule_value"])
+    ruled = left_join(picks, rules.movie_multipliers.toDF("movie", "by_movie"), "movie", hot)
+    ruled = left_join(ruled, rules.round_multipliers.toDF("round", "by_round"), "round", hot)
+    source = (
+        F.when(F.col("by_movie").isNotNull(), "movie")
+        .when(F.col("by_round").isNotNull(), "round")
+        .otherwise("default")
+    )
+    return ruled.select(
+        *picks.columns,
+        F.coalesce("by_movie", "by_round", F.lit(1).cast("float")).alias("multiplier"),
+        source.alias("multiplier_source"),
+    )

@@ -155,30 +155,39 @@ def sheet_entries(sheets: Sheets) -> DataFrame:
 
 def match_entries(entries: DataFrame, runs: DataFrame, year: int) -> DataFrame:
     """Give each entry the best-spelled `run`, if there is one. The draft year wins among equals."""
-    listed = runs.select(
-        "run", "release_year", "chart_rows", F.col("title").alias("listed_as"), "form"
-    )
+
+    def best(distance: Column, evidence: str) -> Column:
+        """The fields are in the order of preference."""
+        return F.min(
+            F.struct(
+                distance.alias("distance"),
+                F.abs(F.col("release_year").cast("bigint") - year).alias("years_apart"),
+                F.lit(evidence).alias("evidence"),
+                (-F.col("chart_rows")).alias("rarity"),
+                "run",
+            )
+        ).alias(evidence)
+
     forms = runs.select("form").distinct()
-    misspelled = entries.select("probe").distinct().subtract(forms)
-    near = (
-        within_edits(misspelled, forms, 2)
+    by_title = runs.groupBy("title").agg(best(F.lit(0), "exact_title"))
+    by_spelling = (
+        within_edits(entries.select("probe").subtract(forms), forms, 2)
         .where(F.col("distance") * CHARACTERS_PER_SLIP <= F.length("probe"))
         .union(forms.select("form", "form", F.lit(0)))
-        .join(listed, F.col("candidate") == F.col("form"))
+        .join(runs, F.col("candidate") == F.col("form"))
+        .groupBy("probe")
+        .agg(best(F.col("distance"), "spelling"))
     )
-    is_exact = F.col("title") == F.col("listed_as")
-    preference = [
-        "distance",
-        F.abs(F.col("release_year") - year),
-        is_exact.desc(),
-        F.desc("chart_rows"),
-        "run",
-    ]
-    best = top_rows(entries.join(near, "probe", "left"), ["source", "title"], preference, 1)
-    evidence = F.when(is_exact, "exact_title").when(~is_exact, "spelling").otherwise("unlisted")
-    confidence = 1 - F.col("distance") / F.length("probe")
-    return best.select(
-        *entries.columns, "run", evidence.alias("evidence"), confidence.alias("confidence")
+    match = F.least("exact_title", "spelling")
+    return (
+        entries.join(by_title, "title", "left")
+        .join(by_spelling, "probe", "left")
+        .select(
+            *entries.columns,
+            match.run.alias("run"),
+            F.coalesce(match.evidence, F.lit("unlisted")).alias("evidence"),
+            (1 - match.distance / F.length("probe")).alias("confidence"),
+        )
     )
 
 

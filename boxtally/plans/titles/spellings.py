@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boxtally.functions.text import plain_form
 from boxtally.operators.graphs import connected_components
 from boxtally.operators.spelling import one_edit_links, within_edits
+from boxtally.plans.draft import scores
 from boxtally.plans.mart.audits import chart_of_year
 from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import sheets_from_tables
@@ -55,6 +56,28 @@ def title_match_suggestions(
     return unmatched.join(nearest, "probe", "left").select("movie", "suggestion", "distance")
 
 
+@job
+def draft_typo_losses(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
+    """Show the score that each drafter misses because a picked title is misspelled.
+
+    Such a pick matches no figure and counts nothing. Here it is scored as its suggested title,
+    unless the drafter already holds that one.
+    """
+    sheets = sheets_from_tables(spark, data_dir)
+    corrected = (
+        sheets.picks.join(title_match_suggestions(spark, data_dir, year), "movie")
+        .withColumn("movie", F.col("suggestion"))
+        .select(*sheets.picks.columns)
+    )
+    snapshots = read_table(spark, data_dir, "chart_snapshots")
+    return (
+        scores.holdings(sheets._replace(picks=corrected))
+        .join(scores.holdings(sheets), ["name", "title"], "left_anti")
+        .join(scores.latest_revenue(snapshots, sheets, year, blank_is_least=True), "title")
+        .select("name", "title", "revenue", "multiplier", scores.score().alias("missed_score"))
+    )
+
+
 @job
 def title_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the spellings that chains of single edits connect, and name each group's usual one."""

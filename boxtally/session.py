@@ -24,6 +24,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Spark's defaults for these suit a cluster. On one machine they default to its number of cores.
+TASK_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 MAX_CONCURRENT_ACTIONS = 8
 
 _changing_settings = threading.RLock()
@@ -34,7 +40,16 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session with `SETTINGS`, overridden by `settings`."""
     builder = SparkSession.builder.appName("boxtally").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark):
+        for name in TASK_COUNTS:
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

@@ -10,6 +10,7 @@ import json
 from datetime import date, datetime, time, timedelta
 from random import Random
 
+from boxtally.plans.lake.responses import RECORD_FIELDS
 from boxtally.plans.mart.sheets import WORKSHEETS
 from boxtally.sources.tables import BOX_SCORE_COUNTS
 from tests.rows import FIRST_FETCH, SECOND_FETCH, THIRD_FETCH
@@ -34,7 +35,7 @@ SEASONS = ["1945-46", "1999-00", "2023-24", *["2024-25"] * 3, "2025-26", "2024-2
 SEASON_TYPES = ["Regular Season"] * 4 + ["Playoffs"] * 2 + ["Pre Season", "playoffs"]
 FETCHES = [FIRST_FETCH, datetime(2025, 4, 1), SECOND_FETCH, THIRD_FETCH.replace(microsecond=7)]
 JSON_VALUES = [
-    *(None, True, 101, 101.0, 0.25, 2**31, 2**63, "", "7", "W", [1], {"A": 1}),
+    *(None, True, 101, 101.0, 0.25, 2**31, 2**63, "", "7", "W", [1], {"TOWN": "A"}),
     *("2024-10-22", "2024-10-22T00:00:00", "2024-02-30T00:00:00"),
 ]
 BROKEN_BODIES = [None, "", "<html>", '{"error": 1}', '[{"PTS": 1}', "[{}] x", "[1]", "[null]"]
@@ -177,18 +178,18 @@ def _exports(random: Random) -> list[tuple]:
 
 def _responses(random: Random) -> list[dict]:
     pick = random.choice
-    fields = ["GAME_ID", "TEAM_ID", "GAME_DATE", "MATCHUP", "WL", "PTS", "pts", "FG_PCT", "REB"]
+    fields = sorted({"pts", *(name.upper() for names in RECORD_FIELDS.values() for name in names)})
     rows = []
     for request_id in range(70):
         request = {
             "request_id": request_id,
-            "endpoint": pick(["teamgamelogs"] * 4 + ["playerindex", "TeamGameLogs"]),
+            "endpoint": pick([dataset.name for dataset in RECORD_FIELDS] * 3 + ["TeamGameLogs"]),
             "season_year": pick(SEASONS),
             "season_type": pick([None, *SEASON_TYPES]),
         }
         for attempt in random.sample(range(1, 5), pick([1, 2, 3])):
             records = [
-                {field: pick(JSON_VALUES) for field in random.sample(fields, pick([0, 4, 9]))}
+                {field: pick(JSON_VALUES) for field in random.sample(fields, pick([0, 6, 15]))}
                 for _ in range(random.randrange(4))
             ]
             answer = {

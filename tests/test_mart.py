@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from boxtally.plans.mart.backfill import mart_all_years
+from boxtally.plans.mart.build import title_terms
 from boxtally.plans.mart.daily import (
     box_office_daily_publish,
     box_office_mart,
@@ -18,9 +19,10 @@ from boxtally.plans.mart.daily import (
 )
 from boxtally.plans.mart.exports import sheet_grid_load
 from boxtally.plans.mart.incremental import mart_incremental_refresh
-from boxtally.plans.mart.sheets import draft_rules_split
+from boxtally.plans.mart.sheets import draft_rules_split, pick_multipliers, sheets_from_tables
 from boxtally.sources.publication import publication
 from boxtally.sources.tables import MissingColumnsError
+from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
 from tests.faults import Stopped, stop_at_commit
 from tests.rows import snapshot, write_tables
@@ -62,10 +64,13 @@ def test_untitled_lines_stay_while_no_title_is_withheld(spark, tmp_path):
     assert rows_of(mart.select("title", "revenue")) == [(None, 100)]
 
 
-def test_mart_is_the_same_when_nothing_is_small_enough_to_broadcast(
-    spark, awkward_dir, tiny_limits
-):
-    assert_matches_definition(box_office_mart(spark, awkward_dir), awkward_dir, "box_office_mart")
+@pytest.mark.parametrize("query", [box_office_mart, pick_multipliers])
+def test_one_title_may_dominate_sheets_too_large_to_broadcast(spark, tmp_path, tiny_limits, query):
+    tables = awkward_tables(seed=3)
+    tables["draft_rules"] += [("movie", "Film B", str(number)) for number in range(60)]
+    data_dir = write_tables(tmp_path, **tables)
+    assert title_terms(sheets_from_tables(spark, data_dir)).has_hot_title
+    assert_matches_definition(query(spark, data_dir), data_dir, query.__name__)
 
 
 def test_later_version_of_a_sheet_replaces_the_mart_in_the_catalog(spark, tmp_path, out_dir):

@@ -35,8 +35,9 @@ def test_broken_answers_are_quarantined_and_never_stop_the_load(spark, tmp_path,
     for _ in range(2):
         landed = json_responses_land(spark, data_dir, out_dir)
         assert_same_rows(landed.select("request_id", "record_no", "pts"), [(1, 1, 2), (1, 2, 2)])
+    quarantine = spark.read.parquet(f"{out_dir}/responses/quarantine/teamgamelogs")
     assert_same_rows(
-        spark.read.parquet(f"{out_dir}/responses/quarantine").select("body", "fault"),
+        quarantine.select("body", "fault"),
         [('[{"PTS": 3}]', "error_status"), (None, "timeout"), ("", "no_body")]
         + [(body, "not_json_records") for body in NOT_RECORDS],
     )

@@ -9,7 +9,11 @@ from itertools import combinations_with_replacement
 import pytest
 
 from boxtally.plans.titles.identity import title_identity_resolution
-from boxtally.plans.titles.spellings import title_match_suggestions, title_variant_groups
+from boxtally.plans.titles.spellings import (
+    draft_typo_losses,
+    title_match_suggestions,
+    title_variant_groups,
+)
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.rows import chart_run, snapshot, write_tables
@@ -54,6 +58,20 @@ def test_suggestions_read_whole_titles_of_any_length(spark, tmp_path):
     assert_same_rows(title_match_suggestions(spark, data_dir), expected_suggestions(data_dir))
 
 
+def test_misspelled_pick_is_scored_with_the_rules_of_the_intended_title(spark, tmp_path):
+    picks = [("Ann", "Ambr"), ("Ann", "amber"), ("Bo", "Kettle"), ("Bo", "Ketle"), ("Cy", "Ketle")]
+    data_dir = write_tables(
+        tmp_path,
+        chart_snapshots=[snapshot("Amber", "$5"), snapshot("Amber", "$9", 2), snapshot("Kettle")],
+        draft_picks=[("1", "1", *pick) for pick in [*picks, ("Di", "Unknown")]],
+        draft_rules=[("movie", "Amber", "3"), ("round", "1", "2")],
+    )
+    assert_same_rows(
+        draft_typo_losses(spark, data_dir),
+        [("Ann", "Amber", 9, 3.0, 27.0), ("Cy", "Kettle", 100, 2.0, 200.0)],
+    )
+
+
 def test_variant_groups_match_a_comparison_of_all_pairs(spark, data_dir):
     charted = titles_in(data_dir, "release_group from chart_snapshots")
     typed = titles_in(data_dir, "movie from draft_picks union select movie from movie_ratings")
