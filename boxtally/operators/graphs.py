@@ -64,8 +64,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, locality: Sequence[str
     """
     blocks, is_whole = _in_blocks(edges.select("a", "b", *locality), locality)
     label = F.when(F.col("distance").isNotNull(), F.struct("distance", "source"))
-    ends = blocks.select("block", F.explode(F.array("a", "b")).alias("vertex"))
-    seeds = ends.join(sources, "vertex").distinct().withColumn("distance", F.lit(0).cast("bigint"))
+    ends = blocks.select("block", F.explode(F.array("a", "b")).alias("vertex")).distinct()
+    seeds = ends.join(sources, "vertex").withColumn("distance", F.lit(0).cast("bigint"))
     known = materialize(_spread_in_blocks(blocks, seeds), "paths")
 
     while True:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxtally import limits
+from boxtally.operators.joins import splittable_join
 from boxtally.workspace import materialize, materialize_measuring
 
 SAMPLE_ROWS = 200_000
@@ -51,19 +52,4 @@ def with_group_totals(
         return rows.withColumns({name: value.over(whole) for name, value in totals.items()})
     rows = materialize(rows, "members")
     summary = rows.groupBy(*group).agg(*(value.alias(name) for name, value in totals.items()))
-    return rows.join(summary, list(group))
-
-
-def left_join(rows: DataFrame, other: DataFrame, key: str, hot: bool) -> DataFrame:
-    """A left join on `key`, null matching null, in which `other` may have a `hot` key too.
-
-    Adaptive execution splits a hot key on either side of an inner join, but only on the left side
-    of a left join. So the matches and the rows without one are then found separately.
-    """
-    keyed = other.withColumnRenamed(key, "other_key")
-    matches = F.col(key).eqNullSafe(F.col("other_key"))
-    if not hot:
-        return rows.join(keyed, matches, "left").drop("other_key")
-    rows = materialize(rows, "joining")
-    alone = rows.join(keyed.select("other_key").distinct(), matches, "left_anti")
-    return rows.join(keyed, matches).drop("other_key").unionByName(alone, allowMissingColumns=True)
+    return splittable_join(rows, summary, group)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxtally.operators.joins import splittable_join
 from boxtally.operators.slices import SlicedWindow, preceding, total
 
 
@@ -70,6 +71,6 @@ def with_middle_flag(
     window = SlicedWindow(group, order, sliced=True)
     slices = window.cut(rows)
     sizes = slices.groupBy(*group).agg(F.count("*").alias("members"))
-    numbered = window.with_earlier(slices, before=total(F.lit(1))).join(sizes, list(group))
+    numbered = splittable_join(window.with_earlier(slices, before=total(F.lit(1))), sizes, group)
     after = F.col("members") - F.col("before") - 1
     return numbered.select(*rows.columns, (F.abs(F.col("before") - after) <= 1).alias(name))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.operators.groups import split_oversized
+from boxtally.operators.joins import splittable_join
 from boxtally.workspace import materialize, materialize_measuring
 
 MAX_STEPS = 10_000
@@ -95,7 +96,7 @@ def _solve_by_joins(
 
         directed = entries.join(state.select(*unknown, "p"), unknown)
         fitted = directed.groupBy(*equation).agg(F.sum(weight * p).alias("fitted"))
-        pushed = entries.join(fitted, equation).groupBy(*unknown)
+        pushed = splittable_join(entries, fitted, equation).groupBy(*unknown)
         pushed = pushed.agg(F.sum(weight * F.col("fitted")).alias("q"))
         stepped = materialize(state.join(pushed, unknown).withColumn("q", q + penalty * p), "ridge")
 

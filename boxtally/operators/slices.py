@@ -76,19 +76,22 @@ def recent(value: Column, count: int) -> Fold:
 class SlicedWindow:
     """Rows in `order` within `group`; plain Spark windows unless `sliced`.
 
-    `order` must tell a group's rows apart, and the group columns must not be null.
+    `order` must tell a group's rows apart, and the group columns must not be null. Without any,
+    the whole table is one group.
     """
 
     def __init__(self, group: Sequence[str], order: Sequence[str | Column], sliced: bool) -> None:
-        self.group = list(group)
+        self.group = list(group) or ["whole"]
         self.sliced = sliced
-        self.keys = [*group, "slice"] if sliced else list(group)
+        self.keys = [*self.group, "slice"] if sliced else self.group
         self.inside = Window.partitionBy(*self.keys).orderBy(*order)
-        self.across = Window.partitionBy(*group).orderBy("slice")
+        self.across = Window.partitionBy(*self.group).orderBy("slice")
         self._sort_key = [*group, *order]
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Give each row its slice. The result is written, as range bounds differ between runs."""
+        if self.group == ["whole"]:
+            rows = rows.withColumn("whole", F.lit(True))
         if not self.sliced:
             return rows
         ranges = rows.repartitionByRange(*self._sort_key)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.rules import names_of_true
+from boxtally.operators.joins import splittable_join
 from boxtally.plans.basketball.logs import (
     MAIN_COUNTS,
     PLAYER_SEASON,
@@ -33,7 +34,8 @@ def with_broken_rules(lines: DataFrame, index: DataFrame) -> DataFrame:
         "not_in_index": "in_index IS NULL",
     }
     broken = names_of_true({name: F.expr(condition) for name, condition in rules.items()})
-    return lines.join(indexed.withColumn("in_index", F.lit(True)), PLAYER_SEASON, "left").select(
+    marked = indexed.withColumn("in_index", F.lit(True))
+    return splittable_join(lines, marked, PLAYER_SEASON, "left").select(
         *lines.columns, broken.alias("broken_rules")
     )
 

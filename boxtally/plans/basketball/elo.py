@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from boxtally import limits
 from boxtally.functions.seasons import PLAYOFFS, REGULAR_SEASON
 from boxtally.operators.groups import split_oversized
+from boxtally.operators.joins import splittable_join
 from boxtally.plans.basketball import logs
 from boxtally.registry import job
 from boxtally.workspace import materialize, materialize_measuring, new_folder
@@ -87,7 +88,7 @@ def _rate_single_dates(sides: DataFrame) -> DataFrame:
     )
     change = rating_change(F.col("rating"), F.col("opposed"), F.col("result"))
     changes = sides.join(opponents, ["game_id", "opponent_id"]).groupBy(*TEAM)
-    return sides.join(changes.agg(F.sum(change).alias("change")), TEAM).select(
+    return splittable_join(sides, changes.agg(F.sum(change).alias("change")), TEAM).select(
         *LINE,
         F.col("rating").alias("rating_before"),
         (F.col("rating") + F.col("change")).alias("rating_after"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.seasons import PLAYOFFS, venue
+from boxtally.operators.joins import splittable_join
 from boxtally.plans.basketball.logs import LEAGUE_SEASON, as_home_and_away, paired_games, team_lines
 from boxtally.registry import job
 from boxtally.sources.parquet import save_table
@@ -54,7 +55,7 @@ def playoff_series(spark: SparkSession, data_dir: str) -> DataFrame:
     series = materialize(series, "series")
     finals = series.groupBy(*LEAGUE_SEASON).agg(F.max("first_date").alias("final_start"))
     lead = F.col("wins_a") - F.col("wins_b")
-    return series.join(finals, LEAGUE_SEASON).select(
+    return splittable_join(series, finals, LEAGUE_SEASON).select(
         *series.columns,
         F.when(lead > 0, F.col("team_a")).when(lead < 0, F.col("team_b")).alias("winner_team_id"),
         (F.col("first_date") == F.col("final_start")).alias("is_final"),

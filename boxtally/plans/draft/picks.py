@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxtally.functions.aggregates import score_total
+from boxtally.operators.joins import splittable_join
 from boxtally.operators.ranking import with_middle_flag
 from boxtally.operators.slices import SlicedWindow, least, previous
 from boxtally.plans.draft import scores
@@ -49,17 +50,17 @@ def draft_round_returns(spark: SparkSession, data_dir: str, year: int = DRAFT_YE
     """Compare the draft rounds by the revenue and the score that their picks bring."""
     sheets = sheets_from_tables(spark, data_dir)
     snapshots = read_table(spark, data_dir, "chart_snapshots")
-    revenue = scores.latest_revenue(snapshots, sheets, year, blank_is_least=True)
     picks = scores.best_multipliers(sheets, ["round_drafted", "overall_pick", "name"])
+    scored = scores.with_scores(picks, snapshots, sheets, year)
     by_revenue = ["revenue", "overall_pick", "name", "title"]
     return (
-        with_middle_flag(picks.join(revenue, "title"), ["round_drafted"], by_revenue, "is_middle")
+        with_middle_flag(scored, ["round_drafted"], by_revenue, "is_middle")
         .groupBy("round_drafted")
         .agg(
             F.count("*").alias("picks"),
             F.sum("revenue").alias("total_revenue"),
             F.avg(F.when(F.col("is_middle"), F.col("revenue"))).alias("median_revenue"),
-            score_total(scores.score()).alias("total_score"),
+            score_total(F.col("score")).alias("total_score"),
             F.count_if(F.col("multiplier") > 1).alias("boosted_picks"),
         )
     )
@@ -82,7 +83,8 @@ def draft_missed_picks(spark: SparkSession, data_dir: str, year: int = DRAFT_YEA
         F.coalesce("pick_no", F.lit(NEVER_PICKED)).alias("pick_no"), offer.alias("offer")
     )
     best_returns = returns.groupBy("pick_no").agg(F.min("offer").alias("offer"))
-    events = picks.join(titles, "movie", "left").unionByName(best_returns, allowMissingColumns=True)
+    priced = splittable_join(picks, titles, ["movie"], "left")
+    events = priced.unionByName(best_returns, allowMissingColumns=True)
 
     # A return has no drafter, which sorts it before the picks of its number.
     backwards = SlicedWindow([], [F.desc("pick_no"), "drafter_name", "movie"], sliced=True)
@@ -108,6 +110,7 @@ def best_undrafted_titles(
         .join(sheets.picks.select(F.col("movie").alias("title")).distinct(), "title", "left_anti")
         .orderBy(*best_first)
         .limit(count)
+        # Only those few rows reach the window.
         .select(
             F.row_number().over(Window.orderBy(*best_first)).alias("place"),
             "title",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.aggregates import last_amount
 from boxtally.functions.casts import is_finite
+from boxtally.operators.joins import splittable_join
 from boxtally.plans.mart.build import scraped_amount
 from boxtally.plans.mart.sheets import Sheets, split_rules, type_manual_adds, withheld_titles
 
@@ -87,8 +88,8 @@ def best_multipliers(sheets: Sheets, holder: Sequence[str]) -> DataFrame:
         F.greatest("by_movie", from_round)
     )
     return (
-        sheets.picks.join(by_movie, "movie", "left")
-        .join(by_round, "round", "left")
+        sheets.picks.transform(splittable_join, by_movie, ["movie"], "left")
+        .transform(splittable_join, by_round, ["round"], "left")
         .withColumnsRenamed({"round": "round_drafted", "drafter_name": "name", "movie": "title"})
         .groupBy(*holder, "title")
         .agg(F.max(best).cast("double").alias("multiplier"))
@@ -105,5 +106,11 @@ def score() -> Column:
     return F.zeroifnull("revenue") * F.col("multiplier")
 
 
+def with_scores(held: DataFrame, snapshots: DataFrame, sheets: Sheets, year: int) -> DataFrame:
+    """Add `revenue` and `score` to held titles. Those that the mart lacks are dropped."""
+    revenue = latest_revenue(snapshots, sheets, year, blank_is_least=True)
+    return splittable_join(held, revenue, ["title"]).withColumn("score", score())
+
+
 def _greatest_finite(number: Column) -> Column:
     return F.max(F.when(is_finite(number), number))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.aggregates import score_total
 from boxtally.operators.groups import has_hot_group
+from boxtally.operators.joins import splittable_join
 from boxtally.operators.ranking import with_rank
 from boxtally.operators.shaping import spread
 from boxtally.plans.draft import scores
@@ -21,11 +22,8 @@ def draft_standings(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR)
     """Rank the drafters by their titles' latest revenue times multiplier."""
     sheets = sheets_from_tables(spark, data_dir)
     snapshots = read_table(spark, data_dir, "chart_snapshots")
-    revenue = scores.latest_revenue(snapshots, sheets, year, blank_is_least=True)
     totals = (
-        scores.holdings(sheets)
-        .join(revenue, "title")
-        .withColumn("score", scores.score())
+        scores.with_scores(scores.holdings(sheets), snapshots, sheets, year)
         .groupBy("name")
         .agg(
             F.count("*").alias("titles"),
@@ -41,11 +39,8 @@ def revenue_as_of_each_day(snapshots: DataFrame, sheets: Sheets, year: int) -> D
     """For each drafted title and scrape day `as_of`, the last `revenue` known by then."""
     picked = sheets.picks.select(F.col("movie").alias("title")).distinct()
     counted = picked.join(withheld_titles(sheets), "title", "left_anti")
-    figures = (
-        scores.scraped_revenue(snapshots, year)
-        .join(counted, "title", "left_semi")
-        .unionByName(scores.manual_revenue(sheets))
-    )
+    scraped = splittable_join(scores.scraped_revenue(snapshots, year), counted, ["title"], "semi")
+    figures = scraped.unionByName(scores.manual_revenue(sheets))
     # The scrape days are bounded by the calendar, so they can travel as one array.
     days = snapshots.where(F.col("release_year") == year).agg(F.collect_set("scraped_date"))
     asked = spread(picked, "title").select("title", F.explode(days.scalar()).alias("day"))
@@ -70,7 +65,7 @@ def draft_standings_by_day(spark: SparkSession, data_dir: str, year: int = DRAFT
     sheets = sheets_from_tables(spark, data_dir)
     totals = (
         revenue_as_of_each_day(read_table(spark, data_dir, "chart_snapshots"), sheets, year)
-        .join(scores.holdings(sheets), "title")
+        .transform(splittable_join, scores.holdings(sheets), ["title"])
         .groupBy("as_of", "name")
         .agg(F.count("*").alias("titles"), score_total(scores.score()).alias("total_score"))
     )

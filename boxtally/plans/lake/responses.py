@@ -81,7 +81,7 @@ def with_records(responses: DataFrame, record_type: str = "struct<>") -> DataFra
         _STRICT_JSON,
     )
     # Spark ignores what follows a value. Nothing does if the array needs the last character.
-    text = F.rtrim("body", F.lit(" \t\r\n"))
+    text = F.btrim("body", F.lit(" \t\r\n"))
     fills_body = F.json_array_length(F.left(text, F.length(text) - 1)).isNull()
     items = F.when(F.col("envelope.corrupt").isNull() & fills_body, F.col("envelope.items"))
     if record_type == "variant":

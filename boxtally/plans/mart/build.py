@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.functions.casts import midnight, money
-from boxtally.operators.groups import has_hot_group, left_join
+from boxtally.operators.groups import has_hot_group
+from boxtally.operators.joins import left_join
 from boxtally.plans.mart.sheets import Sheets, split_rules, type_manual_adds, withholding_rows
 from boxtally.workspace import materialize
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.casts import calendar_date, real_number, whole_number
-from boxtally.operators.groups import has_hot_group, left_join
+from boxtally.operators.groups import has_hot_group
+from boxtally.operators.joins import left_join
 from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.sources.grids import read_grid, write_grid

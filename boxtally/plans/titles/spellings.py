@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.text import plain_form
 from boxtally.operators.graphs import connected_components
+from boxtally.operators.joins import splittable_join
 from boxtally.operators.spelling import one_edit_links, within_edits
 from boxtally.plans.draft import scores
 from boxtally.plans.mart.audits import chart_of_year
@@ -64,17 +65,17 @@ def draft_typo_losses(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR
     unless the drafter already holds that one.
     """
     sheets = sheets_from_tables(spark, data_dir)
+    suggestions = title_match_suggestions(spark, data_dir, year).dropna()
     corrected = (
-        sheets.picks.join(title_match_suggestions(spark, data_dir, year), "movie")
+        splittable_join(sheets.picks, suggestions, ["movie"])
         .withColumn("movie", F.col("suggestion"))
         .select(*sheets.picks.columns)
     )
     snapshots = read_table(spark, data_dir, "chart_snapshots")
-    return (
-        scores.holdings(sheets._replace(picks=corrected))
-        .join(scores.holdings(sheets), ["name", "title"], "left_anti")
-        .join(scores.latest_revenue(snapshots, sheets, year, blank_is_least=True), "title")
-        .select("name", "title", "revenue", "multiplier", scores.score().alias("missed_score"))
+    intended = scores.holdings(sheets._replace(picks=corrected))
+    missed = intended.join(scores.holdings(sheets), ["name", "title"], "left_anti")
+    return scores.with_scores(missed, snapshots, sheets, year).select(
+        "name", "title", "revenue", "multiplier", F.col("score").alias("missed_score")
     )
 
 
@@ -103,6 +104,6 @@ def title_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.struct(-F.col("chart_rows"), "title")).getField("title").alias("canonical_title"),
         F.count("*").alias("group_size"),
     )
-    return grouped.join(groups, "component").select(
+    return splittable_join(grouped, groups, ["component"]).select(
         "title", "canonical_title", "group_size", "chart_rows"
     )

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from boxtally.operators.joins import left_join, splittable_join
 from boxtally.operators.ranking import newest
 from boxtally.plans.basketball.players import player_rolling_form
 from boxtally.plans.charts.quality import faulty_rows
@@ -20,6 +22,13 @@ from tests.rows import add_file, snapshot, write_tables
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
 
+# Under these settings a few thousand rows of one key count as skew.
+SMALL_SKEW = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.shuffle.partitions": "64",
+}
+
 
 @pytest.fixture
 def plan(capsys):
@@ -52,12 +61,7 @@ def test_mart_with_large_sheets_splits_a_hot_title(spark, tmp_path, tiny_limits,
         titles = (f"{part}-{number}" if number % 3 else "Untitled" for number in range(3000))
         lines = [snapshot(title, f"${number**2}") for number, title in enumerate(titles)]
         add_file(data_dir, "chart_snapshots", lines)
-    scaled_down = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    with session_settings(spark, scaled_down):
+    with session_settings(spark, SMALL_SKEW):
         mart = mart_of(spark, data_dir)
         assert len(mart.collect()) == 24_000
     text = plan(mart)
@@ -65,6 +69,15 @@ def test_mart_with_large_sheets_splits_a_hot_title(spark, tmp_path, tiny_limits,
     assert "Broadcast" not in text
 
 
+def test_hot_key_is_split_against_an_aggregate_and_on_the_right(spark, tiny_limits, plan):
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    sizes = rows.groupBy("key").count()
+    with session_settings(spark, SMALL_SKEW):
+        for joined in (splittable_join(rows, sizes, ["key"]), left_join(sizes, rows, "key", True)):
+            assert len(joined.collect()) == 60_000
+            assert "skew=true" in plan(joined)
+
+
 def test_incremental_load_pushes_its_season_into_the_scan(spark, sample_dir, plan):
     records = read_table(spark, sample_dir, "player_game_logs")
     text = plan(with_partition_keys(records, PLAYER_GAME_LOGS, range(2024, 2025)))
