@@ -20,9 +20,9 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     return rows.withColumns(dict(columns)).select(*rows.columns, passed_on)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Use every shuffle partition for rows that are about to be multiplied.
 
     Adaptive execution sizes tasks by what they read, and would leave such rows to very few.
     """
-    return rows.repartition(limits.shuffle_partitions(rows.sparkSession), key)
+    return rows.repartition(limits.shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))

@@ -39,7 +39,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     each other, so linking each to the smallest connects them without listing their pairs.
     """
     filed = (
-        spread(texts.toDF("text"), "text")
+        spread(texts.toDF("text"))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
         .select(
             "text",
@@ -116,7 +116,7 @@ def _hide_pieces(rows: DataFrame, text: str, hidden: Pairs, growths: Pairs) -> D
 
     # `length` is the candidate's. The hidden pieces run from a to b and from c to d.
     cut = (
-        spread(rows, text)
+        spread(rows)
         .select("*", _inline(growths).alias("first_growth", "second_growth"))
         .withColumn("length", F.length("rest") - first_growth - second_growth)
         .select("*", _inline(hidden).alias("first", "second"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.plans.charts.gross import SCRAPE, TITLE, read_snapshots, readable_lines
+from boxtally.plans.charts.gross import SCRAPE, TITLE, chart_lines, read_snapshots
 from boxtally.registry import job
 from boxtally.sources.parquet import save_table
 from boxtally.workspace import output_folder
@@ -65,7 +65,8 @@ def approx_gross_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the upper quantiles of worldwide gross for every scrape."""
     # Unlike percentile_approx, this sketch keeps all 64 bits of the amounts it returns.
     sketches = (
-        readable_lines(read_snapshots(spark, data_dir))
+        chart_lines(read_snapshots(spark, data_dir))
+        .where(F.col("gross").isNotNull())
         .groupBy(*SCRAPE)
         .agg(
             F.count("gross").alias("amount_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxtally import limits
-from boxtally.functions.aggregates import last_amount, ratio
+from boxtally.functions.aggregates import ratio
 from boxtally.operators.ranking import top_rows, with_rank
 from boxtally.plans.charts.gross import (
     SCRAPE,
@@ -44,10 +44,12 @@ def daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_top_titles(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Find the titles that gained most in each week, Monday to Sunday, of each chart."""
     weekday = F.weekday("scraped_date")
+    # One maximum per weekday finds the week's last gross in a single hash aggregation.
+    latest_first = [F.max(F.when(weekday == day, F.col("gross"))) for day in reversed(range(WEEK))]
     weeks = (
         readable_lines(read_snapshots(spark, data_dir))
         .groupBy(*TITLE, F.date_sub("scraped_date", weekday).alias("week_start"))
-        .agg(last_amount(F.col("gross"), weekday, "bigint").alias("week_gross"))
+        .agg(F.coalesce(*latest_first).alias("week_gross"))
     )
     gross_before = F.lag("week_gross", 1, 0).over(Window.partitionBy(*TITLE).orderBy("week_start"))
     gains = weeks.withColumn("gain", F.try_subtract("week_gross", gross_before))

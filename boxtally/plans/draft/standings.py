@@ -9,11 +9,11 @@ from boxtally.functions.aggregates import score_total
 from boxtally.operators.groups import has_hot_group
 from boxtally.operators.joins import splittable_join
 from boxtally.operators.ranking import with_rank
-from boxtally.operators.shaping import spread
 from boxtally.plans.draft import scores
 from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import Sheets, sheets_from_tables, withheld_titles
 from boxtally.registry import job
+from boxtally.sources.parquet import partition_counts
 from boxtally.sources.tables import read_table
 
 
@@ -36,26 +36,31 @@ def draft_standings(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR)
 
 
 def revenue_as_of_each_day(snapshots: DataFrame, sheets: Sheets, year: int) -> DataFrame:
-    """For each drafted title and scrape day `as_of`, the last `revenue` known by then."""
+    """For each drafted title and scrape day `as_of`, the last `revenue` known by then.
+
+    A figure is repeated for the scrape days from its own day up to that of the title's next one.
+    """
     picked = sheets.picks.select(F.col("movie").alias("title")).distinct()
     counted = picked.join(withheld_titles(sheets), "title", "left_anti")
-    scraped = splittable_join(scores.scraped_revenue(snapshots, year), counted, ["title"], "semi")
-    figures = scraped.unionByName(scores.manual_revenue(sheets))
-    # The scrape days are bounded by the calendar, so they can travel as one array.
-    days = snapshots.where(F.col("release_year") == year).agg(F.collect_set("scraped_date"))
-    asked = spread(picked, "title").select("title", F.explode(days.scalar()).alias("day"))
-    timeline = (
-        figures.withColumn("has_figure", F.lit(True))
-        .unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
+    figures = (
+        splittable_join(scores.scraped_revenue(snapshots, year), counted, ["title"], "semi")
+        .unionByName(scores.manual_revenue(sheets))
         .groupBy("title", "day")
-        .agg(*(F.max(name).alias(name) for name in ("revenue", "has_figure", "is_asked")))
+        .agg(F.max("revenue").alias("revenue"))
+    )
+    # The scrape days are bounded by the calendar, so they can travel as one array.
+    scrapes = partition_counts(snapshots.where(F.col("release_year") == year), ["scraped_date"])
+    days = F.lit(sorted(day for (day,) in scrapes)).cast("array<date>")
+    # A hand-entered figure may be dated between two scrapes, or not at all.
+    start = F.coalesce(
+        F.nullifzero(F.array_position(days, F.col("day"))).cast("int"),
+        F.size(F.filter(days, lambda day: day < F.col("day"))) + 1,
     )
-    figure = F.when(F.col("has_figure"), F.zeroifnull("revenue"))
-    last_known = F.last(figure, ignorenulls=True).over(Window.partitionBy("title").orderBy("day"))
+    end = F.lead("start", 1, len(scrapes) + 1).over(Window.partitionBy("title").orderBy("day"))
     return (
-        timeline.withColumn("revenue", last_known)
-        .where(F.col("is_asked") & F.col("revenue").isNotNull())
-        .select("title", F.col("day").alias("as_of"), "revenue")
+        figures.withColumn("start", start)
+        .withColumn("stands_on", F.slice(days, "start", end - F.col("start")))
+        .select("title", F.explode("stands_on").alias("as_of"), "revenue")
     )
 
 

@@ -81,7 +81,7 @@ def clustered(rows: DataFrame, keys: Sequence[str], extents: Extents | None = No
     if extents:
         spark = rows.sparkSession
         row_counts, splits = zip(*extents.values(), strict=True)
-        if max(row_counts) <= limits.hot_group_rows(spark):
+        if sum(row_counts) <= limits.hot_group_rows(spark):
             # The cost is in opening files. Rebalancing would leave them all to a few tasks.
             return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
         if sum(splits) <= 2 * len(extents) + sum(row_counts) / FILE_ROWS:
