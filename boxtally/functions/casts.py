@@ -6,6 +6,9 @@ number and '2025' as a date. So a pattern decides what is readable before anythi
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +57,12 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """The sorted `days` as a literal. They go as text, which holds any year and needs one call."""
+    listed = " ".join(sorted(day.isoformat() for day in days))
+    return F.array_remove(F.split(F.lit(listed), " "), "").cast("array<date>")
+
+
 def is_finite(number: Column) -> Column:
     """False for infinities and for NaN, which Spark orders above every number."""
     return F.abs(number) < float("inf")

@@ -2,32 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxtally import limits
 from boxtally.operators.joins import splittable_join
+from boxtally.sources.literals import small_table
 from boxtally.workspace import materialize, materialize_measuring
 
 SAMPLE_ROWS = 200_000
 
 
-def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether some group of a table is large, and larger than an even share of a shuffle.
+def hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups that are large, and larger than an even share of a shuffle, if any.
 
-    The sizes are estimated from a sample, so the check shuffles little however big the table is.
-    Its answer only chooses a plan.
+    So there are fewer of them than shuffle partitions. Sizes are estimated from a sample, which
+    shuffles little however big the table is. The answer only ever chooses a plan.
     """
     spark = rows.sparkSession
     large, size = limits.hot_group_rows(spark), rows.count()
     if size <= large:
-        return False
+        return None
     fraction = min(1.0, SAMPLE_ROWS / size)
+    threshold = fraction * max(large, size / limits.shuffle_partitions(spark))
     sampled = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
-    largest = sampled.agg(F.max("count")).first()[0] / fraction
-    return largest > max(large, size / limits.shuffle_partitions(spark))
+    hot = sampled.where(F.col("count") > threshold).drop("count")
+    keys = hot.collect()
+    return small_table(spark, keys, hot.schema) if keys else None
+
+
+def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
+    return hot_groups(rows, group) is not None
+
+
+def hot_groups_apart(
+    rows: DataFrame, hot: DataFrame | None, compute: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Run `compute(rows, is_hot)` on the rows of the `hot` groups and on the rest, and unite them.
+
+    The costlier plan that splits a group is then only paid for where it is needed.
+    """
+    if hot is None:
+        return compute(rows, False)
+    ordinary, heavy = (rows.join(hot, hot.columns, how) for how in ("anti", "semi"))
+    return compute(ordinary, False).unionByName(compute(heavy, True))
 
 
 def split_oversized(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

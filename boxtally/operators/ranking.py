@@ -69,8 +69,8 @@ def with_middle_flag(
     Their mean is the exact median, found without gathering the values as `median()` does.
     """
     window = SlicedWindow(group, order, sliced=True)
-    slices = window.cut(rows)
-    sizes = slices.groupBy(*group).agg(F.count("*").alias("members"))
-    numbered = splittable_join(window.with_earlier(slices, before=total(F.lit(1))), sizes, group)
+    numbered = window.with_earlier(window.cut(rows), before=total(F.lit(1)))
+    sizes = numbered.groupBy(*group).agg(F.count("*").alias("members"))
     after = F.col("members") - F.col("before") - 1
-    return numbered.select(*rows.columns, (F.abs(F.col("before") - after) <= 1).alias(name))
+    is_middle = F.abs(F.col("before") - after) <= 1
+    return splittable_join(numbered, sizes, group).select(*rows.columns, is_middle.alias(name))

@@ -54,16 +54,18 @@ def _solve_in_tasks(
         diagonal = np.bincount(column, weight**2) + penalty
 
         x, r, p = np.zeros(len(unknowns)), moment, moment / diagonal
-        while np.linalg.norm(r) > residual:
+        for _ in range(MAX_STEPS):
+            if np.linalg.norm(r) <= residual:
+                keys = {name: pa.repeat(table[name][0], len(unknowns)) for name in system}
+                counts = {"equations": np.bincount(column), "moment": moment}
+                return pa.table({**keys, "unknown": unknowns, **counts, "solution": x})
             fitted = np.bincount(row, weight * p[column])
             q = np.bincount(column, weight * fitted[row]) + penalty * p
             energy = r @ (r / diagonal)
             alpha = energy / (p @ q)
             x, r = x + alpha * p, r - alpha * q
             p = r / diagonal + (r @ (r / diagonal)) / energy * p
-        keys = {name: pa.repeat(table[name][0], len(unknowns)) for name in system}
-        counts = {"equations": np.bincount(column), "moment": moment}
-        return pa.table({**keys, "unknown": unknowns, **counts, "solution": x})
+        raise ArithmeticError(f"no convergence within {MAX_STEPS} steps")
 
     schema = (
         entries.select(*system, "unknown")

@@ -89,13 +89,12 @@ class SlicedWindow:
         self._sort_key = [*group, *order]
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Give each row its slice. The result is written, as range bounds differ between runs."""
+        """Give each row its slice."""
         if self.group == ["whole"]:
             rows = rows.withColumn("whole", F.lit(True))
         if not self.sliced:
             return rows
-        ranges = rows.repartitionByRange(*self._sort_key)
-        return materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")
+        return rows.repartitionByRange(*self._sort_key).withColumn("slice", F.spark_partition_id())
 
     def with_earlier(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold to rows that have been `cut`."""
@@ -130,6 +129,8 @@ class SlicedWindow:
         `carried` are window functions over `across` of the summary and of each other. They are
         null in a group's first slice, which leaves at most one row per range partition to join.
         """
+        # Range bounds differ between executions, so both uses must read the same written rows.
+        rows = materialize(rows, "slices")
         slices = rows.groupBy(*self.keys).agg(*(summary[name].alias(name) for name in summary))
         for name, value in carried.items():
             slices = slices.withColumn(name, value)

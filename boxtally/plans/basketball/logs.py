@@ -6,14 +6,14 @@ column may be corrected, which is why filters come after the newest line has bee
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.casts import is_finite
 from boxtally.functions.seasons import REGULAR_SEASON
-from boxtally.operators.groups import has_hot_group
+from boxtally.operators.groups import hot_groups, hot_groups_apart
 from boxtally.operators.ranking import newest
 from boxtally.sources.tables import read_table
 
@@ -33,13 +33,19 @@ def player_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest(read_table(spark, data_dir, "player_game_logs"), PLAYER_LINE)
 
 
-def lines_per_owner(fetched: DataFrame, owner: str) -> tuple[DataFrame, bool]:
-    """The newest lines for windows over their `owner`, a team or player id, and whether one is hot.
+def per_owner(
+    fetched: DataFrame, owner: str, compute: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Run `compute(lines, sliced)`, whose windows stay within one `owner`, on the newest lines.
 
-    If none is, the lines are shuffled by their owner at once, and the windows need no shuffle.
+    The owner is a team or player id. Only hot owners are sliced. The lines of all others are
+    shuffled by their owner at once, so that their windows need no shuffle.
     """
-    hot = has_hot_group(fetched, [owner])
-    return newest(fetched if hot else fetched.repartition(owner), [owner, "game_id"]), hot
+
+    def on_newest(rows: DataFrame, hot: bool) -> DataFrame:
+        return compute(newest(rows if hot else rows.repartition(owner), [owner, "game_id"]), hot)
+
+    return hot_groups_apart(fetched, hot_groups(fetched, [owner]), on_newest)
 
 
 def in_regular_season() -> Column:

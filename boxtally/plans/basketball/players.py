@@ -12,7 +12,7 @@ from boxtally.plans.basketball.logs import (
     GAME_ORDER,
     PLAYER_SEASON,
     in_regular_season,
-    lines_per_owner,
+    per_owner,
     player_lines,
 )
 from boxtally.registry import job
@@ -71,19 +71,17 @@ def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
-def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every player game the player's form before it: recent averages and points so far."""
-    lines, hot = lines_per_owner(read_table(spark, data_dir, "player_game_logs"), "player_id")
-    season = SlicedWindow(PLAYER_SEASON, ["day", "game_id"], sliced=hot)
+def form_before_games(lines: DataFrame, sliced: bool) -> DataFrame:
+    """Per line, what its player did earlier in the season."""
+    season = SlicedWindow(PLAYER_SEASON, ["day", "game_id"], sliced)
     day = F.unix_date("game_date").alias("day")
-    games = season.cut(lines.select("game_id", *PLAYER_SEASON, day, "pts", "mins"))
-    form = season.with_earlier(
-        season.with_count_up_to(games, "day", -FORM_DAYS - 1, "games_long_ago"),
+    games = season.with_earlier(
+        season.cut(lines.select("game_id", *PLAYER_SEASON, day, "pts", "mins")),
         games_before=total(F.lit(1)),
         pts_before=total(F.col("pts")),
         last_games=recent(F.struct("pts", "mins"), FORM_GAMES),
     )
+    form = season.with_count_up_to(games, "day", -FORM_DAYS - 1, "games_long_ago")
     return form.select(
         "game_id",
         *PLAYER_SEASON,
@@ -96,10 +94,15 @@ def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history of each player's teams, one row per unbroken stay."""
-    lines, hot = lines_per_owner(read_table(spark, data_dir, "player_game_logs"), "player_id")
-    career = SlicedWindow(["player_id"], GAME_ORDER, sliced=hot)
+def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every player game the player's form before it: recent averages and points so far."""
+    fetched = read_table(spark, data_dir, "player_game_logs")
+    return per_owner(fetched, "player_id", form_before_games)
+
+
+def stints(lines: DataFrame, sliced: bool) -> DataFrame:
+    """One row per player and run of successive games with one team."""
+    career = SlicedWindow(["player_id"], GAME_ORDER, sliced)
     games = career.cut(lines.select("player_id", *GAME_ORDER, "team_id"))
     games = career.with_earlier(games, last_team=previous(F.col("team_id")))
     joined = ~F.col("team_id").eqNullSafe(F.col("last_team"))
@@ -122,6 +125,12 @@ def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the history of each player's teams, one row per unbroken stay."""
+    return per_owner(read_table(spark, data_dir, "player_game_logs"), "player_id", stints)
+
+
 @job
 def season_leaders(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """List the top players per game in five statistics, for every league and season."""

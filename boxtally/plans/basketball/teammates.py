@@ -22,9 +22,11 @@ def lineup_tiles(fetched: DataFrame, tile_players: int) -> DataFrame:
     A line-up with more than `tile_players` is hashed into tiles of about that size. It gets an
     array for each pair of tiles `low` and `high`, so no array outgrows two tiles.
     """
+    # A rough size is enough to choose the number of tiles, and shuffles one row per line-up.
+    size = F.approx_count_distinct("player_id", rsd=0.2)
     crowded = (
         fetched.groupBy(*TEAM_LINE)
-        .agg(F.ceil(F.count_distinct("player_id") / tile_players).cast("int").alias("tiles"))
+        .agg(F.ceil(size / tile_players).cast("int").alias("tiles"))
         .where(F.col("tiles") > 1)
     )
     tiles = F.coalesce("tiles", F.lit(1))

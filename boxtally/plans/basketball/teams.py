@@ -21,16 +21,12 @@ TEAM_SEASON = [*LEAGUE_SEASON, "team_id"]
 POSSESSION_WEIGHTS = {"fga": 100, "fta": 44, "oreb": -100, "tov": 100}
 
 
-@job
-def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the table of every league and season, with the longest winning and losing streaks."""
-    sliced = has_hot_group(read_table(spark, data_dir, "team_game_logs"), LEAGUE_SEASON)
-    decided = (
-        logs.team_lines(spark, data_dir)
-        .where(logs.in_regular_season() & F.col("wl").isin("W", "L"))
-        .select(*TEAM_SEASON, *GAME_ORDER, (F.col("wl") == "W").alias("won"))
-    )
+def season_records(lines: DataFrame, sliced: bool) -> DataFrame:
+    """Per team season its wins and losses, and the longest streak of each."""
     won, length = F.col("won"), F.col("count")
+    decided = lines.where(logs.in_regular_season() & F.col("wl").isin("W", "L")).select(
+        *TEAM_SEASON, *GAME_ORDER, (F.col("wl") == "W").alias("won")
+    )
     season = SlicedWindow(TEAM_SEASON, GAME_ORDER, sliced)
     counted = season.with_earlier(
         season.cut(decided), wins=total(won.cast("int")), losses=total((~won).cast("int"))
@@ -38,7 +34,7 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     # The wins of one streak have the same number of losses before them, and the other way round.
     streak = F.when(won, F.col("losses")).otherwise(F.col("wins"))
     winning, losing = F.when(won, length).otherwise(0), F.when(won, 0).otherwise(length)
-    records = (
+    return (
         counted.groupBy(*TEAM_SEASON, "won", streak)
         .count()
         .groupBy(*TEAM_SEASON)
@@ -50,6 +46,14 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(losing).alias("longest_loss_streak"),
         )
     )
+
+
+@job
+def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the table of every league and season, with the longest winning and losing streaks."""
+    fetched = read_table(spark, data_dir, "team_game_logs")
+    records = logs.per_owner(fetched, "team_id", season_records)
+    sliced = has_hot_group(fetched, LEAGUE_SEASON)
     balance = F.col("wins") - F.col("losses")
     table = with_group_totals(records, LEAGUE_SEASON, sliced, best_balance=F.max(balance))
     return with_rank(table, LEAGUE_SEASON, "team_id", "win_pct", "place", sliced).select(
@@ -92,13 +96,11 @@ def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
-def rest_and_venue_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per season how home court and days of rest change the chance of winning."""
+def with_rest(lines: DataFrame, sliced: bool) -> DataFrame:
+    """The regular-season results, each with its `venue` and the team's days of `rest` before it."""
     group = ["team_id", "season_year"]
-    lines, hot = logs.lines_per_owner(read_table(spark, data_dir, "team_game_logs"), "team_id")
-    season = SlicedWindow(group, GAME_ORDER, sliced=hot)
-    lines = lines.where(logs.in_regular_season()).select(
+    season = SlicedWindow(group, GAME_ORDER, sliced)
+    results = lines.where(logs.in_regular_season()).select(
         *group, *GAME_ORDER, venue(F.col("matchup")).alias("venue"), "wl", "pts"
     )
     days_off = F.datediff("game_date", "last_played") - 1
@@ -107,11 +109,18 @@ def rest_and_venue_splits(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(days_off >= 3, "3+")
         .otherwise(F.greatest(days_off, F.lit(0)).cast("string"))
     )
+    in_order = season.with_earlier(season.cut(results), last_played=previous(F.col("game_date")))
+    return in_order.select(*results.columns, rest.alias("rest"))
+
+
+@job
+def rest_and_venue_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per season how home court and days of rest change the chance of winning."""
     wins = F.count_if(F.col("wl") == "W")
     return (
-        season.with_earlier(season.cut(lines), last_played=previous(F.col("game_date")))
+        logs.per_owner(read_table(spark, data_dir, "team_game_logs"), "team_id", with_rest)
         .where(F.col("wl").isin("W", "L"))
-        .groupBy("season_year", "venue", rest.alias("rest"))
+        .groupBy("season_year", "venue", "rest")
         .agg(
             F.count("*").alias("games"),
             wins.alias("wins"),

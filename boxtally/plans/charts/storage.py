@@ -39,7 +39,7 @@ def with_provenance(scanned: DataFrame) -> DataFrame:
 def check_snapshot_folders(
     spark: SparkSession, lake: str, required: Sequence[str] = tuple(SOURCE_HEADERS.values())
 ) -> DataFrame:
-    """Judge every scrape folder by the columns that its files store, reading only their footers.
+    """Check which columns the files of every scrape folder store, reading only their footers.
 
     A column is missing from a folder if any of its files lacks it.
     """

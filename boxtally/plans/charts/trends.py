@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxtally import limits
 from boxtally.functions.aggregates import ratio
+from boxtally.operators.groups import hot_groups_apart
 from boxtally.operators.ranking import top_rows, with_rank
 from boxtally.plans.charts.gross import (
     SCRAPE,
@@ -87,16 +88,18 @@ def daily_chart_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every title on every scrape day, beside its previous and its best rank."""
     snapshots = read_snapshots(spark, data_dir)
     in_order = Window.partitionBy("release_year").orderBy("scraped_date")
-    calendar, longest_chart = materialize_measuring(
-        readable_lines(snapshots)
-        .groupBy(*SCRAPE)
-        .count()
-        .withColumn("previous", F.lag("scraped_date").over(in_order)),
+    scrapes = readable_lines(snapshots).groupBy(*SCRAPE).count()
+    is_long = F.col("count") > limits.hot_group_rows(spark)
+    calendar, any_long = materialize_measuring(
+        scrapes.withColumn("previous", F.lag("scraped_date").over(in_order)),
         "calendar",
-        F.zeroifnull(F.max("count")),
+        F.bool_or(is_long),
+    )
+    ranked = hot_groups_apart(
+        daily_gross(snapshots),
+        calendar.where(is_long).select(*SCRAPE) if any_long else None,
+        lambda charts, sliced: with_rank(charts, SCRAPE, "title", "gross", "chart_rank", sliced),
     )
-    sliced = longest_chart > limits.hot_group_rows(spark)
-    ranked = with_rank(daily_gross(snapshots), SCRAPE, "title", "gross", "chart_rank", sliced)
     run = ranked.withColumns(
         {
             "last_listed": F.lag("scraped_date").over(along_run()),

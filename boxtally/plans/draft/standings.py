@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxtally import limits
 from boxtally.functions.aggregates import score_total
-from boxtally.operators.groups import has_hot_group
+from boxtally.functions.casts import date_array
 from boxtally.operators.joins import splittable_join
 from boxtally.operators.ranking import with_rank
 from boxtally.plans.draft import scores
@@ -50,7 +51,7 @@ def revenue_as_of_each_day(snapshots: DataFrame, sheets: Sheets, year: int) -> D
     )
     # The scrape days are bounded by the calendar, so they can travel as one array.
     scrapes = partition_counts(snapshots.where(F.col("release_year") == year), ["scraped_date"])
-    days = F.lit(sorted(day for (day,) in scrapes)).cast("array<date>")
+    days = date_array(day for (day,) in scrapes)
     # A hand-entered figure may be dated between two scrapes, or not at all.
     start = F.coalesce(
         F.nullifzero(F.array_position(days, F.col("day"))).cast("int"),
@@ -75,5 +76,5 @@ def draft_standings_by_day(spark: SparkSession, data_dir: str, year: int = DRAFT
         .agg(F.count("*").alias("titles"), score_total(scores.score()).alias("total_score"))
     )
     # A day has at most as many drafters as the whole draft has picks.
-    sliced = has_hot_group(sheets.picks, [])
+    sliced = sheets.picks.count() > limits.hot_group_rows(spark)
     return with_rank(totals, ["as_of"], "name", "total_score", "standing", sliced)

@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxtally.functions.seasons import season_label
 from boxtally.operators.merge import arrived_between
 from boxtally.plans.lake import datasets
 from boxtally.plans.lake.datasets import ALL_SEASONS, CURRENT_SEASON, FIRST_SEASON, Dataset
@@ -46,7 +47,12 @@ def land(
     # At most one row per season and season type.
     delivered = fetches.collect()
     wanted = F.broadcast(small_table(spark, delivered, fetches.schema))
-    rows = keyed.join(wanted, fetch, "left_semi").select(*keyed.columns)
+    oldest = min((row.season for row in delivered), default=seasons.start)
+    rows = (
+        keyed.where(F.col("season_year") >= season_label(F.lit(oldest)))
+        .join(wanted, fetch, "left_semi")
+        .select(*keyed.columns)
+    )
     extents = parquet.as_extents(delivered, dataset.keys)
     parquet.replace_partitions_checked(rows, f"{lake}/{dataset.name}", dataset.keys, extents)
     return extents

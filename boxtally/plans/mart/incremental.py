@@ -32,15 +32,19 @@ def take_in_snapshots(
     that adds the rows also moves the note `landed_through`, which makes a repeated call a no-op.
     A changed sheet affects old rows too and calls for a full rebuild.
     """
-    landed_through = mart.commit.notes.get("landed_through")
-    if landed_through:
-        snapshots = snapshots.where(F.col("landed_at") > F.to_timestamp_ntz(F.lit(landed_through)))
-    newest = snapshots.agg(F.max("landed_at").cast("string")).first()[0]
+    fresh = snapshots.where(F.col("release_year") == year)
+    if landed_through := mart.commit.notes.get("landed_through"):
+        fresh = fresh.where(F.col("landed_at") > F.to_timestamp_ntz(F.lit(landed_through)))
+    newest, first_scrape = fresh.agg(
+        F.max("landed_at").cast("string"), F.min("scraped_date").cast("string")
+    ).first()
     if mart.exists() and newest is None:
         return
 
+    # Parquet scans skip row groups by a date, but not by a timestamp without zone.
+    fresh = fresh.where(F.col("scraped_date") >= F.lit(first_scrape).cast("date"))
     manual = None if mart.exists() else build.manual_figures(manual_adds)
-    rows = build.mart_rows(build.figures_of_year(snapshots, year), manual, terms)
+    rows = build.mart_rows(build.figures_of_year(fresh, year), manual, terms)
     mart.append(rows, landed_through=newest)
 
 

@@ -1,0 +1,22 @@
+"""Housekeeping for the tables that merges and streams maintain."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from boxtally.registry import job
+from boxtally.sources.literals import small_table
+from boxtally.sources.parquet import clustered
+from boxtally.sources.versioned import VersionedTable
+
+
+@job
+def compact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the many small appends of a saved table, and list the folders it no longer uses.
+
+    Run it while the table's own job is stopped. That job's progress is kept, so it resumes as
+    usual. The listed folders are not deleted, since a reader may still be scanning them.
+    """
+    table = VersionedTable(spark, root)
+    table.replace(clustered(table.read(), table.partition_by))
+    return small_table(spark, zip(table.superseded_folders()), "superseded_folder string")

@@ -17,7 +17,7 @@ from boxtally.sources.literals import small_table
 log = logging.getLogger(__name__)
 
 # Files of this many rows are large enough not to be worth a shuffle.
-FILE_ROWS = 200_000
+FILE_ROWS = 1_000_000
 
 
 class Extent(NamedTuple):

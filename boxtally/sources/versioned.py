@@ -44,6 +44,7 @@ class Commit:
 
     version: int = 0
     schema: dict | None = None
+    partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     changed: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
@@ -52,8 +53,8 @@ class Commit:
 class VersionedTable:
     """The table under `root`, at its newest `commit` when it was opened or last written.
 
-    Partitions are named by their folder, such as 'season=2024'. Their values must be fit for a
-    folder name as they are: numbers, dates or plain words.
+    The first write fixes `partition_by`. Partitions are named by their folder, such as
+    'season=2024', so their values must be fit for that as they are: numbers, dates or plain words.
     """
 
     def __init__(
@@ -65,11 +66,11 @@ class VersionedTable:
     ) -> None:
         self.spark = spark
         self.root = root
-        self.partition_by = list(partition_by)
         self._format = file_format
         self._data = f"{root}/data"
         newest = files.last_match(spark, f"{root}/commits/*.json")
         self.commit = Commit(**json.loads(files.read_text(spark, newest))) if newest else Commit()
+        self.partition_by = self.commit.partition_by if newest else list(partition_by)
 
     def exists(self) -> bool:
         return self.commit.version > 0
@@ -136,7 +137,8 @@ class VersionedTable:
         )
         folders = kept + self._written_folders(write)
         changed = sorted({_partition_of(folder) for folder in set(folders) ^ set(before.folders)})
-        commit = Commit(version, rows.schema.jsonValue(), folders, changed, before.notes | notes)
+        schema = rows.schema.jsonValue()
+        commit = Commit(version, schema, self.partition_by, folders, changed, before.notes | notes)
         marker = f"{self.root}/commits/{version:012d}.json"
         files.create_text(self.spark, marker, json.dumps(asdict(commit)))
         self.commit = commit

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from boxtally.plans.upkeep import compact_table
 from boxtally.registry import all_jobs
 from boxtally.streaming.basketball import stream_lake_landing
 from boxtally.streaming.draft import stream_mart_feed
@@ -90,3 +91,13 @@ def test_landing_writes_only_partitions_with_rows_of_their_newest_fetch(spark, t
     assert_same_rows(landed.select("season", "total_pts"), [(1999, 7), (2024, 10)])
     (written,) = set(Path(out_dir).rglob("*.parquet")) ^ before
     assert written.parts[-3:-1] == ("season=1999", "season_type=regular_season")
+
+
+def test_stream_resumes_on_a_compacted_table(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, player_game_logs=[player_line(1, 1)])
+    add_file(data_dir, "player_game_logs", [player_line(2, 1)])
+    stream_lake_landing(spark, data_dir, out_dir, Pace(files_per_batch=1))
+    assert compact_table(spark, f"{out_dir}/streamed_lake/playergamelogs").count() == 2
+
+    add_file(data_dir, "player_game_logs", [player_line(3, 1)])
+    assert_same_rows(stream_lake_landing(spark, data_dir, out_dir).select("row_count"), [(3,)])
