@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from boxtally.operators.merge import arrived_between
 from boxtally.plans.mart import build
-from boxtally.plans.mart.sheets import sheets_from_tables
+from boxtally.plans.mart.sheets import Sheets, fingerprint, sheets_from_tables
 from boxtally.registry import job
+from boxtally.session import run_together
 from boxtally.sources.tables import read_table
 from boxtally.sources.versioned import VersionedTable
 from boxtally.workspace import output_folder
@@ -19,33 +20,42 @@ from boxtally.workspace import output_folder
 DELIVERY_CUTOFFS = (date(2025, 4, 1), date(2025, 4, 16))
 
 
-def take_in_snapshots(
-    mart: VersionedTable,
-    snapshots: DataFrame,
-    manual_adds: DataFrame,
-    terms: build.Terms,
-    year: int,
-) -> None:
-    """Append the snapshots that landed after those the mart already has.
+class IncrementalMart:
+    """A saved mart that grows by the snapshots it has not seen yet.
 
-    A late row is simply one more row of its own date, so no stored file is rewritten. The commit
-    that adds the rows also moves the note `landed_through`, which makes a repeated call a no-op.
-    A changed sheet affects old rows too and calls for a full rebuild.
+    Its commits note how far snapshots are `landed_through`, and which `sheets` its rows rest on.
     """
-    fresh = snapshots.where(F.col("release_year") == year)
-    if landed_through := mart.commit.notes.get("landed_through"):
-        fresh = fresh.where(F.col("landed_at") > F.to_timestamp_ntz(F.lit(landed_through)))
-    newest, first_scrape = fresh.agg(
-        F.max("landed_at").cast("string"), F.min("scraped_date").cast("string")
-    ).first()
-    if mart.exists() and newest is None:
-        return
 
-    # Parquet scans skip row groups by a date, but not by a timestamp without zone.
-    fresh = fresh.where(F.col("scraped_date") >= F.lit(first_scrape).cast("date"))
-    manual = None if mart.exists() else build.manual_figures(manual_adds)
-    rows = build.mart_rows(build.figures_of_year(fresh, year), manual, terms)
-    mart.append(rows, landed_through=newest)
+    def __init__(self, table: VersionedTable, sheets: Sheets, year: int) -> None:
+        self.table = table
+        self._year = year
+        self._manual = build.manual_figures(sheets.manual_adds)
+        self._terms, self._sheets = run_together(
+            table.spark, [lambda: build.title_terms(sheets), lambda: fingerprint(sheets)]
+        )
+
+    def take_in(self, snapshots: DataFrame) -> None:
+        """Append those of all `snapshots` so far that landed after the ones the mart has.
+
+        A late row is simply one more row of its own date, so no stored file is rewritten, and a
+        repeated call adds nothing. Only an edited sheet, which affects old rows too, rebuilds it.
+        """
+        notes = self.table.commit.notes
+        rebuild = notes.get("sheets") != self._sheets
+        fresh = snapshots.where(F.col("release_year") == self._year)
+        if not rebuild and (landed_through := notes["landed_through"]):
+            fresh = fresh.where(F.col("landed_at") > F.to_timestamp_ntz(F.lit(landed_through)))
+        newest, first_scrape = fresh.agg(
+            F.max("landed_at").cast("string"), F.min("scraped_date").cast("string")
+        ).first()
+        # Parquet scans skip row groups by a date, but not by a timestamp without zone.
+        fresh = fresh.where(F.col("scraped_date") >= F.lit(first_scrape).cast("date"))
+        figures = build.figures_of_year(fresh, self._year)
+        if rebuild:
+            rows = build.mart_rows(figures, self._manual, self._terms)
+            self.table.replace(rows, landed_through=newest, sheets=self._sheets)
+        elif newest:
+            self.table.append(build.mart_rows(figures, None, self._terms), landed_through=newest)
 
 
 @job
@@ -57,11 +67,9 @@ def mart_incremental_refresh(
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
     """Bring the saved mart up to date, in one delivery per cutoff and one for the rest."""
+    table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/incremental_mart_{year}")
+    mart = IncrementalMart(table, sheets_from_tables(spark, data_dir), year)
     snapshots = read_table(spark, data_dir, "chart_snapshots")
-    sheets = sheets_from_tables(spark, data_dir)
-    terms = build.title_terms(sheets)
-    mart = VersionedTable(spark, f"{output_folder(spark, out_dir)}/incremental_mart_{year}")
     for cutoff in [*cutoffs, None]:
-        landed = snapshots.where(arrived_between("landed_at", None, cutoff))
-        take_in_snapshots(mart, landed, sheets.manual_adds, terms, year)
-    return mart.read()
+        mart.take_in(snapshots.where(arrived_between("landed_at", None, cutoff)))
+    return table.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +88,15 @@ def land_sheets(spark: SparkSession, data_dir: str, out_dir: str) -> list[tuple[
     return run_together(spark, (partial(land, name) for name in WORKSHEETS))
 
 
+def fingerprint(sheets: Sheets) -> str:
+    """A digest of what the sheets hold. Any edit changes it, and the order of rows does not."""
+    hashes = (
+        sheet.select(F.xxhash64(F.lit(name), *sheet.columns).cast("decimal(28,0)").alias("hash"))
+        for name, sheet in sheets._asdict().items()
+    )
+    return str(reduce(DataFrame.union, hashes).agg(F.zeroifnull(F.sum("hash"))).first()[0])
+
+
 def type_manual_adds(manual_adds: DataFrame, int_type: str = "int") -> DataFrame:
     return manual_adds.select(
         "title",

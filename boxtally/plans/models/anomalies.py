@@ -40,20 +40,20 @@ def level() -> Column:
     return F.log1p(F.greatest("gross", F.lit(0)))
 
 
-def staged_days(lines: DataFrame) -> DataFrame:
+def staged_days(snapshots: DataFrame) -> DataFrame:
     """Per title and day: its greatest `gross`, its `stage`, and its `step` in level per day.
 
     A day `is_unanimous` if all of its `row_count` lines give the same gross.
     """
-    # One row per release year.
-    charts = F.broadcast(lines.groupBy("release_year").agg(F.min("scraped_date").alias("began")))
+    charts = snapshots.groupBy("release_year").agg(F.min("scraped_date").alias("began"))
     stage = (
         F.when(~F.col("is_unanimous") & (F.col("row_count") > 3), SHARED_TITLE)
         .when(F.col("opened") == F.col("began"), ALREADY_RUNNING)
         .otherwise(F.least(F.datediff("scraped_date", "opened"), F.lit(LAST_STAGE)))
     )
     return (
-        lines.groupBy(*TITLE_DAY)
+        readable_lines(snapshots)
+        .groupBy(*TITLE_DAY)
         .agg(
             F.max("gross").alias("gross"),
             F.count("*").alias("row_count"),
@@ -66,7 +66,7 @@ def staged_days(lines: DataFrame) -> DataFrame:
                 "rise": level() - F.lag(level()).over(along_run()),
             }
         )
-        .join(charts, "release_year")
+        .join(materialize(charts, "charts"), "release_year")
         .withColumns({"stage": stage, "step": F.col("rise") / F.col("days")})
         .drop("opened", "began", "rise")
     )
@@ -109,14 +109,15 @@ def gross_anomaly_scores(
     The learned shape is saved. A figure without neighbours keeps the prior, and a negative total
     is certainly wrong.
     """
-    lines = readable_lines(read_snapshots(spark, data_dir))
-    days = materialize(with_expected_level(materialize(staged_days(lines), "days")), "levels")
+    snapshots = read_snapshots(spark, data_dir)
+    days = materialize(with_expected_level(materialize(staged_days(snapshots), "days")), "levels")
     miss = level() - F.col("expected")
 
     # Most days have one figure. Only the others have to go back to their lines.
     day = [*TITLE_DAY, "stage", "growth", "expected"]
     disputed = (
-        lines.join(days.where(~F.col("is_unanimous")).select(*day), TITLE_DAY)
+        readable_lines(snapshots)
+        .join(days.where(~F.col("is_unanimous")).select(*day), TITLE_DAY)
         .groupBy(*day, "gross")
         .agg(F.count("*").alias("row_count"))
     )

@@ -6,24 +6,22 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings. Memory, cores and the number of shuffle partitions
-# belong to the cluster and are left to spark-submit.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even if the next operator then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# No result depends on any setting here. Memory and cores are left to spark-submit.
+START_SETTINGS = {
     # Recording the Python call site of every column costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+# Split a hot join key even if the next operator then needs a shuffle of its own.
+DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # Spark's defaults for these suit a cluster. On one machine they default to its number of cores.
 TASK_COUNTS = (
     "spark.sql.shuffle.partitions",
@@ -38,13 +36,16 @@ _changing_settings = threading.RLock()
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session with `SETTINGS`, overridden by `settings`."""
-    builder = SparkSession.builder.appName("boxtally").config(map={**SETTINGS, **(settings or {})})
+    """Start or join a session. `settings` and spark-submit's own both override `DEFAULTS`."""
+    builder = SparkSession.builder.appName("boxtally").config(map=START_SETTINGS)
+    builder = builder.config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults = dict(DEFAULTS)
     if is_single_machine(spark):
-        for name in TASK_COUNTS:
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, spark.sparkContext.defaultParallelism)
+        defaults |= dict.fromkeys(TASK_COUNTS, str(spark.sparkContext.defaultParallelism))
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -79,5 +80,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     after all actions have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

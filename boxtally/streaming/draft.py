@@ -1,4 +1,8 @@
-"""Streams that keep the mart and the scoreboard current. The sheets are fixed for a run."""
+"""Streams that keep the mart and the scoreboard current.
+
+A stream sees each snapshot once, so it cannot apply an edited sheet to the past. It refuses to
+resume then, rather than mix two versions of the sheets in one table.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,9 @@ from boxtally.functions.aggregates import score_total
 from boxtally.functions.casts import midnight
 from boxtally.plans.draft import scores
 from boxtally.plans.mart import build
-from boxtally.plans.mart.sheets import sheets_from_tables
+from boxtally.plans.mart.sheets import Sheets, fingerprint, sheets_from_tables
 from boxtally.registry import job
+from boxtally.session import run_together
 from boxtally.sources.versioned import VersionedTable
 from boxtally.streaming.runner import CATCH_UP, Pace, is_applied
 from boxtally.workspace import materialize, output_folder
@@ -27,12 +32,14 @@ def stream_mart_feed(
     """Append to the mart as snapshot files land, in place of the daily rebuild."""
     mart = VersionedTable(spark, f"{output_folder(spark, out_dir)}/mart_feed_{year}")
     sheets = sheets_from_tables(spark, data_dir)
-    terms = build.title_terms(sheets)
+    terms, version = run_together(
+        spark, [lambda: build.title_terms(sheets), lambda: _unedited_version(sheets, mart)]
+    )
 
     def append(figures: DataFrame, batch_id: int) -> None:
         if not is_applied(mart, batch_id):
             manual = None if mart.exists() else build.manual_figures(sheets.manual_adds)
-            mart.append(build.mart_rows(figures, manual, terms), batch=batch_id)
+            mart.append(build.mart_rows(figures, manual, terms), batch=batch_id, sheets=version)
 
     snapshots = pace.follow(spark, data_dir, "chart_snapshots")
     return pace.feed(build.figures_of_year(snapshots, year), append, mart)
@@ -55,12 +62,13 @@ def stream_draft_scoreboard(
     figures = VersionedTable(spark, f"{out_dir}/scoreboard_figures_{year}")
     scoreboard = VersionedTable(spark, f"{out_dir}/scoreboard_{year}")
     sheets = sheets_from_tables(spark, data_dir)
+    version = _unedited_version(sheets, figures)
     holdings = materialize(scores.holdings(sheets), "holdings")
 
     def update(scraped: DataFrame, _: int) -> None:
         known = figures.read() if figures.exists() else scores.manual_revenue(sheets)
         arrived = scores.latest_scraped_revenue(scraped, sheets).join(holdings, "title", "semi")
-        figures.replace(scores.latest_per_title(known.unionByName(arrived)))
+        figures.replace(scores.latest_per_title(known.unionByName(arrived)), sheets=version)
         scoreboard.replace(
             figures.read()
             .join(holdings, "title")
@@ -74,3 +82,10 @@ def stream_draft_scoreboard(
 
     snapshots = pace.follow(spark, data_dir, "chart_snapshots")
     return pace.feed(scores.scraped_revenue(snapshots, year), update, scoreboard)
+
+
+def _unedited_version(sheets: Sheets, table: VersionedTable) -> str:
+    version = fingerprint(sheets)
+    if table.commit.notes.get("sheets", version) != version:
+        raise ValueError(f"the sheets were edited since {table.root} was begun; use a new out_dir")
+    return version

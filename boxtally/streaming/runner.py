@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxtally.sources.literals import small_table
 from boxtally.sources.tables import schema_of
 from boxtally.sources.versioned import VersionedTable
+from boxtally.workspace import working_folders
 
 # The number of the empty batch that creates a job's tables if no file has arrived yet.
 NO_BATCH = -1
@@ -52,10 +53,15 @@ class Pace:
         After a stop Spark repeats the last batch under the same number. `apply_batch` must either
         be harmless to repeat, or save that number with its rows and skip what `is_applied`.
         """
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with working_folders(table.spark):
+                apply_batch(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             stream.writeStream.outputMode(output_mode)
-            .foreachBatch(apply_batch)
+            .foreachBatch(apply_and_tidy)
             .option("checkpointLocation", f"{table.root}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -65,7 +71,7 @@ class Pace:
         finally:
             query.stop()
         if not table.exists():
-            apply_batch(small_table(table.spark, [], stream.schema), NO_BATCH)
+            apply_and_tidy(small_table(table.spark, [], stream.schema), NO_BATCH)
         return table.read()
 
 

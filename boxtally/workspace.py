@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from boxtally.session import is_single_machine
 from boxtally.sources import files
 
-_made_here: list[str] = []
+# The folders named so far in the innermost `working_folders` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,7 +36,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared root."""
     folder = f"{shared_root(spark)}/boxtally-{label}-{uuid.uuid4().hex}"
-    _made_here.append(folder)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
@@ -65,14 +67,16 @@ def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple
 
 @contextmanager
 def working_folders(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the folders that `new_folder` named while it ran.
+    """Remove, when the block ends, the folders that `new_folder` named for it.
 
     Results read from those folders, so they must be used up inside the block.
     """
-    kept = len(_made_here)
+    made: list[str] = []
+    token = _made_in_block.set(made)
     try:
         yield
     finally:
-        while len(_made_here) > kept:
-            filesystem, path = files.locate(spark, _made_here.pop())
+        _made_in_block.reset(token)
+        for folder in made:
+            filesystem, path = files.locate(spark, folder)
             filesystem.delete(path, True)

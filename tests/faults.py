@@ -6,6 +6,9 @@ from contextlib import AbstractContextManager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from boxtally.sources import files
 
 
@@ -25,3 +28,14 @@ def stop_at_commit(number: int, after: bool = False) -> AbstractContextManager:
             raise Stopped("stopped by the test")
 
     return patch.object(files, "create_text", create_or_stop)
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task fails after it has passed them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    return rows.mapInArrow(pass_on, rows.schema)

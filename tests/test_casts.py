@@ -1,4 +1,4 @@
-"""Reading numbers and dates from text, and rendering values as text."""
+"""Reading numbers and dates from text, and writing them. The malformed texts are made up."""
 
 from __future__ import annotations
 

@@ -25,7 +25,7 @@ from boxtally.sources.tables import MissingColumnsError
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
 from tests.faults import Stopped, stop_at_commit
-from tests.rows import snapshot, write_tables
+from tests.rows import add_file, snapshot, write_tables
 
 JANUARY_1 = datetime(2025, 1, 1)
 
@@ -130,6 +130,14 @@ def test_incremental_mart_survives_a_stop_and_rewrites_nothing(spark, awkward_di
     assert sorted(repeated.inputFiles()) == sorted(resumed.inputFiles())
 
 
+def test_edited_sheet_rebuilds_the_incremental_mart(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, chart_snapshots=[snapshot("A")])
+    mart_incremental_refresh(spark, data_dir, out_dir, cutoffs=[])
+    add_file(data_dir, "movie_ratings", [("A", "R", "")])
+    mart = mart_incremental_refresh(spark, data_dir, out_dir, cutoffs=[])
+    assert rows_of(mart.select("title", "rated")) == [("A", "R")]
+
+
 def test_rebuilding_one_year_leaves_the_files_of_the_others(spark, awkward_dir, out_dir):
     before = set(mart_all_years(spark, awkward_dir, out_dir).inputFiles())
     rebuilt = mart_all_years(spark, awkward_dir, out_dir, years=[2024])

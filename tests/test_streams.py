@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from boxtally.plans.upkeep import compact_table
 from boxtally.registry import all_jobs
 from boxtally.streaming.basketball import stream_lake_landing
-from boxtally.streaming.draft import stream_mart_feed
+from boxtally.streaming.charts import stream_gross_milestones
+from boxtally.streaming.draft import stream_draft_scoreboard, stream_mart_feed
 from boxtally.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_definition, assert_same_rows
@@ -101,3 +102,21 @@ def test_stream_resumes_on_a_compacted_table(spark, tmp_path, out_dir):
 
     add_file(data_dir, "player_game_logs", [player_line(3, 1)])
     assert_same_rows(stream_lake_landing(spark, data_dir, out_dir).select("row_count"), [(3,)])
+
+
+@pytest.mark.parametrize("stream", [stream_mart_feed, stream_draft_scoreboard])
+def test_stream_refuses_to_resume_with_edited_sheets(spark, tmp_path, out_dir, stream):
+    data_dir = write_tables(tmp_path, chart_snapshots=[snapshot("A")])
+    stream(spark, data_dir, out_dir)
+    add_file(data_dir, "draft_rules", [("exclusion", "A", "")])
+    with pytest.raises(ValueError, match="sheets were edited"):
+        stream(spark, data_dir, out_dir)
+
+
+def test_batches_leave_no_working_tables_behind(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, chart_snapshots=[snapshot("A", "$1,000,000")])
+    add_file(data_dir, "chart_snapshots", [snapshot("B", "$2,000,000")])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert stream_gross_milestones(spark, data_dir, out_dir, Pace(files_per_batch=1)).count() == 2
+    assert set(shared.iterdir()) == before
