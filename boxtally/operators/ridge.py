@@ -1,7 +1,8 @@
 """Many sparse ridge regressions at once, each of any size.
 
-Systems that fit a task are solved there, all in parallel. Larger ones are solved together by
-joins. Both ways run conjugate gradients, preconditioned by the diagonal, on the normal equations.
+Systems that fit a task are solved there, all in parallel. Larger ones are first cut into parts that
+share no unknown, and the parts that are still too large are solved together by joins. Both ways run
+conjugate gradients, preconditioned by the diagonal, on the normal equations.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxtally.operators.graphs import connected_components
 from boxtally.operators.groups import split_oversized
 from boxtally.operators.joins import splittable_join
-from boxtally.workspace import materialize, materialize_measuring
+from boxtally.sources.literals import small_table
+from boxtally.workspace import materialize
 
 MAX_STEPS = 10_000
 
@@ -39,10 +42,27 @@ def solve_ridge(
     solved = _solve_in_tasks(fitting, system, penalty, residual)
     if oversized is None:
         return solved
-    oversized = materialize(oversized, "entries")
+
+    part = [*system, "component"]
+    fitting, oversized = split_oversized(_with_components(oversized, system), part)
+    solved = solved.unionByName(_solve_in_tasks(fitting, part, penalty, residual).drop("component"))
+    if oversized is None:
+        return solved
+    oversized = materialize(oversized.drop("component"), "entries")
     return solved.unionByName(_solve_by_joins(oversized, system, penalty, residual))
 
 
+def _with_components(entries: DataFrame, system: list[str]) -> DataFrame:
+    """Label the entries that chains of shared equations and unknowns connect."""
+    edges = entries.withColumns(
+        {
+            "a": F.concat_ws("/", F.lit("e"), *system, "equation"),
+            "b": F.concat_ws("/", F.lit("u"), *system, "unknown"),
+        }
+    )
+    return edges.join(connected_components(edges).toDF("a", "component"), "a").drop("a", "b")
+
+
 def _solve_in_tasks(
     entries: DataFrame, system: list[str], penalty: float, residual: float
 ) -> DataFrame:
@@ -82,37 +102,39 @@ def _solve_by_joins(
     """The state has a row per unknown: estimate x, residual r and search direction p."""
     unknown, equation = [*system, "unknown"], [*system, "equation"]
     weight, diagonal, x, r, p, q = map(F.col, ("weight", "diagonal", "x", "r", "p", "q"))
-    state = (
-        entries.groupBy(*unknown)
-        .agg(
+    state = materialize(
+        entries.groupBy(*unknown).agg(
             F.count("*").alias("equations"),
             F.sum(weight * F.col("target")).alias("moment"),
             (F.sum(weight * weight) + penalty).alias("diagonal"),
-        )
-        .withColumns({"x": F.lit(0.0), "r": F.col("moment"), "p": F.col("moment") / diagonal})
-    )
-    for _ in range(MAX_STEPS):
-        state, remaining = materialize_measuring(state, "ridge", F.sqrt(F.sum(r * r)))
-        if remaining <= residual:
-            return state.select(*unknown, "equations", "moment", x.alias("solution"))
+        ),
+        "ridge",
+    ).withColumns({"x": F.lit(0.0), "r": F.col("moment"), "p": F.col("moment") / diagonal})
 
+    # Successive residuals are orthogonal, which gives both step sizes from one aggregation.
+    energy = F.sum(r * r / diagonal)
+    alpha = F.zeroifnull(F.try_divide(energy, F.sum(p * q)))
+    shrunk = alpha * alpha * F.sum(q * q / diagonal) - alpha * F.sum(r * q / diagonal)
+    beta = F.zeroifnull(F.try_divide(shrunk, energy))
+    measures = alpha.alias("alpha"), beta.alias("beta"), F.sqrt(F.sum(r * r)).alias("remaining")
+
+    for _ in range(MAX_STEPS):
         directed = entries.join(state.select(*unknown, "p"), unknown)
         fitted = directed.groupBy(*equation).agg(F.sum(weight * p).alias("fitted"))
         pushed = splittable_join(entries, fitted, equation).groupBy(*unknown)
         pushed = pushed.agg(F.sum(weight * F.col("fitted")).alias("q"))
         stepped = materialize(state.join(pushed, unknown).withColumn("q", q + penalty * p), "ridge")
 
-        # Successive residuals are orthogonal, which gives both step sizes from one aggregation.
-        energy = F.sum(r * r / diagonal)
-        alpha = F.zeroifnull(F.try_divide(energy, F.sum(p * q)))
-        shrunk = alpha * alpha * F.sum(q * q / diagonal) - alpha * F.sum(r * q / diagonal)
-        steps = stepped.groupBy(*system).agg(
-            alpha.alias("alpha"), F.zeroifnull(F.try_divide(shrunk, energy)).alias("beta")
-        )
-        state = (
-            stepped.join(steps, system)
+        # One row per system, each of which has more entries than a task may hold.
+        measured = stepped.groupBy(*system).agg(*measures)
+        steps = measured.collect()
+        if all(step.remaining <= residual for step in steps):
+            return stepped.select(*unknown, "equations", "moment", x.alias("solution"))
+        state = materialize(
+            stepped.join(small_table(entries.sparkSession, steps, measured.schema), system)
             .withColumns({"x": x + F.col("alpha") * p, "r": r - F.col("alpha") * q})
             .withColumn("p", r / diagonal + F.col("beta") * p)
-            .select(*state.columns)
+            .select(*state.columns),
+            "ridge",
         )
     raise ArithmeticError(f"no convergence within {MAX_STEPS} steps")

@@ -70,7 +70,10 @@ def player_log_validation(
 
 @job
 def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the team games in which the player lines and the team's line disagree."""
+    """List the team games in which the player lines and the team's line disagree.
+
+    Points, rebounds and assists are compared. A game with only one of the two sides is listed too.
+    """
     teams = team_lines(spark, data_dir).select(
         *TEAM_LINE,
         F.lit(True).alias("has_team_row"),

@@ -64,7 +64,11 @@ def player_logs_upsert(
     out_dir: str | None = None,
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
-    """Merge successive fetches into one current line per player and game, applying corrections."""
+    """Merge successive fetches into one current line per player and game, applying corrections.
+
+    Unlike the lake, which holds only a season's last fetch, this keeps a line that later fetches
+    lack.
+    """
     lines = VersionedTable(spark, f"{output_folder(spark, out_dir)}/player_lines", ["season"])
     fetched = read_table(spark, data_dir, "player_game_logs")
     for delivery in deliveries(fetched, "fetched_at", cutoffs):
@@ -74,7 +78,10 @@ def player_logs_upsert(
 
 @job
 def player_log_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each new fetch of a season changes: lines added, withdrawn or corrected."""
+    """Show what each new fetch of a season changes: lines added, withdrawn or corrected.
+
+    A line counts as corrected if its points, rebounds or assists differ from the fetch before.
+    """
     partition = ["season_year", "season_type"]
     fetched = read_table(spark, data_dir, "player_game_logs")
     changes = changes_between_versions(fetched, partition, "fetched_at", PLAYER_LINE, MAIN_COUNTS)

@@ -47,7 +47,11 @@ def elo_ratings(sides: DataFrame) -> DataFrame:
 
 @job
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every team's Elo rating through its league's whole history."""
+    """Follow every team's Elo rating through its league's whole history.
+
+    One row per team and regular-season or playoff game. All games of a date start from the ratings
+    before it, and ratings carry over between seasons.
+    """
     lines = logs.team_lines(spark, data_dir)
     competitive = lines.where(F.col("season_type").isin(REGULAR_SEASON, PLAYOFFS))
     games = logs.paired_games(competitive, ["game_id", "league_id", "game_date"])

@@ -15,7 +15,11 @@ from boxtally.workspace import materialize, output_folder
 
 @job
 def game_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save one row per game with its home side, away side and winner, and quarantine the rest."""
+    """Save one row per game with its home side, away side and winner, and quarantine the rest.
+
+    A game needs exactly one home line and one away line, both with points. The points name the
+    winner.
+    """
     out_dir = output_folder(spark, out_dir)
     lines = team_lines(spark, data_dir)
     details = [*LEAGUE_SEASON, "season_type", "game_date"]
@@ -38,7 +42,10 @@ def game_results(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 @job
 def playoff_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the playoff series and their winners. The last series to start is the final."""
+    """Rebuild the playoff series and their winners. The last series to start is the final.
+
+    A series is all playoff games between two teams in one season of a league.
+    """
     lines = team_lines(spark, data_dir).where(F.col("season_type") == PLAYOFFS)
     first, second = F.col("first"), F.col("second")
     series = (

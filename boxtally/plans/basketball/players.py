@@ -26,7 +26,10 @@ FORM_DAYS = 7
 
 @job
 def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregate each player's totals, averages and shooting per season and season type."""
+    """Aggregate each player's totals, averages and shooting per season and season type.
+
+    A statistic that a season did not keep stays null rather than 0. A traded player has one row.
+    """
     has_shooting = F.col("fgm").isNotNull() & F.col("fga").isNotNull()
     made, attempted = (F.sum(F.when(has_shooting, F.col(name))) for name in ("fgm", "fga"))
     double_figures = sum(F.when(F.col(name) >= 10, 1).otherwise(0) for name in MAIN_STATISTICS)
@@ -46,7 +49,10 @@ def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine each player's regular-season career with their latest entry in the player index."""
+    """Combine each player's regular-season career with their latest entry in the player index.
+
+    A player whom the index lacks is kept, with `in_index` false.
+    """
     careers = (
         player_lines(spark, data_dir)
         .where(in_regular_season())
@@ -95,7 +101,10 @@ def form_before_games(lines: DataFrame, sliced: bool) -> DataFrame:
 
 @job
 def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every player game the player's form before it: recent averages and points so far."""
+    """Give every player game the player's form before it: recent averages and points so far.
+
+    Only earlier games of the same season are used, so the columns are safe as inputs to a forecast.
+    """
     fetched = read_table(spark, data_dir, "player_game_logs")
     return per_owner(fetched, "player_id", form_before_games)
 
@@ -127,13 +136,19 @@ def stints(lines: DataFrame, sliced: bool) -> DataFrame:
 
 @job
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history of each player's teams, one row per unbroken stay."""
+    """Build the history of each player's teams, one row per unbroken stay.
+
+    A stay runs on across seasons, and a return to an earlier team begins a new one.
+    """
     return per_owner(read_table(spark, data_dir, "player_game_logs"), "player_id", stints)
 
 
 @job
 def season_leaders(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """List the top players per game in five statistics, for every league and season."""
+    """List the top players per game in five statistics, for every league and season.
+
+    A player needs five games with the statistic. Ties share a place and can lengthen a list.
+    """
     player = ["league_id", "season_year", "player_id"]
     averages = (
         player_lines(spark, data_dir)

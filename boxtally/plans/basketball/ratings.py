@@ -32,7 +32,11 @@ def margin_equations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every team season by its point margins, adjusted for its opponents' strength."""
+    """Rate every team season by its point margins, adjusted for its opponents' strength.
+
+    Each game says that the two strengths differ by its margin. The ratings fit that best, shrunk by
+    one game towards the average of 100.
+    """
     entries = margin_equations(spark, data_dir).withColumnsRenamed(
         {"game_id": "equation", "team_id": "unknown", "sign": "weight"}
     )
@@ -47,7 +51,11 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each player's effect on the point margin, adjusted for teammates and opponents."""
+    """Estimate each player's effect on the point margin, adjusted for teammates and opponents.
+
+    A game's margin is explained by who played for how long. An impact is in points per 48 minutes,
+    and is shrunk towards 0 for players with few of them.
+    """
     minutes = logs.player_lines(spark, data_dir).where(logs.took_the_floor())
     entries = (
         minutes.select(*TEAM_LINE, "player_id", "mins")

@@ -50,7 +50,10 @@ def season_records(lines: DataFrame, sliced: bool) -> DataFrame:
 
 @job
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the table of every league and season, with the longest winning and losing streaks."""
+    """Compute the table of every league and season, with the longest winning and losing streaks.
+
+    Only regular-season games with a result count. Teams are placed by their share of wins.
+    """
     fetched = read_table(spark, data_dir, "team_game_logs")
     records = logs.per_owner(fetched, "team_id", season_records)
     sliced = has_hot_group(fetched, LEAGUE_SEASON)
@@ -70,7 +73,11 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute pace, and points scored and allowed per 100 possessions, for every team season."""
+    """Compute pace, and points scored and allowed per 100 possessions, for every team season.
+
+    Possessions are estimated from both teams' shots, offensive rebounds and turnovers, so seasons
+    that did not keep those drop out.
+    """
     hundredths = sum(
         F.col(event).cast("bigint") * weight for event, weight in POSSESSION_WEIGHTS.items()
     )
@@ -115,7 +122,10 @@ def with_rest(lines: DataFrame, sliced: bool) -> DataFrame:
 
 @job
 def rest_and_venue_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per season how home court and days of rest change the chance of winning."""
+    """Measure per season how home court and days of rest change the chance of winning.
+
+    Rest is the number of free days since the team's previous regular-season game.
+    """
     wins = F.count_if(F.col("wl") == "W")
     return (
         logs.per_owner(read_table(spark, data_dir, "team_game_logs"), "team_id", with_rest)

@@ -47,14 +47,20 @@ def gross_ranges(snapshots: DataFrame) -> DataFrame:
 def title_gross_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Compress the daily snapshots into a saved table of one validity range per unchanged gross."""
+    """Compress the daily snapshots into a saved table of one validity range per unchanged gross.
+
+    A range ends on the day that the next begins, so days without a scrape leave no holes.
+    """
     ranges = gross_ranges(read_snapshots(spark, data_dir))
     return save_table(ranges, output_folder(spark, out_dir), "gross_history")
 
 
 @job
 def chart_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the titles that entered, left or changed from one scrape to the next."""
+    """List the titles that entered, left or changed from one scrape to the next.
+
+    A title without a readable gross on a scrape counts as absent from it.
+    """
     changes = changes_between_versions(
         chart_lines(read_snapshots(spark, data_dir)),
         group=["release_year"],
@@ -101,7 +107,10 @@ def title_latest_upsert(
     out_dir: str | None = None,
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
-    """Maintain each title's current gross, merging one delivery per cutoff and one for the rest."""
+    """Maintain each title's current gross, merging one delivery per cutoff and one for the rest.
+
+    The figure of the latest scrape wins even if it is lower, and whenever it arrives.
+    """
     table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/latest_gross", ["release_year"])
     for delivery in deliveries(read_snapshots(spark, data_dir), "landed_at", cutoffs):
         merge_latest_gross(table, delivery)

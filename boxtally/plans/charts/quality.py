@@ -39,7 +39,11 @@ def faulty_rows(snapshots: DataFrame) -> DataFrame:
 def snapshot_quality_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the faulty snapshot rows, and count each scrape's faults."""
+    """Quarantine the faulty snapshot rows, and count each scrape's faults.
+
+    Rows without a title, with an unreadable amount or with amounts that do not add up are set
+    aside. Repeated titles and late rows are only counted.
+    """
     snapshots = read_snapshots(spark, data_dir)
     quarantine = save_table(
         faulty_rows(snapshots), output_folder(spark, out_dir), "quarantined_snapshots"
@@ -72,7 +76,10 @@ def snapshot_quality_report(
 
 @job
 def revenue_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the titles whose amounts the mart's 32-bit columns turn into zero."""
+    """Find the titles whose amounts the mart's 32-bit columns turn into zero.
+
+    One row per release year, title and money column that has such an amount.
+    """
     return (
         read_snapshots(spark, data_dir)
         .withColumnRenamed("release_group", "title")
@@ -90,7 +97,10 @@ def revenue_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def snapshot_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of days on which a chart was not scraped."""
+    """Find the stretches of days on which a chart was not scraped.
+
+    The row counts on either side of a gap tell an outage from a chart that has changed.
+    """
     in_order = Window.partitionBy("release_year").orderBy("scraped_date")
     resumed = F.lead("scraped_date").over(in_order)
     return (
@@ -111,7 +121,11 @@ def snapshot_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def gross_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a running total fell, and when it was back at its earlier level."""
+    """Find the days on which a running total fell, and when it was back at its earlier level.
+
+    A total cannot fall by itself, so either that day's figure or the one before it was corrected or
+    mistyped.
+    """
     runs = (
         daily_gross(read_snapshots(spark, data_dir))
         .groupBy(*TITLE)

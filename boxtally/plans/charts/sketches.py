@@ -53,7 +53,10 @@ def distinct_title_estimates(summaries: DataFrame) -> DataFrame:
 def approx_distinct_titles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct titles per month, per release year and overall from saved summaries."""
+    """Estimate distinct titles per month, per release year and overall from saved summaries.
+
+    A null month stands for a whole release year, and a null year for everything.
+    """
     summaries = title_summaries(read_snapshots(spark, data_dir))
     return distinct_title_estimates(
         save_table(summaries, output_folder(spark, out_dir), "title_summaries")
@@ -62,7 +65,10 @@ def approx_distinct_titles(
 
 @job
 def approx_gross_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the upper quantiles of worldwide gross for every scrape."""
+    """Estimate the median and the upper quantiles of worldwide gross for every scrape.
+
+    Every line with a readable amount counts, and each estimate is one of those amounts.
+    """
     # Unlike percentile_approx, this sketch keeps all 64 bits of the amounts it returns.
     sketches = (
         chart_lines(read_snapshots(spark, data_dir))
@@ -83,7 +89,10 @@ def approx_gross_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the titles that hold over 1% of a release year's rows, such as placeholders."""
+    """Find the titles that hold over 1% of a release year's rows, such as placeholders.
+
+    No such title is missed, and one that is just short of the share may be listed too.
+    """
     frequent = F.expr(f"approx_top_k(release_group, {2 * HEAVY_ONE_IN}, {TRACKED_TITLES})")
     return (
         read_snapshots(spark, data_dir)

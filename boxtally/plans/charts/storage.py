@@ -113,7 +113,10 @@ def snapshot_lake_scan(spark: SparkSession, data_dir: str, out_dir: str | None =
 def snapshot_lake_compaction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the snapshots in daily folders, rewrite them into monthly ones and report on those."""
+    """Land the snapshots in daily folders, rewrite them into monthly ones and report on those.
+
+    Small files cost more to open than to read. Every row is kept, with its day as a column.
+    """
     lake = f"{output_folder(spark, out_dir)}/snapshots"
     write_snapshot_lake(read_snapshots(spark, data_dir), lake)
     return monthly_folder_report(compact_by_month(spark, lake, f"{lake}_by_month"))

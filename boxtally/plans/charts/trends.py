@@ -25,7 +25,10 @@ WEEK = 7
 
 @job
 def daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the running totals into takings per scrape, with a trailing weekly sum."""
+    """Turn the running totals into takings per scrape, with a trailing weekly sum.
+
+    After a gap, one row carries the takings of all the days elapsed. A title's first day has none.
+    """
     by_day = Window.partitionBy(*TITLE).orderBy("day")
     steps = (
         daily_gross(read_snapshots(spark, data_dir))
@@ -43,7 +46,10 @@ def daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def weekly_top_titles(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Find the titles that gained most in each week, Monday to Sunday, of each chart."""
+    """Find the titles that gained most in each week, Monday to Sunday, of each chart.
+
+    The gain is the week's last gross less the last one before the week. Ties go by title.
+    """
     weekday = F.weekday("scraped_date")
     # One maximum per weekday finds the week's last gross in a single hash aggregation.
     latest_first = [F.max(F.when(weekday == day, F.col("gross"))) for day in reversed(range(WEEK))]
@@ -60,7 +66,11 @@ def weekly_top_titles(spark: SparkSession, data_dir: str, count: int = 10) -> Da
 
 @job
 def title_run_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each title's run: its opening week, its final gross and how long it earned."""
+    """Summarise each title's run: its opening week, its final gross and how long it earned.
+
+    `multiple` is the final gross over the opening week's, and `days_to_90` the time it took to
+    reach nine tenths of the final gross.
+    """
     whole_run = Window.partitionBy(*TITLE)
     days = daily_gross(read_snapshots(spark, data_dir)).withColumns(
         {
@@ -85,7 +95,10 @@ def title_run_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def daily_chart_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every title on every scrape day, beside its previous and its best rank."""
+    """Rank every title on every scrape day, beside its previous and its best rank.
+
+    Equal grosses share a rank. A title that missed the previous scrape has no previous rank.
+    """
     snapshots = read_snapshots(spark, data_dir)
     in_order = Window.partitionBy("release_year").orderBy("scraped_date")
     scrapes = readable_lines(snapshots).groupBy(*SCRAPE).count()

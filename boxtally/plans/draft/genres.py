@@ -19,7 +19,11 @@ def genre_list(genres: Column) -> Column:
 
 @job
 def genre_rating_totals(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
-    """Total the latest revenue by genre, age rating, both and overall, counting no title twice."""
+    """Total the latest revenue by genre, age rating, both and overall, counting no title twice.
+
+    A null genre or rating stands for all of them. A title with several genres is in each of their
+    rows, so those rows do not add up to the total.
+    """
     sheets = sheets_from_tables(spark, data_dir)
     revenue = latest_revenue(read_table(spark, data_dir, "chart_snapshots"), sheets, year)
     genres, rated = genre_list(F.col("genres")), F.upper(F.trim("rated"))

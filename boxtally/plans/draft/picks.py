@@ -30,7 +30,10 @@ def numbered_picks(picks: DataFrame) -> DataFrame:
 
 @job
 def draft_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pick numbers that follow a gap in the draft order, or that several picks share."""
+    """Find the pick numbers that follow a gap in the draft order, or that several picks share.
+
+    Both point to a pick that was lost or mistyped in the sheet. Exact repeats count once.
+    """
     numbers = (
         numbered_picks(read_table(spark, data_dir, "draft_picks"))
         .groupBy("pick_no")
@@ -47,7 +50,11 @@ def draft_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def draft_round_returns(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
-    """Compare the draft rounds by the revenue and the score that their picks bring."""
+    """Compare the draft rounds by the revenue and the score that their picks bring.
+
+    Rounds are compared as text, as the rules do, so '04' is a round of its own. The median is
+    exact.
+    """
     sheets = sheets_from_tables(spark, data_dir)
     snapshots = read_table(spark, data_dir, "chart_snapshots")
     picks = scores.best_multipliers(sheets, ["round_drafted", "overall_pick", "name"])
@@ -101,7 +108,11 @@ def draft_missed_picks(spark: SparkSession, data_dir: str, year: int = DRAFT_YEA
 def best_undrafted_titles(
     spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR, count: int = 25
 ) -> DataFrame:
-    """List the highest-earning titles that nobody drafted."""
+    """List the highest-earning titles that nobody drafted.
+
+    A title earns its latest revenue in the mart, so overrides and exclusions apply. Ties go by
+    title.
+    """
     sheets = sheets_from_tables(spark, data_dir)
     best_first = [F.desc("revenue"), F.col("title")]
     return (

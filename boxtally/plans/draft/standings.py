@@ -20,7 +20,10 @@ from boxtally.sources.tables import read_table
 
 @job
 def draft_standings(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
-    """Rank the drafters by their titles' latest revenue times multiplier."""
+    """Rank the drafters by their titles' latest revenue times multiplier.
+
+    A title counts once per drafter, however often the sheets repeat it. Equal scores share a place.
+    """
     sheets = sheets_from_tables(spark, data_dir)
     snapshots = read_table(spark, data_dir, "chart_snapshots")
     totals = (
@@ -67,7 +70,11 @@ def revenue_as_of_each_day(snapshots: DataFrame, sheets: Sheets, year: int) -> D
 
 @job
 def draft_standings_by_day(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
-    """Replay the standings for every scrape day, carrying each title's last revenue forward."""
+    """Replay the standings for every scrape day, carrying each title's last revenue forward.
+
+    One row per day and drafter who has a known title by then. An undated manual figure counts from
+    the start.
+    """
     sheets = sheets_from_tables(spark, data_dir)
     totals = (
         revenue_as_of_each_day(read_table(spark, data_dir, "chart_snapshots"), sheets, year)

@@ -15,6 +15,9 @@ from boxtally.workspace import output_folder
 def json_records_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = PLAYER_INDEX.name
 ) -> DataFrame:
-    """Export a dataset as JSON records and read it back with its schema, losing nothing."""
+    """Export a dataset as JSON records and read it back with its schema, losing nothing.
+
+    The declared schema keeps what inference would lose, such as the shirt number '00'.
+    """
     records = read_table(spark, data_dir, dataset_named(name).table)
     return export_json_records(records, f"{output_folder(spark, out_dir)}/json", name)

@@ -85,7 +85,11 @@ def field_types(responses: DataFrame, group: Sequence[str]) -> DataFrame:
 
 @job
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each endpoint's fields and types, and count how often a field is null or absent."""
+    """Infer each endpoint's fields and types, and count how often a field is null or absent.
+
+    Every good answer counts, retries too. Whole numbers widen to double and dates to timestamp; any
+    other mix of kinds is text.
+    """
     responses = read_table(spark, data_dir, "stats_responses")
     return field_types(responses, ["endpoint"]).drop("nested_type")
 

@@ -47,6 +47,7 @@ def land(
     # At most one row per season and season type.
     delivered = fetches.collect()
     wanted = F.broadcast(small_table(spark, delivered, fetches.schema))
+    # Unlike the join, this bound reaches the scan, which then skips the seasons before it.
     oldest = min((row.season for row in delivered), default=seasons.start)
     rows = (
         keyed.where(F.col("season_year") >= season_label(F.lit(oldest)))
@@ -116,7 +117,10 @@ def lake_full_refresh(
     current_season: int = CURRENT_SEASON,
     first_season: int = FIRST_SEASON,
 ) -> DataFrame:
-    """Load every season of every dataset into the lake, and report the rows stored."""
+    """Load every season of every dataset into the lake, and report the rows stored.
+
+    A fetch delivers a whole partition, so each partition gets its last fetch and nothing older.
+    """
     return load_lake(spark, data_dir, _lake(spark, out_dir), True, current_season, first_season)
 
 

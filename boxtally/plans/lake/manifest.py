@@ -40,7 +40,10 @@ def lake_partition_manifest(
     current_season: int = CURRENT_SEASON,
     first_season: int = FIRST_SEASON,
 ) -> DataFrame:
-    """List every partition that a full refresh asks for, with the fetches delivered for it."""
+    """List every partition that a full refresh asks for, with the fetches delivered for it.
+
+    A partition for which nothing has come yet is listed with zero fetches, which shows the gaps.
+    """
     seasons = range(first_season, current_season + 1)
     records = (
         datasets.with_partition_keys(read_table(spark, data_dir, dataset.table), dataset, seasons)

@@ -183,7 +183,11 @@ def json_player_index_land(
 
 @job
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how often answers were broken, how often a retry helped and what is still missing."""
+    """Report how often answers were broken, how often a retry helped and what is still missing.
+
+    One row per endpoint and season. A request is recovered if its first answer was broken and a
+    later one good, and its records are those of its last good answer.
+    """
     is_good = F.col("record_count").isNotNull()
     requests = (
         with_records(read_table(spark, data_dir, "stats_responses"))

@@ -28,7 +28,11 @@ def chart_of_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
 
 @job
 def mart_row_disposition(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
-    """Account for every snapshot row: kept for the mart, or dropped for which reason."""
+    """Account for every snapshot row: kept for the mart, or dropped for which reason.
+
+    One row per title and reason, so the counts add up to the whole table. A row is dropped for its
+    year, else for having no title, else for a manual override, else for an exclusion.
+    """
     titles = (
         read_table(spark, data_dir, "chart_snapshots")
         .groupBy("release_group", (F.col("release_year") == year).alias("in_year"))
@@ -57,7 +61,11 @@ def mart_row_disposition(spark: SparkSession, data_dir: str, year: int = DRAFT_Y
 
 @job
 def sheet_key_audit(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
-    """List the sheet titles that match no figures, or that are repeated and multiply mart rows."""
+    """List the sheet titles that match no figures, or that are repeated and multiply mart rows.
+
+    One row per sheet and suspect title. An orphan is neither on the year's chart nor entered by
+    hand, which usually means a typing slip.
+    """
     sheets = sheets_from_tables(spark, data_dir)
     mentions = (
         chart_of_year(spark, data_dir, year)
@@ -86,7 +94,10 @@ def sheet_key_audit(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR)
 
 @job
 def manual_override_impact(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR) -> DataFrame:
-    """Show how much scraped history each manual title replaces, and how the figures compare."""
+    """Show how much scraped history each manual title replaces, and how the figures compare.
+
+    One row per manual title, with its greatest entered revenue beside the last scraped one.
+    """
     entered = (
         type_manual_adds(read_table(spark, data_dir, "manual_adds"))
         .groupBy("title")

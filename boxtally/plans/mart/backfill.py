@@ -35,7 +35,10 @@ def mart_all_years(
     out_dir: str | None = None,
     years: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Backfill one mart partition per release year, or rebuild only `years`."""
+    """Backfill one mart partition per release year, or rebuild only `years`.
+
+    Amounts have 64 bits here. Every year gets the same sheets, and so all of the manual rows.
+    """
     snapshots = read_table(spark, data_dir, "chart_snapshots")
     if years is None:
         years = [year for (year,) in partition_counts(snapshots, ["release_year"])]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,17 +41,7 @@ def refresh_mart(
     Every input is checked for its columns before the mart is written. With `view`, SQL users find
     the new mart under that name in the catalog.
     """
-    sheets = sheets_from_grids(spark, grids)
-    scraped, manual, terms = run_together(
-        spark,
-        [
-            lambda: build.figures_of_year(read_snapshot_lake(spark, lake, year), year),
-            lambda: build.manual_figures(sheets.manual_adds),
-            lambda: build.title_terms(sheets),
-        ],
-    )
-    mart = VersionedTable(spark, f"{out_dir}/mart")
-    mart.replace(build.mart_rows(scraped, manual, terms), draft_year=year)
+    mart = _replace_mart(spark, lambda: lake, lambda: grids, out_dir, year)
     if view:
         mart.register(view)
     return mart.read()
@@ -66,52 +57,82 @@ def refresh_and_publish(
     view: str | None = None,
 ) -> DataFrame:
     """Replace the saved mart and then its publication, and return the published rows."""
-    root = f"{out_dir}/publication"
-    published = publish(refresh_mart(spark, lake, grids, out_dir, year, view), root)
-    log.info("published %d rows to %s", published, root)
-    return publication(spark, root).read()
+    return _publish(refresh_mart(spark, lake, grids, out_dir, year, view), out_dir)
 
 
-def land_inputs(spark: SparkSession, data_dir: str, out_dir: str, year: int) -> tuple[str, Grids]:
-    """Land a year's raw snapshots in the lake and the sheets as grids, and return where."""
+def land_snapshots(spark: SparkSession, data_dir: str, out_dir: str, year: int) -> str:
+    """Store a year's raw snapshots in the lake under `out_dir`, and return the lake's path."""
     lake = f"{out_dir}/snapshots"
     snapshots = read_checked_table(spark, data_dir, "chart_snapshots")
-    _, grids = run_together(
-        spark,
-        [
-            lambda: write_snapshot_lake(snapshots.where(F.col("release_year") == year), lake),
-            lambda: land_sheets(spark, data_dir, f"{out_dir}/sheets"),
-        ],
-    )
-    return lake, grids
+    write_snapshot_lake(snapshots.where(F.col("release_year") == year), lake)
+    return lake
 
 
 @job
 def box_office_mart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = DRAFT_YEAR
 ) -> DataFrame:
-    """Build and save the draft mart from the chart snapshots and the four hand-kept sheets."""
+    """Build and save the draft mart from the raw tables of snapshots and sheets.
+
+    This is `refresh_mart` for inputs that are not yet a lake and CSV grids: it lands them first.
+    """
     out_dir = output_folder(spark, out_dir)
-    lake, grids = land_inputs(spark, data_dir, out_dir, year)
-    return refresh_mart(spark, lake, grids, out_dir, year)
+    lake = partial(land_snapshots, spark, data_dir, out_dir, year)
+    grids = partial(land_sheets, spark, data_dir, f"{out_dir}/sheets")
+    return _replace_mart(spark, lake, grids, out_dir, year).read()
 
 
 @job
 def box_office_daily_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = DRAFT_YEAR
 ) -> DataFrame:
-    """Rebuild the mart, render it as text and replace the published sheet."""
+    """Rebuild the mart from the raw tables, render it as text and replace the published sheet.
+
+    Readers see the old publication until the new one is whole. The result is read back from it.
+    """
     out_dir = output_folder(spark, out_dir)
-    lake, grids = land_inputs(spark, data_dir, out_dir, year)
-    return refresh_and_publish(spark, lake, grids, out_dir, year)
+    return _publish(box_office_mart(spark, data_dir, out_dir, year), out_dir)
 
 
 @job
 def snapshot_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the snapshots of all years as a typed revenue table."""
+    """Save the snapshots of all years as a typed revenue table.
+
+    No row is dropped. As in the mart, an amount that is missing, unreadable or beyond 32 bits is 0.
+    """
     cleaned = (
         build.scraped_figures(read_table(spark, data_dir, "chart_snapshots"))
         .withColumn("year_part", F.col("release_year").cast("string"))
         .drop("release_year")
     )
     return save_table(cleaned, output_folder(spark, out_dir), "cleaned_snapshots")
+
+
+def _replace_mart(
+    spark: SparkSession,
+    get_lake: Callable[[], str],
+    get_grids: Callable[[], Grids],
+    out_dir: str,
+    year: int,
+) -> VersionedTable:
+    """The two sides are fetched and prepared at once, as neither needs the other until the join."""
+
+    def chart_side() -> DataFrame:
+        return build.figures_of_year(read_snapshot_lake(spark, get_lake(), year), year)
+
+    def sheet_side() -> tuple[DataFrame, build.Terms]:
+        sheets = sheets_from_grids(spark, get_grids())
+        return build.manual_figures(sheets.manual_adds), build.title_terms(sheets)
+
+    scraped, (manual, terms) = run_together(spark, [chart_side, sheet_side])
+    mart = VersionedTable(spark, f"{out_dir}/mart")
+    mart.replace(build.mart_rows(scraped, manual, terms), draft_year=year)
+    return mart
+
+
+def _publish(mart: DataFrame, out_dir: str) -> DataFrame:
+    root = f"{out_dir}/publication"
+    row_count = publish(mart, root)
+    published = publication(mart.sparkSession, root)
+    log.info("published %d rows to %s", row_count, *published.folders())
+    return published.read()

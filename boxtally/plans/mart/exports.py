@@ -65,7 +65,11 @@ def load_exports(exports: DataFrame, out_dir: str) -> dict[str, DataFrame]:
 
 @job
 def sheet_grid_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the exported grids by their headers, reject malformed ones and list the loaded cells."""
+    """Load the exported grids by their headers, reject malformed ones and list the loaded cells.
+
+    A grid with an unknown worksheet, a bad header or a row of another length is rejected whole,
+    since its cells could lie under the wrong names.
+    """
     exports = read_table(spark, data_dir, "sheet_exports")
     loaded = load_exports(exports, f"{output_folder(spark, out_dir)}/exports")
     cells = (

@@ -66,7 +66,10 @@ def mart_incremental_refresh(
     year: int = build.DRAFT_YEAR,
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
-    """Bring the saved mart up to date, in one delivery per cutoff and one for the rest."""
+    """Bring the saved mart up to date, in one delivery per cutoff and one for the rest.
+
+    Cutoffs replay history by the time that snapshots landed. A scheduled run needs none.
+    """
     table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/incremental_mart_{year}")
     mart = IncrementalMart(table, sheets_from_tables(spark, data_dir), year)
     snapshots = read_table(spark, data_dir, "chart_snapshots")

@@ -145,7 +145,10 @@ def manual_adds_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def draft_rules_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the rule sheet as three tables, one per kind of rule, and list their rows."""
+    """Save the rule sheet as three tables, one per kind of rule, and list their rows.
+
+    A row with any other tag is left out. An unreadable multiplier becomes null and keeps its row.
+    """
     out_dir = output_folder(spark, out_dir)
     rules = split_rules(read_table(spark, data_dir, "draft_rules"))
     exclusions, by_movie, by_round = run_together(

@@ -53,7 +53,10 @@ def style_profiles(lines: DataFrame) -> DataFrame:
 
 @job
 def player_archetypes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cluster the player seasons into four styles of play, and save the styles' centres."""
+    """Cluster the player seasons into four styles of play, and save the styles' centres.
+
+    A style is a mix of points, rebounds, assists, blocks and three-point attempts per minute.
+    """
     profiles = as_vector(*FEATURES)(style_profiles(logs.player_lines(spark, data_dir)))
     # k-means needs two different points, and then one of them lies above the mean.
     if profiles.where(F.greatest(*FEATURES) > 0).isEmpty():
@@ -76,6 +79,9 @@ def player_archetypes(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def similar_player_seasons(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Find for each player season the most similar seasons of other players."""
+    """Find for each player season the most similar seasons of other players.
+
+    Seasons are compared by their standardised rates per minute, across all leagues and years.
+    """
     profiles = style_profiles(logs.player_lines(spark, data_dir))
     return nearest_neighbours(profiles, PLAYER_SEASON, FEATURES, count)

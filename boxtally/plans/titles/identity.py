@@ -30,7 +30,7 @@ from boxtally.workspace import materialize
 # The longest absence from the chart across which a run can continue.
 MAX_PAUSE_DAYS = 14
 
-# A title with more lines a day than this, on average, stands for several unnamed films.
+# A title with more differing lines a day than this, on average, stands for several unnamed films.
 PLACEHOLDER_LINES = 2.5
 
 # A sheet entry may have one slip for every so many characters.
@@ -86,7 +86,11 @@ def chart_runs(snapshots: DataFrame) -> DataFrame:
         chart_lines(snapshots)
         .where(F.col("title") != "")
         .groupBy(*TITLE, "scraped_date")
-        .agg(F.log(F.max("gross")).alias("level"), F.count("*").alias("lines"))
+        .agg(
+            F.log(F.max("gross")).alias("level"),
+            F.count("*").alias("lines"),
+            F.when(F.min("gross") < F.max("gross"), F.count("*")).otherwise(1).alias("differing"),
+        )
         .withColumns({"step": F.abs(level - before), "median": median})
     )
 
@@ -104,7 +108,7 @@ def chart_runs(snapshots: DataFrame) -> DataFrame:
             end_level(F.max_by).alias("last_level"),
             F.avg("step").alias("mean_step"),
             F.sum("lines").alias("chart_rows"),
-            (F.avg("lines") > PLACEHOLDER_LINES).alias("is_placeholder"),
+            (F.avg("differing") > PLACEHOLDER_LINES).alias("is_placeholder"),
         )
         .withColumns({"run": F.concat_ws("/", *TITLE), "form": _form(F.col("title"))})
     )

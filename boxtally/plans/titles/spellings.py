@@ -24,7 +24,11 @@ SUGGESTION_EDITS = 2
 def title_match_suggestions(
     spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR
 ) -> DataFrame:
-    """Suggest the intended chart title for each drafted title that matches nothing exactly."""
+    """Suggest the intended chart title for each drafted title that matches nothing exactly.
+
+    The suggestion is the nearest title within two edits, ignoring case and outer spaces. It is null
+    if there is none.
+    """
     sheets = sheets_from_tables(spark, data_dir)
     mentions = (
         chart_of_year(spark, data_dir, year)
@@ -81,7 +85,10 @@ def draft_typo_losses(spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR
 
 @job
 def title_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings that chains of single edits connect, and name each group's usual one."""
+    """Group the spellings that chains of single edits connect, and name each group's usual one.
+
+    Case and outer spaces are ignored. The usual spelling is the one with the most chart rows.
+    """
     sheets = sheets_from_tables(spark, data_dir)
     mentions = (
         read_table(spark, data_dir, "chart_snapshots")

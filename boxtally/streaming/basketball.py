@@ -92,7 +92,10 @@ def update_player_totals(
 def stream_lake_landing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Land player game logs continuously, so that each partition converges to its newest fetch."""
+    """Land player game logs continuously, so that each partition converges to its newest fetch.
+
+    The result sums up what each partition holds.
+    """
     dataset = datasets.PLAYER_GAME_LOGS
     root = f"{output_folder(spark, out_dir)}/streamed_lake/{dataset.name}"
     lake = VersionedTable(spark, root, dataset.keys)
@@ -114,7 +117,10 @@ def stream_lake_landing(
 def stream_game_pairing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append a game result as soon as both its home line and its away line have arrived."""
+    """Append a game result as soon as both its home line and its away line have arrived.
+
+    Lines pair within a fetch, so a game that is fetched twice appears twice.
+    """
     out_dir = output_folder(spark, out_dir)
     sides = VersionedTable(spark, f"{out_dir}/game_sides", ["fetched_on"])
     pairs = VersionedTable(spark, f"{out_dir}/game_pairs")

@@ -42,7 +42,10 @@ def stream_snapshot_dedup(
 def stream_gross_milestones(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a table of the day on which each title first passed each milestone of gross."""
+    """Keep a table of the day on which each title first passed each milestone of gross.
+
+    A later fall takes nothing back, while a late line for an earlier day can make the date earlier.
+    """
     table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/milestones", ["release_year"])
     key = [*TITLE, "milestone"]
 

@@ -29,7 +29,10 @@ def stream_mart_feed(
     year: int = build.DRAFT_YEAR,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append to the mart as snapshot files land, in place of the daily rebuild."""
+    """Append to the mart as snapshot files land, in place of the daily rebuild.
+
+    The manual rows go in with the first commit, and so exactly once.
+    """
     mart = VersionedTable(spark, f"{output_folder(spark, out_dir)}/mart_feed_{year}")
     sheets = sheets_from_tables(spark, data_dir)
     terms, version = run_together(

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from boxtally import cli
-from boxtally.plans.mart.daily import land_inputs
+from boxtally.plans.mart.daily import land_snapshots
+from boxtally.plans.mart.sheets import land_sheets
 from boxtally.registry import all_jobs
 from boxtally.sources.publication import publication
 from tests.comparison import assert_matches_definition, rows_of
@@ -35,8 +36,8 @@ def test_every_job_explains_itself(capsys):
 
 
 def test_daily_job_builds_and_publishes_from_a_lake_and_sheets(spark, awkward_dir, out_dir):
-    lake, grids = land_inputs(spark, awkward_dir, f"{out_dir}/inputs", 2025)
-    sheets = [f"{name}={path}" for name, path in grids]
+    lake = land_snapshots(spark, awkward_dir, out_dir, 2025)
+    sheets = [f"{name}={path}" for name, path in land_sheets(spark, awkward_dir, out_dir)]
     cli.main(["refresh_and_publish", "--lake", lake, "--out-dir", out_dir, "--grids", *sheets])
     published = publication(spark, f"{out_dir}/publication").read()
     assert_matches_definition(published, awkward_dir, "box_office_daily_publish")

@@ -14,12 +14,17 @@ from boxtally.plans.mart.build import title_terms
 from boxtally.plans.mart.daily import (
     box_office_daily_publish,
     box_office_mart,
-    land_inputs,
+    land_snapshots,
     refresh_mart,
 )
 from boxtally.plans.mart.exports import sheet_grid_load
 from boxtally.plans.mart.incremental import mart_incremental_refresh
-from boxtally.plans.mart.sheets import draft_rules_split, pick_multipliers, sheets_from_tables
+from boxtally.plans.mart.sheets import (
+    draft_rules_split,
+    land_sheets,
+    pick_multipliers,
+    sheets_from_tables,
+)
 from boxtally.sources.publication import publication
 from boxtally.sources.tables import MissingColumnsError
 from tests.awkward import awkward_tables
@@ -77,7 +82,8 @@ def test_later_version_of_a_sheet_replaces_the_mart_in_the_catalog(spark, tmp_pa
     data_dir = write_tables(
         tmp_path, chart_snapshots=[snapshot("A")], movie_ratings=[("A", "R", "")]
     )
-    lake, grids = land_inputs(spark, data_dir, out_dir, 2025)
+    lake = land_snapshots(spark, data_dir, out_dir, 2025)
+    grids = land_sheets(spark, data_dir, out_dir)
     refresh_mart(spark, lake, grids, out_dir, view="draft_mart")
     assert rows_of(spark.sql("SELECT rated FROM draft_mart")) == [("R",)]
 

@@ -115,10 +115,12 @@ def test_nearest_source_is_the_smallest_among_equally_near(spark, either_plan):
 
 def test_ridge_solutions_match_the_normal_equations(spark, either_plan):
     random, entries = Random(0), []
-    for system, equations, unknowns in [(1, 25, 4), (2, 3, 5), (3, 1, 2)]:
-        for equation in range(equations):
+    # The first system has two parts that share no unknown.
+    parts = [(1, range(25), range(4)), (1, range(25, 30), range(4, 7))]
+    for system, equations, unknowns in [*parts, (2, range(3), range(5)), (3, range(1), range(2))]:
+        for equation in equations:
             target = 0.0 if system == 3 else random.uniform(-20, 20)
-            for unknown in random.sample(range(unknowns), 2):
+            for unknown in random.sample(unknowns, 2):
                 entries.append((system, equation, unknown, random.uniform(-1, 1), target))
     schema = "system int, equation bigint, unknown bigint, weight double, target double"
     solved = solve_ridge(small_table(spark, entries, schema), ["system"], 0.5, 1e-7)
