@@ -154,11 +154,15 @@ def _block_paths(edges: pa.Table, seeds: pa.Table) -> pa.Table:
     seeded = pc.index_in(seeds["vertex"], vertices).to_numpy()
     label[seeded] = seeds["distance"].to_numpy() * step + sources.searchsorted(seeds["source"])
 
-    improved = label < _UNREACHED
-    while improved.any():
-        before, leaving = label.copy(), improved[tails]
-        np.minimum.at(label, heads[leaving], before[tails[leaving]] + step)
-        improved = label < before
+    # With the arcs sorted by tail, a step touches only those that leave an improved vertex.
+    heads, degree = heads[tails.argsort()], np.bincount(tails)
+    arcs_end, improved = degree.cumsum(), seeded
+    while len(improved):
+        fan = degree[improved]
+        reached = heads[np.repeat(arcs_end[improved] - fan.cumsum(), fan) + np.arange(fan.sum())]
+        before = label[reached]
+        np.minimum.at(label, reached, np.repeat(label[improved], fan) + step)
+        improved = np.unique(reached[label[reached] < before])
     unreached = label == _UNREACHED
     return pa.table(
         {

@@ -8,7 +8,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.operators.shaping import spread
+from boxtally.operators.shaping import spread, with_costly_columns
 from boxtally.workspace import materialize, materialize_measuring
 
 Pairs = list[tuple[int, int]]
@@ -62,7 +62,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
 def within_edits(
     probes: DataFrame, candidates: DataFrame, edits: int, crowded: int = CROWDED_BUCKET
 ) -> DataFrame:
-    """Every `probe` and `candidate` at an edit `distance` up to `edits` (1 or 2), once or more.
+    """Every `probe` and `candidate` at an edit `distance` up to `edits`, which is 1 or 2.
 
     Both inputs are one column of distinct texts. A candidate is filed under each way of hiding
     `edits` of its pieces, and a probe looks up each way in which it could be such a candidate with
@@ -90,18 +90,21 @@ def within_edits(
             F.count("*"),
         )
         uncrowded = filed.join(buckets, "bucket", "left_anti") if any_crowded else filed
-        met.append(uncrowded.join(looked_up, "bucket").select("probe", "candidate"))
+        # The edits must all lie in the hidden parts, which are far quicker to compare.
+        met.append(
+            uncrowded.join(looked_up.withColumnRenamed("rest", "probe_rest"), "bucket")
+            .where(F.levenshtein("rest", "probe_rest", edits) >= 0)
+            .select("probe", "candidate")
+        )
         if not any_crowded:
             break
         probes, candidates = (
             rows.join(buckets, "bucket", "left_semi").distinct() for rows in (looked_up, filed)
         )
 
-    return (
-        reduce(DataFrame.union, met)
-        .withColumn("distance", F.levenshtein("probe", "candidate", edits))
-        .where(F.col("distance") >= 0)
-    )
+    pairs = reduce(DataFrame.union, met).distinct()
+    distance = {"distance": F.levenshtein("probe", "candidate", edits)}
+    return with_costly_columns(pairs, distance).where(F.col("distance") >= 0)
 
 
 def _hide_pieces(rows: DataFrame, text: str, hidden: Pairs, growths: Pairs) -> DataFrame:

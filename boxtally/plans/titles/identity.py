@@ -131,7 +131,6 @@ def continuations(runs: DataFrame) -> DataFrame:
     ratio = model.likelihood_ratio(step, pause, F.col("old.mean_step"))
     handovers = (
         within_edits(forms.select("form"), forms.select("form"), 1)
-        .distinct()
         .join(linkable.alias("old"), F.col("old.form") == F.col("probe"))
         .join(linkable.alias("new"), F.col("new.form") == F.col("candidate"))
         .where(pause.between(1, MAX_PAUSE_DAYS))

@@ -159,7 +159,7 @@ def test_edit_join_misses_no_pair(spark, edits, crowded):
     probes, candidates = random_texts(1, 30), random_texts(2, 120)
     found = within_edits(texts_table(spark, probes), texts_table(spark, candidates), edits, crowded)
     pairs = ((*pair, brute_force.edit_distance(*pair)) for pair in product(probes, candidates))
-    assert set(rows_of(found)) == {pair for pair in pairs if pair[2] <= edits}
+    assert_same_rows(found, [pair for pair in pairs if pair[2] <= edits])
 
 
 def test_one_edit_links_connect_what_all_pairs_would(spark):
