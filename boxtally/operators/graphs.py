@@ -1,6 +1,6 @@
 """Connected components and shortest paths, for graphs with paths of any length.
 
-Edges are cut into blocks of bounded size. A task solves its block completely with array
+Edges are always cut into many blocks of bounded size. A task solves its block completely with array
 operations, and Spark reconciles the vertices that blocks share. The number of passes then depends
 on how often a path crosses between blocks, not on how long it is.
 """
@@ -8,7 +8,8 @@ on how often a path crosses between blocks, not on how long it is.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -18,41 +19,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxtally import limits
-from boxtally.workspace import materialize, materialize_measuring
+from boxtally.workspace import materialize, materialize_measuring, new_folder
 
-# Range partitions are only about equal, so they are aimed below the size of a block.
-_BLOCK_FILL = 0.8
+# After the first pass few edges are left, and a task is started for so many of them.
+_BRIDGES_PER_TASK = 100_000
 
 _UNREACHED = np.iinfo(np.int64).max // 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `vertex` of the text edges `a`, `b`, with one vertex of its `component` as the label.
+    """Each `vertex` of the edges `a`, `b`, with one vertex of its `component` as the label.
 
-    Every pass contracts the components that it finds inside blocks. Vertices get new random
-    priorities each time, so the graph shrinks geometrically whatever its shape.
+    Vertices are texts or numbers, and never null.
     """
-    labels = None
+    stored = materialize(edges.select("a", "b"), "edges")
+    return merge_stars(_contract(stored, limits.shuffle_partitions(edges.sparkSession), 0))
+
+
+def merge_stars(stars: DataFrame) -> DataFrame:
+    """Finish a search for components that tasks began, each giving its every `vertex` a `root`.
+
+    A vertex with several roots is a bridge between them, and the bridges are the next, smaller
+    graph. Vertices get new random priorities on every pass, so that graph shrinks geometrically
+    whatever its shape.
+    """
+    levels = []
     for attempt in count():
-        ranked = edges.select(
-            "a", "b", *(F.xxhash64(end, F.lit(attempt)).alias(f"{end}_priority") for end in "ab")
+        stars = materialize(stars, "stars")
+        first_root = F.min_by("root", F.xxhash64("root", F.lit(attempt))).alias("component")
+        levels.append(materialize(stars.groupBy("vertex").agg(first_root), "components"))
+        crossing = stars.join(levels[-1], "vertex").where("root != component")
+        bridges, left = materialize_measuring(
+            crossing.select("component", "root").distinct().toDF("a", "b"), "bridges", F.count("*")
         )
-        blocks, is_whole = _in_blocks(materialize(ranked, "edges"))
-        roots = (
-            blocks.groupBy("block")
-            .applyInArrow(_block_components, "vertex string, root string, priority bigint")
-            .groupBy("vertex")
-            .agg(F.min_by("root", "priority").alias("root"))
-        )
-        roots = materialize(roots, "roots")
-        if labels is None:
-            labels = roots.toDF("member", "component")
-        else:
-            labels = materialize(_renamed(labels, "component", roots), "components")
-        if is_whole:
-            return labels.select(F.col("member").alias("vertex"), "component")
-        contracted = _renamed(_renamed(blocks, "a", roots), "b", roots)
-        edges = contracted.where(F.col("a") != F.col("b")).select("a", "b").distinct()
+        if not left:
+            return reduce(_relabelled, reversed(levels))
+        stars = _contract(bridges, math.ceil(left / _BRIDGES_PER_TASK), attempt + 1)
+
+
+def smallest_connected(vertices: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """For each vertex of a graph that one task holds, the smallest vertex connected with it."""
+    root = np.arange(vertices)
+    while (root[tails] != root[heads]).any():
+        ends = root[tails], root[heads]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame, locality: Sequence[str]) -> DataFrame:
@@ -61,58 +74,77 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, locality: Sequence[str
     `edges` is a stored table. `sources` maps some vertices to a bigint `source`, the smallest of
     which wins a tie. Both results are null where no source can be reached. Edges that are close in
     the columns `locality` share a block; that affects only the number of passes.
+
+    A pass visits only the blocks that the frontier touches, and stores only the new frontier: the
+    vertices shared by several blocks whose label has just improved. A last pass labels the rest.
     """
-    blocks, is_whole = _in_blocks(edges.select("a", "b", *locality), locality)
-    label = F.when(F.col("distance").isNotNull(), F.struct("distance", "source"))
-    ends = blocks.select("block", F.explode(F.array("a", "b")).alias("vertex")).distinct()
-    seeds = ends.join(sources, "vertex").withColumn("distance", F.lit(0).cast("bigint"))
-    known = materialize(_spread_in_blocks(blocks, seeds), "paths")
-
-    while True:
-        best = known.groupBy("vertex").agg(F.min(label).alias("best"))
-        if is_whole:
-            break
-        behind = known.join(best, "vertex").where(~label.eqNullSafe(F.col("best")))
-        seeds, improvements = materialize_measuring(
-            behind.select("block", "vertex", "best.*"), "seeds", F.count("*")
-        )
-        if not improvements:
-            break
-        active = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
-        merged = known.unionByName(_spread_in_blocks(active, seeds)).groupBy("block", "vertex")
-        known = materialize(
-            merged.agg(F.min(label).alias("best")).select("block", "vertex", "best.*"), "paths"
+    spark, blocks = edges.sparkSession, in_blocks(edges, locality)
+    ends = blocks.select("block", F.explode(F.array("a", "b")).alias("vertex"))
+    gates = materialize(
+        ends.groupBy("vertex")
+        .agg(F.collect_set("block").alias("blocks"))
+        .join(sources.groupBy("vertex").agg(F.min("source").alias("source")), "vertex", "left")
+        .where("size(blocks) > 1 or source is not null"),
+        "gates",
+    )
+
+    def spread(labels: DataFrame, everywhere: bool) -> DataFrame:
+        seeds = labels.join(gates.select("vertex", F.explode("blocks").alias("block")), "vertex")
+        active = blocks if everywhere else blocks.join(seeds.select("block"), "block", "left_semi")
+        return _best(_spread_in_blocks(active, seeds))
+
+    folder = new_folder(spark, "frontiers")
+    frontier = gates.where("source is not null").selectExpr("vertex", "0L as distance", "source")
+    improved = True
+    while improved:
+        frontier.write.parquet(folder, mode="append")
+        known = _best(spark.read.schema(frontier.schema).parquet(folder))
+        before = known.select("vertex", F.struct("distance", "source").alias("before"))
+        reached = spread(frontier, False).where("distance is not null").join(gates, "vertex", "semi")
+        better = reached.join(before, "vertex", "left").where(
+            "before is null or struct(distance, source) < before"
         )
-    return best.select("vertex", "best.*")
+        frontier, improved = materialize_measuring(better.drop("before"), "frontier", F.count("*"))
+    return spread(known, True)
 
 
-def _in_blocks(edges: DataFrame, locality: Sequence[str] = ()) -> tuple[DataFrame, bool]:
-    """Give stored edges the number of their `block`, and tell whether there is only one.
+def in_blocks(edges: DataFrame, locality: Sequence[str]) -> DataFrame:
+    """Give stored edges the number of their `block`. Every shuffle partition makes at least one.
 
     A block is a stretch of the sorted edges that one task can hold, so a hub's edges can span many.
     """
-    size, order = limits.task_rows(edges.sparkSession), [*locality, "a", "b"]
-    total = edges.count()
-    if total <= size:
-        return edges.drop(*locality).withColumn("block", F.lit(0).cast("bigint")), True
-    blocks = (
-        edges.repartitionByRange(math.ceil(total / (size * _BLOCK_FILL)), *order)
-        .sortWithinPartitions(*order)
-        .withColumn("block", F.expr(f"monotonically_increasing_id() div {size}"))
+    spark, order = edges.sparkSession, [*locality, "a", "b"]
+    block = F.expr(f"monotonically_increasing_id() div {limits.task_rows(spark)}").alias("block")
+    ordered = edges.repartitionByRange(limits.shuffle_partitions(spark), *order)
+    return materialize(ordered.sortWithinPartitions(*order).select("a", "b", block), "blocks")
+
+
+def _contract(edges: DataFrame, tasks: int, attempt: int) -> DataFrame:
+    """Turn stored edges into stars, block by block."""
+    kind, size = dict(edges.dtypes)["a"], limits.task_rows(edges.sparkSession)
+    return (
+        edges.repartitionByRange(tasks, "a", "b")
+        .sortWithinPartitions("a", "b")
+        .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(attempt)) for end in "ab"})
+        .mapInArrow(partial(_stars, size), f"vertex {kind}, root {kind}")
     )
-    return materialize(blocks.drop(*locality), "blocks"), False
 
 
-def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.withColumnRenamed("vertex", column), column, "left")
-    return joined.withColumn(column, F.coalesce("root", column)).drop("root")
+def _relabelled(coarse: DataFrame, fine: DataFrame) -> DataFrame:
+    joined = fine.join(coarse.toDF("component", "merged"), "component", "left")
+    return joined.select("vertex", F.coalesce("merged", "component").alias("component"))
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    label = F.when(F.col("distance").isNotNull(), F.struct("distance", "source"))
+    return labels.groupBy("vertex").agg(F.min(label).alias("best")).select("vertex", "best.*")
 
 
 def _spread_in_blocks(blocks: DataFrame, seeds: DataFrame) -> DataFrame:
     return (
         blocks.groupBy("block")
         .cogroup(seeds.withColumnRenamed("block", "seeded_block").groupBy("seeded_block"))
-        .applyInArrow(_block_paths, "block bigint, vertex string, distance bigint, source bigint")
+        .applyInArrow(_block_paths, "vertex string, distance bigint, source bigint")
     )
 
 
@@ -123,25 +155,27 @@ def _arcs(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return ends.dictionary, tails, np.roll(tails, len(edges))
 
 
-def _block_components(edges: pa.Table) -> pa.Table:
+def _stars(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, rows = [], 0
+    for piece in (batch[at : at + size] for batch in batches for at in range(0, len(batch), size)):
+        if rows + len(piece) > size:
+            yield _block_stars(pa.Table.from_batches(block))
+            block, rows = [], 0
+        block.append(piece)
+        rows += len(piece)
+    if block:
+        yield _block_stars(pa.Table.from_batches(block))
+
+
+def _block_stars(edges: pa.Table) -> pa.RecordBatch:
     vertices, tails, heads = _arcs(edges)
     priority = np.empty(len(vertices), np.int64)
     priority[tails] = np.concatenate([edges["a_priority"], edges["b_priority"]])
     by_priority = np.argsort(priority)
     place = np.argsort(by_priority)
-    tails, heads = place[tails], place[heads]
-
-    root = np.arange(len(vertices))
-    while (root[tails] != root[heads]).any():
-        np.minimum.at(root, root[tails], root[heads])
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table(
-        {
-            "vertex": vertices.take(by_priority),
-            "root": vertices.take(by_priority[root]),
-            "priority": priority[by_priority[root]],
-        }
+    root = smallest_connected(len(vertices), place[tails[: len(edges)]], place[heads[: len(edges)]])
+    return pa.record_batch(
+        {"vertex": vertices.take(by_priority), "root": vertices.take(by_priority[root])}
     )
 
 
@@ -166,7 +200,6 @@ def _block_paths(edges: pa.Table, seeds: pa.Table) -> pa.Table:
     unreached = label == _UNREACHED
     return pa.table(
         {
-            "block": pa.repeat(edges["block"][0], len(vertices)),
             "vertex": vertices,
             "distance": pa.array(label // step, mask=unreached),
             "source": pa.array(sources[label % step], mask=unreached),
