@@ -1,0 +1,58 @@
+"""Pairing every document with the next one by id, without sorting the table in one task."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from boxtally import limits
+
+_LAST_ID = 2**63 - 1
+# Ranges differ in size and are dealt out by hash, so each task gets several.
+_RANGES_PER_TASK = 16
+
+
+def with_next_document(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`doc_id`, `columns`, and as `next_<column>` the values of the next row by ascending id.
+
+    The first row follows the last, and a single row follows itself. Null ids come last, and rows
+    with the same id are ordered by `columns`.
+
+    The ids are cut into ranges, and the row that opens a range is also sent to the range before.
+    So the table is shuffled once, where a self-join would move it twice.
+    """
+    rows = docs.select("doc_id", *columns).withColumn("id", F.coalesce("doc_id", F.lit(_LAST_ID)))
+    openers = _range_openers(rows.select("id"))
+    bounds = F.from_json(F.lit(json.dumps(openers)), "array<bigint>")
+    opens_range = F.get(bounds, F.col("range")) == F.col("id")
+    roles = F.when(opens_range, F.lit([False, True])).otherwise(F.lit([False]))
+    dealt = (
+        rows.withColumn("range", _last_at_most(bounds, len(openers), F.col("id")))
+        .withColumn("is_guest", F.explode(roles))
+        .withColumn("range", F.pmod(F.col("range") - F.col("is_guest").cast("int"), len(openers)))
+    )
+    in_order = Window.partitionBy("range").orderBy("is_guest", "id", *columns)
+    following = {f"next_{column}": F.lead(column).over(in_order) for column in columns}
+    return dealt.withColumns(following).where("not is_guest").select("doc_id", *columns, *following)
+
+
+def _range_openers(ids: DataFrame) -> list[int]:
+    """The smallest id and a sample of others, whose size is bounded by the number of tasks."""
+    ranges = _RANGES_PER_TASK * limits.shuffle_partitions(ids.sparkSession)
+    total, smallest = ids.agg(F.count("*"), F.coalesce(F.min("id"), F.lit(0))).first()
+    picked = ids.where(F.pmod(F.xxhash64("id"), F.lit(max(total, 1))) < ranges).distinct()
+    sampled = picked.orderBy(F.hash("id")).limit(2 * ranges).collect()
+    return sorted({smallest, *(row.id for row in sampled)})
+
+
+def _last_at_most(ordered: Column, length: int, value: Column) -> Column:
+    """Binary search for the last place in `ordered` whose element is at most `value`."""
+    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at),
+    )
