@@ -31,6 +31,7 @@ _PARTS = set(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table "
     "tbody tfoot th thead tr ul".split()
 )
+_WRAPPERS = {"div", "form", "section"}
 # Words in a tag, class, id or role that announce the article.
 _ARTICLE_NAME = re.compile("(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])")
 _NUMBER = re.compile(r"[0-9]+")
@@ -86,21 +87,26 @@ def _winning_paths(votes: DataFrame, min_share: float, min_votes: int) -> DataFr
     return materialize(winners, "winning-paths")
 
 
+def _penalty(element: Element, inherited: float) -> float:
+    """What scales a score in furniture. A form, a misnamed or an unclosed tag may wrap an article."""
+    if element.is_furniture:
+        return min(inherited, _FURNITURE_PENALTY if element.tag in _WRAPPERS else 0)
+    return max(inherited, _FURNITURE_PENALTY) if element.tag in ("article", "main") else inherited
+
+
 class _Page:
     """A page's containers, each with a score and the hash of its generalised path."""
 
     def __init__(self, html: str) -> None:
         self.elements, self.blocks = read_page(html)
         prose = self._prose_below()
-        self.paths, self.scores, in_furniture = {None: 0}, {}, set()
+        self.paths, self.scores, penalties = {None: 0}, {}, {None: 1.0}
         for element in self.elements:
             names = sorted(_NUMBER.sub("", element.names).split()) if element.names else ()
             step = ".".join([f"/{element.tag}", *names])
             self.paths[element] = zlib.crc32(step.encode(), self.paths[element.parent])
-            if element.is_furniture or element.parent in in_furniture:
-                in_furniture.add(element)
+            penalties[element] = factor = _penalty(element, penalties[element.parent])
             if element.tag not in _PARTS:
-                factor = _FURNITURE_PENALTY if element in in_furniture else 1
                 if _ARTICLE_NAME.search(step):
                     factor *= _ARTICLE_BONUS if element.tag == "article" else _NAMED_BONUS
                 self.scores[element] = prose[element] * factor
