@@ -18,7 +18,7 @@ from boxtally.plans.charts.gross import (
     readable_lines,
 )
 from boxtally.registry import job
-from boxtally.workspace import materialize_measuring
+from boxtally.workspace import materialize, materialize_measuring
 
 WEEK = 7
 
@@ -99,9 +99,9 @@ def daily_chart_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Equal grosses share a rank. A title that missed the previous scrape has no previous rank.
     """
-    snapshots = read_snapshots(spark, data_dir)
+    charts = materialize(daily_gross(read_snapshots(spark, data_dir)), "charts")
     in_order = Window.partitionBy("release_year").orderBy("scraped_date")
-    scrapes = readable_lines(snapshots).groupBy(*SCRAPE).count()
+    scrapes = charts.groupBy(*SCRAPE).count()
     is_long = F.col("count") > limits.hot_group_rows(spark)
     calendar, any_long = materialize_measuring(
         scrapes.withColumn("previous", F.lag("scraped_date").over(in_order)),
@@ -109,9 +109,9 @@ def daily_chart_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.bool_or(is_long),
     )
     ranked = hot_groups_apart(
-        daily_gross(snapshots),
+        charts,
         calendar.where(is_long).select(*SCRAPE) if any_long else None,
-        lambda charts, sliced: with_rank(charts, SCRAPE, "title", "gross", "chart_rank", sliced),
+        lambda rows, sliced: with_rank(rows, SCRAPE, "title", "gross", "chart_rank", sliced),
     )
     run = ranked.withColumns(
         {

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from boxtally.definitions import definition
+from boxtally.registry import all_jobs
 from boxtally.sources.tables import COLUMN_TYPES, table_path
 
 
@@ -31,6 +33,16 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def results_of(spark: SparkSession, jobs: Iterable[str], data_dir: str) -> dict[str, Future]:
+    """The rows of each named job. They run side by side, as one small job leaves cores idle."""
+    known = all_jobs()
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda job: rows_of(job(spark, data_dir)), known[name])
+            for name in jobs
+        }
+
+
 def assert_same_rows(
     actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
 ) -> None:
