@@ -46,3 +46,8 @@ def bare_form(title: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, so that look-alike letters of other scripts stay different."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -31,6 +31,6 @@ def left_join(rows: DataFrame, other: DataFrame, key: str, other_is_hot: bool) -
     """A left join. If `other` has a hot key, matches and rows without one are found separately."""
     if not other_is_hot:
         return splittable_join(rows, other, [key], "left")
-    rows = materialize(rows, "joining")
+    rows = rows if rows.isStreaming else materialize(rows, "joining")
     alone = splittable_join(rows, other.select(key).distinct(), [key], "anti")
     return splittable_join(rows, other, [key]).unionByName(alone, allowMissingColumns=True)

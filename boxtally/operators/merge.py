@@ -1,54 +1,73 @@
-"""Merging deliveries into a saved table."""
+"""Merging deliveries into a plain partitioned Parquet table, which has one writer at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxtally.functions.casts import midnight
-from boxtally.sources.parquet import clustered
-from boxtally.sources.versioned import VersionedTable
+from boxtally.sources import files, parquet
 from boxtally.workspace import materialize
 
+IDS_PER_RANGE = "spark.boxtally.idsPerRange"
+MAX_RANGES = 1 << 16
+
+# Names that begin with an underscore are hidden from readers of the table.
+_STAGED, _STATE = "_staged", "_merge_state"
+
+
+def id_range(spark: SparkSession, root: str, column: str) -> Column:
+    """The partition of the table at `root` for an id: neighbouring ids share one.
+
+    The setting `IDS_PER_RANGE` counts when the table is begun, and is kept with it. Ranges wrap
+    around, so any ids make a bounded number of folders.
+    """
+    setting = spark.conf.get(IDS_PER_RANGE, "1024")
+    width = files.pinned_text(spark, f"{root}/_ids_per_range", setting)
+    return F.pmod(F.expr(f"{column} div {int(width)}"), F.lit(MAX_RANGES)).cast("int")
+
 
 def merge_into(
-    table: VersionedTable,
-    delivery: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    **notes: Any,
-) -> None:
-    """Insert the new keys of `delivery` and update the known ones, in one commit.
+    root: str, delivery: DataFrame, partition: str, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Insert the new keys of `delivery`, update the known ones, and scan the touched partitions.
 
     `combine` folds delivered rows, and likewise the table's own, to one table row per key. If that
-    fold ignores order and repeats, so does the table. Only partitions that gain or hold a
-    delivered key are rewritten.
+    fold ignores order and repeats, so does the table. `partition` must follow from the key, so
+    that no row ever moves and only the delivered partitions are read and rewritten.
+
+    A merge reads the rows that it replaces, so the result is staged first. If the job stops while
+    the partitions are swapped, the next merge begins by swapping them in again.
     """
-    if not table.exists():
-        table.replace(clustered(combine(delivery), table.partition_by), **notes)
-        return
-    delivered = materialize(combine(delivery), "delivery")
-    affected = delivered.select(*table.partition_by)
-    if not set(table.partition_by) <= set(keys):
-        # A correction may move a key to another partition, so the one it leaves is rewritten too.
-        known = table.read().join(delivered, list(keys), "left_semi")
-        affected = affected.union(known.select(*table.partition_by))
-    touched = table.partitions_of(affected)
-    merged = combine(table.read(touched).unionByName(delivered))
-    table.replace_partitions(clustered(merged, table.partition_by), touched, **notes)
-
-
-def not_yet_stored(table: VersionedTable, delivery: DataFrame) -> DataFrame:
-    """The distinct rows of `delivery` that the table lacks. Only their partitions are read."""
-    if not table.exists():
-        return delivery.distinct()
-    stored = table.read(table.partitions_of(delivery)).select(*delivery.columns)
+    spark, delivered = delivery.sparkSession, materialize(combine(delivery), "delivery")
+    if files.read_text(spark, f"{root}/{_STATE}") == "staged":
+        _swap_in_staged(spark, root, delivered.schema, partition)
+    touched = _folders_of(delivered, partition)
+    stored = parquet.read_partitions(spark, root, delivered.schema, touched)
+    if stored.isEmpty():
+        parquet.replace_partitions(delivered, root, [partition])
+    else:
+        parquet.write_table(combine(stored.unionByName(delivered)), root, _STAGED)
+        files.write_text(spark, f"{root}/{_STATE}", "staged")
+        _swap_in_staged(spark, root, delivered.schema, partition)
+    return parquet.read_partitions(spark, root, delivered.schema, touched)
+
+
+def append_new_rows(root: str, delivery: DataFrame, partition: str) -> DataFrame:
+    """Append the distinct rows of `delivery` that the table lacks, and scan their partitions.
+
+    No other partition is read. Repeating the call completes an append that was stopped midway.
+    """
+    spark, touched = delivery.sparkSession, _folders_of(delivery, partition)
+    stored = parquet.read_partitions(spark, root, delivery.schema, touched)
     # Copies are folded before the anti join, where they would all meet in one task.
-    return delivery.distinct().subtract(stored)
+    unseen = delivery.distinct().subtract(stored)
+    parquet.clustered(unseen, [partition]).write.parquet(root, "append", partition)
+    return parquet.read_partitions(spark, root, delivery.schema, touched)
 
 
 def arrived_between(column: str, start: date | None, end: date | None) -> Column:
@@ -65,3 +84,15 @@ def deliveries(rows: DataFrame, column: str, cutoffs: Sequence[date]) -> Iterato
     """Cut a table's history at `cutoffs` of its arrival time, giving one more part than cutoffs."""
     for start, end in zip([None, *cutoffs], [*cutoffs, None], strict=True):
         yield rows.where(arrived_between(column, start, end))
+
+
+def _folders_of(rows: DataFrame, partition: str) -> Collection[str]:
+    found = parquet.partition_counts(rows, [partition])
+    return {parquet.partition_folder([partition], values) for values in found}
+
+
+def _swap_in_staged(spark: SparkSession, root: str, schema: StructType, partition: str) -> None:
+    staged = spark.read.schema(schema).parquet(f"{root}/{_STAGED}/*.parquet")
+    parquet.replace_partitions(staged, root, [partition])
+    files.write_text(spark, f"{root}/{_STATE}", "merged")
+    parquet.write_table(staged.limit(0), root, _STAGED, partition)

@@ -5,34 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.functions.seasons import first_year
 from boxtally.operators.changes import changes_between_versions
-from boxtally.operators.merge import deliveries, merge_into
+from boxtally.operators.merge import deliveries, id_range, merge_into
 from boxtally.plans.basketball.logs import MAIN_COUNTS, PLAYER_LINE
 from boxtally.registry import job
+from boxtally.sources.parquet import read_partitioned
 from boxtally.sources.tables import read_table
-from boxtally.sources.versioned import VersionedTable
 from boxtally.workspace import output_folder
 
 DELIVERY_CUTOFFS = (date(2025, 4, 1),)
 LINE_DETAILS = ["player_name", "team_id", "season_year", "season_type", "game_date", "mins"]
 
 
-def season_partition() -> Column:
-    """The partition of a stored line. A fetch covers few seasons, and the others stay as stored."""
-    return F.zeroifnull(first_year(F.col("season_year"))).alias("season")
+def merge_player_lines(root: str, delivery: DataFrame) -> DataFrame:
+    """Merge fetched player lines, in any order and any number of times, and scan the table.
 
-
-def merge_player_lines(lines: VersionedTable, delivery: DataFrame) -> None:
-    """Merge fetched player lines into `lines`, in any order and any number of times.
+    It is partitioned by ranges of games, and a delivery rewrites only the ranges that it has.
 
     A line remembers the times of its `fetches`, so that a repeated delivery does not count twice.
     However many copies arrive, that is one timestamp for each time its season was fetched.
     """
-    values = [*LINE_DETAILS, *MAIN_COUNTS, "fetched_at", "season"]
+    values = [*LINE_DETAILS, *MAIN_COUNTS, "fetched_at", "game_range"]
 
     def combine(rows: DataFrame) -> DataFrame:
         return (
@@ -44,17 +40,19 @@ def merge_player_lines(lines: VersionedTable, delivery: DataFrame) -> None:
             .select(*PLAYER_LINE, "newest.*", "fetches")
         )
 
-    delivered = delivery.select("*", season_partition(), F.array("fetched_at").alias("fetches"))
-    merge_into(lines, delivered, PLAYER_LINE, combine)
+    spark = delivery.sparkSession
+    added = {"game_range": id_range(spark, root, "game_id"), "fetches": F.array("fetched_at")}
+    merged = merge_into(root, delivery.withColumns(added), "game_range", combine)
+    return read_partitioned(spark, root, merged.schema)
 
 
-def current_lines(lines: VersionedTable) -> DataFrame:
+def current_lines(lines: DataFrame) -> DataFrame:
     """The merged lines, each with the time of its first fetch and its number of fetches."""
     history = {
         "first_fetched_at": F.array_min("fetches"),
         "fetch_count": F.size("fetches").cast("bigint"),
     }
-    return lines.read().withColumns(history).drop("season", "fetches")
+    return lines.withColumns(history).drop("game_range", "fetches")
 
 
 @job
@@ -69,11 +67,9 @@ def player_logs_upsert(
     Unlike the lake, which holds only a season's last fetch, this keeps a line that later fetches
     lack.
     """
-    lines = VersionedTable(spark, f"{output_folder(spark, out_dir)}/player_lines", ["season"])
-    fetched = read_table(spark, data_dir, "player_game_logs")
-    for delivery in deliveries(fetched, "fetched_at", cutoffs):
-        merge_player_lines(lines, delivery)
-    return current_lines(lines)
+    root = f"{output_folder(spark, out_dir)}/player_lines"
+    parts = deliveries(read_table(spark, data_dir, "player_game_logs"), "fetched_at", cutoffs)
+    return current_lines([merge_player_lines(root, delivery) for delivery in parts][-1])
 
 
 @job

@@ -20,8 +20,7 @@ from boxtally.plans.charts.gross import (
     readable_lines,
 )
 from boxtally.registry import job
-from boxtally.sources.parquet import save_table
-from boxtally.sources.versioned import VersionedTable
+from boxtally.sources.parquet import read_partitioned, save_table
 from boxtally.workspace import output_folder
 
 DELIVERY_CUTOFFS = (date(2025, 2, 1), date(2025, 4, 1))
@@ -85,8 +84,8 @@ def chart_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_latest_gross(table: VersionedTable, snapshots: DataFrame) -> None:
-    """Merge a delivery of snapshots into the table of each title's current gross."""
+def merge_latest_gross(root: str, snapshots: DataFrame) -> DataFrame:
+    """Merge a delivery of snapshots into the table of each title's current gross, and scan it."""
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*TITLE).agg(
@@ -97,7 +96,8 @@ def merge_latest_gross(table: VersionedTable, snapshots: DataFrame) -> None:
 
     day = F.col("scraped_date")
     delivery = readable_lines(snapshots).withColumns({"first_date": day, "last_date": day})
-    merge_into(table, delivery, TITLE, combine)
+    merged = merge_into(root, delivery, "release_year", combine)
+    return read_partitioned(snapshots.sparkSession, root, merged.schema)
 
 
 @job
@@ -111,7 +111,6 @@ def title_latest_upsert(
 
     The figure of the latest scrape wins even if it is lower, and whenever it arrives.
     """
-    table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/latest_gross", ["release_year"])
-    for delivery in deliveries(read_snapshots(spark, data_dir), "landed_at", cutoffs):
-        merge_latest_gross(table, delivery)
-    return table.read()
+    root = f"{output_folder(spark, out_dir)}/latest_gross"
+    parts = deliveries(read_snapshots(spark, data_dir), "landed_at", cutoffs)
+    return [merge_latest_gross(root, delivery) for delivery in parts][-1]

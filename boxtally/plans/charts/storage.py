@@ -21,6 +21,7 @@ from boxtally.sources.snapshots import (
 from boxtally.workspace import output_folder
 
 MONTH = ["release_year", "scrape_month"]
+MONTHLY_LAKE = "snapshots_by_month"
 
 
 def with_provenance(scanned: DataFrame) -> DataFrame:
@@ -67,10 +68,11 @@ def check_snapshot_folders(
 
 
 @job
-def compact_by_month(spark: SparkSession, lake: str, monthly_lake: str) -> DataFrame:
+def compact_by_month(spark: SparkSession, lake: str, out_dir: str) -> DataFrame:
     """Copy the daily folders into monthly ones, check the counts and return a scan of the copy.
 
-    The daily lake is only read, so a stop at any point loses nothing.
+    The copy is `snapshots_by_month` under `out_dir`, and is replaced wholly. The daily lake is only
+    read, so a stop at any point loses nothing.
     """
     rows = (
         read_snapshot_lake(spark, lake)
@@ -78,8 +80,9 @@ def compact_by_month(spark: SparkSession, lake: str, monthly_lake: str) -> DataF
         .withColumn("scrape_month", F.trunc("scraped_date", "month"))
     )
     months = parquet.partition_extents(rows, MONTH)
-    parquet.replace_partitions_checked(rows, monthly_lake, MONTH, months)
-    return parquet.read_partitioned(spark, monthly_lake, rows.schema)
+    parquet.write_table(parquet.clustered(rows, MONTH, months), out_dir, MONTHLY_LAKE, MONTH)
+    parquet.check_row_counts(rows, f"{out_dir}/{MONTHLY_LAKE}", MONTH, months)
+    return parquet.read_partitioned(spark, f"{out_dir}/{MONTHLY_LAKE}", rows.schema)
 
 
 def monthly_folder_report(monthly: DataFrame) -> DataFrame:
@@ -104,9 +107,8 @@ def monthly_folder_report(monthly: DataFrame) -> DataFrame:
 @job
 def snapshot_lake_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the snapshots in the lake and scan it, giving each row its folder and its keys."""
-    lake = f"{output_folder(spark, out_dir)}/snapshots"
-    write_snapshot_lake(read_snapshots(spark, data_dir), lake)
-    return with_provenance(read_snapshot_lake(spark, lake))
+    lake = write_snapshot_lake(read_snapshots(spark, data_dir), output_folder(spark, out_dir))
+    return with_provenance(read_snapshot_lake(spark, lake, check_files=False))
 
 
 @job
@@ -117,6 +119,6 @@ def snapshot_lake_compaction(
 
     Small files cost more to open than to read. Every row is kept, with its day as a column.
     """
-    lake = f"{output_folder(spark, out_dir)}/snapshots"
-    write_snapshot_lake(read_snapshots(spark, data_dir), lake)
-    return monthly_folder_report(compact_by_month(spark, lake, f"{lake}_by_month"))
+    out_dir = output_folder(spark, out_dir)
+    lake = write_snapshot_lake(read_snapshots(spark, data_dir), out_dir)
+    return monthly_folder_report(compact_by_month(spark, lake, out_dir))

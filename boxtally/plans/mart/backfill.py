@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from boxtally.plans.mart import build
 from boxtally.plans.mart.sheets import Sheets, sheets_from_tables
 from boxtally.registry import job
-from boxtally.sources.parquet import partition_counts
+from boxtally.session import run_together
+from boxtally.sources.parquet import partition_counts, read_partitioned, write_table
 from boxtally.sources.tables import read_table
-from boxtally.sources.versioned import VersionedTable
 from boxtally.workspace import output_folder
 
 
 def build_years(snapshots: DataFrame, sheets: Sheets, years: Sequence[int]) -> DataFrame:
-    """The marts of `years` in one pass, with 64-bit amounts. The same sheets apply to each."""
+    """The marts of `years`, with 64-bit amounts. The same sheets apply to each."""
     years = sorted(set(years))
     scraped = build.scraped_figures(snapshots.where(F.col("release_year").isin(years)), "bigint")
     manual = build.manual_figures(sheets.manual_adds, "bigint")
@@ -42,9 +43,12 @@ def mart_all_years(
     snapshots = read_table(spark, data_dir, "chart_snapshots")
     if years is None:
         years = [year for (year,) in partition_counts(snapshots, ["release_year"])]
-    marts = VersionedTable(spark, f"{output_folder(spark, out_dir)}/yearly_marts", ["draft_year"])
-    marts.replace_partitions(
-        build_years(snapshots, sheets_from_tables(spark, data_dir), years),
-        {f"draft_year={year}" for year in years},
-    )
-    return marts.read()
+    root = f"{output_folder(spark, out_dir)}/yearly_marts"
+    marts = build_years(snapshots, sheets_from_tables(spark, data_dir), years)
+
+    def replace(year: int) -> None:
+        own = marts.where(F.col("draft_year") == year).drop("draft_year")
+        write_table(own, root, f"draft_year={year}")
+
+    run_together(spark, (partial(replace, year) for year in set(years)))
+    return read_partitioned(spark, root, marts.schema)

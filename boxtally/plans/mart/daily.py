@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -11,18 +12,20 @@ from pyspark.sql import functions as F
 
 from boxtally.plans.mart import build
 from boxtally.plans.mart.build import DRAFT_YEAR
-from boxtally.plans.mart.sheets import land_sheets, sheets_from_grids
+from boxtally.plans.mart.sheets import WORKSHEETS, land_sheets, sheets_from_grids
 from boxtally.registry import job
 from boxtally.session import run_together
-from boxtally.sources.parquet import save_table
-from boxtally.sources.publication import publication, publish
+from boxtally.sources import files
+from boxtally.sources.parquet import save_named_table, save_table
+from boxtally.sources.publication import publication_address, publish, read_publication
 from boxtally.sources.snapshots import read_snapshot_lake, write_snapshot_lake
-from boxtally.sources.tables import read_checked_table, read_table
-from boxtally.sources.versioned import VersionedTable
-from boxtally.workspace import output_folder
+from boxtally.sources.tables import check_table, read_table
+from boxtally.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
+MART_TABLE = "box_office_mart"
+
 # The CSV exports of the sheets, as (worksheet name, path).
 Grids = Sequence[tuple[str, str]]
 
@@ -34,17 +37,15 @@ def refresh_mart(
     grids: Grids,
     out_dir: str,
     year: int = DRAFT_YEAR,
-    view: str | None = None,
+    table: str = MART_TABLE,
 ) -> DataFrame:
     """Replace the saved mart from a snapshot lake and the four sheets, and return its rows.
 
-    Every input is checked for its columns before the mart is written. With `view`, SQL users find
-    the new mart under that name in the catalog.
+    Every input is checked for its columns before the mart is written. SQL users find the mart in
+    the session's catalog as `table`.
     """
-    mart = _replace_mart(spark, lambda: lake, lambda: grids, out_dir, year)
-    if view:
-        mart.register(view)
-    return mart.read()
+    snapshots = partial(read_snapshot_lake, spark, lake, year)
+    return _replace_mart(spark, snapshots, lambda: grids, out_dir, year, table)
 
 
 @job
@@ -54,18 +55,36 @@ def refresh_and_publish(
     grids: Grids,
     out_dir: str,
     year: int = DRAFT_YEAR,
-    view: str | None = None,
+    table: str = MART_TABLE,
 ) -> DataFrame:
     """Replace the saved mart and then its publication, and return the published rows."""
-    return _publish(refresh_mart(spark, lake, grids, out_dir, year, view), out_dir)
+    return _publish(refresh_mart(spark, lake, grids, out_dir, year, table), out_dir)
+
+
+def check_inputs(spark: SparkSession, data_dir: str) -> None:
+    """Fail if any file of the raw snapshots or sheets lacks a column."""
+    tables = ["chart_snapshots", *(sheet.table for sheet in WORKSHEETS.values())]
+    run_together(spark, (partial(check_table, spark, data_dir, table) for table in tables))
 
 
 def land_snapshots(spark: SparkSession, data_dir: str, out_dir: str, year: int) -> str:
     """Store a year's raw snapshots in the lake under `out_dir`, and return the lake's path."""
-    lake = f"{out_dir}/snapshots"
-    snapshots = read_checked_table(spark, data_dir, "chart_snapshots")
-    write_snapshot_lake(snapshots.where(F.col("release_year") == year), lake)
-    return lake
+    return write_snapshot_lake(read_table(spark, data_dir, "chart_snapshots"), out_dir, year)
+
+
+def land_and_refresh(
+    snapshots: DataFrame, data_dir: str, out_dir: str, year: int, table: str = MART_TABLE
+) -> DataFrame:
+    """Land `snapshots` and the raw sheets of `data_dir`, and replace the mart from those."""
+    spark = snapshots.sparkSession
+    check_inputs(spark, data_dir)
+
+    def landed() -> DataFrame:
+        lake = write_snapshot_lake(snapshots, out_dir, year)
+        return read_snapshot_lake(spark, lake, year, check_files=False)
+
+    grids = partial(land_sheets, spark, data_dir, f"{out_dir}/sheets")
+    return _replace_mart(spark, landed, grids, out_dir, year, table)
 
 
 @job
@@ -75,11 +94,12 @@ def box_office_mart(
     """Build and save the draft mart from the raw tables of snapshots and sheets.
 
     This is `refresh_mart` for inputs that are not yet a lake and CSV grids: it lands them first.
+    Nothing is written unless every input file has its columns.
     """
-    out_dir = output_folder(spark, out_dir)
-    lake = partial(land_snapshots, spark, data_dir, out_dir, year)
-    grids = partial(land_sheets, spark, data_dir, f"{out_dir}/sheets")
-    return _replace_mart(spark, lake, grids, out_dir, year).read()
+    # A one-off run must not take the name from the mart that a scheduled one keeps.
+    table = MART_TABLE if out_dir else f"{MART_TABLE}_{uuid.uuid4().hex}"
+    snapshots = read_table(spark, data_dir, "chart_snapshots")
+    return land_and_refresh(snapshots, data_dir, output_folder(spark, out_dir), year, table)
 
 
 @job
@@ -94,45 +114,81 @@ def box_office_daily_publish(
     return _publish(box_office_mart(spark, data_dir, out_dir, year), out_dir)
 
 
+def publish_with_changes(mart: DataFrame, out_dir: str) -> DataFrame:
+    """Publish a mart, and count per `title` the rows that the sheet's readers gained and lost.
+
+    Whole rows are compared as they are read from the address, repeats included. Titles without a
+    change are left out, and a first publication only adds rows.
+    """
+    spark, root = mart.sparkSession, f"{out_dir}/publication"
+    before = None
+    if files.exists(spark, f"{publication_address(root)}/*.csv"):
+        before = materialize(read_publication(spark, root), "last-publication")
+    after = _publish(mart, out_dir)
+    both = after.withColumn("is_new", F.lit(True))
+    if before is not None:
+        both = both.unionByName(before.withColumn("is_new", F.lit(False)))
+    was, now = F.col("was"), F.col("now")
+    return (
+        both.groupBy(*after.columns)
+        .agg(F.count_if(~F.col("is_new")).alias("was"), F.count_if("is_new").alias("now"))
+        .groupBy("title")
+        .agg(
+            F.sum(was).alias("rows_before"),
+            F.sum(now).alias("rows_after"),
+            F.sum(now - F.least(was, now)).alias("rows_added"),
+            F.sum(was - F.least(was, now)).alias("rows_removed"),
+        )
+        .where("rows_added + rows_removed > 0")
+    )
+
+
+@job
+def republish_with_changes(
+    spark: SparkSession, data_dir: str, out_dir: str, year: int = DRAFT_YEAR
+) -> DataFrame:
+    """Run the daily job, and report per title what the published sheet gained and lost."""
+    return publish_with_changes(box_office_mart(spark, data_dir, out_dir, year), out_dir)
+
+
+def cleaned_snapshots(snapshots: DataFrame) -> DataFrame:
+    year = F.col("release_year").cast("string")
+    return build.scraped_figures(snapshots).withColumn("year_part", year).drop("release_year")
+
+
 @job
 def snapshot_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the snapshots of all years as a typed revenue table.
 
     No row is dropped. As in the mart, an amount that is missing, unreadable or beyond 32 bits is 0.
     """
-    cleaned = (
-        build.scraped_figures(read_table(spark, data_dir, "chart_snapshots"))
-        .withColumn("year_part", F.col("release_year").cast("string"))
-        .drop("release_year")
-    )
+    cleaned = cleaned_snapshots(read_table(spark, data_dir, "chart_snapshots"))
     return save_table(cleaned, output_folder(spark, out_dir), "cleaned_snapshots")
 
 
 def _replace_mart(
     spark: SparkSession,
-    get_lake: Callable[[], str],
+    get_snapshots: Callable[[], DataFrame],
     get_grids: Callable[[], Grids],
     out_dir: str,
     year: int,
-) -> VersionedTable:
+    table: str,
+) -> DataFrame:
     """The two sides are fetched and prepared at once, as neither needs the other until the join."""
 
     def chart_side() -> DataFrame:
-        return build.figures_of_year(read_snapshot_lake(spark, get_lake(), year), year)
+        return build.figures_of_year(get_snapshots(), year)
 
     def sheet_side() -> tuple[DataFrame, build.Terms]:
         sheets = sheets_from_grids(spark, get_grids())
         return build.manual_figures(sheets.manual_adds), build.title_terms(sheets)
 
     scraped, (manual, terms) = run_together(spark, [chart_side, sheet_side])
-    mart = VersionedTable(spark, f"{out_dir}/mart")
-    mart.replace(build.mart_rows(scraped, manual, terms), draft_year=year)
-    return mart
+    return save_named_table(build.mart_rows(scraped, manual, terms), out_dir, "mart", table)
 
 
 def _publish(mart: DataFrame, out_dir: str) -> DataFrame:
     root = f"{out_dir}/publication"
     row_count = publish(mart, root)
-    published = publication(mart.sparkSession, root)
-    log.info("published %d rows to %s", row_count, *published.folders())
-    return published.read()
+    log.info("published %d rows to %s", row_count, publication_address(root))
+    return read_publication(mart.sparkSession, root)

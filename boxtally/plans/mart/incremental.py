@@ -1,61 +1,101 @@
-"""Keeping the saved mart current without rebuilding its history."""
+"""Keeping the saved mart current, for new snapshots and edited sheets, without rebuilding it."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxtally.operators.joins import splittable_join
 from boxtally.operators.merge import arrived_between
 from boxtally.plans.mart import build
 from boxtally.plans.mart.sheets import Sheets, fingerprint, sheets_from_tables
 from boxtally.registry import job
 from boxtally.session import run_together
+from boxtally.sources import files, parquet
 from boxtally.sources.tables import read_table
-from boxtally.sources.versioned import VersionedTable
-from boxtally.workspace import output_folder
+from boxtally.workspace import materialize, output_folder
 
 DELIVERY_CUTOFFS = (date(2025, 4, 1), date(2025, 4, 16))
 
+# The partition of the hand-entered rows. Scraped rows lie in that of their day.
+MANUAL = "manual"
+
 
 class IncrementalMart:
-    """A saved mart that grows by the snapshots it has not seen yet.
+    """A mart under `root` with one partition per `scrape`, and a note of what it rests on.
 
-    Its commits note how far snapshots are `landed_through`, and which `sheets` its rows rest on.
+    The note has the fingerprint of the sheets, and for each scrape how many snapshot rows are taken
+    in. It is written after the rows, and everything can be made again from the inputs, so a stop
+    only ever costs repeated work.
     """
 
-    def __init__(self, table: VersionedTable, sheets: Sheets, year: int) -> None:
-        self.table = table
-        self._year = year
-        self._manual = build.manual_figures(sheets.manual_adds)
+    def __init__(self, root: str, sheets: Sheets, year: int) -> None:
+        self._spark, self._root, self._year = sheets.picks.sparkSession, root, year
+        self._manual = build.manual_figures(sheets.manual_adds).withColumn("scrape", F.lit(MANUAL))
         self._terms, self._sheets = run_together(
-            table.spark, [lambda: build.title_terms(sheets), lambda: fingerprint(sheets)]
+            self._spark, [lambda: build.title_terms(sheets), lambda: fingerprint(sheets)]
         )
 
-    def take_in(self, snapshots: DataFrame) -> None:
-        """Append those of all `snapshots` so far that landed after the ones the mart has.
+    def take_in(self, snapshots: DataFrame, landed_before: date | None = None) -> DataFrame:
+        """Bring the mart up to the sheets and to the `snapshots` so far, and return its rows.
 
-        A late row is simply one more row of its own date, so no stored file is rewritten, and a
-        repeated call adds nothing. Only an edited sheet, which affects old rows too, rebuilds it.
+        Only scrapes that have gained rows are rewritten, whatever time of landing those carry, so
+        a repeated or outdated delivery changes no file.
         """
-        notes = self.table.commit.notes
-        rebuild = notes.get("sheets") != self._sheets
-        fresh = snapshots.where(F.col("release_year") == self._year)
-        if not rebuild and (landed_through := notes["landed_through"]):
-            fresh = fresh.where(F.col("landed_at") > F.to_timestamp_ntz(F.lit(landed_through)))
-        newest, first_scrape = fresh.agg(
-            F.max("landed_at").cast("string"), F.min("scraped_date").cast("string")
-        ).first()
-        # Parquet scans skip row groups by a date, but not by a timestamp without zone.
-        fresh = fresh.where(F.col("scraped_date") >= F.lit(first_scrape).cast("date"))
-        figures = build.figures_of_year(fresh, self._year)
-        if rebuild:
-            rows = build.mart_rows(figures, self._manual, self._terms)
-            self.table.replace(rows, landed_through=newest, sheets=self._sheets)
-        elif newest:
-            self.table.append(build.mart_rows(figures, None, self._terms), landed_through=newest)
+        snapshots = snapshots.where(F.col("release_year") == self._year)
+        note = json.loads(files.read_text(self._spark, f"{self._root}/progress.json") or "{}")
+        is_edited = note.get("sheets", self._sheets) != self._sheets
+        # A patch rebuilds titles from all their snapshots, so then none is held back.
+        if not is_edited:
+            snapshots = snapshots.where(arrived_between("landed_at", None, landed_before))
+        days = parquet.partition_counts(snapshots, ["scraped_date"])
+        offered = {day.isoformat(): rows for (day,), rows in days.items()}
+        taken = note.get("rows_taken", {})
+        grown = {day: rows for day, rows in offered.items() if rows > taken.get(day, 0)}
+        fresh = snapshots.where(F.col("scraped_date").isin([*map(date.fromisoformat, grown)]))
+        rows = self._rows(fresh, with_manual=not note)
+
+        if is_edited:
+            self._note({})
+            self._patch(snapshots)
+        if not note:
+            parquet.write_table(parquet.clustered(rows, ["scrape"]), self._root, "rows", "scrape")
+        elif grown:
+            parquet.replace_partitions(rows, f"{self._root}/rows", ["scrape"])
+        if note.get("sheets") != self._sheets:
+            parquet.write_table(self._terms.rows, self._root, "terms")
+        if note != (updated := {"sheets": self._sheets, "rows_taken": taken | grown}):
+            self._note(updated)
+        return self._stored(rows).drop("scrape")
+
+    def _patch(self, snapshots: DataFrame) -> None:
+        """Rebuild the manual rows, and the titles whose terms differ from the saved ones."""
+        new = self._terms.rows
+        old = self._spark.read.schema(new.schema).parquet(f"{self._root}/terms")
+        edited = old.exceptAll(new).union(new.exceptAll(old)).select("title").distinct()
+        edited = materialize(edited, "edited-titles")
+        as_charted = edited.toDF("release_group")
+        affected = splittable_join(snapshots, as_charted, as_charted.columns, "semi")
+        rebuilt = self._rows(affected, with_manual=True)
+        scraped = self._stored(rebuilt).where(F.col("scrape") != MANUAL)
+        patched = splittable_join(scraped, edited, ["title"], "anti").unionByName(rebuilt)
+        staged = parquet.clustered(materialize(patched, "patched-mart"), ["scrape"])
+        parquet.write_table(staged, self._root, "rows", "scrape")
+
+    def _rows(self, snapshots: DataFrame, with_manual: bool) -> DataFrame:
+        scrape = F.col("loaded_date").cast("date").cast("string")
+        figures = build.figures_of_year(snapshots, self._year).withColumn("scrape", scrape)
+        return build.mart_rows(figures, self._manual if with_manual else None, self._terms)
+
+    def _stored(self, like: DataFrame) -> DataFrame:
+        return parquet.read_partitioned(self._spark, f"{self._root}/rows", like.schema)
+
+    def _note(self, progress: dict) -> None:
+        files.write_text(self._spark, f"{self._root}/progress.json", json.dumps(progress))
 
 
 @job
@@ -68,11 +108,12 @@ def mart_incremental_refresh(
 ) -> DataFrame:
     """Bring the saved mart up to date, in one delivery per cutoff and one for the rest.
 
-    Cutoffs replay history by the time that snapshots landed. A scheduled run needs none.
+    Cutoffs replay history by the time that snapshots landed. A scheduled run needs none. If the
+    sheets were edited, the titles that the edits affect are patched.
     """
-    table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/incremental_mart_{year}")
-    mart = IncrementalMart(table, sheets_from_tables(spark, data_dir), year)
+    root = f"{output_folder(spark, out_dir)}/incremental_mart_{year}"
+    mart = IncrementalMart(root, sheets_from_tables(spark, data_dir), year)
     snapshots = read_table(spark, data_dir, "chart_snapshots")
-    for cutoff in [*cutoffs, None]:
-        mart.take_in(snapshots.where(arrived_between("landed_at", None, cutoff)))
-    return table.read()
+    for cutoff in cutoffs:
+        mart.take_in(snapshots, cutoff)
+    return mart.take_in(snapshots)

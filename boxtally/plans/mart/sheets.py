@@ -17,7 +17,7 @@ from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.sources.grids import read_grid, write_grid
 from boxtally.sources.parquet import save_table
-from boxtally.sources.tables import COLUMN_TYPES, read_checked_table, read_table
+from boxtally.sources.tables import COLUMN_TYPES, read_table
 from boxtally.workspace import output_folder
 
 
@@ -82,7 +82,7 @@ def land_sheets(spark: SparkSession, data_dir: str, out_dir: str) -> list[tuple[
 
     def land(name: str) -> tuple[str, str]:
         sheet = WORKSHEETS[name]
-        rows = read_checked_table(spark, data_dir, sheet.table).toDF(*sheet.headers)
+        rows = read_table(spark, data_dir, sheet.table).toDF(*sheet.headers)
         return name, write_grid(rows, out_dir, sheet.table)
 
     return run_together(spark, (partial(land, name) for name in WORKSHEETS))

@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boxtally.functions.text import quoted
 from boxtally.sources.footers import read_footers
 
+# Whole numbers that a double would round. Beside a double they are read as text.
+WIDE_WHOLE = T.DecimalType(38, 0)
+
 # Pairs of types of which the second holds the values of both.
 _WIDENINGS = (
     (T.IntegerType(), T.LongType()),
     (T.IntegerType(), T.DoubleType()),
     (T.LongType(), T.DoubleType()),
+    (T.LongType(), WIDE_WHOLE),
     (T.DateType(), T.TimestampNTZType()),
 )
 
@@ -48,7 +53,8 @@ def wider_type(one: T.DataType, other: T.DataType) -> T.DataType:
         fields = {field.name: field.dataType for field in one}
         for field in other:
             fields[field.name] = wider_type(fields.get(field.name, field.dataType), field.dataType)
-        return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+        if len(set(map(str.lower, fields))) == len(fields):
+            return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
     for narrow, wide in _WIDENINGS:
         if {one, other} == {narrow, wide}:
             return wide
@@ -75,7 +81,7 @@ def union_widened(tables: Sequence[DataFrame]) -> DataFrame:
 def _converted(name: str, stored: T.DataType | None, wanted: T.DataType) -> Column:
     if stored is None:
         return F.lit(None)
-    value = F.col(f"`{name.replace('`', '``')}`")
+    value = quoted(name)
     if not isinstance(stored, (T.ArrayType, T.StructType)):
         return value.cast(wanted)
     text = F.to_json(value)

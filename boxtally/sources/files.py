@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -28,14 +26,16 @@ def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return ["/".join(path.split("/")[-depth:]) for path in paths]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The matching path that sorts last, if there is one."""
-    found = _glob(spark, pattern)
-    return found[-1].getPath().toString() if found else None
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.isFile(hadoop_path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file. An absent one is empty, like one whose writer was stopped."""
     filesystem, hadoop_path = locate(spark, path)
+    if not filesystem.exists(hadoop_path):
+        return ""
     stream = filesystem.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -43,18 +43,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is an error."""
-    folder, _, _ = path.rpartition("/")
-    filesystem, target = locate(spark, path)
-    _, draft = locate(spark, f"{folder}/.{uuid.uuid4().hex}")
-    stream = filesystem.create(draft, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    filesystem, hadoop_path = locate(spark, path)
+    stream = filesystem.create(hadoop_path)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    if filesystem.exists(target) or not filesystem.rename(draft, target):
-        raise FileExistsError(f"{path} was created by another writer")
+
+
+def pinned_text(spark: SparkSession, path: str, text: str) -> str:
+    """The content of a small file, which becomes `text` if there is none yet."""
+    if not (pinned := read_text(spark, path)):
+        write_text(spark, path, text)
+    return pinned or text
 
 
 def _glob(spark: SparkSession, pattern: str):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxtally import limits
+from boxtally.functions.text import quoted
 from boxtally.sources import files
 from boxtally.sources.literals import small_table
 
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 # Files of this many rows are large enough not to be worth a shuffle.
 FILE_ROWS = 1_000_000
 
+# How Spark names the folder of a null key.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Extent(NamedTuple):
     """The rows of a partition, and the number of input splits that they lie in."""
@@ -35,18 +39,31 @@ class RowCountError(RuntimeError):
     """Storage does not hold the rows that were delivered to it."""
 
 
+def write_table(
+    rows: DataFrame, out_dir: str, name: str, partition_by: str | list[str] | None = None
+) -> None:
+    """Replace the table `name` under `out_dir`.
+
+    For tables that a rerun rebuilds: a stop midway leaves the table empty until then.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(f"{out_dir}/{name}", partitionBy=partition_by)
+
+
 def save_table(
     rows: DataFrame, out_dir: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
-    """Replace the table `name` under `out_dir`, and return a scan of it.
+    """`write_table`, and return a scan of it."""
+    write_table(rows, out_dir, name, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/{name}")
 
-    For tables that a rerun rebuilds. Use a `VersionedTable` where readers must never find the
-    table half written.
-    """
-    path = f"{out_dir}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+def save_named_table(rows: DataFrame, out_dir: str, name: str, table: str) -> DataFrame:
+    """`save_table`, which also makes it the catalog's `table` and reads it back by that name."""
+    # The catalog would take a relative path to lie in its warehouse.
+    filesystem, path = files.locate(rows.sparkSession, f"{out_dir}/{name}")
+    rows.write.saveAsTable(table, "parquet", "overwrite", path=str(filesystem.makeQualified(path)))
+    return rows.sparkSession.table(table)
 
 
 def measure_extents(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,9 +128,15 @@ def replace_partitions_checked(
     rows: DataFrame, root: str, keys: Sequence[str], delivered: Extents
 ) -> None:
     """`replace_partitions`, and fail unless storage then holds exactly the `delivered` counts."""
+    if delivered:
+        replace_partitions(rows, root, keys, delivered)
+        check_row_counts(rows, root, keys, delivered)
+
+
+def check_row_counts(rows: DataFrame, root: str, keys: Sequence[str], delivered: Extents) -> None:
+    """Fail unless the table to which `rows` were written holds exactly the `delivered` counts."""
     if not delivered:
         return
-    replace_partitions(rows, root, keys, delivered)
     # Only the delivered folders are listed, however much else the table holds.
     touched = {f"{root}/{keys[0]}={partition[0]}" for partition in delivered}
     scan = rows.sparkSession.read.schema(rows.schema).option("basePath", root).parquet(*touched)
@@ -133,9 +156,20 @@ def read_partitioned(spark: SparkSession, root: str, schema: StructType) -> Data
     """Scan a partitioned table with its columns in the order of `schema`; empty if unwritten."""
     if not files.exists(spark, root):
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(root).select(*schema.names)
+    return spark.read.schema(schema).parquet(root).select(*map(quoted, schema.names))
+
+
+def read_partitions(
+    spark: SparkSession, root: str, schema: StructType, folders: Collection[str]
+) -> DataFrame:
+    """Scan those of the given partition `folders` that exist. No other folder is even listed."""
+    paths = [path for folder in folders if files.exists(spark, path := f"{root}/{folder}")]
+    if not paths:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
 
 
 def partition_folder(keys: Sequence[str], values: Sequence) -> str:
     """A partition's path below its table, such as 'season=1999/season_type=playoffs'."""
-    return "/".join(f"{key}={value}" for key, value in zip(keys, values, strict=True))
+    names = (_NULL_PARTITION if value is None else value for value in values)
+    return "/".join(f"{key}={name}" for key, name in zip(keys, names, strict=True))

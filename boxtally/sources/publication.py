@@ -1,4 +1,4 @@
-"""The published sheet: a text copy of a table that readers see whole or not at all."""
+"""The published sheet: a text copy of a table, always at the same address."""
 
 from __future__ import annotations
 
@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.text import MISSING_MARKERS, cell_text
 from boxtally.sources import grids
-from boxtally.sources.versioned import FileFormat, VersionedTable
 
 # A missing cell is written as nothing and an empty one as "". Spark's reader only keeps the two
 # apart if its own null text is something else, and no published cell is ever a missing marker.
-PUBLISHED_CSV = FileFormat(
-    "csv", grids.WRITE_OPTIONS, {**grids.READ_OPTIONS, "nullValue": MISSING_MARKERS[0]}
-)
+_READ_OPTIONS = {**grids.READ_OPTIONS, "nullValue": MISSING_MARKERS[0]}
 
 
 def render_text(rows: DataFrame) -> DataFrame:
@@ -23,13 +20,26 @@ def render_text(rows: DataFrame) -> DataFrame:
     )
 
 
-def publication(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, file_format=PUBLISHED_CSV)
+def publication_address(root: str) -> str:
+    """The folder in which any CSV reader finds the current sheet and nothing else."""
+    return f"{root}/edition=current"
 
 
 def publish(rows: DataFrame, root: str) -> int:
-    """Replace the publication at `root` with `rows` as text, and return how many there are."""
+    """Replace the publication under `root` with `rows` as text, and return how many there are.
+
+    The sheet is written as a partition, which Spark stages and swaps in only when every task has
+    succeeded. A run that fails while writing so leaves the last sheet in place.
+    """
     published = Observation()
     text = render_text(rows).observe(published, F.count("*").alias("rows"))
-    publication(rows.sparkSession, root).replace(text)
+    writer = text.withColumn("edition", F.lit("current")).write.partitionBy("edition")
+    writer.options(**grids.WRITE_OPTIONS, partitionOverwriteMode="dynamic").csv(root, "overwrite")
+    if not published.get["rows"]:
+        header = render_text(rows.limit(0))
+        header.write.options(**grids.WRITE_OPTIONS).csv(publication_address(root), "overwrite")
     return published.get["rows"]
+
+
+def read_publication(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.options(**_READ_OPTIONS).csv(publication_address(root))

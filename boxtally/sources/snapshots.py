@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +10,8 @@ from pyspark.sql import types as T
 
 from boxtally.sources import files
 from boxtally.sources.literals import small_table
-from boxtally.sources.parquet import partition_extents, replace_partitions
-from boxtally.sources.tables import MissingColumnsError, schema_of
+from boxtally.sources.parquet import clustered, partition_extents, write_table
+from boxtally.sources.tables import check_every_file, schema_of
 
 FOLDER_KEYS = ("release_year", "scraped_date")
 
@@ -25,53 +23,63 @@ SOURCE_HEADERS = {
     "foreign_gross": "Foreign",
 }
 
-# Two Unicode noncharacters: text that no chart holds, and that sorts after all real text.
-_ABSENT = "\U0010ffff\U0010fffe"
-
 
 def folder_pattern(year: int | None = None) -> str:
     """The glob for the scrape folders of the lake, or of one release year."""
     return f"release_year={'*' if year is None else year}/scraped_date=*"
 
 
-def write_snapshot_lake(snapshots: DataFrame, root: str) -> None:
-    """Store snapshots under their source headers, replacing the scrapes they belong to."""
-    scrapes = partition_extents(snapshots, FOLDER_KEYS)
-    replace_partitions(snapshots.withColumnsRenamed(SOURCE_HEADERS), root, FOLDER_KEYS, scrapes)
-
+def write_snapshot_lake(snapshots: DataFrame, out_dir: str, year: int | None = None) -> str:
+    """Make `snapshots` the lake under `out_dir`, or one release year of it, and return its path.
 
-def read_snapshot_lake(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    The folders are replaced wholly, so a scrape that was withdrawn from the source leaves the lake.
+    """
+    lake, stored = f"{out_dir}/snapshots", snapshots.withColumnsRenamed(SOURCE_HEADERS)
+    if year is not None:
+        stored = stored.where(F.col("release_year") == year)
+    stored = clustered(stored, FOLDER_KEYS, partition_extents(stored, FOLDER_KEYS))
+    if year is None:
+        write_table(stored, out_dir, "snapshots", list(FOLDER_KEYS))
+    else:
+        write_table(stored.drop("release_year"), lake, f"release_year={year}", "scraped_date")
+    return lake
+
+
+def read_snapshot_lake(
+    spark: SparkSession, root: str, year: int | None = None, check_files: bool = True
+) -> DataFrame:
     """Scan the lake, or one release year of it, giving each row its `source_file`.
 
     Only files directly inside a scrape's folder are read, and with a `year` other years are not
     even listed. A folder whose date is unreadable or a file that lacks a required column fails
-    here, before the caller has written anything.
+    here, before the caller has written anything. Who has just written the lake need not
+    `check_files`.
     """
     if not files.exists(spark, root):
         raise FileNotFoundError(f"no snapshot lake at {root}")
-    for folder in files.matching(spark, root, folder_pattern(year)):
+    folders = files.matching(spark, root, folder_pattern(year))
+    for folder in folders:
         _check_folder_date(folder)
-    data_files = f"{root}/{folder_pattern(year)}/*.parquet"
-    if not files.exists(spark, data_files):
+    if not folders:
         return small_table(spark, [], f"{schema_of('chart_snapshots')}, source_file string")
 
-    stored = spark.read.schema(_stored_schema()).option("basePath", root).parquet(data_files)
-    snapshots = stored.select(
+    reader = spark.read.schema(_stored_schema()).options(basePath=root, pathGlobFilter="*.parquet")
+    stored = reader.parquet(f"{root}/{folder_pattern(year)}")
+    if check_files:
+        stored = stored.where(F.col("_metadata.file_path").rlike("/scraped_date=[^/]*/[^/]*$"))
+        check_every_file(stored, SOURCE_HEADERS.values())
+    return stored.select(
         *(F.col(header).alias(column) for column, header in SOURCE_HEADERS.items()),
         *FOLDER_KEYS,
         "landed_at",
         F.col("_metadata.file_path").alias("source_file"),
     )
-    _check_required_columns(snapshots)
-    return snapshots
 
 
 def _stored_schema() -> T.StructType:
-    # A column that a file lacks is read as its default, while a stored null stays null.
-    default = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
     schema = T.StructType()
     for header in SOURCE_HEADERS.values():
-        schema.add(header, T.StringType(), metadata=default)
+        schema.add(header, T.StringType())
     return (
         schema.add("landed_at", T.TimestampNTZType())
         .add("release_year", T.IntegerType())
@@ -84,12 +92,3 @@ def _check_folder_date(folder: str) -> None:
         datetime.strptime(folder.rpartition("=")[2], "%Y-%m-%d")
     except ValueError:
         raise ValueError(f"the snapshot folder {folder} has no readable date") from None
-
-
-def _check_required_columns(snapshots: DataFrame) -> None:
-    # Parquet statistics rule the marker out for every complete file, so only footers are read.
-    incomplete = snapshots.where(reduce(or_, (F.col(name) == _ABSENT for name in SOURCE_HEADERS)))
-    example = incomplete.select(F.min_by(F.struct("*"), "source_file")).first()[0]
-    if example:
-        missing = [header for name, header in SOURCE_HEADERS.items() if example[name] == _ABSENT]
-        raise MissingColumnsError(f"{example.source_file} lacks the columns {missing}")

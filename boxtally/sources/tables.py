@@ -5,9 +5,13 @@ A table `name` is the Parquet file or folder `<data_dir>/<name>.parquet`.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boxtally.sources import files
 
 BOX_SCORE_COUNTS = (
     "fgm", "fga", "fg3m", "fg3a", "ftm", "fta",
@@ -119,8 +123,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
 
 
-def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, but fail on an absent column, which a declared schema reads as null."""
+def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Fail if any file of a raw table lacks a column, which a declared schema reads as null."""
     path = table_path(data_dir, name)
     require_columns(spark.read.parquet(path).columns, COLUMN_TYPES[name], path)
-    return read_table(spark, data_dir, name)
+    if not files.is_file(spark, path):
+        check_every_file(read_table(spark, data_dir, name), COLUMN_TYPES[name])
+
+
+def check_every_file(scan: DataFrame, required: Collection[str]) -> None:
+    """Fail if a file behind a Parquet scan has rows but lacks one of the `required` columns.
+
+    Only a file in which some column is null throughout can lack it, so only those are opened again.
+    """
+    fewest_values = F.array_min(F.array(*map(F.count, required))).alias("fewest_values")
+    per_file = scan.groupBy(F.col("_metadata.file_path")).agg(fewest_values)
+    for uri, _ in per_file.where("fewest_values = 0").toLocalIterator():
+        require_columns(scan.sparkSession.read.parquet(unquote(uri)).columns, required, uri)

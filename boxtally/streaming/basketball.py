@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.seasons import venue
-from boxtally.operators.merge import merge_into, not_yet_stored
+from boxtally.operators.merge import append_new_rows, id_range, merge_into
 from boxtally.operators.ranking import newest
-from boxtally.plans.basketball.corrections import season_partition
 from boxtally.plans.basketball.logs import (
     MAIN_COUNTS,
     PLAYER_LINE,
@@ -19,73 +19,67 @@ from boxtally.plans.basketball.logs import (
 )
 from boxtally.plans.lake import datasets
 from boxtally.registry import job
+from boxtally.sources import parquet
 from boxtally.sources.literals import small_table
-from boxtally.sources.parquet import as_extents, clustered, partition_folder
-from boxtally.sources.versioned import VersionedTable
-from boxtally.streaming.runner import CATCH_UP, Pace, is_applied
-from boxtally.workspace import output_folder
+from boxtally.streaming.runner import CATCH_UP, Pace, no_rows
+from boxtally.workspace import materialize, output_folder
 
 FETCHED_GAME = ["game_id", "fetched_at"]
 
 
-def land_newest_fetches(lake: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+def land_newest_fetches(root: str, keys: Sequence[str], batch: DataFrame, batch_id: int) -> None:
     """Per partition: a newer fetch replaces the stored one, more of the same fetch adds to it.
 
-    Rows of an older fetch are dropped. The note `fetches` has each partition's stored fetch.
+    Rows of an older fetch are dropped. Each row is stored with its `batch`, so that a repeated
+    batch adds only what its first attempt did not.
     """
-    if is_applied(lake, batch_id):
-        return
-    keys, stored = lake.partition_by, lake.commit.notes.get("fetches", {})
-    arrivals = datasets.last_fetches(batch, keys)
-    taken, replaced = [], {}
-    # At most one row per season and season type.
-    for arrival in arrivals.collect():
-        folder = partition_folder(keys, [arrival[key] for key in keys])
-        fetch, held = arrival.fetched_at.isoformat(), stored.get(folder, "")
-        if fetch >= held:
-            taken.append(arrival)
-        if fetch > held:
-            replaced[folder] = fetch
-    wanted = F.broadcast(small_table(lake.spark, taken, arrivals.schema))
-    rows = batch.join(wanted, [*keys, "fetched_at"], "left_semi").select(*batch.columns)
-    rows = clustered(rows, keys, as_extents(taken, keys))
-    lake.replace_partitions(rows, replaced, batch=batch_id, fetches=stored | replaced)
-
-
-def pair_new_sides(
-    sides: VersionedTable, pairs: VersionedTable, batch: DataFrame, batch_id: int
-) -> None:
-    """Store a batch's unseen team lines in `sides`, and append the `pairs` that they complete.
-
-    Lines are marked with the batch that first brought them. A pair belongs to the batch of its
-    later line, so it is emitted once however far apart the two arrive.
+    spark, rows = batch.sparkSession, batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    fetches = datasets.last_fetches(batch, keys)
+    # Both lists have at most one row per season and season type.
+    arrivals = {row[: len(keys)]: row for row in fetches.collect()}
+    folders = [parquet.partition_folder(keys, partition) for partition in arrivals]
+    stored = parquet.read_partitions(spark, root, rows.schema, folders)
+    held = stored.groupBy(*keys).agg(F.max("fetched_at").alias("at"), F.max("batch").alias("batch"))
+    held = {row[: len(keys)]: row for row in held.collect()}
+
+    def rows_of(chosen: list[Row]) -> DataFrame:
+        wanted = F.broadcast(small_table(spark, chosen, fetches.schema))
+        return rows.join(wanted, [*keys, "fetched_at"], "left_semi").select(*rows.columns)
+
+    compared = [(row, held.get(partition)) for partition, row in arrivals.items()]
+    newer = [row for row, old in compared if not old or row.fetched_at > old.at]
+    more = [row for row, old in compared if old and row.fetched_at == old.at]
+    if more:
+        added = rows_of(more)
+        if any(row.batch == batch_id for row in held.values()):
+            added = added.exceptAll(stored.where(F.col("batch") == batch_id))
+        parquet.clustered(added, keys).write.parquet(root, "append", list(keys))
+    if newer:
+        parquet.replace_partitions(rows_of(newer), root, keys, parquet.as_extents(newer, keys))
+
+
+def pair_new_sides(out_dir: str, batch: DataFrame, _: int) -> None:
+    """Store a batch's unseen team lines, and append the pairs that they complete.
+
+    Both tables are partitioned by ranges of games, and only the ranges of the batch are read.
     """
-    if is_applied(pairs, batch_id):
-        return
-    if not is_applied(sides, batch_id):
-        unseen = not_yet_stored(sides, batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        sides.append(clustered(unseen, sides.partition_by), batch=batch_id)
-    known = sides.read(sides.commit.changed)
-    new, old = known.where(F.col("batch") == batch_id), known.where(F.col("batch") < batch_id)
-    pairs.append(_paired(new, known).union(_paired(old, new)), batch=batch_id)
-
-
-def update_player_totals(
-    lines: VersionedTable, totals: VersionedTable, batch: DataFrame, batch_id: int
-) -> None:
-    """Merge a batch into the newest `lines`, and sum the `totals` of the seasons that changed."""
-    if not is_applied(lines, batch_id):
-        merge_into(lines, batch, PLAYER_LINE, partial(newest, keys=PLAYER_LINE), batch=batch_id)
-    summed = (
-        lines.read(lines.commit.changed)
-        .where(in_regular_season())
-        .groupBy(*PLAYER_SEASON, "season")
-        .agg(
-            F.count("*").alias("games"),
-            *(F.sum(name).alias(f"total_{name}") for name in MAIN_COUNTS),
-        )
-    )
-    totals.replace_partitions(clustered(summed, totals.partition_by), lines.commit.changed)
+    sides = append_new_rows(f"{out_dir}/game_sides", batch, "game_range")
+    pairs = _paired(sides.join(batch.select(*FETCHED_GAME).distinct(), FETCHED_GAME, "semi"))
+    append_new_rows(f"{out_dir}/game_pairs", materialize(pairs, "pairs"), "game_range")
+
+
+def update_player_totals(out_dir: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch into the newest lines, and sum again only the players that it has.
+
+    The lines are stored by ranges of games. A player keeps one subtotal per such range, stored by
+    ranges of players, so their totals follow without reading any line outside the batch's ranges.
+    """
+    newest_lines, part = partial(newest, keys=PLAYER_LINE), ["player_id", "game_range"]
+    lines = merge_into(f"{out_dir}/totalled_lines", batch, "game_range", newest_lines)
+    changed = _subtotals(lines.join(batch.select(*part).distinct(), part, "semi"), batch_id)
+    newest_subtotals = partial(newest, keys=part, version="batch")
+    subtotals = merge_into(f"{out_dir}/subtotals", changed, "player_range", newest_subtotals)
+    parquet.replace_partitions(_totals(subtotals), f"{out_dir}/player_totals", ["player_range"])
 
 
 @job
@@ -98,11 +92,11 @@ def stream_lake_landing(
     """
     dataset = datasets.PLAYER_GAME_LOGS
     root = f"{output_folder(spark, out_dir)}/streamed_lake/{dataset.name}"
-    lake = VersionedTable(spark, root, dataset.keys)
     records = pace.follow(spark, data_dir, dataset.table)
     keyed = datasets.with_partition_keys(records, dataset, datasets.ALL_SEASONS)
+    pace.feed(keyed, partial(land_newest_fetches, root, dataset.keys), root)
     return (
-        pace.feed(keyed, partial(land_newest_fetches, lake), lake)
+        parquet.read_partitioned(spark, root, keyed.schema)
         .groupBy(*dataset.keys)
         .agg(
             F.max("fetched_at").alias("fetched_at"),
@@ -122,18 +116,19 @@ def stream_game_pairing(
     Lines pair within a fetch, so a game that is fetched twice appears twice.
     """
     out_dir = output_folder(spark, out_dir)
-    sides = VersionedTable(spark, f"{out_dir}/game_sides", ["fetched_on"])
-    pairs = VersionedTable(spark, f"{out_dir}/game_pairs")
+    root = f"{out_dir}/game_pairs"
     lines = pace.follow(spark, data_dir, "team_game_logs").select(
         *FETCHED_GAME,
         "team_id",
         "game_date",
         "pts",
         venue(F.col("matchup")).alias("venue"),
-        F.col("fetched_at").cast("date").alias("fetched_on"),
+        id_range(spark, root, "game_id").alias("game_range"),
     )
     located = lines.where(F.col("venue") != "unknown")
-    return pace.feed(located, partial(pair_new_sides, sides, pairs), pairs)
+    pace.feed(located, partial(pair_new_sides, out_dir), root)
+    pairs = parquet.read_partitioned(spark, root, _paired(no_rows(located)).schema)
+    return pairs.drop("game_range")
 
 
 @job
@@ -142,17 +137,43 @@ def stream_player_totals(
 ) -> DataFrame:
     """Keep players' regular-season totals current, replacing corrected lines instead of adding."""
     out_dir = output_folder(spark, out_dir)
-    lines = VersionedTable(spark, f"{out_dir}/totalled_lines", ["season"])
-    totals = VersionedTable(spark, f"{out_dir}/player_totals", ["season"])
-    fetched = pace.follow(spark, data_dir, "player_game_logs").select(
-        *PLAYER_LINE, "season_year", "season_type", *MAIN_COUNTS, "fetched_at", season_partition()
+    root = f"{out_dir}/player_totals"
+    fetched = (
+        pace.follow(spark, data_dir, "player_game_logs")
+        .select(*PLAYER_LINE, "season_year", "season_type", *MAIN_COUNTS, "fetched_at")
+        .withColumn("game_range", id_range(spark, root, "game_id"))
+        .withColumn("player_range", id_range(spark, root, "player_id"))
     )
-    return pace.feed(fetched, partial(update_player_totals, lines, totals), totals).drop("season")
+    pace.feed(fetched, partial(update_player_totals, out_dir), root)
+    totals = parquet.read_partitioned(spark, root, _totals(_subtotals(no_rows(fetched), 0)).schema)
+    return totals.where(F.col("games") > 0).drop("player_range")
+
+
+def _subtotals(lines: DataFrame, batch_id: int) -> DataFrame:
+    """One row per player and range of games, with the sums of each of its `seasons`.
+
+    A season without regular games stays, with none, so that it replaces sums that a correction has
+    made void.
+    """
+    sums = [F.sum(F.when(in_regular_season(), F.col(name))).alias(name) for name in MAIN_COUNTS]
+    return (
+        lines.groupBy(*PLAYER_SEASON, "player_range", "game_range")
+        .agg(F.count_if(in_regular_season()).alias("games"), *sums)
+        .groupBy("player_id", "player_range", "game_range")
+        .agg(F.collect_list(F.struct("season_year", "games", *MAIN_COUNTS)).alias("seasons"))
+        .withColumn("batch", F.lit(batch_id).cast("bigint"))
+    )
+
+
+def _totals(subtotals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(f"total_{name}") for name in MAIN_COUNTS]
+    seasons = subtotals.select("player_id", "player_range", F.inline("seasons"))
+    return seasons.groupBy(*PLAYER_SEASON, "player_range").agg(F.sum("games").alias("games"), *sums)
 
 
-def _paired(hosts: DataFrame, guests: DataFrame) -> DataFrame:
-    home = hosts.where(F.col("venue") == "home").alias("home")
-    away = guests.where(F.col("venue") == "away").alias("away")
+def _paired(sides: DataFrame) -> DataFrame:
+    home = sides.where(F.col("venue") == "home").alias("home")
+    away = sides.where(F.col("venue") == "away").alias("away")
     return home.join(away, FETCHED_GAME).select(
         *FETCHED_GAME,
         F.col("home.team_id").alias("home_team_id"),
@@ -160,4 +181,5 @@ def _paired(hosts: DataFrame, guests: DataFrame) -> DataFrame:
         "home.game_date",
         F.col("home.pts").alias("home_pts"),
         F.col("away.pts").alias("away_pts"),
+        "home.game_range",
     )

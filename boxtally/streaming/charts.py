@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.aggregates import last_amount
-from boxtally.operators.merge import merge_into, not_yet_stored
+from boxtally.operators.merge import append_new_rows, merge_into
 from boxtally.plans.charts.gross import SCRAPE, TITLE, readable_lines
 from boxtally.registry import job
-from boxtally.sources.parquet import clustered
+from boxtally.sources.parquet import read_partitioned, write_table
 from boxtally.sources.snapshots import SOURCE_HEADERS
-from boxtally.sources.versioned import VersionedTable
-from boxtally.streaming.runner import CATCH_UP, Pace
+from boxtally.streaming.runner import CATCH_UP, Pace, no_rows
 from boxtally.workspace import output_folder
 
 MILESTONES = (1_000_000, 10_000_000, 100_000_000, 1_000_000_000)
@@ -27,15 +26,12 @@ def stream_snapshot_dedup(
 
     A batch is compared only with the stored lines of its own weeks.
     """
-    table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/distinct_lines", ["week"])
-
-    def append_new_lines(batch: DataFrame, _: int) -> None:
-        table.append(clustered(not_yet_stored(table, batch), table.partition_by))
-
+    root = f"{output_folder(spark, out_dir)}/distinct_lines"
     lines = pace.follow(spark, data_dir, "chart_snapshots").select(
         *SCRAPE, *SOURCE_HEADERS, F.trunc("scraped_date", "week").alias("week")
     )
-    return pace.feed(lines, append_new_lines, table).drop("week")
+    pace.feed(lines, lambda batch, _: append_new_rows(root, batch, "week"), root)
+    return read_partitioned(spark, root, lines.schema).drop("week")
 
 
 @job
@@ -46,7 +42,7 @@ def stream_gross_milestones(
 
     A later fall takes nothing back, while a late line for an earlier day can make the date earlier.
     """
-    table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/milestones", ["release_year"])
+    root = f"{output_folder(spark, out_dir)}/milestones"
     key = [*TITLE, "milestone"]
 
     def earliest(passes: DataFrame) -> DataFrame:
@@ -61,7 +57,8 @@ def stream_gross_milestones(
         .withColumn("milestone", F.explode(F.lit(list(MILESTONES)).cast("array<bigint>")))
         .where(F.col("gross") >= F.col("milestone"))
     )
-    return pace.feed(passes, lambda batch, _: merge_into(table, batch, key, earliest), table)
+    pace.feed(passes, lambda batch, _: merge_into(root, batch, "release_year", earliest), root)
+    return read_partitioned(spark, root, earliest(no_rows(passes)).schema)
 
 
 @job
@@ -73,7 +70,7 @@ def stream_landing_monitor(
     The stream's state is one row per release year and day. The overlapping weeks are summed from
     those, so a snapshot row is counted once rather than seven times.
     """
-    table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/landing_monitor")
+    out_dir, name = output_folder(spark, out_dir), "landing_monitor"
     landed_on = F.col("landed_at").cast("date")
     delay = F.datediff(landed_on, "scraped_date")
     days = (
@@ -86,9 +83,9 @@ def stream_landing_monitor(
         )
     )
 
-    def save_weeks(all_days: DataFrame, _: int) -> None:
+    def weeks(all_days: DataFrame) -> DataFrame:
         starts = F.sequence(F.unix_date("day") - (WINDOW_DAYS - 1), F.unix_date("day"))
-        table.replace(
+        return (
             all_days.withColumn("start", F.explode(starts))
             .groupBy(F.date_from_unix_date("start").alias("window_start"), "release_year")
             .agg(
@@ -98,4 +95,6 @@ def stream_landing_monitor(
             )
         )
 
-    return pace.feed(days, save_weeks, table, output_mode="complete")
+    root = f"{out_dir}/{name}"
+    pace.feed(days, lambda rows, _: write_table(weeks(rows), out_dir, name), root, "complete")
+    return read_partitioned(spark, root, weeks(no_rows(days)).schema)

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.aggregates import score_total
 from boxtally.functions.casts import midnight
+from boxtally.operators.merge import merge_into
 from boxtally.plans.draft import scores
 from boxtally.plans.mart import build
 from boxtally.plans.mart.sheets import Sheets, fingerprint, sheets_from_tables
 from boxtally.registry import job
 from boxtally.session import run_together
-from boxtally.sources.versioned import VersionedTable
-from boxtally.streaming.runner import CATCH_UP, Pace, is_applied
+from boxtally.sources import files
+from boxtally.sources.parquet import read_partitioned, save_table, write_table
+from boxtally.streaming.runner import CATCH_UP, Pace, no_rows
 from boxtally.workspace import materialize, output_folder
 
 
@@ -31,21 +33,17 @@ def stream_mart_feed(
 ) -> DataFrame:
     """Append to the mart as snapshot files land, in place of the daily rebuild.
 
-    The manual rows go in with the first commit, and so exactly once.
+    The manual rows do not come from the stream, and are a small table of their own beside it.
     """
-    mart = VersionedTable(spark, f"{output_folder(spark, out_dir)}/mart_feed_{year}")
+    root = f"{output_folder(spark, out_dir)}/mart_feed_{year}"
     sheets = sheets_from_tables(spark, data_dir)
-    terms, version = run_together(
-        spark, [lambda: build.title_terms(sheets), lambda: _unedited_version(sheets, mart)]
+    terms, _ = run_together(
+        spark, [lambda: build.title_terms(sheets), lambda: _require_unedited(sheets, root)]
     )
-
-    def append(figures: DataFrame, batch_id: int) -> None:
-        if not is_applied(mart, batch_id):
-            manual = None if mart.exists() else build.manual_figures(sheets.manual_adds)
-            mart.append(build.mart_rows(figures, manual, terms), batch=batch_id, sheets=version)
-
-    snapshots = pace.follow(spark, data_dir, "chart_snapshots")
-    return pace.feed(build.figures_of_year(snapshots, year), append, mart)
+    figures = build.figures_of_year(pace.follow(spark, data_dir, "chart_snapshots"), year)
+    manual = build.mart_rows(no_rows(figures), build.manual_figures(sheets.manual_adds), terms)
+    manual = save_table(manual, root, "manual")
+    return pace.append(build.mart_rows(figures, None, terms), f"{root}/scraped").union(manual)
 
 
 @job
@@ -61,20 +59,18 @@ def stream_draft_scoreboard(
     Only each drafted title's latest figure is kept. A scrape moves nearly every title, so the
     scores are summed afresh from those figures rather than patched.
     """
-    out_dir = output_folder(spark, out_dir)
-    figures = VersionedTable(spark, f"{out_dir}/scoreboard_figures_{year}")
-    scoreboard = VersionedTable(spark, f"{out_dir}/scoreboard_{year}")
+    root = f"{output_folder(spark, out_dir)}/scoreboard_{year}"
     sheets = sheets_from_tables(spark, data_dir)
-    version = _unedited_version(sheets, figures)
+    _require_unedited(sheets, root)
     holdings = materialize(scores.holdings(sheets), "holdings")
+    manual = scores.manual_revenue(sheets)
 
-    def update(scraped: DataFrame, _: int) -> None:
-        known = figures.read() if figures.exists() else scores.manual_revenue(sheets)
-        arrived = scores.latest_scraped_revenue(scraped, sheets).join(holdings, "title", "semi")
-        figures.replace(scores.latest_per_title(known.unionByName(arrived)), sheets=version)
-        scoreboard.replace(
-            figures.read()
-            .join(holdings, "title")
+    def latest(figures: DataFrame) -> DataFrame:
+        return scores.latest_per_title(figures).withColumn("draft_year", F.lit(year))
+
+    def summed(figures: DataFrame) -> DataFrame:
+        return (
+            figures.join(holdings, "title")
             .groupBy("name")
             .agg(
                 F.count("*").alias("titles"),
@@ -83,12 +79,20 @@ def stream_draft_scoreboard(
             )
         )
 
-    snapshots = pace.follow(spark, data_dir, "chart_snapshots")
-    return pace.feed(scores.scraped_revenue(snapshots, year), update, scoreboard)
+    def update(scraped: DataFrame, _: int = 0) -> None:
+        arrived = scores.latest_scraped_revenue(scraped, sheets).join(holdings, "title", "semi")
+        merged = merge_into(f"{root}/figures", manual.unionByName(arrived), "draft_year", latest)
+        figures = read_partitioned(spark, f"{root}/figures", merged.schema)
+        write_table(summed(figures), root, "scores")
+
+    revenue = scores.scraped_revenue(pace.follow(spark, data_dir, "chart_snapshots"), year)
+    pace.feed(revenue, update, f"{root}/scores")
+    if not files.exists(spark, f"{root}/scores/*.parquet"):
+        update(no_rows(revenue))
+    return read_partitioned(spark, f"{root}/scores", summed(manual).schema)
 
 
-def _unedited_version(sheets: Sheets, table: VersionedTable) -> str:
+def _require_unedited(sheets: Sheets, root: str) -> None:
     version = fingerprint(sheets)
-    if table.commit.notes.get("sheets", version) != version:
-        raise ValueError(f"the sheets were edited since {table.root} was begun; use a new out_dir")
-    return version
+    if files.pinned_text(sheets.picks.sparkSession, f"{root}/sheets.txt", version) != version:
+        raise ValueError(f"the sheets were edited since {root} was begun; use a new out_dir")

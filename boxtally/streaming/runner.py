@@ -1,4 +1,4 @@
-"""Starting a file stream and applying each of its batches exactly once."""
+"""Starting a file stream, and storing each of its batches exactly once."""
 
 from __future__ import annotations
 
@@ -6,15 +6,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from boxtally.sources.literals import small_table
+from boxtally.sources.parquet import read_partitioned
 from boxtally.sources.tables import schema_of
-from boxtally.sources.versioned import VersionedTable
 from boxtally.workspace import working_folders
 
-# The number of the empty batch that creates a job's tables if no file has arrived yet.
-NO_BATCH = -1
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,44 +39,41 @@ class Pace:
         # The braces make the path a pattern, which lets the table be one file as well as a folder.
         return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
+    def append(self, stream: DataFrame, root: str) -> DataFrame:
+        """Append a stream to the table at `root` through Spark's file sink, and scan that table."""
+        self._run(stream.writeStream.format("parquet").option("path", root), root)
+        return read_partitioned(stream.sparkSession, root, stream.schema)
+
     def feed(
         self,
         stream: DataFrame,
-        apply_batch: Callable[[DataFrame, int], None],
-        table: VersionedTable,
+        apply_batch: Callable[[DataFrame, int], object],
+        root: str,
         output_mode: str = "append",
-    ) -> DataFrame:
-        """Run `apply_batch` on every batch, and return a scan of the `table` that it maintains.
+    ) -> None:
+        """Run `apply_batch` on every batch, to maintain the table at `root`.
 
-        After a stop Spark repeats the last batch under the same number. `apply_batch` must either
-        be harmless to repeat, or save that number with its rows and skip what `is_applied`.
+        After a stop Spark repeats the last batch under the same number, which must be harmless.
         """
 
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            with working_folders(table.spark):
+            with working_folders(stream.sparkSession):
                 apply_batch(batch, batch_id)
 
+        self._run(stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy), root)
+
+    def _run(self, writer: DataStreamWriter, root: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
-            stream.writeStream.outputMode(output_mode)
-            .foreachBatch(apply_and_tidy)
-            .option("checkpointLocation", f"{table.root}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        query = writer.option("checkpointLocation", f"{root}_checkpoint").trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        if not table.exists():
-            apply_and_tidy(small_table(table.spark, [], stream.schema), NO_BATCH)
-        return table.read()
 
 
 CATCH_UP = Pace()
 
 
-def is_applied(table: VersionedTable, batch_id: int) -> bool:
-    """Whether a commit with the note `batch` has already stored this batch."""
-    applied = table.commit.notes.get("batch")
-    return applied is not None and batch_id <= applied
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch of a stream, from which the schema of a table made of batches follows."""
+    return small_table(stream.sparkSession, [], stream.schema)

@@ -7,27 +7,25 @@ from itertools import count
 from unittest.mock import patch
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
-
-from boxtally.sources import files
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 class Stopped(Exception):
     pass
 
 
-def stop_at_commit(number: int, after: bool = False) -> AbstractContextManager:
-    """Stop just before the block's `number`th commit of any table, or just `after` it."""
-    commits, create_text = count(1), files.create_text
+def stop_at_write(table: str, number: int = 1, after: bool = False) -> AbstractContextManager:
+    """Stop just before the block's `number`th write to a path ending in `table`, or `after` it."""
+    writes, write = count(1), DataFrameWriter.parquet
 
-    def create_or_stop(*arguments) -> None:
-        is_due = next(commits) == number
+    def write_or_stop(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
+        is_due = path.endswith(table) and next(writes) == number
         if after or not is_due:
-            create_text(*arguments)
+            write(writer, path, *arguments, **options)
         if is_due:
             raise Stopped("stopped by the test")
 
-    return patch.object(files, "create_text", create_or_stop)
+    return patch.object(DataFrameWriter, "parquet", write_or_stop)
 
 
 def failing_once(rows: DataFrame) -> DataFrame:

@@ -93,6 +93,16 @@ def store(path: Path, columns: dict) -> None:
     pq.write_table(pa.table(columns), path)
 
 
+def data_files(folder: str | Path) -> dict[str, bytes]:
+    paths = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+
+
+def changed_folders(before: dict[str, bytes], folder: str | Path) -> set[str]:
+    """The folders whose `data_files` are no longer as they were `before`."""
+    return {str(Path(path).parent) for path, _ in before.items() ^ data_files(folder).items()}
+
+
 def add_file(data_dir: str | Path, table: str, rows: Iterable[dict | tuple]) -> None:
     """Deliver one more file of a raw table. A tuple gives the columns in order."""
     columns = COLUMN_TYPES[table]

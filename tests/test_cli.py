@@ -10,7 +10,7 @@ from boxtally import cli
 from boxtally.plans.mart.daily import land_snapshots
 from boxtally.plans.mart.sheets import land_sheets
 from boxtally.registry import all_jobs
-from boxtally.sources.publication import publication
+from boxtally.sources.publication import read_publication
 from tests.comparison import assert_matches_definition, rows_of
 from tests.rows import add_file, index_entry, snapshot, write_tables
 
@@ -39,7 +39,7 @@ def test_daily_job_builds_and_publishes_from_a_lake_and_sheets(spark, awkward_di
     lake = land_snapshots(spark, awkward_dir, out_dir, 2025)
     sheets = [f"{name}={path}" for name, path in land_sheets(spark, awkward_dir, out_dir)]
     cli.main(["refresh_and_publish", "--lake", lake, "--out-dir", out_dir, "--grids", *sheets])
-    published = publication(spark, f"{out_dir}/publication").read()
+    published = read_publication(spark, f"{out_dir}/publication")
     assert_matches_definition(published, awkward_dir, "box_office_daily_publish")
 
 
@@ -62,4 +62,4 @@ def test_stream_takes_its_pace_from_options(tmp_path, out_dir):
     add_file(data_dir, "chart_snapshots", [snapshot("B")])
     paths = ["--data-dir", data_dir, "--out-dir", out_dir]
     cli.main(["stream_snapshot_dedup", *paths, "--files-per-batch", "1"])
-    assert len(list(Path(out_dir).glob("distinct_lines/commits/*.json"))) == 2
+    assert len(list(Path(out_dir).glob("distinct_lines_checkpoint/commits/[0-9]"))) == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,21 +17,23 @@ from boxtally.plans.mart.daily import (
     box_office_mart,
     land_snapshots,
     refresh_mart,
+    republish_with_changes,
 )
 from boxtally.plans.mart.exports import sheet_grid_load
 from boxtally.plans.mart.incremental import mart_incremental_refresh
+from boxtally.plans.mart.named import mart_named_tables
 from boxtally.plans.mart.sheets import (
     draft_rules_split,
     land_sheets,
     pick_multipliers,
     sheets_from_tables,
 )
-from boxtally.sources.publication import publication
+from boxtally.sources.publication import read_publication
 from boxtally.sources.tables import MissingColumnsError
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
-from tests.faults import Stopped, stop_at_commit
-from tests.rows import add_file, snapshot, write_tables
+from tests.faults import Stopped, stop_at_write
+from tests.rows import add_file, changed_folders, data_files, snapshot, write_tables
 
 JANUARY_1 = datetime(2025, 1, 1)
 
@@ -84,25 +87,58 @@ def test_later_version_of_a_sheet_replaces_the_mart_in_the_catalog(spark, tmp_pa
     )
     lake = land_snapshots(spark, data_dir, out_dir, 2025)
     grids = land_sheets(spark, data_dir, out_dir)
-    refresh_mart(spark, lake, grids, out_dir, view="draft_mart")
+    refresh_mart(spark, lake, grids, out_dir, table="draft_mart")
     assert rows_of(spark.sql("SELECT rated FROM draft_mart")) == [("R",)]
 
     (tmp_path / "newer.csv").write_text("movie,rated,genres\nA,PG,\n")
     grids.append(("ratings", str(tmp_path / "newer.csv")))
-    refresh_mart(spark, lake, grids, out_dir, view="draft_mart")
+    refresh_mart(spark, lake, grids, out_dir, table="draft_mart")
     assert rows_of(spark.sql("SELECT rated, genres FROM draft_mart")) == [("PG", "")]
 
 
 @pytest.mark.parametrize(
-    ("table", "column"), [("chart_snapshots", "domestic"), ("draft_rules", "multiplier")]
+    ("table", "column", "further_files"),
+    [("draft_rules", "multiplier", 0), ("chart_snapshots", "domestic", 0)]
+    + [("chart_snapshots", "worldwide", 1), ("chart_snapshots", "release_year", 1)],
 )
-def test_missing_column_fails_before_the_mart_is_written(spark, tmp_path, out_dir, table, column):
-    data_dir = write_tables(tmp_path, chart_snapshots=[snapshot("A")])
-    (path,) = Path(data_dir, f"{table}.parquet").iterdir()
+def test_column_missing_from_any_file_fails_before_anything_is_written(
+    spark, tmp_path, out_dir, table, column, further_files
+):
+    data_dir = write_tables(tmp_path, chart_snapshots=[snapshot("A", None)])
+    for _ in range(further_files):
+        add_file(data_dir, table, [snapshot("B")])
+    path = max(Path(data_dir, f"{table}.parquet").iterdir())
     pq.write_table(pq.read_table(path).drop_columns(column), path)
     with pytest.raises(MissingColumnsError, match=column):
         box_office_mart(spark, data_dir, out_dir)
-    assert not Path(out_dir, "mart").exists()
+    assert not Path(out_dir).exists()
+
+
+def test_withdrawn_scrape_leaves_the_mart_and_the_publication(spark, tmp_path, out_dir):
+    same = [snapshot("Same", day=3)]
+    first = write_tables(tmp_path / "first", chart_snapshots=[snapshot("Old"), *same * 3])
+    second = write_tables(tmp_path / "second", chart_snapshots=[snapshot("New", day=2), *same])
+    box_office_daily_publish(spark, first, out_dir)
+    assert_same_rows(
+        republish_with_changes(spark, second, out_dir),
+        [("Old", 1, 0, 0, 1), ("New", 0, 1, 1, 0), ("Same", 3, 1, 0, 2)],
+    )
+    assert_same_rows(spark.sql("SELECT title FROM box_office_mart"), [("New",), ("Same",)])
+
+
+def test_named_tables_hold_the_last_run_alone(spark, tmp_path, out_dir):
+    lines = [snapshot("A"), snapshot(None), snapshot("Last year", release_year=2024)]
+    data_dir = write_tables(tmp_path, chart_snapshots=lines, draft_rules=[("movie", "A", "2x")])
+    report = rows_of(mart_named_tables(spark, data_dir, out_dir))
+    assert len({row[0] for row in report}) == 9
+    assert {
+        ("raw_snapshots", "release_group", "string", 3, 1),
+        ("clean_snapshots", "loaded_date", "timestamp_ntz", 3, 0),
+        ("movie_multipliers", "multiplier", "float", 1, 1),
+        ("drafter", "name", "string", 0, 0),
+        ("mart", "rated", "string", 2, 2),
+    } <= set(report)
+    assert_matches_definition(spark.sql("SELECT * FROM mart"), data_dir, "box_office_mart")
 
 
 def test_stopped_publication_leaves_the_last_one_until_a_retry(spark, tmp_path, out_dir, caplog):
@@ -110,10 +146,10 @@ def test_stopped_publication_leaves_the_last_one_until_a_retry(spark, tmp_path,
     today = write_tables(tmp_path / "today", chart_snapshots=[snapshot("New")] * 2)
 
     def published_titles() -> list[tuple]:
-        return rows_of(publication(spark, f"{out_dir}/publication").read().select("title"))
+        return rows_of(read_publication(spark, f"{out_dir}/publication").select("title"))
 
     box_office_daily_publish(spark, yesterday, out_dir)
-    with stop_at_commit(2), pytest.raises(Stopped):
+    with patch("boxtally.plans.mart.daily.publish", side_effect=Stopped), pytest.raises(Stopped):
         box_office_daily_publish(spark, today, out_dir)
     assert published_titles() == [("Old",)]
 
@@ -123,25 +159,40 @@ def test_stopped_publication_leaves_the_last_one_until_a_retry(spark, tmp_path,
     assert "published 2 rows" in caplog.text
 
 
-def test_incremental_mart_survives_a_stop_and_rewrites_nothing(spark, awkward_dir, out_dir):
-    with stop_at_commit(2), pytest.raises(Stopped):
+def test_incremental_mart_survives_a_stop_and_repeats_nothing(spark, awkward_dir, out_dir):
+    with stop_at_write("rows", 2, after=True), pytest.raises(Stopped):
         mart_incremental_refresh(spark, awkward_dir, out_dir)
-    (first_write,) = Path(out_dir).glob("*/data/write=v1-*")
-
     resumed = mart_incremental_refresh(spark, awkward_dir, out_dir)
     assert_matches_definition(resumed, awkward_dir, "box_office_mart")
-    assert any(first_write.name in path for path in resumed.inputFiles())
 
     repeated = mart_incremental_refresh(spark, awkward_dir, out_dir, cutoffs=[date(2025, 2, 1)])
     assert sorted(repeated.inputFiles()) == sorted(resumed.inputFiles())
 
 
-def test_edited_sheet_rebuilds_the_incremental_mart(spark, tmp_path, out_dir):
-    data_dir = write_tables(tmp_path, chart_snapshots=[snapshot("A")])
+def test_late_file_with_a_seen_landing_time_is_taken_in_once(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, chart_snapshots=[snapshot("A"), snapshot("A", day=2)])
     mart_incremental_refresh(spark, data_dir, out_dir, cutoffs=[])
-    add_file(data_dir, "movie_ratings", [("A", "R", "")])
-    mart = mart_incremental_refresh(spark, data_dir, out_dir, cutoffs=[])
-    assert rows_of(mart.select("title", "rated")) == [("A", "R")]
+    before = data_files(out_dir)
+    add_file(data_dir, "chart_snapshots", [snapshot("A"), snapshot("B")])
+    for _ in range(2):
+        mart = mart_incremental_refresh(spark, data_dir, out_dir, cutoffs=[])
+        assert_same_rows(mart.select("title"), [("A",)] * 3 + [("B",)])
+    assert changed_folders(before, out_dir) == {"incremental_mart_2025/rows/scrape=2025-01-01"}
+
+
+def test_edited_sheet_rebuilds_only_its_titles_in_the_incremental_mart(spark, tmp_path, out_dir):
+    def refresh(name: str, gross: str, **sheets):
+        lines = [snapshot(title, gross) for title in ("Rated", "Freed", "Untouched", None)]
+        data_dir = write_tables(tmp_path / name, chart_snapshots=lines, **sheets)
+        return mart_incremental_refresh(spark, data_dir, out_dir, cutoffs=[])
+
+    # The amounts differ only to show which rows are read from the snapshots again.
+    refresh("before", "$1", draft_rules=[("exclusion", "Freed", "")])
+    mart = refresh("after", "$2", movie_ratings=[("Rated", "R", "")])
+    assert_same_rows(
+        mart.select("title", "revenue", "rated"),
+        [("Rated", 2, "R"), ("Freed", 2, None), (None, 2, None), ("Untouched", 1, None)],
+    )
 
 
 def test_rebuilding_one_year_leaves_the_files_of_the_others(spark, awkward_dir, out_dir):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,46 +17,105 @@ from boxtally.plans.basketball.corrections import (
 )
 from boxtally.plans.charts.history import merge_latest_gross, title_latest_upsert
 from boxtally.sources.tables import read_table
-from boxtally.sources.versioned import VersionedTable
+from boxtally.streaming.basketball import stream_game_pairing, stream_player_totals
 from tests.comparison import assert_matches_definition, assert_same_rows
-from tests.faults import Stopped, stop_at_commit
-from tests.rows import SECOND_FETCH, player_line, write_tables
+from tests.faults import Stopped, stop_at_write
+from tests.rows import (
+    SECOND_FETCH,
+    add_file,
+    changed_folders,
+    data_files,
+    player_line,
+    team_line,
+    write_tables,
+)
 
 APRIL = [date(2025, 4, 1)]
 
 
 def test_latest_gross_ignores_order_and_repeats(spark, awkward_dir, out_dir):
     early, late = deliveries(read_table(spark, awkward_dir, "chart_snapshots"), "landed_at", APRIL)
-    table = VersionedTable(spark, out_dir, ["release_year"])
     for delivery in (late, early, late):
-        merge_latest_gross(table, delivery)
-    assert_matches_definition(table.read(), awkward_dir, "title_latest_upsert")
+        table = merge_latest_gross(out_dir, delivery)
+    assert_matches_definition(table, awkward_dir, "title_latest_upsert")
 
 
 def test_player_lines_ignore_order_and_repeats(spark, awkward_dir, out_dir):
     fetched = read_table(spark, awkward_dir, "player_game_logs")
     early, late = deliveries(fetched, "fetched_at", APRIL)
-    table = VersionedTable(spark, out_dir, ["season"])
     for delivery in (late, early, late):
-        merge_player_lines(table, delivery)
+        table = merge_player_lines(out_dir, delivery)
     assert_matches_definition(current_lines(table), awkward_dir, "player_logs_upsert")
 
 
-@pytest.mark.parametrize("upsert", [title_latest_upsert, player_logs_upsert])
-def test_rerun_finishes_a_stopped_merge(spark, awkward_dir, out_dir, upsert):
-    with stop_at_commit(2), pytest.raises(Stopped):
+@pytest.mark.parametrize(
+    ("upsert", "table"),
+    [(title_latest_upsert, "latest_gross"), (player_logs_upsert, "player_lines")],
+)
+def test_rerun_finishes_a_stopped_merge(spark, awkward_dir, out_dir, upsert, table):
+    with stop_at_write(table, 2), pytest.raises(Stopped):
         upsert(spark, awkward_dir, out_dir)
     assert_matches_definition(upsert(spark, awkward_dir, out_dir), awkward_dir, upsert.__name__)
 
 
-def test_correction_rewrites_only_the_seasons_a_line_leaves_and_joins(spark, tmp_path, out_dir):
-    lines = [
-        player_line(1, 1, season_year="1999-00"),
-        player_line(2, 1, season_year="2023-24"),
-        player_line(2, 1, season_year="2024-25", pts=None, fetched_at=SECOND_FETCH),
-    ]
+def test_partition_lost_in_a_stopped_swap_is_restored_without_its_source(spark, tmp_path, out_dir):
+    def merge(game_id: int):
+        data_dir = write_tables(tmp_path / str(game_id), player_game_logs=[player_line(game_id, 1)])
+        return player_logs_upsert(spark, data_dir, out_dir, cutoffs=[])
+
+    merge(1)
+    with stop_at_write("player_lines"), pytest.raises(Stopped):
+        merge(2)
+    for path in Path(out_dir).glob("player_lines/game_range=0/*.parquet"):
+        path.unlink()
+    assert_same_rows(merge(5000).select("game_id"), [(1,), (2,), (5000,)])
+
+
+@contextmanager
+def other_ranges_unreadable(out_dir: str) -> Iterator[None]:
+    """Corrupt the files of every range but the first on purpose, so that reading one fails."""
+    hidden = {path: data for path, data in data_files(out_dir).items() if "range=0" not in path}
+    assert hidden
+    for path in hidden:
+        Path(out_dir, path).write_bytes(b"not Parquet")
+    yield
+    for path, data in hidden.items():
+        Path(out_dir, path).write_bytes(data)
+
+
+def test_one_line_that_changes_season_touches_one_range_and_stays_one(spark, tmp_path, out_dir):
+    lines = [player_line(2, 1, season_year="2023-24")]
+    lines += [player_line(5000, 1), player_line(9000, 7000)]
     data_dir = write_tables(tmp_path, player_game_logs=lines)
-    merged = player_logs_upsert(spark, data_dir, out_dir)
-    assert_same_rows(merged.select("game_id", "pts", "fetch_count"), [(1, 10, 1), (2, None, 2)])
-    stored = VersionedTable(spark, f"{out_dir}/player_lines")
-    assert stored.commit.changed == ["season=2023", "season=2024"]
+    player_logs_upsert(spark, data_dir, out_dir, cutoffs=[])
+    stream_player_totals(spark, data_dir, out_dir)
+    before, correction = data_files(out_dir), [player_line(2, 1, pts=None, fetched_at=SECOND_FETCH)]
+
+    add_file(data_dir, "player_game_logs", correction)
+    with other_ranges_unreadable(out_dir):
+        delivery = write_tables(tmp_path / "later", player_game_logs=correction)
+        player_logs_upsert(spark, delivery, out_dir, cutoffs=[])
+        stream_player_totals(spark, data_dir, out_dir)
+    assert changed_folders(before, out_dir) == {
+        *("player_lines/game_range=0", "totalled_lines/game_range=0"),
+        *("subtotals/player_range=0", "player_totals/player_range=0"),
+    }
+    merged = player_logs_upsert(spark, delivery, out_dir, cutoffs=[])
+    assert_same_rows(
+        merged.select("game_id", "season_year", "pts", "fetch_count"),
+        [(2, "2024-25", None, 2), (5000, "2024-25", 10, 1), (9000, "2024-25", 10, 1)],
+    )
+    assert_same_rows(
+        stream_player_totals(spark, data_dir, out_dir),
+        [(1, "2024-25", 2, 10, None, None), (7000, "2024-25", 1, 10, None, None)],
+    )
+
+
+def test_one_team_line_is_paired_within_its_range_of_games(spark, tmp_path, out_dir):
+    hosts = [team_line(game_id, 1, matchup="A vs. B") for game_id in (1, 5000)]
+    data_dir = write_tables(tmp_path, team_game_logs=hosts)
+    stream_game_pairing(spark, data_dir, out_dir)
+    add_file(data_dir, "team_game_logs", [team_line(1, 2, matchup="B @ A")])
+    with other_ranges_unreadable(out_dir):
+        pairs = stream_game_pairing(spark, data_dir, out_dir)
+    assert_same_rows(pairs.select("game_id", "home_team_id", "away_team_id"), [(1, 1, 2)])

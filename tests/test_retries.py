@@ -8,16 +8,15 @@ from boxtally.operators.ranking import with_rank
 from boxtally.plans.charts.history import merge_latest_gross
 from boxtally.plans.lake.datasets import ALL_SEASONS, TEAM_GAME_LOGS
 from boxtally.plans.lake.load import land, read_dataset
-from boxtally.sources.publication import publication, publish
+from boxtally.sources.publication import publish, read_publication
 from boxtally.sources.tables import read_table
-from boxtally.sources.versioned import VersionedTable
 from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.faults import failing_once
 
 
 def test_publication_counts_each_row_once(spark, out_dir):
     assert publish(failing_once(spark.range(1000, numPartitions=2)), out_dir) == 1000
-    assert publication(spark, out_dir).read().count() == 1000
+    assert read_publication(spark, out_dir).count() == 1000
 
 
 def test_lake_holds_each_row_once(spark, awkward_dir, out_dir, tiny_limits):
@@ -28,9 +27,9 @@ def test_lake_holds_each_row_once(spark, awkward_dir, out_dir, tiny_limits):
 
 
 def test_merge_gives_the_same_table(spark, awkward_dir, out_dir):
-    table = VersionedTable(spark, out_dir, ["release_year"])
-    merge_latest_gross(table, failing_once(read_table(spark, awkward_dir, "chart_snapshots")))
-    assert_matches_definition(table.read(), awkward_dir, "title_latest_upsert")
+    snapshots = failing_once(read_table(spark, awkward_dir, "chart_snapshots"))
+    table = merge_latest_gross(out_dir, snapshots)
+    assert_matches_definition(table, awkward_dir, "title_latest_upsert")
 
 
 def test_sliced_ranks_stay_consistent(spark, tiny_limits):

@@ -18,10 +18,9 @@ from boxtally.sources.drifting import union_widened
 from boxtally.sources.grids import read_grid, write_grid
 from boxtally.sources.json_records import export_json_records, read_json_records
 from boxtally.sources.literals import small_table
-from boxtally.sources.publication import publication, publish
+from boxtally.sources.publication import publish, read_publication
 from boxtally.sources.snapshots import SOURCE_HEADERS, read_snapshot_lake
 from boxtally.sources.tables import MissingColumnsError
-from boxtally.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import store
 
@@ -74,7 +73,7 @@ def test_grid_keeps_every_character(spark, out_dir):
 def test_publication_keeps_every_character_for_any_csv_reader(spark, out_dir):
     rows = [(None, None), (None, ""), *zip(CELLS, reversed(CELLS))]
     assert publish(small_table(spark, rows, "a string, b string"), out_dir) == len(rows)
-    assert_same_rows(publication(spark, out_dir).read(), rows)
+    assert_same_rows(read_publication(spark, out_dir), rows)
 
     read_elsewhere = []
     for path in Path(out_dir).rglob("*.csv"):
@@ -95,7 +94,9 @@ def test_lake_scan_reads_only_files_directly_inside_scrape_folders(spark, tmp_pa
 
     scanned = read_snapshot_lake(spark, str(lake))
     assert_same_rows(scanned.select("release_group", "release_year"), [(None, 2025), ("old", 2024)])
-    assert len(read_snapshot_lake(spark, str(lake), 2025).inputFiles()) == 1
+    one_year = read_snapshot_lake(spark, str(lake), 2025)
+    assert one_year.select("source_file").distinct().count() == 1
+    assert all("release_year=2025/scraped_date=" in path for path in one_year.inputFiles())
     assert read_snapshot_lake(spark, str(lake), 1990).count() == 0
 
 
@@ -115,40 +116,21 @@ def test_lake_scan_fails_if_any_one_file_lacks_a_column(spark, tmp_path):
         read_snapshot_lake(spark, str(tmp_path))
 
 
-def test_failed_write_leaves_a_versioned_table_as_it_was(spark, out_dir):
-    table = VersionedTable(spark, out_dir)
-    table.replace(spark.range(3), taken_in="first")
-    fails_late = spark.range(20).where(F.assert_true(F.col("id") < 19).isNull())
-    with pytest.raises(Exception, match="is not true"):
-        table.replace(fails_late, taken_in="second")
-
-    reopened = VersionedTable(spark, out_dir)
-    assert_same_rows(reopened.read(), [(0,), (1,), (2,)])
-    assert reopened.commit.notes == {"taken_in": "first"}
-
-
-def test_versioned_table_replaces_only_the_named_partitions(spark, out_dir):
-    def rows(*values):
-        return small_table(spark, values, "key int, value string")
-
-    table = VersionedTable(spark, out_dir, ["key"])
-    table.replace(rows((1, "a"), (2, "b"), (3, "c")))
-    earlier_scan, untouched = table.read(), table.folders(["key=1"])
-    table.replace_partitions(rows((2, "new")), ["key=2", "key=3"])
-
-    assert_same_rows(table.read(), [(1, "a"), (2, "new")])
-    assert_same_rows(earlier_scan, [(1, "a"), (2, "b"), (3, "c")])
-    assert table.folders(["key=1"]) == untouched
-    assert table.commit.changed == ["key=2", "key=3"]
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["key=2", "key=3"]
+def test_publication_has_one_address_and_outlasts_a_failed_write(spark, out_dir):
+    def lines_on_disk() -> set[tuple[str, str]]:
+        paths = Path(out_dir).rglob("*.csv")
+        return {(path.parent.name, line) for path in paths for line in path.read_text().split()}
 
+    publish(spark.range(2), out_dir)
+    fails_late = spark.range(20, numPartitions=1).where(F.assert_true(F.col("id") < 19).isNull())
+    with pytest.raises(Exception, match="is not true"):
+        publish(fails_late, out_dir)
+    assert_same_rows(read_publication(spark, out_dir), [("0",), ("1",)])
 
-def test_second_writer_of_a_version_is_refused(spark, out_dir):
-    first, second = VersionedTable(spark, out_dir), VersionedTable(spark, out_dir)
-    first.append(spark.range(1))
-    with pytest.raises(FileExistsError):
-        second.append(spark.range(5))
-    assert VersionedTable(spark, out_dir).read().count() == 1
+    publish(spark.range(7, 8), out_dir)
+    assert lines_on_disk() == {("edition=current", "id"), ("edition=current", "7")}
+    assert publish(spark.range(0), out_dir) == 0
+    assert lines_on_disk() == {("edition=current", "id")}
 
 
 def test_partition_with_a_wrong_row_count_fails_the_load(spark, out_dir):

@@ -9,7 +9,6 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from boxtally.plans.upkeep import compact_table
 from boxtally.registry import all_jobs
 from boxtally.streaming.basketball import stream_lake_landing
 from boxtally.streaming.charts import stream_gross_milestones
@@ -17,33 +16,34 @@ from boxtally.streaming.draft import stream_draft_scoreboard, stream_mart_feed
 from boxtally.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_definition, assert_same_rows
-from tests.faults import stop_at_commit
+from tests.faults import stop_at_write
 from tests.rows import (
     FIRST_FETCH,
     SECOND_FETCH,
     THIRD_FETCH,
     add_file,
+    changed_folders,
+    data_files,
     player_line,
     snapshot,
     write_tables,
 )
 
-# Each stream with the table that it follows, and the number of commits that a batch makes.
+# Each stream with the table that it follows, and the last one that a batch writes.
 STREAMS = {
-    "stream_draft_scoreboard": ("chart_snapshots", 2),
-    "stream_game_pairing": ("team_game_logs", 2),
-    "stream_gross_milestones": ("chart_snapshots", 1),
-    "stream_lake_landing": ("player_game_logs", 1),
-    "stream_landing_monitor": ("chart_snapshots", 1),
-    "stream_mart_feed": ("chart_snapshots", 1),
-    "stream_player_totals": ("player_game_logs", 2),
-    "stream_snapshot_dedup": ("chart_snapshots", 1),
+    "stream_draft_scoreboard": ("chart_snapshots", "scores"),
+    "stream_game_pairing": ("team_game_logs", "game_pairs"),
+    "stream_gross_milestones": ("chart_snapshots", "milestones"),
+    "stream_lake_landing": ("player_game_logs", "playergamelogs"),
+    "stream_landing_monitor": ("chart_snapshots", "landing_monitor"),
+    "stream_player_totals": ("player_game_logs", "player_totals"),
+    "stream_snapshot_dedup": ("chart_snapshots", "distinct_lines"),
 }
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, out_dir, name):
-    table, commits = STREAMS[name]
+    table, written = STREAMS[name]
     tables = awkward_tables(seed=2)
     rows = Random(0).sample(tables[table], len(tables[table]))
     data_dir = write_tables(tmp_path, **{**tables, table: rows[0::3]})
@@ -53,14 +53,33 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, out_dir
         return all_jobs()[name](spark, data_dir, out_dir, pace=Pace(files_per_batch=1))
 
     # The first batch is stored but Spark never hears of it. The second is stopped just before its
-    # last commit, unless the repeat of the first already is.
-    for stop in (stop_at_commit(commits, after=True), stop_at_commit(commits)):
+    # last write, unless the repeat of the first already is.
+    for stop in (stop_at_write(written, after=True), stop_at_write(written, 2)):
         with stop, pytest.raises(StreamingQueryException, match="stopped by the test"):
             run()
     add_file(data_dir, table, rows[2::3])
     assert_matches_definition(run(), data_dir, name)
 
 
+def test_mart_feed_resumes_without_losing_or_doubling_rows(spark, tmp_path, out_dir):
+    tables = awkward_tables(seed=2)
+    rows = tables["chart_snapshots"]
+    data_dir = write_tables(tmp_path, **{**tables, "chart_snapshots": rows[0::3]})
+    # The first batch is stored but not acknowledged, and the second is written but not committed.
+    lost = [
+        ["scraped_checkpoint/commits/0"],
+        ["scraped_checkpoint/commits/1", "scraped/_spark_metadata/1"],
+    ]
+    for part, markers in enumerate(lost, start=1):
+        stream_mart_feed(spark, data_dir, out_dir)
+        for marker in (Path(out_dir, "mart_feed_2025", name) for name in markers):
+            marker.unlink()
+            marker.with_name(f".{marker.name}.crc").unlink(missing_ok=True)
+        add_file(data_dir, "chart_snapshots", rows[part::3])
+    mart = stream_mart_feed(spark, data_dir, out_dir)
+    assert_matches_definition(mart, data_dir, "stream_mart_feed")
+
+
 def test_file_with_an_old_date_is_still_taken_in(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, chart_snapshots=[snapshot("On time")])
     stream_mart_feed(spark, data_dir, out_dir)
@@ -83,25 +102,15 @@ def test_landing_writes_only_partitions_with_rows_of_their_newest_fetch(spark, t
     first = [player_line(1, 1, fetched_at=SECOND_FETCH), player_line(2, 1, season_year="1999-00")]
     data_dir = write_tables(tmp_path, player_game_logs=first)
     stream_lake_landing(spark, data_dir, out_dir)
-    before = set(Path(out_dir).rglob("*.parquet"))
+    before = data_files(out_dir)
 
     stale = player_line(3, 1, fetched_at=FIRST_FETCH)
     newer = player_line(4, 1, season_year="1999-00", pts=7, fetched_at=THIRD_FETCH)
     add_file(data_dir, "player_game_logs", [stale, newer])
     landed = stream_lake_landing(spark, data_dir, out_dir)
     assert_same_rows(landed.select("season", "total_pts"), [(1999, 7), (2024, 10)])
-    (written,) = set(Path(out_dir).rglob("*.parquet")) ^ before
-    assert written.parts[-3:-1] == ("season=1999", "season_type=regular_season")
-
-
-def test_stream_resumes_on_a_compacted_table(spark, tmp_path, out_dir):
-    data_dir = write_tables(tmp_path, player_game_logs=[player_line(1, 1)])
-    add_file(data_dir, "player_game_logs", [player_line(2, 1)])
-    stream_lake_landing(spark, data_dir, out_dir, Pace(files_per_batch=1))
-    assert compact_table(spark, f"{out_dir}/streamed_lake/playergamelogs").count() == 2
-
-    add_file(data_dir, "player_game_logs", [player_line(3, 1)])
-    assert_same_rows(stream_lake_landing(spark, data_dir, out_dir).select("row_count"), [(3,)])
+    written = "streamed_lake/playergamelogs/season=1999/season_type=regular_season"
+    assert changed_folders(before, out_dir) == {written}
 
 
 @pytest.mark.parametrize("stream", [stream_mart_feed, stream_draft_scoreboard])
