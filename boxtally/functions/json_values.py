@@ -16,6 +16,15 @@ def as_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def as_texts(value: Column) -> Column:
+    """An array, in which whatever is not a string is null."""
+    return F.transform(value.try_cast("array<variant>"), as_text)
+
+
+def as_boolean(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("boolean"))
+
+
 def as_number(value: Column) -> Column:
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     return F.when(is_number, value.try_cast("double"))

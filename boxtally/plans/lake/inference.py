@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boxtally.functions.json_values import kind_of
+from boxtally.functions.json_values import as_bigint, kind_of
 from boxtally.operators.ranking import top_rows
+from boxtally.plans.lake.columns import lasting_column_names
 from boxtally.plans.lake.responses import LAST_VALUE_WINS, attempt_order, with_records
 from boxtally.registry import job
 from boxtally.session import run_together, session_settings
-from boxtally.sources.drifting import partitions_by_schema, union_widened
+from boxtally.sources.drifting import WIDE_WHOLE, partitions_by_schema, union_widened
 from boxtally.sources.literals import small_table
 from boxtally.sources.parquet import replace_partitions
 from boxtally.sources.tables import read_table
@@ -28,6 +29,7 @@ PROVENANCE = T.StructType().add("request_id", "long").add("record_no", "integer"
 STORED_TYPES = {
     "boolean": T.BooleanType(),
     "bigint": T.LongType(),
+    "wide_whole": WIDE_WHOLE,
     "double": T.DoubleType(),
     "date": T.DateType(),
     "timestamp": T.TimestampNTZType(),
@@ -38,7 +40,8 @@ STORED_TYPES = {
 def field_types(responses: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per `group` and top-level field of the good responses: its type and how often it has a value.
 
-    `nested_type` spells out the inside of arrays and objects.
+    `nested_type` spells out the inside of arrays and objects. `exact_type` is set for a numeric
+    field with whole numbers that a double would round.
     """
     values = (
         with_records(responses, "variant")
@@ -48,7 +51,10 @@ def field_types(responses: DataFrame, group: Sequence[str]) -> DataFrame:
         .withColumn("kind", kind_of(F.col("value")))
     )
     nested = F.when(F.col("kind").isin("array", "object"), F.col("value"))
+    whole = as_bigint(F.col("value"))
     fields = values.groupBy(*group, "field_name").agg(
+        F.bool_or(~whole.between(-(2**53), 2**53)).alias("is_wide"),
+        F.count(whole).alias("whole_count"),
         F.array_join(F.sort_array(F.collect_set("kind")), "+").alias("kinds"),
         F.schema_of_variant_agg(nested).alias("nested_type"),
         F.count("kind").alias("value_count"),
@@ -67,6 +73,10 @@ def field_types(responses: DataFrame, group: Sequence[str]) -> DataFrame:
         .when(kinds.contains("+"), "string")
         .otherwise(kinds)
     )
+    exact_type = F.when(
+        F.col("is_wide") & inferred_type.isin("bigint", "double"),
+        F.expr("if(whole_count = value_count, 'wide_whole', 'string')"),
+    )
     records = fields.groupBy(*group).agg(F.sum("records_begun").alias("records"))
     return (
         fields.where(F.col("field_name").isNotNull())
@@ -76,6 +86,7 @@ def field_types(responses: DataFrame, group: Sequence[str]) -> DataFrame:
             "field_name",
             inferred_type.alias("inferred_type"),
             "nested_type",
+            exact_type.alias("exact_type"),
             "value_count",
             "null_count",
             (F.col("records") - F.col("value_count") - F.col("null_count")).alias("absent_count"),
@@ -91,7 +102,7 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     other mix of kinds is text.
     """
     responses = read_table(spark, data_dir, "stats_responses")
-    return field_types(responses, ["endpoint"]).drop("nested_type")
+    return field_types(responses, ["endpoint"]).drop("nested_type", "exact_type")
 
 
 def land_inferred(responses: DataFrame, root: str) -> None:
@@ -111,27 +122,27 @@ def land_inferred(responses: DataFrame, root: str) -> None:
         .withColumn("partition", F.to_json(F.struct(*PARTITION)))
     )
     answers = materialize(answers, "answers")
-    field = F.struct("field_name", "inferred_type", "nested_type")
-    # One row per partition, holding what is to be its schema.
-    schemas = (
+    stored_type = F.coalesce("exact_type", "inferred_type").alias("inferred_type")
+    field = F.when(F.col("value_count") > 0, F.struct("field_name", stored_type, "nested_type"))
+    schemas = materialize(
         field_types(answers, ["partition"])
         .groupBy("partition")
-        .agg(F.sort_array(F.collect_list(F.when(F.col("value_count") > 0, field))))
-        .collect()
+        .agg(F.sort_array(F.collect_list(field)).alias("fields"))
+        .withColumn("layout", F.xxhash64("fields")),
+        "schemas",
     )
-    # Records that are all empty objects have no fields, and still are rows.
-    layouts = {(): 0}
-    numbers = [(name, layouts.setdefault(tuple(fields), len(layouts))) for name, fields in schemas]
-    numbered = small_table(responses.sparkSession, numbers, "partition string, layout int")
-    laid_out = answers.join(numbered, "partition", "left").fillna(0, ["layout"])
+    laid_out = answers.join(schemas.drop("fields"), "partition", "left").fillna(0, ["layout"])
     laid_out = materialize(laid_out, "layouts", partition_by="layout")
-    columns = column_names(field.field_name for fields in layouts for field in fields)
+    # Records that are all empty objects have no fields, and still are rows.
+    layouts = {0: [], **dict(schemas.select("layout", "fields").distinct().collect())}
+    names = (field.field_name for fields in layouts.values() for field in fields)
+    columns = lasting_column_names(responses.sparkSession, root, names)
 
-    def land(fields: Sequence[Row]) -> None:
-        rows = _typed_records(laid_out.where(F.col("layout") == layouts[fields]), fields, columns)
+    def land(layout: int) -> None:
+        rows = _typed_records(laid_out.where(F.col("layout") == layout), layouts[layout], columns)
         replace_partitions(rows, root, PARTITION)
 
-    run_together(responses.sparkSession, (partial(land, fields) for fields in layouts))
+    run_together(responses.sparkSession, (partial(land, layout) for layout in layouts))
 
 
 def read_inferred(spark: SparkSession, root: str) -> DataFrame:
@@ -156,18 +167,6 @@ def json_inferred_landing(
     return read_inferred(spark, root)
 
 
-def column_names(field_names: Iterable[str]) -> dict[str, str]:
-    """A column for each field: its name, with underscores added until no case of it is taken."""
-    taken, columns = {"", *PARTITION, *PROVENANCE.names}, {}
-    for field_name in sorted(set(field_names)):
-        column = field_name
-        while column.lower() in taken:
-            column += "_"
-        taken.add(column.lower())
-        columns[field_name] = column
-    return columns
-
-
 def _stored_type(field: Row) -> T.DataType:
     if field.inferred_type in STORED_TYPES:
         return STORED_TYPES[field.inferred_type]
@@ -183,7 +182,7 @@ def _storable(kind: T.DataType) -> T.DataType:
     if isinstance(kind, T.StructType) and 0 < len(kind) == len(set(map(str.lower, kind.names))):
         return T.StructType([T.StructField(one.name, _storable(one.dataType)) for one in kind])
     if isinstance(kind, T.DecimalType):
-        return T.DoubleType()
+        return T.DoubleType() if kind.scale else WIDE_WHOLE
     return kind if kind in STORED_TYPES.values() else T.StringType()
 
 

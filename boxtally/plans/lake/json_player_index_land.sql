@@ -6,6 +6,11 @@ select
     try_cast(field['DRAFT_YEAR'].whole as int) as draft_year,
     field['BIRTH_DATE'].date as birth_date,
     if(json_type(record, '$.BIRTHPLACE.TOWN') = 'VARCHAR', record ->> '$.BIRTHPLACE.TOWN', null)
-        as birthplace
+        as birthplace,
+    if(json_type(record, '$.NICKNAMES') = 'ARRAY', [
+        if(json_type(name) = 'VARCHAR', name ->> '$', null)
+        for name in json_extract(record, '$.NICKNAMES[*]')
+    ], null) as nicknames,
+    record ->> '$.SUPPLEMENTAL_STATUS' as supplemental_status
 from {{answered_records}}
 where dataset = 'playerindex'

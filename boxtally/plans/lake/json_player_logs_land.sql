@@ -5,6 +5,7 @@ select
     field['PLAYER_NAME'].text as player_name,
     field['GAME_DATE'].day as game_date,
     field['MIN'].number as "min",
-    try_cast(field['PTS'].whole as int) as pts
+    try_cast(field['PTS'].whole as int) as pts,
+    if(json_type(record, '$.STARTER') = 'BOOLEAN', (record ->> '$.STARTER') = 'true', null) as starter
 from {{answered_records}}
 where dataset = 'playergamelogs'

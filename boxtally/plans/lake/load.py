@@ -36,14 +36,16 @@ def land(
     """Replace each partition that `records` deliver with its last fetch, and verify the counts.
 
     Partitions without records are not written, and keep whatever they held. With `only_stale`,
-    neither are those that already hold all of their last fetch.
+    neither are those that already hold all of their last fetch, or a later one.
     """
-    spark, fetch = records.sparkSession, [*dataset.keys, "fetched_at"]
+    spark, keys = records.sparkSession, list(dataset.keys)
     keyed = datasets.with_partition_keys(records, dataset, seasons)
     fetches = datasets.last_fetches(keyed, dataset.keys)
     if only_stale:
         held = datasets.last_fetches(read_dataset(spark, lake, dataset), dataset.keys)
-        fetches = fetches.join(held, [*fetch, "row_count"], "left_anti")
+        progress = F.struct("fetched_at", "row_count")
+        compared = fetches.join(held.select(*keys, progress.alias("held")), keys, "left")
+        fetches = compared.where(F.isnull("held") | (F.col("held") < progress)).drop("held")
     # At most one row per season and season type.
     delivered = fetches.collect()
     wanted = F.broadcast(small_table(spark, delivered, fetches.schema))
@@ -51,7 +53,7 @@ def land(
     oldest = min((row.season for row in delivered), default=seasons.start)
     rows = (
         keyed.where(F.col("season_year") >= season_label(F.lit(oldest)))
-        .join(wanted, fetch, "left_semi")
+        .join(wanted, [*keys, "fetched_at"], "left_semi")
         .select(*keyed.columns)
     )
     extents = parquet.as_extents(delivered, dataset.keys)
@@ -145,17 +147,13 @@ def lake_incremental_load(
 
 
 @job
-def lake_catch_up_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = INITIAL_LOAD_END
-) -> DataFrame:
-    """Fill the lake from the fetches before a date, then reload only the partitions gone stale.
+def lake_catch_up_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reload only the lake partitions whose stored fetch is behind the source, and list them.
 
     An incremental load misses corrections to past seasons. This ends with the same lake as a full
-    refresh without rewriting all of it, and lists the partitions that it had to reload.
+    refresh without rewriting all of it. On a lake that is up to date it changes no file.
     """
-    load = partial(load_lake, spark, data_dir, _lake(spark, out_dir), full_refresh=True)
-    load(fetched_before=since)
-    return load(only_stale=True)
+    return load_lake(spark, data_dir, _lake(spark, out_dir), full_refresh=True, only_stale=True)
 
 
 @job

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from boxtally.plans.lake.datasets import DATASETS, Dataset, partition_path, write_each
 from boxtally.registry import job
 from boxtally.sources import parquet
-from boxtally.sources.drifting import partitions_by_schema, union_widened
+from boxtally.sources.drifting import partitions_by_schema
 
 
-def read_old_layout(spark: SparkSession, old_lake: str, dataset: Dataset) -> DataFrame | None:
-    """Scan a dataset with its keys from the paths, or return None if the lake has none of it.
+def read_old_layout(spark: SparkSession, old_lake: str, dataset: Dataset) -> list[DataFrame]:
+    """Scan a dataset with its keys from the paths, once for each schema that its files have.
 
-    Its files may differ in columns and types. A stored column with the name of a key is kept as
-    `source_<name>`.
+    A stored column with the name of a key is kept as `source_<name>`.
     """
     tail = "/".join(f"{key}=([^/]*)" for key in dataset.keys) + r"\.parquet(/[^/]*)?$"
     keys = {
@@ -30,30 +29,30 @@ def read_old_layout(spark: SparkSession, old_lake: str, dataset: Dataset) -> Dat
     keys["season"] = keys["season"].cast("int")
 
     pattern = "/".join([old_lake, dataset.name, *(f"{key}=*" for key in dataset.keys)])
-    scans = [
+    return [
         spark.read.schema(schema)
         .parquet(*paths, recursiveFileLookup=True)
         .toDF(*(f"source_{name}" if name.lower() in keys else name for name in schema.names))
         .withColumns(keys)
         for schema, paths in partitions_by_schema(spark, f"{pattern}.parquet")
     ]
-    return union_widened(scans) if scans else None
 
 
 @job
 def migrate_lake(spark: SparkSession, old_lake: str, new_lake: str) -> DataFrame:
     """Copy a lake with keys in its file names into partition folders, and check the row counts.
 
-    The old lake is only read. The result lists each partition's old and new path.
+    The old lake is only read, and every partition keeps its own columns and types. The result
+    lists each partition's old and new path.
     """
 
     def migrate(dataset: Dataset) -> parquet.Extents:
-        rows = read_old_layout(spark, old_lake, dataset)
-        if rows is None:
-            return {}
-        old = parquet.partition_extents(rows, dataset.keys)
-        parquet.replace_partitions_checked(rows, f"{new_lake}/{dataset.name}", dataset.keys, old)
-        return old
+        root, migrated = f"{new_lake}/{dataset.name}", {}
+        for rows in read_old_layout(spark, old_lake, dataset):
+            old = parquet.partition_extents(rows, dataset.keys)
+            parquet.replace_partitions_checked(rows, root, dataset.keys, old)
+            migrated |= old
+        return migrated
 
     return write_each(spark, list(DATASETS.values()), migrate).select(
         F.concat(partition_path(), F.lit(".parquet")).alias("old_path"),

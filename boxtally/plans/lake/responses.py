@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.functions.json_values import as_bigint, as_date, as_day, as_int, as_number, as_text
+from boxtally.functions.json_values import (
+    as_bigint,
+    as_boolean,
+    as_date,
+    as_day,
+    as_int,
+    as_number,
+    as_text,
+    as_texts,
+)
 from boxtally.plans.lake.datasets import (
-    ALL_SEASONS,
+    CURRENT_SEASON,
+    FIRST_SEASON,
     PLAYER_GAME_LOGS,
     PLAYER_INDEX,
     TEAM_GAME_LOGS,
@@ -19,9 +30,12 @@ from boxtally.plans.lake.datasets import (
 from boxtally.registry import job
 from boxtally.session import run_together, session_settings
 from boxtally.sources import parquet
+from boxtally.sources.literals import small_table
 from boxtally.sources.tables import read_table
 from boxtally.workspace import materialize, output_folder
 
+log = logging.getLogger(__name__)
+
 HTTP_OK = 200
 
 Fields = Mapping[str, Callable[[Column], Column]]
@@ -46,6 +60,7 @@ RECORD_FIELDS: dict[Dataset, Fields] = {
         "game_date": as_day,
         "min": as_number,
         "pts": as_int,
+        "starter": as_boolean,
     },
     PLAYER_INDEX: {
         "person_id": as_bigint,
@@ -54,6 +69,8 @@ RECORD_FIELDS: dict[Dataset, Fields] = {
         "draft_year": as_int,
         "birth_date": as_date,
         "birthplace": lambda place: as_text(F.try_variant_get(place, "$.TOWN", "variant")),
+        "nicknames": as_texts,
+        "supplemental_status": lambda status: status.cast("string"),
     },
 }
 
@@ -106,79 +123,124 @@ def attempt_order() -> Column:
     return F.struct("attempt", "response_id")
 
 
-def read_records(responses: DataFrame, fields: Fields) -> DataFrame:
-    """One row per typed record, and one without a `record_no` for a response that has none.
+def delivered_records(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: Dataset,
+    lake: str,
+    seasons: range,
+    values: Sequence[Column],
+) -> DataFrame:
+    """The records of each request's last good answer, as `values` of the map of variants `record`.
 
-    Only broken responses keep their `body`. The result is written, so that no body is parsed twice.
+    Broken answers go to `quarantine/<dataset>` with their fault, and never stop the load. Judging
+    and unpacking share one pass over the bodies, which are not shuffled.
     """
-    declared = ", ".join(f"{name.upper()}: variant" for name in fields)
+    responses = read_table(spark, data_dir, "stats_responses")
+    asked = with_partition_keys(responses, dataset, seasons)
+    asked = asked.where(F.col("endpoint") == dataset.name)
     unpacked = (
-        with_records(responses, f"struct<{declared}>")
+        with_records(asked, "variant")
         .withColumn("body", F.when(F.col("fault").isNotNull(), F.col("body")))
         .select("*", F.posexplode_outer("records").alias("place", "record"))
-        .select(
-            *responses.columns,
-            "fault",
-            (F.col("place") + 1).alias("record_no"),
-            *(read(F.col(f"record.{name.upper()}")).alias(name) for name, read in fields.items()),
-        )
+        .select(*asked.columns, "fault", (F.col("place") + 1).alias("record_no"), *values)
     )
-    with session_settings(responses.sparkSession, LAST_VALUE_WINS):
-        return materialize(unpacked, "records")
+    with session_settings(spark, LAST_VALUE_WINS):
+        parsed = materialize(unpacked, "records")
+    broken = parsed.where(F.col("fault").isNotNull()).select(*asked.columns, "fault")
+    parquet.replace_partitions(broken, f"{lake}/quarantine/{dataset.name}", ["season"])
 
-
-def land_responses(responses: DataFrame, dataset: Dataset, lake: str) -> DataFrame:
-    """Land the records of each request's last good answer, and return what the dataset then holds.
-
-    Broken answers go to `quarantine/<dataset>` with their fault, and never stop the load.
-    """
-    spark, root = responses.sparkSession, f"{lake}/{dataset.name}"
-    asked = responses.where(F.col("endpoint") == dataset.name)
-    parsed = read_records(with_partition_keys(asked, dataset, ALL_SEASONS), RECORD_FIELDS[dataset])
     last_good = (
         parsed.where(F.col("fault").isNull() & (F.zeroifnull("record_no") <= 1))
-        .groupBy("request_id")
+        .groupBy(*dataset.keys, "request_id")
         .agg(F.max(attempt_order()).response_id.alias("response_id"))
     )
-    records = (
+    return (
         parsed.where(F.col("record_no").isNotNull())
         .join(last_good, "response_id", "left_semi")
-        .select("request_id", "record_no", *dataset.keys, *RECORD_FIELDS[dataset])
+        .select("request_id", "record_no", *dataset.keys, *parsed.columns[-len(values) :])
     )
-    broken = parsed.where(F.col("fault").isNotNull()).select(*responses.columns, "fault")
+
+
+def report_undeclared_fields(
+    records: DataFrame, names: Column, dataset: Dataset, lake: str
+) -> list[str]:
+    """Count the fields in the records' `names`, report those without a declaration, and list all.
+
+    The report of the last load that had any is `undeclared/<dataset>`.
+    """
+    counted = records.select(F.explode(names).alias("field_name")).groupBy("field_name").count()
+    fields = sorted(counted.collect())
+    declared = {name.upper() for name in RECORD_FIELDS[dataset]}
+    undeclared = [field for field in fields if field.field_name not in declared]
+    if undeclared:
+        log.warning("%s has undeclared fields: %s", dataset.name, dict(undeclared))
+        report = small_table(records.sparkSession, undeclared, counted.schema).coalesce(1)
+        parquet.write_table(report, f"{lake}/undeclared", dataset.name)
+    return [field.field_name for field in fields]
+
+
+def land_responses(
+    spark: SparkSession, data_dir: str, dataset: Dataset, out_dir: str | None, seasons: range
+) -> DataFrame:
+    """Land the typed records of `seasons`, check their counts, and return what the dataset holds.
+
+    Fields without a declaration are reported, and stored as JSON in the column `undeclared`.
+    """
+    lake, fields = f"{output_folder(spark, out_dir)}/responses", RECORD_FIELDS[dataset]
+    typed = [read(F.col("record")[name.upper()]).alias(name) for name, read in fields.items()]
+    others = F.map_filter("record", lambda name, _: ~name.isin(*map(str.upper, fields)))
+    undeclared = F.transform_values(others, lambda _, value: F.to_json(value)).alias("undeclared")
+    records = delivered_records(spark, data_dir, dataset, lake, seasons, [*typed, undeclared])
     extents, _ = run_together(
         spark,
         [
             lambda: parquet.partition_extents(records, dataset.keys),
-            lambda: parquet.save_table(broken, f"{lake}/quarantine", dataset.name),
+            lambda: report_undeclared_fields(records, F.map_keys("undeclared"), dataset, lake),
         ],
     )
+    root = f"{lake}/{dataset.name}"
     parquet.replace_partitions_checked(records, root, dataset.keys, extents)
-    return parquet.read_partitioned(spark, root, records.schema)
+    return parquet.read_partitioned(spark, root, records.schema).drop("undeclared")
 
 
 @job
 def json_responses_land(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_season: int = FIRST_SEASON,
+    last_season: int = CURRENT_SEASON,
 ) -> DataFrame:
     """Turn raw answers into typed team game logs in the lake, and quarantine the broken ones."""
-    return _land_table(spark, data_dir, out_dir, TEAM_GAME_LOGS)
+    seasons = range(first_season, last_season + 1)
+    return land_responses(spark, data_dir, TEAM_GAME_LOGS, out_dir, seasons)
 
 
 @job
 def json_player_logs_land(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_season: int = FIRST_SEASON,
+    last_season: int = CURRENT_SEASON,
 ) -> DataFrame:
     """Turn raw answers into typed player game logs in the lake, and quarantine the broken ones."""
-    return _land_table(spark, data_dir, out_dir, PLAYER_GAME_LOGS)
+    seasons = range(first_season, last_season + 1)
+    return land_responses(spark, data_dir, PLAYER_GAME_LOGS, out_dir, seasons)
 
 
 @job
 def json_player_index_land(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_season: int = FIRST_SEASON,
+    last_season: int = CURRENT_SEASON,
 ) -> DataFrame:
     """Turn raw answers into a typed player index in the lake, and quarantine the broken ones."""
-    return _land_table(spark, data_dir, out_dir, PLAYER_INDEX)
+    seasons = range(first_season, last_season + 1)
+    return land_responses(spark, data_dir, PLAYER_INDEX, out_dir, seasons)
 
 
 @job
@@ -229,10 +291,3 @@ def fetch_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("faults") == F.col("responses"))
         .drop("faults")
     )
-
-
-def _land_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None, dataset: Dataset
-) -> DataFrame:
-    responses = read_table(spark, data_dir, "stats_responses")
-    return land_responses(responses, dataset, f"{output_folder(spark, out_dir)}/responses")

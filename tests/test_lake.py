@@ -5,20 +5,24 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from boxtally.plans.lake.datasets import ALL_SEASONS, PLAYER_INDEX, TEAM_GAME_LOGS
-from boxtally.plans.lake.load import land, load_lake, read_dataset
+from boxtally.plans.lake.load import lake_catch_up_load, land, load_lake, read_dataset
 from boxtally.plans.lake.migration import migrate_lake
 from boxtally.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
-from tests.rows import SECOND_FETCH, add_file, index_entry, store, team_line, write_tables
-
-
-def data_files(folder: str | Path) -> dict[str, bytes]:
-    paths = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
-    return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+from tests.rows import (
+    SECOND_FETCH,
+    add_file,
+    data_files,
+    index_entry,
+    store,
+    team_line,
+    write_tables,
+)
 
 
 def team_games(spark, lake: str) -> list[tuple]:
@@ -69,6 +73,17 @@ def test_reload_replaces_delivered_partitions_and_touches_no_other(spark, data_d
     assert rows_of(caught_up.select("season", "rows_loaded")) == [(1999, 1)]
 
 
+def test_catch_up_changes_nothing_in_a_lake_that_is_level_or_ahead(spark, tmp_path, out_dir):
+    refetched = team_line(1, 1, fetched_at=SECOND_FETCH)
+    newer = write_tables(tmp_path / "new", team_game_logs=[refetched])
+    older = write_tables(tmp_path / "old", team_game_logs=[team_line(1, 1), team_line(2, 1)])
+    assert lake_catch_up_load(spark, newer, out_dir).count() == 1
+    before = data_files(out_dir)
+    for source in (newer, older):
+        assert lake_catch_up_load(spark, source, out_dir).isEmpty()
+    assert data_files(out_dir) == before
+
+
 def test_load_that_fails_midway_changes_nothing(spark, data_dir, out_dir):
     records = read_table(spark, data_dir, "team_game_logs")
     land(records, TEAM_GAME_LOGS, out_dir, ALL_SEASONS)
@@ -85,10 +100,10 @@ def test_unknown_dataset_is_refused_before_anything_is_loaded(spark, data_dir, o
     assert not Path(out_dir).exists()
 
 
-def test_migration_takes_keys_from_paths_and_reconciles_drifted_files(spark, tmp_path, out_dir):
+def test_migration_takes_keys_from_paths_and_keeps_each_files_types(spark, tmp_path, out_dir):
     old = tmp_path / "old lake"
     logs = old / "teamgamelogs/season=1999"
-    store(logs / "season_type=playoffs.parquet", {"PTS": [101, 101], "SEASON": ["x", "x"]})
+    store(logs / "season_type=playoffs.parquet", {"PTS": [2**53 + 1] * 2, "SEASON": ["x", "x"]})
     for part in "ab":
         store(logs / f"season_type=regular_season.parquet/{part}.parquet", {"PTS": [99.5]})
     store(old / "playerindex/season=2024.parquet", {"SHIRT": ["00"]})
@@ -103,7 +118,8 @@ def test_migration_takes_keys_from_paths_and_reconciles_drifted_files(spark, tmp
         ],
     )
     assert data_files(old) == before
-    assert_same_rows(
-        spark.read.parquet(f"{out_dir}/teamgamelogs").select("season_type", "PTS", "source_SEASON"),
-        [("playoffs", 101.0, "x"), ("regular_season", 99.5, None)] * 2,
-    )
+    new = Path(out_dir, "teamgamelogs/season=1999")
+    assert {folder.name: pq.read_table(folder).to_pylist() for folder in new.iterdir()} == {
+        "season_type=playoffs": [{"PTS": 2**53 + 1, "source_SEASON": "x"}] * 2,
+        "season_type=regular_season": [{"PTS": 99.5}] * 2,
+    }

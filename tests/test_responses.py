@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from boxtally.definitions import expand
-from boxtally.plans.lake.inference import column_names, json_inferred_landing, json_schema_inference
+from boxtally.plans.lake.columns import column_names
+from boxtally.plans.lake.inference import json_inferred_landing, json_schema_inference
 from boxtally.plans.lake.responses import json_responses_land
+from boxtally.plans.lake.verbatim import json_lake_refresh
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.rows import response, write_tables
 
@@ -112,6 +114,65 @@ def test_partitions_keep_their_own_types_and_read_as_one_table(spark, tmp_path,
     assert str(pq.read_schema(first).field("PTS").type) == "int64"
 
 
+def test_later_load_may_bring_a_field_in_another_case_and_ids_stay_exact(spark, tmp_path, out_dir):
+    big = 2**53 + 1
+    answers = [
+        response(1, f'[{{"PTS": 1, "ID": {big}, "N": {big}}}, {{"ID": 101.0}}]'),
+        response(2, '[{"pts": 2, "ID": 7, "N": 0.5}]', season_year="2023-24"),
+    ]
+    for number, answer in enumerate(answers):
+        data_dir = write_tables(tmp_path / str(number), stats_responses=[answer])
+        landed = json_inferred_landing(spark, data_dir, out_dir)
+    assert rows_of(landed.orderBy("request_id", "record_no").select("PTS", "pts_", "ID", "N")) == [
+        (1, None, big, str(big)),
+        (None, None, 101, None),
+        (None, 2, 7, "0.5"),
+    ]
+
+
+def test_chosen_season_is_landed_with_its_undeclared_fields(spark, tmp_path, out_dir):
+    answers = [response(1, '[{"PTS": 1}]'), response(2, '[{"NEW": [1]}]', season_year="2025-26")]
+    data_dir = write_tables(tmp_path, stats_responses=answers)
+    json_responses_land(spark, data_dir, out_dir, first_season=2025, last_season=2025)
+    stored = spark.read.parquet(f"{out_dir}/responses/teamgamelogs")
+    assert rows_of(stored.select("season", "undeclared.NEW")) == [(2025, "[1]")]
+    report = spark.read.parquet(f"{out_dir}/responses/undeclared/teamgamelogs")
+    assert rows_of(report) == [("NEW", 1)]
+
+
+def test_verbatim_lake_keeps_every_value_whatever_its_type_elsewhere(spark, tmp_path, out_dir):
+    body = """[
+        {"ID": 9007199254740993, "id": "7", "a/b.`~": [{"x": false}, null, [0.5]], "NEVER": null},
+        {"ID": 1, "ID": -101.0, "season": 1e30}, {}
+    ]"""
+    answers = [
+        response(1, '[{"OLD": 1}]'),
+        response(2, body, request_id=1, attempt=2),
+        response(3, "[{", request_id=1, attempt=3),
+        response(4, '[{"ID": "00"}]', endpoint="playerindex", season_year="2025-26"),
+        response(5, '[{"ID": 1}]', endpoint="unknown"),
+    ]
+    values = json_lake_refresh(spark, write_tables(tmp_path, stats_responses=answers), out_dir)
+    logs = "teamgamelogs/season=2024/season_type=regular_season"
+    assert_same_rows(
+        values,
+        [
+            (logs, 1, 1, "/ID", "9007199254740993", None, 3),
+            (logs, 1, 1, "/id", "7", None, 3),
+            (logs, 1, 1, "/a~1b.`~0/0/x", "false", None, 3),
+            (logs, 1, 1, "/a~1b.`~0/2/0", None, 0.5, 3),
+            (logs, 1, 2, "/ID", "-101", None, 3),
+            (logs, 1, 2, "/season", None, 1e30, 3),
+            ("playerindex/season=2025", 4, 1, "/ID", "00", None, 1),
+        ],
+    )
+    assert "NEVER" in spark.read.parquet(f"{out_dir}/json_lake/{logs}").columns
+
+
+def test_verbatim_lake_of_no_answers_is_empty(spark, empty_dir):
+    assert json_lake_refresh(spark, empty_dir).isEmpty()
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_inferred_landing_keeps_every_value_of_every_record(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -124,7 +185,7 @@ def test_inferred_landing_keeps_every_value_of_every_record(spark, request, tabl
         for request_id, body in rows_of(run_sql(data_dir, expand(answers)))
         for record_no, record in enumerate(json.loads(body), start=1)
     }
-    columns = column_names(name for record in sent.values() for name in record)
+    columns = column_names((name for record in sent.values() for name in record), {})
     landed = json_inferred_landing(spark, data_dir).toArrow().to_pylist()
     assert sorted((row["request_id"], row["record_no"]) for row in landed) == sorted(sent)
     for row in landed:
