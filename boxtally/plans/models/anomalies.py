@@ -3,27 +3,29 @@
 Runs share a shape: steep at first, then flat. The shape is learned as the median growth at each
 stage of a run. With it a figure's neighbours each predict the figure, and their median is robust
 to a neighbour that is wrong itself. How far right figures usually miss is learned per stage too.
+
+Films that share a title are first told apart by their revenue paths, and each is a run of its own.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boxtally.plans.charts.gross import TITLE, along_run, read_snapshots, readable_lines
+from boxtally.operators.joins import splittable_join
+from boxtally.plans.charts.gross import TITLE, read_snapshots
+from boxtally.plans.charts.paths import figures_on_paths, level
 from boxtally.registry import job
 from boxtally.sources.parquet import save_table
 from boxtally.workspace import materialize, output_folder
 
-TITLE_DAY = [*TITLE, "scraped_date"]
+RUN = [*TITLE, "path"]
+RUN_DAY = [*RUN, "scraped_date"]
 
-# A stage is the age of a run in days up to this one. Two kinds of day have no age: those of runs
-# that began before scraping did, and those of titles under which many films are listed.
-LAST_STAGE = 60
-ALREADY_RUNNING = -1
-SHARED_TITLE = -2
+# Each early day of a run is a stage. Later ones are pooled, this many stages per doubling of age.
+STAGES_PER_DOUBLING = 8
 
 NEIGHBOURS = (-2, -1, 1, 2)
 
@@ -35,30 +37,27 @@ ERROR_SCALE = math.log(10)
 LEAST_SPREAD = 0.005
 
 
-def level() -> Column:
-    """The gross on a scale where a misplaced digit is the same step for every title."""
-    return F.log1p(F.greatest("gross", F.lit(0)))
+def along_run() -> WindowSpec:
+    return Window.partitionBy(*RUN).orderBy("scraped_date")
 
 
-def staged_days(snapshots: DataFrame) -> DataFrame:
-    """Per title and day: its greatest `gross`, its `stage`, and its `step` in level per day.
+def staged_days(figures: DataFrame) -> DataFrame:
+    """Per run and day: its greatest `gross`, its `stage`, and its `step` in level per day.
 
-    A day `is_unanimous` if all of its `row_count` lines give the same gross.
+    Runs that began before scraping did may be older than they seem, and have stages of their own.
+    So have those of crowded titles, by the order of their number, as their paths are less sure.
     """
-    charts = snapshots.groupBy("release_year").agg(F.min("scraped_date").alias("began"))
-    stage = (
-        F.when(~F.col("is_unanimous") & (F.col("row_count") > 3), SHARED_TITLE)
-        .when(F.col("opened") == F.col("began"), ALREADY_RUNNING)
-        .otherwise(F.least(F.datediff("scraped_date", "opened"), F.lit(LAST_STAGE)))
+    charts = figures.groupBy("release_year").agg(F.min("scraped_date").alias("began"))
+    crowds = figures.groupBy(*TITLE).agg(F.floor(F.log10(F.count_distinct("path"))).alias("crowd"))
+    age = F.floor(STAGES_PER_DOUBLING * F.log2(F.datediff("scraped_date", "opened") + 1))
+    stage = F.struct(
+        age.alias("age"),
+        (F.col("opened") == F.col("began")).alias("was_running"),
+        F.zeroifnull("crowd").alias("crowd"),
     )
+    days = figures.groupBy(*RUN_DAY).agg(F.max("gross").alias("gross"))
     return (
-        readable_lines(snapshots)
-        .groupBy(*TITLE_DAY)
-        .agg(
-            F.max("gross").alias("gross"),
-            F.count("*").alias("row_count"),
-            (F.min("gross") == F.max("gross")).alias("is_unanimous"),
-        )
+        splittable_join(days, materialize(crowds.where("crowd > 0"), "crowds"), TITLE, "left")
         .withColumns(
             {
                 "opened": F.first("scraped_date").over(along_run()),
@@ -68,7 +67,7 @@ def staged_days(snapshots: DataFrame) -> DataFrame:
         )
         .join(materialize(charts, "charts"), "release_year")
         .withColumns({"stage": stage, "step": F.col("rise") / F.col("days")})
-        .drop("opened", "began", "rise")
+        .drop("opened", "began", "rise", "crowd")
     )
 
 
@@ -109,21 +108,10 @@ def gross_anomaly_scores(
     The learned shape is saved. A figure without neighbours keeps the prior, and a negative total
     is certainly wrong.
     """
-    snapshots = read_snapshots(spark, data_dir)
-    days = materialize(with_expected_level(materialize(staged_days(snapshots), "days")), "levels")
+    figures = figures_on_paths(read_snapshots(spark, data_dir)).where(F.isnotnull("gross"))
+    days = with_expected_level(materialize(staged_days(figures), "days"))
+    figures = materialize(splittable_join(figures, days.drop("gross"), RUN_DAY), "levels")
     miss = level() - F.col("expected")
-
-    # Most days have one figure. Only the others have to go back to their lines.
-    day = [*TITLE_DAY, "stage", "growth", "expected"]
-    disputed = (
-        readable_lines(snapshots)
-        .join(days.where(~F.col("is_unanimous")).select(*day), TITLE_DAY)
-        .groupBy(*day, "gross")
-        .agg(F.count("*").alias("row_count"))
-    )
-    agreed = days.where("is_unanimous").select(*disputed.columns)
-    figures = agreed.union(materialize(disputed, "figures"))
-
     usual_miss = F.greatest(F.percentile_approx(F.abs(miss), 0.8, 1000), F.lit(LEAST_SPREAD))
     model = figures.groupBy("stage", "growth").agg(usual_miss.alias("spread"))
     model = save_table(model, output_folder(spark, out_dir), "run_shape")
@@ -131,7 +119,8 @@ def gross_anomaly_scores(
         F.coalesce(error_probability(miss, F.col("spread")), F.lit(1 / FIGURES_PER_ERROR))
     )
     return figures.join(model, "stage").select(
-        *TITLE_DAY,
+        *TITLE,
+        "scraped_date",
         "gross",
         "row_count",
         F.expm1("expected").alias("expected_gross"),

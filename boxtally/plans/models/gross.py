@@ -23,9 +23,12 @@ FIRST_WEEK = (0, 6)
 FOURTH_WEEK = (21, 27)
 GENRE_SLOTS = 128
 
-# The target is the log of the growth between the two weeks. A running total cannot fall, and one
-# that grows twentyfold was misread, so both the targets and the forecasts stay within this range.
-LOG_GROWTH = (0.0, 3.0)
+# The target is the log of the growth between the two weeks. Huber loss counts a miss beyond this
+# size linearly, so that a misread figure cannot pull the fit.
+HUBER_MISS = 0.2
+
+# Beyond this log growth a forecast would not be a positive, finite double.
+FINITE_LOG_GROWTH = 600.0
 
 # How much of the first week's gross was in by these days tells how front-loaded a title is.
 SHAPE_DAYS = (0, 2, 4)
@@ -62,14 +65,18 @@ def opening_weeks(snapshots: DataFrame, ratings: DataFrame, training_end: date)
         )
         .where(F.col("actual_gross").isNotNull())
     )
-    genres = ratings.groupBy(F.col("movie").alias("title")).agg(F.max("genres").alias("genres"))
+    genres = (
+        ratings.select("movie", F.explode(genre_list(F.col("genres"))).alias("genre"))
+        .groupBy(F.col("movie").alias("title"))
+        .agg(F.collect_set("genre").alias("genres"))
+    )
     return titles.join(genres, "title", "left").withColumns(
         {
             **{f"opened_on_{day}": (F.weekday("opened") == day).cast("int") for day in range(7)},
             "log_early_gross": F.log(early),
-            "genres": genre_list(F.coalesce("genres", F.lit(""))),
+            "genres": F.coalesce("genres", F.array()),
             "growth": F.col("actual_gross") / early,
-            "label": _within(F.log(F.col("actual_gross") / early), *LOG_GROWTH),
+            "label": F.log(F.col("actual_gross") / early),
             "is_training": F.col("opened") < F.lit(training_end),
         }
     )
@@ -89,33 +96,43 @@ def gross_forecast(
     ratings = read_table(spark, data_dir, "movie_ratings")
     examples = opening_weeks(read_snapshots(spark, data_dir), ratings, training_end)
     examples = materialize(examples, "examples")
+    usual_growth = _median_growth(examples)
     slots = HashingTF(inputCol="genres", outputCol="slots", numFeatures=GENRE_SLOTS, binary=True)
 
     def with_features(rows: DataFrame) -> DataFrame:
         return as_vector(*NUMERIC_INPUTS, "slots")(slots.transform(rows))
 
     def forecast(model: Transformer) -> DataFrame:
-        growth = F.exp(_within(F.col("prediction"), *LOG_GROWTH))
+        growth = F.exp(_within(F.col("prediction"), -FINITE_LOG_GROWTH, FINITE_LOG_GROWTH))
         return model.transform(with_features(examples.where(~F.col("is_training")))).select(
             *TITLE,
             "early_gross",
             "actual_gross",
             (F.col("early_gross") * growth).alias("predicted_gross"),
-            (F.col("early_gross") * _median_growth(examples)).alias("baseline_gross"),
+            (F.col("early_gross") * usual_growth).alias("baseline_gross"),
         )
 
     def error(column: str) -> Column:
         return F.avg(F.abs(F.log(F.col(column) / F.col("actual_gross"))))
 
+    # Huber's fit by reweighted least squares, starting from the baseline.
+    learner = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+    past = with_features(training_rows(examples, [*NUMERIC_INPUTS, "genres"], neutral=[0.0]))
+    rough = learner.fit(_weighted(past.withColumn("prediction", F.log(F.lit(usual_growth)))))
     return fit_and_forecast(
-        LinearRegression(solver="normal", regParam=0.01),
-        with_features(training_rows(examples, [*NUMERIC_INPUTS, "genres"], neutral=[0.0])),
+        learner,
+        _weighted(rough.transform(past)),
         forecast,
         {"model_error": error("predicted_gross"), "baseline_error": error("baseline_gross")},
         f"{output_folder(spark, out_dir)}/gross_forecast",
     ).drop("baseline_gross")
 
 
+def _weighted(predicted: DataFrame) -> DataFrame:
+    miss = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(HUBER_MISS))
+    return predicted.withColumn("weight", HUBER_MISS / miss).drop("prediction")
+
+
 def _median_growth(examples: DataFrame) -> float:
     past = examples.where("is_training").select("is_training", "growth", *TITLE)
     flagged = with_middle_flag(past, ["is_training"], ["growth", *TITLE], "is_middle")

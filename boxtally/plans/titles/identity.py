@@ -1,10 +1,11 @@
 """Which chart runs and sheet entries are the same film.
 
-Spelling alone is not enough: sequels are one character apart, and unrelated films share a title
-across years. A renamed film shows in its revenue, because the new run starts where the old one
-stopped. So spelling proposes links between runs, and a likelihood ratio learned from the chart
-decides (Fellegi and Sunter, 1969): is the step in gross like a step within a run, or like the gap
-between two unrelated runs?
+Spelling alone is not enough: sequels are one character apart, and unrelated films share a title.
+So a title's lines are first split into revenue paths, the runs. A renamed film shows in its
+revenue, because the new run starts where the old one stopped. Runs that meet in date and gross and
+have the start or the end of their titles in common are proposed as links, and a likelihood ratio
+learned from the chart decides (Fellegi and Sunter, 1969): is the step in gross like a step within a
+run, or like the gap between two unrelated runs?
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ import math
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxtally.functions.text import bare_form
 from boxtally.operators.graphs import connected_components
+from boxtally.operators.joins import splittable_join
 from boxtally.operators.ranking import top_rows
 from boxtally.operators.spelling import within_edits
-from boxtally.plans.charts.gross import TITLE, along_run, chart_lines, read_snapshots
+from boxtally.plans.charts.gross import TITLE, read_snapshots
+from boxtally.plans.charts.paths import figures_on_paths
 from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import Sheets, sheets_from_tables
 from boxtally.registry import job
@@ -30,15 +33,18 @@ from boxtally.workspace import materialize
 # The longest absence from the chart across which a run can continue.
 MAX_PAUSE_DAYS = 14
 
-# A title with more differing lines a day than this, on average, stands for several unnamed films.
-PLACEHOLDER_LINES = 2.5
+# Runs are proposed as a link if their titles begin or end alike for one of these lengths, and the
+# new one starts within this range of log gross from where the old one stopped.
+SHARED_LENGTHS = (1, 6, 16, 1000)
+STEP_RANGE = (-0.5, 1.5)
 
 # A sheet entry may have one slip for every so many characters.
 CHARACTERS_PER_SLIP = 5
 
-# Before revenue is looked at, the odds that a run continues the only one with a like title. They
-# are shared out when several runs have that title.
+# Before revenue is looked at, the odds that a run continues the only one with a like title that
+# ends near its start. They are shared out among rivals, and shrink with each edit after the first.
 PRIOR_ODDS = 4
+ODDS_PER_EDIT = 0.25
 
 # The usual size of a step in log gross where none is expected: in a flat run, or downwards.
 LEAST_STEP = 0.01
@@ -74,23 +80,19 @@ class StepModel(NamedTuple):
 
 
 def chart_runs(snapshots: DataFrame) -> DataFrame:
-    """One row per release year and title, with both ends of its run and its mean daily step.
+    """One row per title and revenue path, with both ends of that run and its mean daily step.
 
     An end's level is the median log gross of three days, so one wrong figure cannot hide a rename.
     """
-    level = F.col("level")
-    before = F.lag(level).over(along_run())
-    three_days = [before, level, F.lead(level).over(along_run())]
+    level, along_run = F.col("level"), Window.partitionBy(*TITLE, "path").orderBy("scraped_date")
+    before = F.lag(level).over(along_run)
+    three_days = [before, level, F.lead(level).over(along_run)]
     median = sum(three_days) - F.least(*three_days) - F.greatest(*three_days)
     days = (
-        chart_lines(snapshots)
+        figures_on_paths(snapshots)
         .where(F.col("title") != "")
-        .groupBy(*TITLE, "scraped_date")
-        .agg(
-            F.log(F.max("gross")).alias("level"),
-            F.count("*").alias("lines"),
-            F.when(F.min("gross") < F.max("gross"), F.count("*")).otherwise(1).alias("differing"),
-        )
+        .groupBy(*TITLE, "path", "scraped_date")
+        .agg(F.log(F.max("gross")).alias("level"), F.sum("row_count").alias("lines"))
         .withColumns({"step": F.abs(level - before), "median": median})
     )
 
@@ -99,47 +101,64 @@ def chart_runs(snapshots: DataFrame) -> DataFrame:
         ends = (pick(name, F.when(F.isnotnull(name), day)) for name in ("median", "level"))
         return F.coalesce(*ends)
 
+    def end_date(pick: Callable[[Column], Column]) -> Column:
+        day = F.col("scraped_date")
+        return F.coalesce(pick(F.when(F.isnotnull(level), day)), pick(day))
+
     return (
-        days.groupBy(*TITLE)
+        days.groupBy(*TITLE, "path")
         .agg(
-            F.min("scraped_date").alias("first_date"),
-            F.max("scraped_date").alias("last_date"),
+            end_date(F.min).alias("first_date"),
+            end_date(F.max).alias("last_date"),
             end_level(F.min_by).alias("first_level"),
             end_level(F.max_by).alias("last_level"),
             F.avg("step").alias("mean_step"),
             F.sum("lines").alias("chart_rows"),
-            (F.avg("differing") > PLACEHOLDER_LINES).alias("is_placeholder"),
         )
-        .withColumns({"run": F.concat_ws("/", *TITLE), "form": _form(F.col("title"))})
+        .withColumns({"run": F.concat_ws("/", *TITLE, "path"), "form": _form(F.col("title"))})
     )
 
 
-def continuations(runs: DataFrame) -> DataFrame:
-    """Runs `a` and `b` where b continues a under a like title, with the `confidence` of that."""
-    named = runs.where(~F.col("is_placeholder"))
-    model = StepModel.fit(named)
-    # A title can be so common that no revenue would prove a link. Its runs need not be paired.
-    forms = materialize(
-        named.groupBy("form")
-        .agg((PRIOR_ODDS / F.count("*")).alias("prior"))
-        .where(F.col("prior") * model.greatest_ratio > 1),
-        "forms",
-    )
-    linkable = named.join(forms, "form")
+def continuations(runs: DataFrame, max_pause_days: int) -> DataFrame:
+    """Runs `a` and `b` where b continues a, with the `confidence` of that.
+
+    Ends and starts meet in cells of a part of the title, a period and a band of gross. Only the
+    ends in a cell are rivals, so a rename is not lost because its title is common at other times.
+    """
+    model, cell = StepModel.fit(runs), ["part", "period", "band"]
+
+    def in_cells(day: str, days_on: tuple, level: str, steps: tuple) -> DataFrame:
+        starts = [F.left("form", F.lit(length)) for length in SHARED_LENGTHS]
+        ends = [F.concat(F.right("form", F.lit(size)), F.lit(" ")) for size in SHARED_LENGTHS[:-1]]
+        periods = [F.floor((F.unix_date(day) + days) / max_pause_days) for days in days_on]
+        bands = [F.floor((F.col(level) + step) / (STEP_RANGE[1] - STEP_RANGE[0])) for step in steps]
+        filed = runs.where(F.isnotnull(level)).select("run", "form", day, level, "mean_step")
+        for name, values in zip(cell, (starts + ends, periods, bands), strict=True):
+            filed = filed.withColumn(name, F.explode(F.array_distinct(F.array(*values))))
+        return filed
+
+    ends = in_cells("last_date", (1, max_pause_days), "last_level", STEP_RANGE)
+    priors = ends.groupBy(*cell).agg((PRIOR_ODDS / F.count("*")).alias("prior"))
+    # A cell can be so crowded that no revenue would prove a link. Pairing it would find nothing.
+    ends = splittable_join(ends, priors.where(F.col("prior") * model.greatest_ratio > 1), cell)
+
     pause = F.datediff("new.first_date", "old.last_date")
     step = F.col("new.first_level") - F.col("old.last_level")
-    ratio = model.likelihood_ratio(step, pause, F.col("old.mean_step"))
+    odds = F.col("prior") * model.likelihood_ratio(step, pause, F.col("old.mean_step"))
+    old, new = F.col("old.form"), F.col("new.form")
+    # Adding or dropping a subtitle is one edit.
+    edits = F.when(old.startswith(new) | new.startswith(old), 1).otherwise(F.levenshtein(old, new))
     handovers = (
-        within_edits(forms.select("form"), forms.select("form"), 1)
-        .join(linkable.alias("old"), F.col("old.form") == F.col("probe"))
-        .join(linkable.alias("new"), F.col("new.form") == F.col("candidate"))
-        .where(pause.between(1, MAX_PAUSE_DAYS))
-        .select("old.run", "new.run", F.least("old.prior", "new.prior") * ratio)
+        ends.alias("old")
+        .join(in_cells("first_date", (0,), "first_level", (0,)).alias("new"), cell)
+        .where(pause.between(1, max_pause_days) & (odds > 1))
+        .select("old.run", "new.run", odds * F.pow(F.lit(ODDS_PER_EDIT), edits - 1))
         .toDF("a", "b", "odds")
         .where(F.col("odds") > 1)
     )
-    likeliest = top_rows(handovers, ["b"], [F.desc("odds"), "a"], 1)
-    return likeliest.select("a", "b", (1 - 1 / (1 + F.col("odds"))).alias("confidence"))
+    for run, partner in ("ba", "ab"):
+        handovers = top_rows(handovers, [run], [F.desc("odds"), partner], 1)
+    return handovers.select("a", "b", (1 - 1 / (1 + F.col("odds"))).alias("confidence"))
 
 
 def sheet_entries(sheets: Sheets) -> DataFrame:
@@ -196,19 +215,20 @@ def match_entries(entries: DataFrame, runs: DataFrame, year: int) -> DataFrame:
 
 @job
 def title_identity_resolution(
-    spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR
+    spark: SparkSession, data_dir: str, year: int = DRAFT_YEAR, max_pause_days: int = MAX_PAUSE_DAYS
 ) -> DataFrame:
     """Give every chart title and sheet entry the film it stands for, across renames and slips.
 
     A film is named by the year and title of its first run. Entries that the chart never lists
-    form films of their own, and a placeholder title belongs to no film.
+    form films of their own. A title that several films share has a row for each, and `chart_rows`
+    tells how many of its lines belong to that film.
     """
     runs = materialize(chart_runs(read_snapshots(spark, data_dir)), "runs")
     entries = sheet_entries(sheets_from_tables(spark, data_dir))
     films, matched = run_together(
         spark,
         [
-            lambda: materialize(_films(runs), "films"),
+            lambda: materialize(_films(runs, max_pause_days), "films"),
             lambda: materialize(match_entries(entries, runs, year), "entries"),
         ],
     )
@@ -217,10 +237,15 @@ def title_identity_resolution(
     from_sheets = matched.join(films.select("run", *film), "run", "left").withColumn(
         "film_id", F.coalesce("film_id", unlisted_id)
     )
+    earliest = F.min(F.struct("first_date", "evidence", "confidence"))
+    from_chart = films.groupBy(*TITLE, *film).agg(
+        *(earliest[name].alias(name) for name in ("evidence", "confidence")),
+        F.sum("chart_rows").alias("chart_rows"),
+    )
     return (
-        films.withColumn("source", F.lit("chart"))
+        from_chart.withColumn("source", F.lit("chart"))
         .unionByName(from_sheets, allowMissingColumns=True)
-        .select("source", *TITLE, *film, "evidence", "confidence")
+        .select("source", *TITLE, *film, "evidence", "confidence", "chart_rows")
     )
 
 
@@ -230,28 +255,18 @@ def _form(title: Column) -> Column:
     return F.coalesce(F.nullif(bare, F.lit("")), title)
 
 
-def _films(runs: DataFrame) -> DataFrame:
-    links = materialize(continuations(runs), "continuations")
+def _films(runs: DataFrame, max_pause_days: int) -> DataFrame:
+    links = materialize(continuations(runs, max_pause_days), "continuations")
     chained = (
         runs.join(connected_components(links).toDF("run", "chain"), "run", "left")
         .join(links.select(F.col("b").alias("run"), "confidence"), "run", "left")
         .withColumn("chain", F.coalesce("chain", "run"))
     )
     opening = F.min(F.struct("first_date", "run", *TITLE))
-    openings = (
-        chained.where(~F.col("is_placeholder"))
-        .groupBy("chain")
-        .agg(
-            F.md5(opening["run"]).alias("film_id"),
-            opening["release_year"].alias("film_year"),
-            opening["title"].alias("film_title"),
-        )
-    )
-    evidence = (
-        F.when(F.col("is_placeholder"), "placeholder")
-        .when(F.col("confidence").isNull(), "first_listing")
-        .otherwise("revenue_path")
-    )
-    return chained.join(openings, "chain", "left").select(
-        "run", *TITLE, *openings.columns[1:], evidence.alias("evidence"), "confidence"
+    openings = chained.groupBy("chain").agg(
+        F.md5(opening["run"]).alias("film_id"),
+        opening["release_year"].alias("film_year"),
+        opening["title"].alias("film_title"),
     )
+    evidence = F.when(F.col("confidence").isNull(), "first_listing").otherwise("revenue_path")
+    return chained.join(openings, "chain").withColumn("evidence", evidence)

@@ -190,12 +190,19 @@ def test_anomaly_scores_single_out_planted_errors(spark, tmp_path):
         lines += run
     lines += [snapshot("Alone"), snapshot("Alone"), snapshot(None), snapshot("Unread", "-")]
     lines += [snapshot("Untitled", f"${7**n}", day) for n in range(9) for day in range(1, 9)]
+    for number in range(5):
+        run = chart_run("Shared", date(2025, 1, 3 + number), 40, 2000 * 15**number, 8)
+        if number == 1:
+            run[20]["worldwide"] += "0"
+            planted.add(("Shared", run[20]["scraped_date"]))
+        lines += run
 
     scores = gross_anomaly_scores(spark, write_tables(tmp_path, chart_snapshots=lines)).toPandas()
     assert scores.row_count.sum() == len(lines) - 2
     assert scores.anomaly_score.between(0, 1).all()
     flagged = scores[scores.anomaly_score > 0.5]
     assert set(zip(flagged.title, flagged.scraped_date)) == planted
+    assert len(flagged) == len(planted)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])

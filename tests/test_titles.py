@@ -84,19 +84,21 @@ def test_variant_groups_match_a_comparison_of_all_pairs(spark, data_dir):
     assert_same_rows(title_variant_groups(spark, data_dir), expected)
 
 
-def test_every_chart_title_and_sheet_entry_is_resolved_once(spark, data_dir):
+def test_every_chart_title_and_sheet_entry_is_resolved_with_all_its_lines(spark, data_dir):
     mentions = """
         from (
-            select 'chart', release_year, release_group as title from chart_snapshots
-            union select 'draft', null, movie from draft_picks
-            union select 'ratings', null, movie from movie_ratings
-            union select 'manual', null, title from manual_adds
-            union select 'rules', null, rule_value from draft_rules
+            select 'chart', release_year, release_group as title, count(*)
+            from chart_snapshots group by all
+            union select 'draft', null, movie, null from draft_picks
+            union select 'ratings', null, movie, null from movie_ratings
+            union select 'manual', null, title, null from manual_adds
+            union select 'rules', null, rule_value, null from draft_rules
             where rule_type in ('exclusion', 'movie')
         ) where title <> ''
     """
-    resolved = title_identity_resolution(spark, data_dir).select("source", "release_year", "title")
-    assert_same_rows(resolved, rows_of(run_sql(data_dir, mentions)))
+    resolved = title_identity_resolution(spark, data_dir).where("film_id is not null")
+    lines = resolved.groupBy("source", "release_year", "title").sum("chart_rows")
+    assert_same_rows(lines, rows_of(run_sql(data_dir, mentions)))
 
 
 def test_renames_are_one_film_while_sequels_and_namesakes_are_not(spark, tmp_path):
@@ -113,6 +115,10 @@ def test_renames_are_one_film_while_sequels_and_namesakes_are_not(spark, tmp_pat
         *chart_run("Quarry 3", february, 30, 6e7, 8),
         *chart_run("Monsoon", january, 30, 1e5, 8),
         *(line | {"release_year": 2024} for line in chart_run("Monsoon", january, 30, 9e7, 8)),
+        *renamed(["Iron Orchard", "Iron Orchard: The Return"], 2e4),
+        *renamed(["Paper Lantern", "Papre Lantern"], 9e5),
+        *chart_run("Twins", january, 30, 1e3, 8),
+        *chart_run("Twins", date(2025, 1, 5), 30, 9e5, 8),
         *(snapshot("Untitled", f"${amount}") for amount in range(1, 6)),
     ]
     drafted = ["amber brige ", "Monsoon", "Qarry 3", "Never Listed"]
@@ -125,12 +131,16 @@ def test_renames_are_one_film_while_sequels_and_namesakes_are_not(spark, tmp_pat
     films = title_identity_resolution(spark, data_dir).toPandas()
     assert sorted(films.groupby("film_id").title.agg(sorted)) == [
         ["Amber Bridge", "Amber Brige", "amber brige ", "Ámber bridge!"],
+        ["Iron Orchard", "Iron Orchard: The Return"],
         ["Monsoon"],
         ["Monsoon", "Monsoon"],
         ["Never Listed", "never listed"],
         ["Night Kettle", "Night Kettle (Re-release)"],
+        ["Paper Lantern", "Papre Lantern"],
         ["Qarry 3", "Quarry 3"],
         ["Quarry 2"],
+        *[["Twins"]] * 2,
+        *[["Untitled"]] * 5,
     ]
-    assert list(films[films.film_id.isna()].evidence) == ["placeholder"]
+    assert list(films.query("title == 'Twins'").chart_rows) == [30, 30]
     assert list(films.query("source == 'draft' and title == 'Monsoon'").film_year) == [2025]
