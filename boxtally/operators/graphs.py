@@ -100,12 +100,12 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, locality: Sequence[str
         frontier.write.parquet(folder, mode="append")
         known = _best(spark.read.schema(frontier.schema).parquet(folder))
         before = known.select("vertex", F.struct("distance", "source").alias("before"))
-        reached = spread(frontier, False).where("distance is not null").join(gates, "vertex", "semi")
+        reached = spread(frontier, everywhere=False).dropna().join(gates, "vertex", "semi")
         better = reached.join(before, "vertex", "left").where(
             "before is null or struct(distance, source) < before"
         )
         frontier, improved = materialize_measuring(better.drop("before"), "frontier", F.count("*"))
-    return spread(known, True)
+    return spread(known, everywhere=True)
 
 
 def in_blocks(edges: DataFrame, locality: Sequence[str]) -> DataFrame:

@@ -2,11 +2,12 @@
 
 A k-d tree built on a sample cuts space into cells of about equal population. Every point first
 searches its own cell, which bounds how far its true neighbours can be. It then visits just those
-other cells that lie within that bound.
+other cells that lie within that bound. Cells that outgrow a task are split again into shards.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boxtally import limits
 from boxtally.operators.ranking import top_rows
 from boxtally.workspace import materialize, materialize_measuring
 
@@ -115,13 +117,21 @@ def nearest_neighbours(
     others = [F.col(key).alias(f"other_{key}") for key in keys]
     pair = points.select(*keys, *others).schema.add("distance", "double")
 
+    shards = math.ceil(size / len(cells.cuts) / limits.task_rows(points.sparkSession)) or 1
+    own, every = F.pmod(F.hash(*keys), F.lit(shards)), F.explode(F.lit(list(range(shards))))
+    order = ["distance", *(f"other_{key}" for key in keys)]
+
     def search_cells(queries: DataFrame) -> DataFrame:
-        return queries.groupBy("cell").cogroup(residents.groupBy("cell")).applyInArrow(search, pair)
+        """Each shard of a cell's queries meets each shard of its residents in a task of its own."""
+        tile = ["cell", "query_shard", "resident_shard"]
+        asking = queries.withColumn("query_shard", own).withColumn("resident_shard", every)
+        living = residents.withColumn("resident_shard", own).withColumn("query_shard", every)
+        return asking.groupBy(*tile).cogroup(living.groupBy(*tile)).applyInArrow(search, pair)
 
     everywhere = F.lit(float("inf"))
     found = search_cells(residents.withColumn("radius", everywhere))
     if len(cells.cuts) > 1:
-        found = materialize(found, "neighbours")
+        found = materialize(top_rows(found, keys, order, count).drop("place"), "neighbours")
         reach = F.when(F.count("*") == count, F.max("distance") - 10 * JITTER)
         bounded = (
             residents.withColumnRenamed("cell", "home")
@@ -129,7 +139,6 @@ def nearest_neighbours(
             .withColumn("radius", F.coalesce("reach", everywhere))
         )
         found = found.union(search_cells(to_cells(bounded).where(F.col("cell") != F.col("home"))))
-    order = ["distance", *(f"other_{key}" for key in keys)]
     return top_rows(found, keys, order, count).select(*keys, "place", *order[1:], "distance")
 
 

@@ -7,6 +7,7 @@ conjugate gradients, preconditioned by the diagonal, on the normal equations.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,9 +19,16 @@ from boxtally.operators.graphs import connected_components
 from boxtally.operators.groups import split_oversized
 from boxtally.operators.joins import splittable_join
 from boxtally.sources.literals import small_table
-from boxtally.workspace import materialize
+from boxtally.sources.parquet import save_table
+from boxtally.workspace import materialize, new_folder
+
+log = logging.getLogger(__name__)
 
 MAX_STEPS = 10_000
+_LIST_ENTRIES = 4096
+
+# A step inside a task costs next to nothing, so there the residual is taken this much further.
+_TASK_PRECISION = 1e-4
 
 
 def solve_ridge(
@@ -75,7 +83,7 @@ def _solve_in_tasks(
 
         x, r, p = np.zeros(len(unknowns)), moment, moment / diagonal
         for _ in range(MAX_STEPS):
-            if np.linalg.norm(r) <= residual:
+            if np.linalg.norm(r) <= residual * _TASK_PRECISION:
                 keys = {name: pa.repeat(table[name][0], len(unknowns)) for name in system}
                 counts = {"equations": np.bincount(column), "moment": moment}
                 return pa.table({**keys, "unknown": unknowns, **counts, "solution": x})
@@ -99,7 +107,11 @@ def _solve_in_tasks(
 def _solve_by_joins(
     entries: DataFrame, system: list[str], penalty: float, residual: float
 ) -> DataFrame:
-    """The state has a row per unknown: estimate x, residual r and search direction p."""
+    """The state has a row per unknown: estimate x, residual r and search direction p.
+
+    The entries are packed once by unknown and once by equation, in lists of bounded length, so a
+    step joins one row per list and not one per entry. Two working tables take the steps in turn.
+    """
     unknown, equation = [*system, "unknown"], [*system, "equation"]
     weight, diagonal, x, r, p, q = map(F.col, ("weight", "diagonal", "x", "r", "p", "q"))
     state = materialize(
@@ -118,23 +130,41 @@ def _solve_by_joins(
     beta = F.zeroifnull(F.try_divide(shrunk, energy))
     measures = alpha.alias("alpha"), beta.alias("beta"), F.sqrt(F.sum(r * r)).alias("remaining")
 
-    for _ in range(MAX_STEPS):
-        directed = entries.join(state.select(*unknown, "p"), unknown)
-        fitted = directed.groupBy(*equation).agg(F.sum(weight * p).alias("fitted"))
-        pushed = splittable_join(entries, fitted, equation).groupBy(*unknown)
-        pushed = pushed.agg(F.sum(weight * F.col("fitted")).alias("q"))
-        stepped = materialize(state.join(pushed, unknown).withColumn("q", q + penalty * p), "ridge")
+    by_unknown = _packed(entries, unknown, "equation")
+    by_equation = _packed(entries, equation, "unknown")
+
+    def product(lists: DataFrame, vector: DataFrame, own: list[str], other: list[str]) -> DataFrame:
+        spread = splittable_join(lists, vector.toDF(*own, "factor"), own)
+        terms = spread.select(*system, "factor", F.inline("entries"))
+        return terms.groupBy(*other).agg(F.sum(weight * F.col("factor")).alias("q"))
+
+    folder = new_folder(entries.sparkSession, "ridge")
+    for number in range(MAX_STEPS):
+        fitted = product(by_unknown, state.select(*unknown, "p"), unknown, equation)
+        pushed = state.join(product(by_equation, fitted, equation, unknown), unknown)
+        stepped = save_table(pushed.withColumn("q", q + penalty * p), folder, f"step{number % 2}")
 
         # One row per system, each of which has more entries than a task may hold.
         measured = stepped.groupBy(*system).agg(*measures)
         steps = measured.collect()
         if all(step.remaining <= residual for step in steps):
+            log.info("%d large regressions converged in %d steps", len(steps), number)
             return stepped.select(*unknown, "equations", "moment", x.alias("solution"))
-        state = materialize(
+        state = (
             stepped.join(small_table(entries.sparkSession, steps, measured.schema), system)
             .withColumns({"x": x + F.col("alpha") * p, "r": r - F.col("alpha") * q})
             .withColumn("p", r / diagonal + F.col("beta") * p)
-            .select(*state.columns),
-            "ridge",
+            .select(*state.columns)
         )
     raise ArithmeticError(f"no convergence within {MAX_STEPS} steps")
+
+
+def _packed(entries: DataFrame, owner: list[str], other: str) -> DataFrame:
+    """Lists of the `entries` of each `owner`. One with very many has several lists."""
+    lists = entries.groupBy(*owner).agg(F.ceil(F.count("*") / _LIST_ENTRIES).alias("lists"))
+    packed = (
+        splittable_join(entries, lists, owner)
+        .groupBy(*owner, F.pmod(F.hash(other), "lists").alias("list"))
+        .agg(F.collect_list(F.struct(other, "weight")).alias("entries"))
+    )
+    return materialize(packed.drop("list"), "lists")

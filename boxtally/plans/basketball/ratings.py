@@ -14,7 +14,10 @@ AVERAGE_RATING = 100
 TEAM_PENALTY = 1.0
 PLAYER_PENALTY = 10.0
 GAME_MINUTES = 48
-TOLERANCE = 1e-6
+
+# How far a rating may lie from the exact solution.
+TEAM_TOLERANCE = 0.0001
+PLAYER_TOLERANCE = 0.01
 
 
 def margin_equations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = margin_equations(spark, data_dir).withColumnsRenamed(
         {"game_id": "equation", "team_id": "unknown", "sign": "weight"}
     )
-    return solve_ridge(entries, LEAGUE_SEASON, TEAM_PENALTY, TOLERANCE).select(
+    return solve_ridge(entries, LEAGUE_SEASON, TEAM_PENALTY, TEAM_TOLERANCE).select(
         *LEAGUE_SEASON,
         F.col("unknown").alias("team_id"),
         F.col("equations").alias("games"),
@@ -63,7 +66,7 @@ def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("weight", F.col("sign") * F.col("mins") / GAME_MINUTES)
         .withColumnsRenamed({"game_id": "equation", "player_id": "unknown"})
     )
-    return solve_ridge(entries, LEAGUE_SEASON, PLAYER_PENALTY, TOLERANCE).select(
+    return solve_ridge(entries, LEAGUE_SEASON, PLAYER_PENALTY, PLAYER_TOLERANCE).select(
         *LEAGUE_SEASON,
         F.col("unknown").alias("player_id"),
         F.col("equations").alias("games"),

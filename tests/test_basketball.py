@@ -16,7 +16,7 @@ from boxtally.plans.basketball.ratings import player_impact_ratings, team_streng
 from boxtally.plans.basketball.teammates import teammate_pairs, teammate_separation
 from tests import brute_force
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, run_sql
-from tests.rows import team_line, write_tables
+from tests.rows import player_line, team_line, write_tables
 
 # Each side of the regular-season games, with its margin and its sign in the game's equation.
 SIDES = """(
@@ -112,6 +112,14 @@ def test_player_impacts_match_a_dense_solution(spark, data_dir):
     assert_same_rows(player_impact_ratings(spark, data_dir), expected, tolerance=1e-5)
 
 
+def test_separation_follows_a_chain_across_leagues(spark, tmp_path):
+    # Player n plays with n + 1 in league n % 3. Player 0 leads league 0, and loners the others.
+    chain = [player_line(n, n + step, league_id=n % 3) for n in range(6) for step in (0, 1)]
+    leaders = [player_line(10 + n, n % 3 * 100, league_id=n % 3) for n in range(9)]
+    separated = teammate_separation(spark, write_tables(tmp_path, player_game_logs=chain + leaders))
+    assert_same_rows(separated, [*((n, n, 0) for n in range(7)), (100, 0, 100), (200, 0, 200)])
+
+
 def test_separation_matches_a_search_over_all_teammate_pairs(spark, data_dir):
     links = """
         select distinct a.player_id, b.player_id

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxtally import limits
-from boxtally.operators.graphs import connected_components, nearest_sources
+from boxtally import limits
+from boxtally.operators.graphs import connected_components, in_blocks, nearest_sources
 from boxtally.operators.groups import has_hot_group
 from boxtally.operators.neighbours import nearest_neighbours
 from boxtally.operators.ranking import with_middle_flag, with_rank
@@ -19,6 +20,7 @@ from boxtally.operators.ridge import solve_ridge
 from boxtally.operators.slices import SlicedWindow, least, previous, recent, total
 from boxtally.operators.spelling import one_edit_links, within_edits
 from boxtally.session import session_settings
+from boxtally.session import session_settings
 from boxtally.sources.literals import small_table
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
@@ -113,6 +115,11 @@ def test_nearest_source_is_the_smallest_among_equally_near(spark, either_plan):
     assert_same_rows(found, [(vertex, *path) for vertex, path in expected.items()])
 
 
+def test_small_graph_is_cut_into_several_blocks_at_default_settings(spark):
+    edges = small_table(spark, chains_and_a_hub(), "a string, b string")
+    assert in_blocks(edges, []).select("block").distinct().count() == 8
+
+
 def test_ridge_solutions_match_the_normal_equations(spark, either_plan):
     random, entries = Random(0), []
     # The first system has two parts that share no unknown.
@@ -128,14 +135,15 @@ def test_ridge_solutions_match_the_normal_equations(spark, either_plan):
     assert_same_rows(solved.select("system", "unknown", "solution"), expected, tolerance=1e-7)
 
 
-@pytest.mark.parametrize("cell_points", [10_000, 60])
-def test_neighbours_are_the_true_nearest_even_among_copies(spark, cell_points):
+@pytest.mark.parametrize(("cell_points", "task_rows"), [(10_000, 900), (60, 900), (400, 100)])
+def test_neighbours_are_the_true_nearest_even_among_copies(spark, cell_points, task_rows):
     points = np.random.default_rng(0).normal(size=(900, 3))
     points[:300], points[-1] = 0.25, 40
     owners = np.arange(len(points)) // 3
     rows = [(int(owners[n]), n, *points[n].tolist()) for n in range(len(points))]
     table = small_table(spark, rows, "owner bigint, n int, x double, y double, z double")
-    found = nearest_neighbours(table, ["owner", "n"], ["x", "y", "z"], 5, cell_points)
+    with session_settings(spark, {limits.TASK_ROWS: task_rows}):
+        found = nearest_neighbours(table, ["owner", "n"], ["x", "y", "z"], 5, cell_points)
 
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     distances[owners[:, None] == owners] = np.inf
