@@ -59,7 +59,8 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.25, min_votes: int
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array, winners: pa.Array) -> pa.Array:
         pairs = zip(htmls, winners.to_pylist(), strict=True)
-        return pa.array((_Page(html.as_py()).text(paths or ()) for html, paths in pairs), pa.string())
+        texts = (_Page(html.as_py()).text(paths or ()) for html, paths in pairs)
+        return pa.array(texts, pa.string())
 
     hosted = pages.select("page_id", "url", whole_text("html").alias("html"))
     hosted = hosted.withColumn("host", url_host("url"))
@@ -88,7 +89,7 @@ def _winning_paths(votes: DataFrame, min_share: float, min_votes: int) -> DataFr
 
 
 def _penalty(element: Element, inherited: float) -> float:
-    """What scales a score in furniture. A form, a misnamed or an unclosed tag may wrap an article."""
+    """What scales a score in furniture. A form or a misnamed or open tag may wrap an article."""
     if element.is_furniture:
         return min(inherited, _FURNITURE_PENALTY if element.tag in _WRAPPERS else 0)
     return max(inherited, _FURNITURE_PENALTY) if element.tag in ("article", "main") else inherited
@@ -141,7 +142,8 @@ class _Page:
                 is_menu = links[element] >= 3 and linked[element] >= 3 * unlinked[element]
                 element.is_furniture |= is_menu and element.tag not in ("article", "p")
             if not element.is_furniture:
-                prose[element.parent] += prose[element] * (1 if element.tag in _PARTS else _INHERITED)
+                passed_on = 1 if element.tag in _PARTS else _INHERITED
+                prose[element.parent] += prose[element] * passed_on
                 unlinked[element.parent] += unlinked[element]
                 if element in links:
                     linked[element.parent] += linked[element]

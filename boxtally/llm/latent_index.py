@@ -131,7 +131,7 @@ def fit_index(texts: DataFrame, queries: Pieces, idf: np.ndarray, rank: int) ->
     shape = len(vocabulary), min(rank + _OVERSAMPLING, len(vocabulary))
     span, _ = np.linalg.qr(gram_times(np.random.default_rng(0).standard_normal(shape, np.float32)))
     variances, rotation = np.linalg.eigh(span.T @ gram_times(span))
-    # Dividing by the singular values keeps the few directions that all prose shares from dominating.
+    # Dividing by the singular values keeps the directions that all prose shares from dominating.
     basis = weights * (span @ rotation[:, -rank:]) / np.sqrt(np.maximum(variances[-rank:], 1))
 
     # A probe is scaled so that its own query scores 1, whatever part of it the space has lost.

@@ -29,6 +29,8 @@ from boxtally.workspace import materialize, materialize_measuring
 # What is counted as a word: a run of characters other than ASCII white space.
 WORD = r"\S+"
 
+# A node of the tree: the place of its source among all sources, and its number on its level.
+_NODE = ("place", "node")
 _UNIT = pa.schema(
     [
         *(pa.field(name, pa.int64()) for name in ("place", "node", "doc_id", "text_hash", "size")),
@@ -142,7 +144,7 @@ def _round_in_tree(units: DataFrame, leaves: int, node_size: int, seed: int) ->
     is_settled = F.col("copies") == F.floor("copies")
     while True:
         at_root = leaves <= 1
-        ordered = units.repartition("place", "node").sortWithinPartitions("place", "node", _lot(seed))
+        ordered = units.repartition(*_NODE).sortWithinPartitions(*_NODE, _lot(seed))
         settle = partial(_settle_nodes, f"{seed}/{len(levels)}", at_root)
         level = materialize(ordered.mapInArrow(settle, units.schema.toNullable()), "rounded")
         levels.append(level.where(is_settled))
@@ -159,7 +161,7 @@ def _settle_nodes(
     units = (unit for batch in batches for unit in batch.to_pylist())
     settled = (
         unit
-        for node, members in groupby(units, itemgetter("place", "node"))
+        for node, members in groupby(units, itemgetter(*_NODE))
         for unit in pivotal_rounding(members, random.Random(f"{seed}/{node}"), at_root)
     )
     while batch := list(islice(settled, 10_000)):

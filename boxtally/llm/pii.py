@@ -117,14 +117,15 @@ def _with_patterns(mentions: DataFrame) -> DataFrame:
         found = F.struct(F.lit(side).alias("side"), F.xxhash64(*words).alias("cue"))
         return F.when(F.size(side) >= len(places), found)
 
-    patterns = F.array(
-        pattern("before", -1), pattern("before", -2, -1), pattern("after", 1), pattern("after", 1, 2)
-    )
+    shapes = [("before", -1), ("before", -2, -1), ("after", 1), ("after", 1, 2)]
+    patterns = F.array(*(pattern(*shape) for shape in shapes))
     in_words = mentions.withColumns({side: _cue_words(side) for side in ("before", "after")})
     return in_words.withColumn("patterns", F.array_compact(patterns)).drop("before", "after")
 
 
-def _bootstrap(docs: DataFrame, mentions: DataFrame, seeds: DataFrame, rules: Bootstrap) -> DataFrame:
+def _bootstrap(
+    docs: DataFrame, mentions: DataFrame, seeds: DataFrame, rules: Bootstrap
+) -> DataFrame:
     """Each `value` that is a seed or was discovered, with its `kind` and `confidence`."""
     graph = _pattern_graph(docs, mentions, rules.min_support)
     values, belief = _most_confident(seeds)

@@ -1,6 +1,7 @@
-"""Spans of text as built-in column expressions. Positions count code points, and ends are exclusive.
+"""Spans of text as built-in column expressions.
 
-The work for a text grows about in proportion to its length, however many spans it has.
+Positions count code points, and ends are exclusive. The work for a text grows about in proportion
+to its length, however many spans it has.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum or maximum of an array of integers from 0, in a logarithmic number of steps."""
+    """The running sum or maximum of integers that are at least 0, in logarithmically many steps."""
 
-    def widen(partial: Column, step: Column) -> Column:
+    def widen(sums: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(partial, lambda x, i: combine(x, F.zeroifnull(F.get(partial, i - reach))))
+        return F.transform(sums, lambda x, i: combine(x, F.zeroifnull(F.get(sums, i - reach))))
 
     def scan(start: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen)
+        steps = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))
+        return F.aggregate(steps, start, widen)
 
     return let(values.cast("array<int>"), scan)
 
@@ -57,7 +59,7 @@ def regexp_spans(text: Column, pattern: str) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, marker: Callable[[Column], Column]) -> Column:
-    """`text` with each of the sorted `spans` replaced. Spans that overlap share the first marker."""
+    """`text` with each of the sorted `spans` replaced. Overlapping ones share a marker."""
 
     def rebuilt(parts: Column) -> Column:
         chars, reached = parts["chars"], parts["reached"]
@@ -67,7 +69,8 @@ def replace_spans(text: Column, spans: Column, marker: Callable[[Column], Column
 
         def piece(span: Column, i: Column) -> Column:
             done = F.zeroifnull(F.get(reached, i - 1))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), marker(span)))
+            replaced = F.concat(between(done, span["start"]), marker(span))
+            return F.when(span["start"] >= done, replaced)
 
         rest = between(F.array_max(reached), F.size(chars))
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)

@@ -92,7 +92,7 @@ def hash_of_text(text: str) -> int:
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into runs of whole texts: about `CHUNK_BYTES`, at most 2**CHUNK_ROW_BITS rows."""
+    """Cut a column between texts into about `CHUNK_BYTES`, at most 2**CHUNK_ROW_BITS rows."""
     sizes = np.maximum(pc.binary_length(texts).to_numpy(), CHUNK_BYTES >> CHUNK_ROW_BITS)
     _, rows = runs_of(starts_of(sizes) // CHUNK_BYTES)
     return (slice(*bounds) for bounds in pairwise([0, *np.cumsum(rows).tolist()]))

@@ -29,10 +29,10 @@ def judge_urls(
 ) -> DataFrame:
     """Judge every row of `pages` (`page_id`, `url`, `html`) by `rules` (`verdict`, `host`, `path`).
 
-    The result has `page_id`, `host`, `path`, `rule`, `verdict` and `blocked_alias`. The longest rule
-    that fits decides; among equally long ones an allow wins. A page without a rule is blocked if
-    an alias of it is, and then names that `blocked_alias`; otherwise it is allowed. `redirects` may
-    add a crawler's HTTP redirects as `url` and `target`. An alias need not be a page itself.
+    The result has `page_id`, `host`, `path`, `rule`, `verdict` and `blocked_alias`. The longest
+    rule that fits decides; among equally long ones an allow wins. A page without a rule is blocked
+    if an alias of it is, and then names that `blocked_alias`; otherwise it is allowed. `redirects`
+    may add a crawler's HTTP redirects as `url` and `target`. An alias need not be a page itself.
 
     A null or malformed URL has an empty host and path and no aliases. Rules with a null are
     ignored. Repeated pages are each returned.
@@ -77,9 +77,9 @@ def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(
         F.raise_error(F.concat(F.lit("A rule must allow or block, not: "), "verdict"))
     )
-    rules = rules.select("verdict", "host", "path").dropna()
+    rules = rules.select("verdict", "host", "path").dropna().select(verdict, F.lower("host"), "path")
     rules, depth = materialize_measuring(
-        rules.select(verdict, F.lower("host"), "path").toDF("verdict", "domain", "prefix").distinct(),
+        rules.toDF("verdict", "domain", "prefix").distinct(),
         "url-rules",
         F.coalesce(F.max(F.size(F.split("domain", r"\."))), F.lit(1)),
     )

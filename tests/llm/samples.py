@@ -15,6 +15,7 @@ from boxtally.definitions import definition
 from boxtally.sources.literals import small_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
+PAGES = "page_id bigint, url string, html string"
 
 # Names that the operators use for their own working and result columns.
 CLASHING = ("key", "_key", "row", "score", "spans", "size", "share", "count", "host", "id", "a.b")
@@ -54,6 +55,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashing_columns(small_table(spark, filled, DOCUMENTS))
 
 
+def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of (page_id, url, html) rows, with extra columns of clashing names."""
+    return with_clashing_columns(small_table(spark, rows, PAGES))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 

@@ -56,7 +56,8 @@ def test_recall_of_paraphrases_with_more_items_than_dimensions(spark, block_byte
         f"{prose(n, dice.randint(0, 150))} {planted.get(n, '')} {prose(-n, dice.randint(0, 150))}"
         for n in range(600)
     ]
-    docs, benchmark = documents(spark, enumerate(texts)), small_table(spark, enumerate(items), ITEMS)
+    docs = documents(spark, enumerate(texts))
+    benchmark = small_table(spark, enumerate(items), ITEMS)
     found = leaks(docs, index_benchmark(benchmark, docs, block_bytes=block_bytes))
     for number, text in planted.items():
         item = items[number].split()
@@ -70,8 +71,9 @@ def test_answer_turns_a_loose_paraphrase_into_a_leak_and_odd_rows_stay(spark):
     words = [f"term{number}" for number in range(30)]
     loose = " ".join(word if place % 10 < 6 else "else" for place, word in enumerate(words))
     long_item = prose("essay", 500)
-    items = [(1, " ".join(words), "Forty-two"), (2, long_item, None), (None, prose("no id", 20), "")]
-    items += [items[0], (3, None, None), (4, "", ""), (5, "the of", "")]
+    items = [(1, " ".join(words), "Forty-two"), (2, long_item, None)]
+    items += [(None, prose("no id", 20), ""), items[0], (3, None, None), (4, "", "")]
+    items += [(5, "the of", "")]
     rows = [
         (1, f"{loose}? It is forty two."),
         (2, f"{loose}? Nobody knows."),
@@ -85,7 +87,8 @@ def test_answer_turns_a_loose_paraphrase_into_a_leak_and_odd_rows_stay(spark):
         leaks(docs, index),
         [(1, 0.6, 1, True), (3, 1.0, 1, False), (4, 1.0, 2, False), (5, 1.0, None, True)],
     )
-    assert_same_rows(drop_contaminated(docs, index), rows_of(documents(spark, [rows[1], *ODD_ROWS])))
+    clean = documents(spark, [rows[1], *ODD_ROWS])
+    assert_same_rows(drop_contaminated(docs, index), rows_of(clean))
 
 
 def test_randomised_svd_spans_the_exact_singular_vectors(spark):

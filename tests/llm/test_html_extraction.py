@@ -7,16 +7,16 @@ import re
 
 from boxtally.llm.html_extraction import extract_main_text
 from boxtally.llm.queries import page_main_text
-from boxtally.sources.literals import small_table
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.samples import prose, sample_rows, with_clashing_columns
+from tests.llm.samples import pages, prose, sample_rows
 
 LINKS = "".join(f"<li><a href='/{name}'>{name} section</a>" for name in ("News", "Sport", "Arts"))
 BODY = prose("body", 60)
 
 PAGES = {
     f"""<title>Tab</title><script>var end = "</p><p>";</script><header>{BODY}</header>
-    <ul>{LINKS}</ul><div class="layout has-sidebar"><article><header><h1>The  title</h1>By me</header>
+    <ul>{LINKS}</ul><div class="layout has-sidebar">
+    <article><header><h1>The  title</h1>By me</header>
     <P>One &amp;amp; <b>t</b>wo<br>three&nbsp;&#233; <a href="/" title="a > b">linked</a> 1 < 2
     <div class="adSlot">Buy</div><!-- <p>old</p> --><form><p>Subscribe</form>
     <p>A<span hidden>se<span>cr</span>et</span> note</p><ul><li>first<li>second</ul>
@@ -24,7 +24,9 @@ PAGES = {
     <aside>{BODY}</aside></div><div class="cookie-notice">We use cookies</div><footer>End""": (
         "The title\n\nOne &amp; two three é linked 1 < 2\n\nA note\n\nfirst\n\nsecond"
     ),
-    f"<table><tr><td><ul>{LINKS}</ul><td><h2>Head</h2><p>{BODY}<td>Aside</table>": f"Head\n\n{BODY}",
+    f"<table><tr><td><ul>{LINKS}</ul><td><h2>Head</h2><p>{BODY}<td>Aside</table>": (
+        f"Head\n\n{BODY}"
+    ),
     f"<form><div><p>{BODY}</p></div><div>Legal</div></form>": BODY,
     f"<main><section><p>{BODY}</section><section><p>{BODY}</section></main>": f"{BODY}\n\n{BODY}",
     f"<div class=text><p>{BODY}</div><div>Tip</div><div class=text>More</div>": f"{BODY}\n\nMore",
@@ -37,8 +39,7 @@ PAGES = {
 
 
 def extracted(spark, rows) -> list[tuple]:
-    pages = with_clashing_columns(small_table(spark, rows, "page_id bigint, url string, html string"))
-    return rows_of(extract_main_text(pages).select("page_id", "text"))
+    return rows_of(extract_main_text(pages(spark, rows)).select("page_id", "text"))
 
 
 def test_single_pages_give_their_article(spark):

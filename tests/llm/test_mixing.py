@@ -73,7 +73,8 @@ def test_mixed_rows_follow_the_plan_on_odd_rows(spark):
 
     mixed = mix_documents(docs, plan)
     assert mixed.columns == [*docs.columns, "copy"]
-    assert_same_rows(mixed.select("doc_id"), [(r.doc_id,) for r in planned for _ in range(r.copies)])
+    copies = [(row.doc_id,) for row in planned for _ in range(row.copies)]
+    assert_same_rows(mixed.select("doc_id"), copies)
 
 
 def test_sample_mix_is_as_large_as_the_corpus(spark, small_dir):

@@ -55,9 +55,9 @@ def rows() -> list[tuple]:
     stream = prose("chain", 400).split()
     # Neighbours share 40 of their 50 n-grams, exactly the threshold.
     chain = [(100 + step, " ".join(stream[5 * step : 5 * step + 49])) for step in range(40)]
-    short = [(200, "Just three words"), (201, "just, THREE words!"), (202, "Just three"), (203, "?")]
+    short = [(200, "Just three words"), (201, "just, THREE words!"), (202, "Just three")]
     long = [(300, prose("long", 120_000) + " and an ending")]
-    return [*edited_copies(60), *chain, *short, *long, (400, chain[7][1]), *ODD_ROWS]
+    return [*edited_copies(60), *chain, *short, (203, "?"), *long, (400, chain[7][1]), *ODD_ROWS]
 
 
 def test_classes_and_link_counts_hold_across_many_tiles(spark, tiny_limits, rows):

@@ -94,7 +94,8 @@ def test_second_hand_pattern_needs_a_second_iteration(spark):
 
 def test_known_entities_teach_a_new_kind(spark):
     docs = documents(spark, [(n, f"see patient no. MRN-40{n}7") for n in range(8)])
-    known = small_table(spark, [(f"MRN-40{n}7", "mrn") for n in range(5)], "value string, kind string")
+    entities = [(f"MRN-40{n}7", "mrn") for n in range(5)]
+    known = small_table(spark, entities, "value string, kind string")
     redacted = redact_personal_data(docs, known)
     assert_same_rows(redacted.select("text"), [("see patient no. [MRN]",)] * 8)
 

@@ -43,5 +43,6 @@ def test_summed_array_counts_a_retried_task_once(spark):
     def add(totals, batch):
         np.add.at(totals, (batch["id"].to_numpy() % 1500, 1), 1)
 
-    totals = summed_array(failing_once(spark.range(6000, numPartitions=3)), add, (1500, 2), np.int64)
+    rows = failing_once(spark.range(6000, numPartitions=3))
+    totals = summed_array(rows, add, (1500, 2), np.int64)
     assert totals.tolist() == [[0, 4]] * 1500

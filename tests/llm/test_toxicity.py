@@ -40,7 +40,8 @@ def test_toxic_examples_alone_expose_the_unlabelled_ones(spark):
     docs = documents(spark, rows)
     model = train_toxicity_model(docs, labels(spark, confirmed), prior=0.2, max_unlabelled=700)
 
-    unseen = [(2000, "You QUOXLINGS, you vrazzler!"), (2001, " ".join(map(text, range(0, 9000, 5))))]
+    tirade = " ".join(map(text, range(0, 9000, 5)))
+    unseen = [(2000, "You QUOXLINGS, you vrazzler!"), (2001, tirade)]
     kept = drop_toxic(documents(spark, [*rows, *unseen]), model)
     harmless = [row for row in rows[:1000] if row[0] % 5]
     assert_same_rows(kept, rows_of(documents(spark, [*harmless, *ODD_ROWS])))

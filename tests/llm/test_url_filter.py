@@ -8,11 +8,7 @@ from boxtally.llm.queries import URL_RULES, url_verdicts
 from boxtally.llm.url_filter import judge_urls
 from boxtally.sources.literals import small_table
 from tests.comparison import assert_same_rows
-from tests.llm.samples import defined_rows, with_clashing_columns
-
-
-def pages(spark, rows):
-    return with_clashing_columns(small_table(spark, rows, "page_id bigint, url string, html string"))
+from tests.llm.samples import defined_rows, pages
 
 
 def test_longest_rule_decides_and_odd_urls_are_allowed(spark):
