@@ -122,7 +122,7 @@ def index_benchmark(
     Term frequencies are counted over all `docs`. The latent space is fitted on the items and about
     `sample_documents` documents, each side with the same total weight; every document is searched.
     A benchmark larger than `block_bytes` is indexed in blocks of about that size, which bounds each
-    matrix and each broadcast.
+    matrix. The index grows with the benchmark, and never with the corpus.
 
     Items that are null, empty or shorter than `rules.min_words` match nothing, as does an empty
     benchmark. Repeated items count once.

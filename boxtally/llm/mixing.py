@@ -139,12 +139,15 @@ def _words_per_weight(sources: DataFrame, capacity: Column, budget: float) -> fl
 
 
 def _round_in_tree(units: DataFrame, leaves: int, node_size: int, seed: int) -> DataFrame:
-    """Make the expected `copies` whole. Each source has a tree with up to `leaves` leaves."""
+    """Make the expected `copies` whole. Each source has a tree with up to `leaves` leaves.
+
+    A node takes its long documents first, so that the one left undecided tends to be short.
+    """
     units, levels = units.select(_UNIT.names), []
     is_settled = F.col("copies") == F.floor("copies")
     while True:
         at_root = leaves <= 1
-        ordered = units.repartition(*_NODE).sortWithinPartitions(*_NODE, _lot(seed))
+        ordered = units.repartition(*_NODE).sortWithinPartitions(*_NODE, F.desc("size"), _lot(seed))
         settle = partial(_settle_nodes, f"{seed}/{len(levels)}", at_root)
         level = materialize(ordered.mapInArrow(settle, units.schema.toNullable()), "rounded")
         levels.append(level.where(is_settled))

@@ -46,6 +46,9 @@ MIN_EXAMPLES, MIN_EVIDENCE, MIN_PRECISION = 3, 6.0, 0.5
 # Counts are divided by a text's words plus this, so that one word cannot dominate a short text.
 _LENGTH_PRIOR = 100
 _STEPS, _STEP_SIZE, _RIDGE = 600, 0.1, 1e-5
+_ENCODED = (
+    "place bigint, positive boolean, unlabelled boolean, columns array<int>, values array<float>"
+)
 _ROW_MASK = np.uint64((1 << CHUNK_ROW_BITS) - 1)
 
 
@@ -114,17 +117,16 @@ def train_toxicity_model(
         .join(F.broadcast(examples.toDF("key", "positive")), "key", "left")
         .withColumn("unlabelled", in_sample(max_unlabelled, documents))
         .where("positive or unlabelled")
-        .select("doc_id", "text", F.isnotnull("positive").alias("positive"), "unlabelled")
+        .withColumn("positive", F.isnotnull("positive"))
+        .select(F.xxhash64("key").alias("place"), "text", "positive", "unlabelled")
         .distinct(),
         "toxicity-sample",
         F.count_if("positive"),
     )
     features = _telling_features(docs, documents, sample.where("positive"), positives, prior)
-    encoded = sample.mapInArrow(
-        partial(_encode_sample, features),
-        "positive boolean, unlabelled boolean, columns array<int>, values array<float>",
-    )
-    return ToxicityModel(features, *_fit(encoded.toArrow(), len(features), prior))
+    encoded = sample.mapInArrow(partial(_encode_sample, features), _ENCODED).toArrow()
+    # A fixed order of the rows makes every run fit exactly the same weights.
+    return ToxicityModel(features, *_fit(encoded.sort_by("place"), len(features), prior))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -224,5 +226,5 @@ def _encode_sample(
         offsets = np.searchsorted(matrix.rows[by_row], np.arange(len(part) + 1))
         columns = pa.ListArray.from_arrays(offsets, matrix.columns[by_row].astype(np.int32))
         values = pa.ListArray.from_arrays(offsets, matrix.values[by_row].astype(np.float32))
-        flags = part.select(["positive", "unlabelled"])
+        flags = part.select(["place", "positive", "unlabelled"])
         yield flags.append_column("columns", columns).append_column("values", values)

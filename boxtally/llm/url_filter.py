@@ -77,9 +77,10 @@ def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(
         F.raise_error(F.concat(F.lit("A rule must allow or block, not: "), "verdict"))
     )
-    rules = rules.select("verdict", "host", "path").dropna().select(verdict, F.lower("host"), "path")
+    rules = rules.select("verdict", "host", "path").dropna()
+    rules = rules.select(verdict, F.lower("host"), "path").toDF("verdict", "domain", "prefix")
     rules, depth = materialize_measuring(
-        rules.toDF("verdict", "domain", "prefix").distinct(),
+        rules.distinct(),
         "url-rules",
         F.coalesce(F.max(F.size(F.split("domain", r"\."))), F.lit(1)),
     )
