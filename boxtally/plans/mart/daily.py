@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -20,7 +19,7 @@ from boxtally.sources.parquet import save_named_table, save_table
 from boxtally.sources.publication import publication_address, publish, read_publication
 from boxtally.sources.snapshots import read_snapshot_lake, write_snapshot_lake
 from boxtally.sources.tables import check_table, read_table
-from boxtally.workspace import materialize, output_folder
+from boxtally.workspace import materialize, new_table_name, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +96,7 @@ def box_office_mart(
     Nothing is written unless every input file has its columns.
     """
     # A one-off run must not take the name from the mart that a scheduled one keeps.
-    table = MART_TABLE if out_dir else f"{MART_TABLE}_{uuid.uuid4().hex}"
+    table = MART_TABLE if out_dir else new_table_name(spark, MART_TABLE)
     snapshots = read_table(spark, data_dir, "chart_snapshots")
     return land_and_refresh(snapshots, data_dir, output_folder(spark, out_dir), year, table)
 

@@ -22,7 +22,7 @@ from boxtally.workspace import output_folder
 def replace_named_tables(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
+    out_dir: str,
     year: int = build.DRAFT_YEAR,
     database: str | None = None,
 ) -> DataFrame:
@@ -30,7 +30,6 @@ def replace_named_tables(
 
     The tables belong to `database`, or to the session's current one, and lie under `out_dir`.
     """
-    out_dir = output_folder(spark, out_dir)
     check_inputs(spark, data_dir)
     raw, sheets = snapshot_lake_scan(spark, data_dir, out_dir), sheets_from_tables(spark, data_dir)
     scraped, manual = build.figures_of_year(raw, year), build.manual_figures(sheets.manual_adds)

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from boxtally.session import is_single_machine
 from boxtally.sources import files
 
-# The folders named so far in the innermost `working_folders` block.
-_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+# What removes each folder and table named so far in the innermost `working_folders` block.
+_made_in_block: ContextVar[list[Callable[[], object]]] = ContextVar("made_in_block")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,10 +37,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared root."""
     folder = f"{shared_root(spark)}/boxtally-{label}-{uuid.uuid4().hex}"
-    _made_in_block.get([]).append(folder)
+    _made_in_block.get([]).append(partial(_remove_folder, spark, folder))
     return folder
 
 
+def new_table_name(spark: SparkSession, label: str) -> str:
+    """An unused name in the catalog, for a table that lies in a working folder."""
+    name = f"{label}_{uuid.uuid4().hex}"
+    _made_in_block.get([]).append(partial(spark.sql, f"DROP TABLE IF EXISTS {name}"))
+    return name
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job keeps its tables: `out_dir`, or a new working folder for a one-off run."""
     return out_dir.rstrip("/") if out_dir else new_folder(spark, "output")
@@ -67,16 +75,20 @@ def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple
 
 @contextmanager
 def working_folders(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the folders that `new_folder` named for it.
+    """Remove, when the block ends, the folders and tables that were newly named in it.
 
     Results read from those folders, so they must be used up inside the block.
     """
-    made: list[str] = []
+    made: list[Callable[[], object]] = []
     token = _made_in_block.set(made)
     try:
         yield
     finally:
         _made_in_block.reset(token)
-        for folder in made:
-            filesystem, path = files.locate(spark, folder)
-            filesystem.delete(path, True)
+        for remove in made:
+            remove()
+
+
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, path = files.locate(spark, folder)
+    filesystem.delete(path, True)
