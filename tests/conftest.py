@@ -27,6 +27,7 @@ def spark(tmp_path_factory) -> SparkSession:
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
             "spark.shuffle.sort.bypassMergeThreshold": "1",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
