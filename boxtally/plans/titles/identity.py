@@ -46,6 +46,9 @@ CHARACTERS_PER_SLIP = 5
 PRIOR_ODDS = 4
 ODDS_PER_EDIT = 0.25
 
+# A film that moves to the chart of another release year is as rare as so many further edits.
+EDITS_PER_MOVE = 3
+
 # The usual size of a step in log gross where none is expected: in a flat run, or downwards.
 LEAST_STEP = 0.01
 
@@ -132,7 +135,7 @@ def continuations(runs: DataFrame, max_pause_days: int) -> DataFrame:
         ends = [F.concat(F.right("form", F.lit(size)), F.lit(" ")) for size in SHARED_LENGTHS[:-1]]
         periods = [F.floor((F.unix_date(day) + days) / max_pause_days) for days in days_on]
         bands = [F.floor((F.col(level) + step) / (STEP_RANGE[1] - STEP_RANGE[0])) for step in steps]
-        filed = runs.where(F.isnotnull(level)).select("run", "form", day, level, "mean_step")
+        filed = runs.where(F.isnotnull(level))
         for name, values in zip(cell, (starts + ends, periods, bands), strict=True):
             filed = filed.withColumn(name, F.explode(F.array_distinct(F.array(*values))))
         return filed
@@ -148,6 +151,7 @@ def continuations(runs: DataFrame, max_pause_days: int) -> DataFrame:
     old, new = F.col("old.form"), F.col("new.form")
     # Adding or dropping a subtitle is one edit.
     edits = F.when(old.startswith(new) | new.startswith(old), 1).otherwise(F.levenshtein(old, new))
+    edits += (F.col("old.release_year") != F.col("new.release_year")).cast("int") * EDITS_PER_MOVE
     handovers = (
         ends.alias("old")
         .join(in_cells("first_date", (0,), "first_level", (0,)).alias("new"), cell)
