@@ -5,7 +5,8 @@ pages from a few templates, so most of them agree on where the article is:
 
 1. Every page scores its containers by the prose in them, and votes for the path of the best. A path
    is the chain of tags and classes from the body down, without numbers such as in `post-1234`.
-2. Spark counts the votes per host. Only one short row per page is shuffled, after a partial count.
+2. Spark counts per host how many of the pages that have a path vote for it. So each of a host's
+   templates finds its own winner. Only partial counts are shuffled.
 3. Every page is read again, and gives the text of the best winning path that it has.
 """
 
@@ -41,20 +42,21 @@ _INHERITED = 0.6
 _NAMED_BONUS, _ARTICLE_BONUS, _FURNITURE_PENALTY = 1.25, 2.5, 0.01
 
 
-def extract_main_text(pages: DataFrame, min_share: float = 0.25, min_votes: int = 2) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_share: float = 0.01, min_votes: int = 2) -> DataFrame:
     """The `page_id`, `url` and main `text` of every row of `pages`, from its whole `html`.
 
-    A path wins with `min_votes` and `min_share` of its host's votes, so a host can have several
-    templates. A page that has no winning path, or no host, uses its own best container. Between
-    equal containers the first wins. Menus, headers, footers, sidebars, notices, adverts, forms and
-    comments inside the container are left out, and the other blocks are joined by blank lines.
+    A path wins with the votes of half the pages that have it, if those are `min_votes` and
+    `min_share` of its host's votes. A page that has no winning path, or no host, uses its own best
+    container. Between equal containers the first wins. Menus, headers, footers, sidebars, notices,
+    adverts, forms and comments inside the container are left out, and the other blocks are joined
+    by blank lines.
 
     Null, empty and textless pages give empty text. Repeated rows each vote and are each returned.
     """
 
-    @F.arrow_udf("bigint")
-    def best_path(htmls: pa.Array) -> pa.Array:
-        return pa.array([_Page(html.as_py()).vote() for html in htmls], pa.int64())
+    @F.arrow_udf("array<bigint>")
+    def ballot(htmls: pa.Array) -> pa.Array:
+        return pa.array([_Page(html.as_py()).ballot() for html in htmls], pa.list_(pa.int64()))
 
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array, winners: pa.Array) -> pa.Array:
@@ -64,24 +66,28 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.25, min_votes: int
 
     hosted = pages.select("page_id", "url", whole_text("html").alias("html"))
     hosted = hosted.withColumn("host", url_host("url"))
-    votes = hosted.where(F.col("host") != "").select("host", best_path("html").alias("path"))
-    winners = _winning_paths(votes, min_share, min_votes)
+    ballots = hosted.where(F.col("host") != "").select("host", F.posexplode_outer(ballot("html")))
+    winners = _winning_paths(ballots.toDF("host", "place", "path"), min_share, min_votes)
     return hosted.join(winners, "host", "left").select(
         "page_id", "url", main_text("html", "paths").alias("text")
     )
 
 
-def _winning_paths(votes: DataFrame, min_share: float, min_votes: int) -> DataFrame:
-    """Each `host` with its at most 1 / `min_share` winning `paths`, most votes first.
+def _winning_paths(ballots: DataFrame, min_share: float, min_votes: int) -> DataFrame:
+    """Each `host` with its at most 1 / `min_share` winning `paths`, the surest first.
 
     The table is stored, so Spark broadcasts it if it is small, and otherwise splits a hot host.
     """
-    tally = materialize(votes.groupBy("host", "path").count(), "path-votes").dropna()
-    totals = tally.groupBy("host").agg(F.sum("count").alias("total"))
-    ranked = F.sort_array(F.collect_list(F.struct("count", "path")), asc=False)
+    votes, pages = F.col("votes"), F.col("pages")
+    tally = ballots.groupBy("host", "path").agg(
+        F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("pages")
+    )
+    tally = materialize(tally.where(votes > 0), "path-votes")
+    totals = tally.groupBy("host").agg(F.sum(votes).alias("total"))
+    ranked = F.sort_array(F.collect_list(F.struct(votes / (pages + 1), "path")), asc=False)
     winners = (
         splittable_join(tally, totals, ["host"])
-        .where(F.col("count") >= F.greatest(F.lit(min_votes), min_share * F.col("total")))
+        .where(votes >= F.greatest(pages / 2, F.lit(min_votes), min_share * F.col("total")))
         .groupBy("host")
         .agg(ranked["path"].alias("paths"))
     )
@@ -112,12 +118,15 @@ class _Page:
                     factor *= _ARTICLE_BONUS if element.tag == "article" else _NAMED_BONUS
                 self.scores[element] = prose[element] * factor
 
-    def vote(self) -> int | None:
+    def ballot(self) -> list[int]:
+        """The page's paths, the one that it votes for first. Without prose it abstains."""
         best = max(self.scores, key=self.scores.get)
-        return self.paths[best] if self.scores[best] > 0 and not best.is_furniture else None
+        if self.scores[best] <= 0 or best.is_furniture:
+            return []
+        return list(dict.fromkeys(map(self.paths.get, (best, *self.scores))))
 
     def text(self, winners: Sequence[int]) -> str:
-        for path in (*winners, self.vote()):
+        for path in (*winners, *self.ballot()[:1]):
             if matching := [element for element in self.scores if self.paths[element] == path]:
                 best = max(matching, key=self.scores.get)
                 # An article that is split over containers of exactly the same classes stays whole.

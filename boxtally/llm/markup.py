@@ -43,6 +43,8 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+# What stands for a line break in a block: white space that ordinary text does not hold.
+_BREAK = "\u2028"
 
 
 @dataclass(eq=False, slots=True)
@@ -66,7 +68,7 @@ class Block:
 
 
 def decoded(source: str) -> str:
-    return html.unescape(_OVERLONG_REFERENCE.sub("�", source)) if "&" in source else source
+    return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", source)) if "&" in source else source
 
 
 def attributes_of(tag: str) -> dict[str, str]:
@@ -77,7 +79,8 @@ def read_page(page: str) -> tuple[list[Element], list[Block]]:
     """The elements from the body down, and the blocks, both in page order.
 
     Scripts, styles, comments and the title are skipped. Unclosed tags end with their parent and
-    stray end tags are ignored. Inline elements are listed only if they are furniture.
+    stray end tags are ignored. Inline elements hide their text if they are furniture, and are not
+    listed. One line break is a space, and a second ends the block.
     """
     current = Element("body")
     elements, blocks, open_tags = [current], [], {}
@@ -102,7 +105,9 @@ def read_page(page: str) -> tuple[list[Element], list[Block]]:
         if tag == "a":
             in_link = not slash and "href" in attributes.lower()
         elif tag == "br":
-            parts.append(" ")
+            if _is_after_break(parts) and current.tag not in _INLINE:
+                end_block()
+            parts.append(_BREAK)
         elif tag in _INLINE:
             if slash and current.tag == tag:
                 close()
@@ -133,6 +138,10 @@ def read_page(page: str) -> tuple[list[Element], list[Block]]:
     return elements, blocks
 
 
+def _is_after_break(parts: list[str]) -> bool:
+    return next((part for part in reversed(parts) if part == _BREAK or part.strip()), "") == _BREAK
+
+
 def _element(tag: str, source: str, parent: Element) -> Element:
     if not source:
         return Element(tag, "", tag in _FURNITURE, parent)

@@ -30,6 +30,7 @@ PAGES = {
     f"<form><div><p>{BODY}</p></div><div>Legal</div></form>": BODY,
     f"<main><section><p>{BODY}</section><section><p>{BODY}</section></main>": f"{BODY}\n\n{BODY}",
     f"<div class=text><p>{BODY}</div><div>Tip</div><div class=text>More</div>": f"{BODY}\n\nMore",
+    "one<br>line<br>\n<BR/>two": "one line\n\ntwo",
     "no markup </div> at all": "no markup\n\nat all",
     "<article>" + "<p>many words" * 30_000: "\n\n".join(["many words"] * 30_000),
     "<div>" * 20_000 + "deep": "deep",
@@ -60,6 +61,13 @@ def test_host_outvotes_a_page_whose_replies_outweigh_its_article(spark):
     assert_same_rows(extracted(spark, rows), [*((n, BODY * 2) for n in range(10)), *expected])
 
 
+def test_rare_template_is_not_read_by_the_path_of_a_common_one(spark):
+    common = [(n, f"<div>{BODY}</div>") for n in range(8)]
+    rare = [(n, f"<div>Welcome</div><section>{BODY}</section>") for n in range(8, 12)]
+    rows = [(number, "http://a.test/", page) for number, page in common + rare]
+    assert_same_rows(extracted(spark, rows), [(number, BODY) for number in range(12)])
+
+
 def test_sample_pages_give_exactly_their_article_element(spark, sample_dir):
     def article(page: dict) -> tuple:
         inside = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
