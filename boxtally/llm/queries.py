@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.llm.corpus import read_corpus_table, whole_text
+from boxtally.llm.corpus import read_corpus_table
 from boxtally.llm.decontamination import index_benchmark
 from boxtally.llm.fingerprints import OrderMinHash
 from boxtally.llm.html_extraction import extract_main_text
@@ -15,7 +15,6 @@ from boxtally.llm.mixing import plan_mix
 from boxtally.llm.near_duplicates import JaccardJoin
 from boxtally.llm.pii import find_personal_data
 from boxtally.llm.pii_seeds import SEED_FORMS
-from boxtally.llm.successors import with_next_document
 from boxtally.llm.toxicity import train_toxicity_model
 from boxtally.llm.url_filter import ALLOW, BLOCK, judge_urls
 
@@ -129,32 +128,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document, and compare it with a half-rewritten and an unrelated text.
-
-    The unrelated text is the next document by id. The edited one has its second half replaced by
-    the start of that document. The two likenesses show where to set a threshold for this corpus.
-    """
-    sketch, docs = OrderMinHash(), read_corpus_table(spark, data_dir, "documents")
-    own = docs.select("doc_id", whole_text().alias("text"), sketch.fingerprint("text").alias("own"))
-    edited = F.expr(
-        "left(text, int(n_chars - n_chars div 2)) || left(next_text, int(n_chars div 2))"
-    )
-    return (
-        with_next_document(own, ["text", "own"])
-        .withColumn("n_chars", F.length("text").cast("bigint"))
-        .withColumn("edited_text", edited)
-        .withColumn("edited", sketch.fingerprint("edited_text"))
-        .select(
-            "doc_id",
-            "n_chars",
-            F.sha2("edited_text", 256).alias("edited_sha256"),
-            F.lower(F.hex("own")).alias("fingerprint"),
-            F.lower(F.hex("edited")).alias("edited_fingerprint"),
-            sketch.likeness("own", "edited").alias("near_edited"),
-            sketch.likeness("own", "next_own").alias("near_next"),
-        )
-    )
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint that can be compared with others for likeness."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return docs.select("doc_id", OrderMinHash().fingerprint("text").alias("fingerprint"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

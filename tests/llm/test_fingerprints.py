@@ -1,15 +1,14 @@
-"""Fingerprints follow edits, order and repetition, and every document meets its successor."""
+"""Fingerprints follow edits, order and repetition."""
 
 from __future__ import annotations
 
-import hashlib
 from itertools import pairwise
 from random import Random
 
 import pytest
 
 from boxtally.llm.fingerprints import OrderMinHash
-from boxtally.llm.queries import fingerprint_sensitivity
+from boxtally.llm.queries import document_fingerprints
 from boxtally.sources.literals import small_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose
@@ -42,20 +41,10 @@ def test_order_and_repetition_count_although_the_kmers_are_the_same(spark):
     assert likenesses(spark, pairs) == pytest.approx([0.5, 0.25, 1, 0], abs=0.05)
 
 
-@pytest.mark.parametrize(
-    "rows",
-    [[], [(5, "only")], [*((n * 7 - 2**62, prose(n, n % 60)) for n in range(400)), *ODD_ROWS]],
-    ids=["empty", "single", "odd"],
-)
-def test_each_text_is_edited_with_the_start_of_the_next(spark, tmp_path, rows):
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
+def test_only_equal_texts_have_equal_fingerprints(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    found = rows_of(fingerprint_sensitivity(spark, str(tmp_path)))
-
-    ordered = sorted((row[0] is None, row[0], row[1] or "") for row in rows)
-    expected = []
-    for (_, doc_id, text), (*_, following) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
-        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
-        expected.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest()))
-    assert_same_rows([row[:3] for row in found], expected)
-    assert len({row[3] for row in found}) == len({text for *_, text in ordered})
-    assert sum(row[5] > row[6] for row in found) >= 0.9 * (len(rows) - 1)
+    found = rows_of(document_fingerprints(spark, str(tmp_path)))
+    assert_same_rows([row[:1] for row in found], [row[:1] for row in rows])
+    assert len({fingerprint for _, fingerprint in found}) == len({row[1] or "" for row in rows})
+    assert all(len(fingerprint) == 256 for _, fingerprint in found)
