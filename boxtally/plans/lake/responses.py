@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,17 +125,12 @@ def attempt_order() -> Column:
 
 
 def delivered_records(
-    spark: SparkSession,
-    data_dir: str,
-    dataset: Dataset,
-    lake: str,
-    seasons: range,
-    values: Sequence[Column],
-) -> DataFrame:
-    """The records of each request's last good answer, as `values` of the map of variants `record`.
+    spark: SparkSession, data_dir: str, dataset: Dataset, seasons: range, values: Sequence[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The records of each request's last good answer, and the broken answers with their `fault`.
 
-    Broken answers go to `quarantine/<dataset>` with their fault, and never stop the load. Judging
-    and unpacking share one pass over the bodies, which are not shuffled.
+    A record has the `values`, which are made of the map of variants `record`. Judging and
+    unpacking share one pass over the bodies, which are not shuffled.
     """
     responses = read_table(spark, data_dir, "stats_responses")
     asked = with_partition_keys(responses, dataset, seasons)
@@ -148,18 +144,22 @@ def delivered_records(
     with session_settings(spark, LAST_VALUE_WINS):
         parsed = materialize(unpacked, "records")
     broken = parsed.where(F.col("fault").isNotNull()).select(*asked.columns, "fault")
-    parquet.replace_partitions(broken, f"{lake}/quarantine/{dataset.name}", ["season"])
-
     last_good = (
         parsed.where(F.col("fault").isNull() & (F.zeroifnull("record_no") <= 1))
         .groupBy(*dataset.keys, "request_id")
         .agg(F.max(attempt_order()).response_id.alias("response_id"))
     )
-    return (
+    records = (
         parsed.where(F.col("record_no").isNotNull())
         .join(last_good, "response_id", "left_semi")
         .select("request_id", "record_no", *dataset.keys, *parsed.columns[-len(values) :])
     )
+    return records, broken
+
+
+def quarantine(broken: DataFrame, dataset: Dataset, lake: str) -> None:
+    """Keep broken answers in `quarantine/<dataset>`, replacing earlier ones of their seasons."""
+    parquet.replace_partitions(broken, f"{lake}/quarantine/{dataset.name}", ["season"])
 
 
 def report_undeclared_fields(
@@ -186,21 +186,21 @@ def land_responses(
     """Land the typed records of `seasons`, check their counts, and return what the dataset holds.
 
     Fields without a declaration are reported, and stored as JSON in the column `undeclared`.
+    Broken answers never stop the load.
     """
     lake, fields = f"{output_folder(spark, out_dir)}/responses", RECORD_FIELDS[dataset]
     typed = [read(F.col("record")[name.upper()]).alias(name) for name, read in fields.items()]
     others = F.map_filter("record", lambda name, _: ~name.isin(*map(str.upper, fields)))
     undeclared = F.transform_values(others, lambda _, value: F.to_json(value)).alias("undeclared")
-    records = delivered_records(spark, data_dir, dataset, lake, seasons, [*typed, undeclared])
-    extents, _ = run_together(
-        spark,
-        [
-            lambda: parquet.partition_extents(records, dataset.keys),
-            lambda: report_undeclared_fields(records, F.map_keys("undeclared"), dataset, lake),
-        ],
-    )
+    records, broken = delivered_records(spark, data_dir, dataset, seasons, [*typed, undeclared])
     root = f"{lake}/{dataset.name}"
-    parquet.replace_partitions_checked(records, root, dataset.keys, extents)
+
+    def store() -> None:
+        extents = parquet.partition_extents(records, dataset.keys)
+        parquet.replace_partitions_checked(records, root, dataset.keys, extents)
+
+    report = partial(report_undeclared_fields, records, F.map_keys("undeclared"), dataset, lake)
+    run_together(spark, [store, report, partial(quarantine, broken, dataset, lake)])
     return parquet.read_partitioned(spark, root, records.schema).drop("undeclared")
 
 

@@ -17,7 +17,7 @@ from boxtally.functions.text import quoted
 from boxtally.plans.lake import datasets
 from boxtally.plans.lake.columns import lasting_column_names
 from boxtally.plans.lake.datasets import CURRENT_SEASON, DATASETS, FIRST_SEASON, Dataset
-from boxtally.plans.lake.responses import delivered_records, report_undeclared_fields
+from boxtally.plans.lake.responses import delivered_records, quarantine, report_undeclared_fields
 from boxtally.registry import job
 from boxtally.sources import parquet
 from boxtally.workspace import materialize_measuring, output_folder
@@ -29,7 +29,8 @@ def land_verbatim(
     spark: SparkSession, data_dir: str, dataset: Dataset, lake: str, seasons: range
 ) -> parquet.Extents:
     """Replace the partitions that good answers deliver, and verify their record counts."""
-    records = delivered_records(spark, data_dir, dataset, lake, seasons, [F.col("record")])
+    records, broken = delivered_records(spark, data_dir, dataset, seasons, [F.col("record")])
+    quarantine(broken, dataset, lake)
     fields = report_undeclared_fields(records, F.map_keys("record"), dataset, lake)
     root = f"{lake}/{dataset.name}"
     columns = lasting_column_names(spark, root, fields)
