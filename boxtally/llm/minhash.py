@@ -42,7 +42,7 @@ def choose_banding(threshold: float, recall: float, max_hashes: int) -> tuple[in
 
 def signatures(texts: pa.Array, ngram_words: int, bands: int, rows: int) -> pa.StructArray:
     """For each text's n-gram set a 128-bit digest, its size and the hashes of its MinHash bands."""
-    sets = _ngram_sets(texts, ngram_words)
+    sets = list(ngram_sets(texts, ngram_words))
     ngrams, sizes = np.concatenate(sets), np.array([len(own) for own in sets])
     starts, short = tokens.starts_of(sizes), ngrams.astype(np.uint32)
     factors = tokens.odd_multipliers(bands * rows)
@@ -63,32 +63,30 @@ def verify_tiles(
     ngram_words: int, threshold: float, with_partners: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Turn rows sorted by tile, the blocks `low` and `high`, into one row per linked vertex."""
-    # A repeated input row delivers its vertex more than once.
-    tiles = (
-        list({member.vertex: member for member in members}.values())
-        for _, members in groupby(_members(batches, ngram_words), attrgetter("low", "high"))
-    )
-    rows = (row for members in tiles for row in _verify(members, threshold, with_partners))
+    tiles = groupby(_members(batches, ngram_words), attrgetter("low", "high"))
+    rows = (row for _, members in tiles for row in _verify([*members], threshold, with_partners))
     types = [pa.int64()] * 3 + [pa.list_(pa.int64()), pa.list_(pa.float64())]
     while batch := list(islice(rows, 10_000)):
         columns = map(pa.array, zip(*batch, strict=True), types)
         yield pa.record_batch([*columns], ["vertex", "root", "links", "partners", "jaccards"])
 
 
-def _ngram_sets(texts: pa.Array, ngram_words: int) -> list[np.ndarray]:
-    words = tokens.words_of(texts)
-    ngrams, counts = tokens.word_ngrams(words, ngram_words)
-    starts = tokens.starts_of(counts)
-    for row in np.flatnonzero(words.counts == 0):
-        ngrams[starts[row]] = tokens.hash_of_text(texts[row].as_py())
-    return [tokens.distinct(own) for own in np.split(ngrams, starts[1:])]
+def ngram_sets(texts: pa.Array, ngram_words: int) -> Iterator[np.ndarray]:
+    """The sorted distinct n-gram hashes of each text. A text without words is its own n-gram."""
+    for part in (texts[chunk] for chunk in tokens.chunks(texts)):
+        words = tokens.words_of(part)
+        ngrams, counts = tokens.word_ngrams(words, ngram_words)
+        starts = tokens.starts_of(counts)
+        for row in np.flatnonzero(words.counts == 0):
+            ngrams[starts[row]] = tokens.hash_of_text(part[row].as_py())
+        yield from map(tokens.distinct, np.split(ngrams, starts[1:]))
 
 
 def _members(batches: Iterator[pa.RecordBatch], ngram_words: int) -> Iterator[_Member]:
     for part in (batch[chunk] for batch in batches for chunk in tokens.chunks(batch["text"])):
         numbers = (part[name].to_numpy().tolist() for name in _Member._fields[:5])
         bands = part["bands"].flatten().to_numpy().reshape(len(part), -1)
-        yield from map(_Member, *numbers, bands, _ngram_sets(part["text"], ngram_words))
+        yield from map(_Member, *numbers, bands, ngram_sets(part["text"], ngram_words))
 
 
 def _verify(members: list[_Member], threshold: float, with_partners: bool) -> Iterator[tuple]:

@@ -2,31 +2,46 @@
 
 1. Documents with the same n-gram set collapse into one vertex, so copies cost nothing further.
 2. The vertices are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Candidates are dealt into blocks of bounded size, neighbours together. Two blocks that meet in a
-   bucket form a tile, which receives the texts of just those of their vertices that meet.
-4. A tile verifies its candidate pairs on the full n-gram sets. It answers with one row per vertex:
+3. In a crowd of candidates, those that a bound on their full n-gram sets proves to be all linked
+   form a clique. Its links are counted without comparing its pairs.
+4. Candidates are dealt into blocks of bounded size, neighbours together. Two blocks that meet in a
+   bucket, and are not of one clique, form a tile. It receives the texts of the vertices that meet.
+5. A tile verifies its candidate pairs on the full n-gram sets. It answers with one row per vertex:
    its links, and a root that stands for its part of a class.
 
-Each pair belongs to exactly one tile, so it is counted once however many bands it shares. No pair
-is ever a row of a shuffle, and a bucket of any size spreads over many tasks. Counting the links of
-n different but similar texts still takes about n * n comparisons.
+Each pair belongs to exactly one clique or tile, so it is counted once however many bands it shares.
+No pair is ever a row of a shuffle, and a bucket of any size spreads over many tasks. Only a crowd
+of n texts that are about as alike as the threshold still takes n * n comparisons.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.llm import minhash
+from boxtally.llm.cliques import find_cliques, links_in_cliques
 from boxtally.llm.corpus import document_key, unused_name, whole_text
 from boxtally.llm.tokens import chunks
 from boxtally.operators.graphs import merge_stars
 from boxtally.operators.joins import splittable_join
-from boxtally.workspace import materialize
+from boxtally.workspace import materialize, materialize_measuring
+
+# Up to so many 8-byte hashes of candidates are broadcast, so that no other text is shuffled.
+_MAX_BROADCAST_KEYS = 2_000_000
+
+
+class _Candidates(NamedTuple):
+    """Stored tables of each `vertex` that shares a bucket with another."""
+
+    members: DataFrame  # its `size`, `copies` and `anchor`, which is its smallest neighbour
+    buckets: DataFrame  # every `bucket` that it shares
+    texts: DataFrame  # its `text`
 
 
 @dataclass(frozen=True)
@@ -63,8 +78,9 @@ class JaccardJoin:
         """
         _, vertices = self._vertices(docs)
         ids = vertices.select("vertex", "key.doc_id")
+        no_cliques = vertices.select("vertex", F.col("vertex").alias("clique")).limit(0)
         return (
-            self._links(docs, vertices, with_partners=True)
+            self._links(vertices, _candidates(docs, vertices), no_cliques, with_partners=True)
             .select("vertex", F.inline(F.arrays_zip("partners", "jaccards")))
             .join(ids.toDF("vertex", "a"), "vertex")
             .join(ids.toDF("partners", "b"), "partners")
@@ -99,7 +115,10 @@ class JaccardJoin:
 
     def _classified(self, docs: DataFrame, vertices: DataFrame) -> DataFrame:
         """Per `digest` its `n_links`, its `own` first document and the `first` of its class."""
-        links = self._links(docs, vertices, with_partners=False)
+        candidates = _candidates(docs, vertices)
+        cliques = self._cliques(candidates)
+        verified = self._links(vertices, candidates, cliques, with_partners=False)
+        links = verified.select("vertex", "root", "links").union(links_in_cliques(cliques))
         degrees = links.groupBy("vertex").agg(F.sum("links").alias("links"))
         linked = merge_stars(links.select("vertex", "root")).join(degrees, "vertex")
         firsts = linked.join(vertices, "vertex").groupBy("component").agg(_first_key("key"))
@@ -111,13 +130,21 @@ class JaccardJoin:
             (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
         )
 
-    def _links(self, docs: DataFrame, vertices: DataFrame, with_partners: bool) -> DataFrame:
+    def _cliques(self, candidates: _Candidates) -> DataFrame:
+        """Look for cliques wherever the vertices of one anchor are too many for one block."""
+        sizes = candidates.members.groupBy("anchor").agg(F.count("*"), self._blocks_needed())
+        large = sizes.toDF("anchor", "members", "splits").where("splits > 1 and members > 2")
+        crowds = materialize(splittable_join(candidates.members, large, ["anchor"]), "crowds")
+        return find_cliques(crowds, candidates.texts, self.ngram_words, self.threshold)
+
+    def _links(
+        self, vertices: DataFrame, candidates: _Candidates, cliques: DataFrame, with_partners: bool
+    ) -> DataFrame:
         """Verify all tiles. The result has one row per tile and vertex that has links there."""
-        texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
         members = (
-            self._routes(vertices)
-            .join(vertices.select("vertex", "key", "copies", "bands"), "vertex")
-            .join(texts, "key")
+            self._routes(candidates, cliques)
+            .join(vertices.select("vertex", "copies", "bands"), "vertex")
+            .join(candidates.texts, "vertex")
             .withColumn("other", F.explode("others"))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .select("low", "high", "block", "vertex", "copies", "bands", "text")
@@ -126,24 +153,45 @@ class JaccardJoin:
         verify = partial(minhash.verify_tiles, self.ngram_words, self.threshold, with_partners)
         return materialize(in_tiles.mapInArrow(verify, minhash.LINKS), "links")
 
-    def _routes(self, vertices: DataFrame) -> DataFrame:
-        """Each candidate `vertex`, its `block`, and the `others`: all blocks in its buckets."""
-        banded = vertices.select("vertex", "size", F.explode("bands").alias("bucket"))
-        buckets = banded.groupBy("bucket").agg(F.min("vertex"), F.count("*"))
-        crowded = buckets.toDF("bucket", "anchor", "members").where("members > 1").drop("members")
-        shared = materialize(splittable_join(banded, crowded, ["bucket"]), "buckets")
-
-        # Vertices with the same smallest neighbour share a block, or several if they are too many.
-        anchored = shared.groupBy("vertex", "size").agg(F.min("anchor").alias("anchor"))
+    def _routes(self, candidates: _Candidates, cliques: DataFrame) -> DataFrame:
+        """Each `vertex`, its `block`, and the `others`: its buckets' blocks outside its clique."""
+        # The vertices of a clique, or else of an anchor, share a block or as many as they need.
+        grouped = candidates.members.join(cliques.select("vertex", "clique"), "vertex", "left")
+        grouped = grouped.withColumn("group", F.coalesce("clique", "anchor"))
+        splits = grouped.groupBy("group").agg(self._blocks_needed().alias("splits"))
+        block = F.xxhash64("group", F.pmod(F.xxhash64("vertex"), "splits")).alias("block")
+        blocks = splittable_join(grouped, splits, ["group"]).select("vertex", "clique", block)
+
+        placed = candidates.buckets.join(blocks, "vertex")
+        present = placed.groupBy("bucket", "clique").agg(F.collect_set("block"))
+        met = splittable_join(placed, present.toDF("bucket", "theirs", "present"), ["bucket"])
+        unsettled = met.where("clique is null or theirs is null or clique != theirs")
+        others = F.array_distinct(F.flatten(F.collect_set("present"))).alias("others")
+        return unsettled.groupBy("vertex", "block").agg(others)
+
+    def _blocks_needed(self) -> Column:
         load = F.greatest(F.count("*") / self.block_texts, F.sum("size") / self.block_ngrams)
-        splits = anchored.groupBy("anchor").agg(F.ceil(load).alias("splits"))
-        block = F.xxhash64("anchor", F.pmod(F.xxhash64("vertex"), "splits")).alias("block")
-        blocks = splittable_join(anchored, splits, ["anchor"]).select("vertex", block)
-
-        placed = shared.select("vertex", "bucket").join(blocks, "vertex")
-        present = placed.groupBy("bucket").agg(F.collect_set("block").alias("present"))
-        others = F.array_distinct(F.flatten(F.collect_list("present"))).alias("others")
-        return splittable_join(placed, present, ["bucket"]).groupBy("vertex", "block").agg(others)
+        return F.ceil(load)
+
+
+def _candidates(docs: DataFrame, vertices: DataFrame) -> _Candidates:
+    banded = vertices.select("vertex", F.explode("bands").alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(F.min("vertex"), F.count("*"))
+    crowded = buckets.toDF("bucket", "anchor", "members").where("members > 1").drop("members")
+    shared = materialize(splittable_join(banded, crowded, ["bucket"]), "buckets")
+
+    anchors = shared.groupBy("vertex").agg(F.min("anchor").alias("anchor"))
+    members, size = materialize_measuring(
+        anchors.join(vertices.drop("digest", "bands"), "vertex"), "candidates", F.count("*")
+    )
+    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    if size <= _MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(members.select(F.xxhash64("key").alias("wanted")))
+        texts = texts.join(wanted, F.xxhash64("key") == F.col("wanted"), "semi")
+    texts = texts.join(members, "key").dropDuplicates(["key"]).select("vertex", "text")
+    return _Candidates(
+        members.drop("key"), shared.drop("anchor"), materialize(texts, "candidate-texts")
+    )
 
 
 def _first_key(key: str) -> Column:

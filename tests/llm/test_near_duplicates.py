@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from boxtally.llm import minhash, near_duplicates
 from boxtally.llm.minhash import choose_banding
 from boxtally.llm.near_duplicates import JaccardJoin
 from boxtally.llm.queries import near_duplicate_classes
@@ -60,7 +61,36 @@ def rows() -> list[tuple]:
     return [*edited_copies(60), *chain, *short, (203, "?"), *long, (400, chain[7][1]), *ODD_ROWS]
 
 
-def test_classes_and_link_counts_hold_across_many_tiles(spark, tiny_limits, rows):
+def test_classes_and_link_counts_hold_across_many_tiles(spark, tiny_limits, monkeypatch, rows):
+    monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_KEYS", 0)
+    assert_same_rows(JaccardJoin(block_texts=8).classes(documents(spark, rows)), all_classes(rows))
+
+
+def with_one_word_replaced(text: str, doc_id: int, place: int) -> tuple:
+    words = text.split()
+    return doc_id, " ".join([*words[:place], f"edit{doc_id}", *words[place + 1 :]])
+
+
+def test_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse_tiles(*arguments):
+        assert not sum(map(len, arguments[-1]))
+        yield from ()
+
+    monkeypatch.setattr(minhash, "verify_tiles", refuse_tiles)
+    original = prose("original", 200)
+    rows = [with_one_word_replaced(original, doc_id, doc_id % 200) for doc_id in range(3000)]
+    rows += rows[:10]
+    expected = [(doc_id, 0, len(rows) - 1) for doc_id, _ in rows]
+    assert_same_rows(JaccardJoin().classes(documents(spark, rows)), expected)
+
+
+def test_cliques_end_exactly_at_the_threshold(spark):
+    # Two edits apart, texts of 94 words share 80 of 100 n-grams, and those of 93 only 79 of 99.
+    rows = [
+        with_one_word_replaced(prose(words, words), 100 * words + place, place)
+        for words in (93, 94)
+        for place in range(0, words, 2)
+    ]
     assert_same_rows(JaccardJoin(block_texts=8).classes(documents(spark, rows)), all_classes(rows))
 
 
