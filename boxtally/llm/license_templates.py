@@ -32,7 +32,11 @@ _NAMES = {
     "Creative Commons Attribution-NonCommercial-NoDerivatives": "cc-by-nc-nd",
 }
 
-_VERBS = ("Licensed", "Released", "Distributed")
+_OPENINGS = [
+    f"{verb} {preposition}"
+    for verb in ("Licensed", "Released", "Distributed")
+    for preposition in ("under", "under the")
+]
 
 # Sentences from the licences' standard texts and file headers, with their labels.
 _SENTENCES = {
@@ -57,6 +61,6 @@ _SENTENCES = {
 }
 
 TEMPLATES = {
-    **{f"{verb} under {name}": _NAMES[name] for name, verb in product(_NAMES, _VERBS)},
+    **{f"{opening} {name}": _NAMES[name] for name, opening in product(_NAMES, _OPENINGS)},
     **_SENTENCES,
 }

@@ -18,6 +18,7 @@ import math
 import re
 from collections.abc import Mapping
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,11 @@ WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).i
 # A notice that is wrapped over several lines so stays in one block.
 BLOCK_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r#*/]*+\n)"
 
+_INDEX = (
+    "token int, template string, label string, "
+    "wanted array<int>, wanted_pairs array<string>, needed int"
+)
+
 
 class LicenseScan(NamedTuple):
     """`documents` has one row per input row and `matches` one per matching block and template."""
@@ -48,6 +54,7 @@ class _Template(NamedTuple):
     template: str
     label: str
     words: list[str]
+    pairs: list[str]  # its adjacent words, or its only word
     needed: int
 
 
@@ -65,17 +72,18 @@ def scan_licenses(
     - `doc_id` and `n_words`;
     - `phrases`: the `word` position and `label` of every place where a phrase stands word for word;
     - `labels`: the sorted labels of the phrases and of the matches. A match gives no label if a
-      better one in its block covers all its words, as CC BY-NC does for CC BY. Ties give both;
+      better one in its block explains all its adjacent words there. So CC BY-NC is not also CC BY,
+      and a stray `nd` or `mit` beside a notice names no licence. Ties give both labels;
     - `score`: the highest containment, where a phrase counts 1, or 0 if nothing was found.
 
     A null or empty text has no words and no labels. Repeated rows are each scanned and returned.
     """
     prepared = _prepare(templates, threshold)
     scanned = materialize(_scan(docs, prepared, phrases), "license-blocks")
-    blocks = scanned.select("row", "doc_id", F.posexplode("blocks").alias("block", "words"))
-    matches = _containment_join(blocks, prepared)
+    blocks = scanned.select("row", "doc_id", F.posexplode("blocks").alias("block", "known"))
+    matches = _containment_join(blocks.select("row", "doc_id", "block", "known.*"), prepared)
 
-    rivals = F.collect_list(F.struct("label", "shared", "containment")).alias("rivals")
+    rivals = F.collect_list(F.struct("label", "containment", "wording", "merit")).alias("rivals")
     best = matches.groupBy("row", "block").agg(rivals).select("row", F.inline(_unbeaten("rivals")))
     found = best.groupBy("row").agg(
         F.collect_set("label").alias("labels"), F.max("containment").alias("score")
@@ -88,23 +96,36 @@ def scan_licenses(
         F.sort_array(labels).alias("labels"),
         F.greatest("score", (F.size("phrases") > 0).cast("double")).alias("score"),
     )
-    return LicenseScan(documents, matches.drop("row", "shared"))
+    return LicenseScan(documents, matches.drop("row", "wording", "merit"))
 
 
 def _prepare(templates: Mapping[str, str], threshold: float) -> list[_Template]:
-    word_sets = {text: sorted(set(re.findall(WORD, text.lower()))) for text in templates}
-    if not (0 < threshold <= 1 and word_sets and all(word_sets.values())):
+    wordings = {text: re.findall(WORD, text.lower()) for text in templates}
+    if not (0 < threshold <= 1 and wordings and all(wordings.values())):
         raise ValueError("A scan needs templates that have words, and a threshold in (0, 1].")
-    share = Fraction(str(threshold))
-    return [
-        _Template(text, templates[text], words, math.ceil(share * len(words)))
-        for text, words in word_sets.items()
-    ]
+    share, prepared = Fraction(str(threshold)), []
+    for text, wording in wordings.items():
+        words, pairs = sorted({*wording}), sorted({*map(" ".join, pairwise(wording))})
+        needed = math.ceil(share * len(words))
+        prepared.append(_Template(text, templates[text], words, pairs or words, needed))
+    return prepared
 
 
 def _scan(docs: DataFrame, templates: list[_Template], phrases: Mapping[str, str]) -> DataFrame:
-    """Tokenise each text once. A block keeps only those words that some template has."""
+    """Tokenise each text once. A block keeps only the words and pairs that some template has."""
     vocabulary = sorted({word for template in templates for word in template.words})
+    known_pairs = sorted({pair for template in templates for pair in template.pairs})
+
+    def known(words: Column) -> Column:
+        def with_next(word: Column, place: Column) -> Column:
+            return F.when(word.isin(vocabulary), F.concat_ws(" ", word, F.get(words, place + 1)))
+
+        def among(values: Column, wanted: list[str]) -> Column:
+            return F.array_distinct(F.filter(values, lambda value: value.isin(wanted)))
+
+        pairs = among(F.transform(words, with_next), known_pairs)
+        return F.struct(among(words, vocabulary).alias("words"), pairs.alias("pairs"))
+
     blocks = F.transform(
         F.split(F.lower(whole_text()), BLOCK_BREAK),
         lambda block: F.regexp_extract_all(block, F.lit(WORD), 0),
@@ -116,9 +137,7 @@ def _scan(docs: DataFrame, templates: list[_Template], phrases: Mapping[str, str
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
         F.sort_array(F.concat(_no_places(), *places)).alias("phrases"),
-        F.transform(
-            "blocks", lambda words: F.array_distinct(F.filter(words, lambda w: w.isin(vocabulary)))
-        ).alias("blocks"),
+        F.transform("blocks", known).alias("blocks"),
     )
 
 
@@ -143,13 +162,11 @@ def _containment_join(blocks: DataFrame, templates: list[_Template]) -> DataFram
     spark = blocks.sparkSession
     rank = _ranks_by_frequency(blocks, templates)
     prefixes = []
-    for template, label, words, needed in templates:
+    for template, label, words, pairs, needed in templates:
         ordered = sorted(rank[word] for word in words)
         prefix = ordered[: len(ordered) - needed + 1]
-        prefixes += [(token, template, label, ordered, needed) for token in prefix]
-    index = small_table(
-        spark, prefixes, "token int, template string, label string, wanted array<int>, needed int"
-    )
+        prefixes += [(token, template, label, ordered, pairs, needed) for token in prefix]
+    index = small_table(spark, prefixes, _INDEX)
     indexed = {token for token, *_ in prefixes}
     prefix_words = [word for word in rank if rank[word] in indexed]
     fewest = min(template.needed for template in templates)
@@ -157,9 +174,10 @@ def _containment_join(blocks: DataFrame, templates: list[_Template]) -> DataFram
     ordered_blocks = (
         blocks.where(F.size("words") >= fewest)
         .where(F.exists("words", lambda word: word.isin(prefix_words)))
+        .withColumn("pairs", F.concat("pairs", "words"))
         .withColumn("word", F.explode("words"))
         .join(F.broadcast(small_table(spark, rank.items(), "word string, token int")), "word")
-        .groupBy("row", "doc_id", "block")
+        .groupBy("row", "doc_id", "block", "pairs")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     )
     block_prefix = F.slice("tokens", 1, F.size("tokens") - fewest + 1)
@@ -172,8 +190,12 @@ def _containment_join(blocks: DataFrame, templates: list[_Template]) -> DataFram
     verified = candidates.withColumn("shared", F.array_intersect("wanted", "tokens")).where(
         (F.size("shared") >= F.col("needed")) & (F.array_min("shared") == F.col("token"))
     )
-    containment = (F.size("shared") / F.size("wanted")).alias("containment")
-    return verified.select("row", "doc_id", "block", "template", "label", "shared", containment)
+    containment = F.size("shared") / F.size("wanted")
+    wording = F.array_intersect("wanted_pairs", "pairs")
+    merit = F.array(F.size(wording), F.size(wording) / F.size("wanted_pairs"), containment)
+    judged = {"containment": containment, "wording": wording, "merit": merit}
+    place = "row", "doc_id", "block"
+    return verified.withColumns(judged).select(*place, "template", "label", *judged)
 
 
 def _ranks_by_frequency(blocks: DataFrame, templates: list[_Template]) -> dict[str, int]:
@@ -185,11 +207,8 @@ def _ranks_by_frequency(blocks: DataFrame, templates: list[_Template]) -> dict[s
 
 
 def _unbeaten(rivals: str) -> Column:
-    def merit(match: Column) -> Column:
-        return F.array(F.size(match["shared"]), match["containment"])
-
     def beats(other: Column, match: Column) -> Column:
-        covers = F.size(F.array_except(match["shared"], other["shared"])) == 0
-        return covers & (merit(other) > merit(match))
+        covers = F.size(F.array_except(match["wording"], other["wording"])) == 0
+        return covers & (other["merit"] > match["merit"])
 
     return F.filter(rivals, lambda match: ~F.exists(rivals, lambda other: beats(other, match)))

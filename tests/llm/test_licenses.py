@@ -16,6 +16,10 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "cc-by-nc",
     "Licensed under CC BY 4.0.\nAll rights reserved.": "all-rights-reserved,cc-by",
     "see the MIT.\nLICENSE, the mit_license and the General  Public\tLicense": "gpl,mit",
+    "Sa nd so on\nLicensed under CC BY-NC 4.0.": "cc-by-nc",
+    "Licensed under CC BY-NC-ND 4.0.": "cc-by-nc-nd",
+    "Komm mit\nLicensed under the Apache License, Version 2.0.": "apache",
+    "Licensed under the MIT or BSD License.": "bsd,mit",
     "submit license, apache licenses, apache\u00a0license": "",
     "Licensed under the Unheard Of License.": "",
     "All of it.\nThe rights.\nReserved.": "",
@@ -65,6 +69,12 @@ def test_phrases_of_the_sample_equal_their_definition(spark, small_dir):
     assert_same_rows(license_labels(spark, small_dir).drop("labels", "score"), expected)
 
 
+def test_template_of_one_word_keeps_its_label_beside_a_longer_one(spark):
+    docs = documents(spark, [(1, "Copyleft, some rights reserved")])
+    scan = scan_licenses(docs, {"copyleft": "short", "some rights reserved": "long"})
+    assert scan.documents.first().labels == ["long", "short"]
+
+
 def test_empty_table_has_no_licences(spark):
     assert all(table.isEmpty() for table in scan_licenses(documents(spark, [])))
 
