@@ -2,7 +2,7 @@
 
 Latent semantic search proposes the passages that resemble an item. Each is then checked exactly,
 by the longest common subsequence of their words and by whether the item's answer stands nearby.
-Documents are only scanned, never shuffled.
+The corpus is scanned once for each block of the benchmark. With one block nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.llm import tokens
-from boxtally.llm.corpus import in_sample, whole_text
+from boxtally.llm.corpus import document_key, in_sample, unused_name, whole_text
 from boxtally.llm.latent_index import (
     PASSAGE_WORDS,
     LatentIndex,
@@ -25,7 +26,7 @@ from boxtally.llm.latent_index import (
     fit_index,
     inverse_frequencies,
 )
-from boxtally.workspace import materialize_measuring
+from boxtally.workspace import materialize, materialize_measuring
 
 # An item that has no answer column is taken to end with its answer, of so many words.
 CLOSING_WORDS = 4
@@ -87,27 +88,56 @@ class _Block:
                 yield common / length, has_answer
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class BenchmarkIndex:
-    blocks: Sequence[_Block]
+    """The stored `items`, dealt into so many `blocks`, and what their latent spaces are fitted on.
+
+    A block is fitted when its turn comes, so no process ever needs more than one.
+    """
 
-    def leaks(self, text: Column | str) -> Column:
-        """The items that a whole text leaks as `overlap`, `item_id`, `has_answer`, largest first.
+    items: DataFrame
+    blocks: int
+    background: DataFrame
+    idf: np.ndarray
+    rules: LeakRules
 
-        Case and punctuation are ignored. A long item is matched in pieces of up to 64 words, and
-        reported once with its best piece. A null or empty text leaks nothing.
-        """
+    def with_leaks(self, docs: DataFrame, name: str = "leaks") -> DataFrame:
+        """`docs` with the items that each whole text leaks, in a column that replaces any `name`.
 
-        def leaks_of(block: _Block) -> Column:
-            @F.arrow_udf(_LEAKS)
-            def benchmark_leaks(texts: pa.Array) -> pa.Array:
-                found = (block.leaks_in(texts[chunk]) for chunk in tokens.chunks(texts))
-                return pa.array([own for chunk in found for own in chunk], pa.list_(_LEAK))
+        It lists `overlap`, `item_id` and `has_answer`, largest first. Case and punctuation are
+        ignored. A long item is matched in pieces of up to 64 words, and reported once with its best
+        piece. A null or empty text leaks nothing. Repeated rows get the same leaks.
+        """
+        key = unused_name(docs, f"{name}_key")
+        keyed = docs.drop(name).withColumn(key, document_key())
+        stored = [
+            materialize(keyed.select(key, F.explode(self._leaks(block)).alias(name)), "leaks")
+            for block in range(1, self.blocks)
+        ]
+        found = self._leaks(0)
+        if stored:
+            others = reduce(DataFrame.union, stored).groupBy(key).agg(F.collect_set(name))
+            keyed = keyed.join(materialize(others.toDF(key, name), "leaks"), key, "left")
+            found = F.concat(found, F.coalesce(name, F.array()))
+        return keyed.withColumn(name, F.sort_array(found, asc=False)).drop(key)
+
+    def _leaks(self, number: int) -> Column:
+        """Fit one block, and search `text` for its items."""
+        part = self.items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(self.blocks)) == number)
+        table = part.toArrow().sort_by("text")
+        queries = Pieces.queries(table["text"].combine_chunks())
+        if not len(queries.sizes):
+            return F.array().cast(_LEAKS)
+        texts = self.background.union(part.select("text", F.lit(1.0)))
+        index = fit_index(texts, queries, self.idf, self.rules.rank)
+        block = _block(table, queries, index, self.rules)
 
-            return benchmark_leaks(whole_text(text))
+        @F.arrow_udf(_LEAKS)
+        def benchmark_leaks(texts: pa.Array) -> pa.Array:
+            found = (block.leaks_in(texts[chunk]) for chunk in tokens.chunks(texts))
+            return pa.array([own for chunk in found for own in chunk], pa.list_(_LEAK))
 
-        found = F.concat(F.array().cast(_LEAKS), *map(leaks_of, self.blocks))
-        return F.sort_array(found, asc=False)
+        return benchmark_leaks(whole_text())
 
 
 def index_benchmark(
@@ -121,8 +151,8 @@ def index_benchmark(
 
     Term frequencies are counted over all `docs`. The latent space is fitted on the items and about
     `sample_documents` documents, each side with the same total weight; every document is searched.
-    A benchmark larger than `block_bytes` is indexed in blocks of about that size, which bounds each
-    matrix. The index grows with the benchmark, and never with the corpus.
+    A benchmark larger than `block_bytes` is searched in blocks of about that size, one after the
+    other. What a task is sent so grows with neither the benchmark nor the corpus.
 
     Items that are null, empty or shorter than `rules.min_words` match nothing, as does an empty
     benchmark. Repeated items count once.
@@ -143,21 +173,13 @@ def index_benchmark(
     )
     weight = math.sqrt(min(1, min(size, block_bytes) / max(sample_size, 1)))
     background = sample.withColumn("weight", F.lit(weight))
-
-    blocks, count = [], math.ceil(size / block_bytes)
-    for number in range(count):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
-        table = part.toArrow().sort_by("text")
-        queries = Pieces.queries(table["text"].combine_chunks())
-        if len(queries.sizes):
-            texts = background.union(part.select("text", F.lit(1.0)))
-            blocks.append(_block(table, queries, fit_index(texts, queries, idf, rules.rank), rules))
-    return BenchmarkIndex(blocks)
+    return BenchmarkIndex(items, max(math.ceil(size / block_bytes), 1), background, idf, rules)
 
 
 def drop_contaminated(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """The rows of `docs` that leak no item."""
-    return docs.where(F.size(index.leaks("text")) == 0)
+    leaks = unused_name(docs, "leaks")
+    return index.with_leaks(docs, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
 def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:

@@ -22,7 +22,8 @@ QUERY_WORDS = 2 * PASSAGE_WORDS
 TERM_BITS = 18
 
 _OVERSAMPLING = 8
-_SCORE_CELLS = 1 << 21
+# The most pairs of a passage and a query that are scored at once, and that are confirmed at once.
+_SCORE_CELLS, _CONFIRMED_CELLS = 1 << 21, 1 << 14
 
 
 @dataclass(frozen=True)
@@ -85,11 +86,12 @@ class LatentIndex:
         step = max(1, _SCORE_CELLS // len(self.probes))
         for first in range(0, len(vectors), step):
             scores = vectors[first : first + step] @ self.probes.T
-            found = np.flatnonzero(scores >= floors[first : first + step, None])
-            rows, queries = first + found // len(self.probes), found % len(self.probes)
-            exact = self._exact_scores(strips.terms, 2 * starts[rows], 2 * sizes[rows], queries)
-            is_confirmed = exact >= floors[rows]
-            yield from zip(rows[is_confirmed], queries[is_confirmed], strict=True)
+            hits = np.flatnonzero(scores >= floors[first : first + step, None])
+            for found in np.array_split(hits, len(hits) // _CONFIRMED_CELLS + 1):
+                rows, queries = first + found // len(self.probes), found % len(self.probes)
+                exact = self._exact_scores(strips.terms, 2 * starts[rows], 2 * sizes[rows], queries)
+                is_confirmed = exact >= floors[rows]
+                yield from zip(rows[is_confirmed], queries[is_confirmed], strict=True)
 
     def _exact_scores(
         self, terms: np.ndarray, starts: np.ndarray, counts: np.ndarray, queries: np.ndarray

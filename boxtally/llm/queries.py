@@ -105,7 +105,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it leaks benchmark items, which ones and how fully."""
     docs = read_corpus_table(spark, data_dir, "documents")
     index = index_benchmark(read_corpus_table(spark, data_dir, "benchmark"), docs)
-    return docs.select("doc_id", index.leaks("text").alias("leaks")).select(
+    return index.with_leaks(docs).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.array_join(F.sort_array("leaks.item_id"), ",").alias("items"),

@@ -18,7 +18,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 PAGES = "page_id bigint, url string, html string"
 
 # Names that the operators use for their own working and result columns.
-CLASHING = ("key", "_key", "row", "score", "spans", "size", "share", "count", "host", "id", "a.b")
+CLASHING = "key _key row score spans size share count host id leaks leaks_key a.b".split()
 
 _SYLLABLES = [first + second for first in "bdfgklmnprst" for second in "aeiou"]
 

@@ -39,7 +39,7 @@ def paraphrase(text: str, dice: Random, share: float) -> str:
 
 
 def leaks(docs, index) -> list[tuple]:
-    return rows_of(docs.select("doc_id", F.inline(index.leaks("text"))))
+    return rows_of(index.with_leaks(docs).select("doc_id", F.inline("leaks")))
 
 
 @given(*[st.lists(st.integers(0, 4), max_size=80)] * 2)
@@ -91,6 +91,17 @@ def test_answer_turns_a_loose_paraphrase_into_a_leak_and_odd_rows_stay(spark):
     assert_same_rows(drop_contaminated(docs, index), rows_of(clean))
 
 
+def test_leaks_of_all_blocks_meet_in_each_row(spark):
+    items = [(number, prose(f"item {number}", 30)) for number in range(12)]
+    everything = " ".join(text for _, text in items)
+    docs = documents(spark, [(1, everything), (1, everything), (None, items[5][1]), *ODD_ROWS])
+    index = index_benchmark(small_table(spark, items, ITEMS), docs, block_bytes=800)
+    assert index.blocks == 3
+    expected = [*[(1, 1.0, number, True) for number in range(12)] * 2, (None, 1.0, 5, True)]
+    assert_same_rows(leaks(docs, index), expected)
+    assert_same_rows(drop_contaminated(docs, index), rows_of(documents(spark, ODD_ROWS)))
+
+
 def test_randomised_svd_spans_the_exact_singular_vectors(spark):
     texts = [prose(number, 30) for number in range(12)]
     queries, idf = Pieces.queries(pa.array(texts)), np.ones(1 << TERM_BITS, np.float32)
