@@ -1,7 +1,8 @@
 """A Jaccard self-join on word n-grams by MinHash banding.
 
 1. Documents with the same n-gram set collapse into one vertex, so copies cost nothing further.
-2. The vertices are shuffled on their band hashes. Those that share a bucket are candidates.
+2. The vertices are shuffled on their band hashes. Those that share a bucket are candidates. A
+   crowded bucket is split by rare n-grams, which parts the texts that only share a passage.
 3. In a crowd of candidates, those that a bound on their full n-gram sets proves to be all linked
    form a clique. Its links are counted without comparing its pairs.
 4. Candidates are dealt into blocks of bounded size, neighbours together. Two blocks that meet in a
@@ -16,6 +17,7 @@ of n texts that are about as alike as the threshold still takes n * n comparison
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from boxtally.llm import minhash
 from boxtally.llm.cliques import find_cliques, links_in_cliques
 from boxtally.llm.corpus import document_key, unused_name, whole_text
+from boxtally.llm.prefixes import rare_ngram_buckets
 from boxtally.llm.tokens import chunks
 from boxtally.operators.graphs import merge_stars
 from boxtally.operators.joins import splittable_join
@@ -40,8 +43,9 @@ class _Candidates(NamedTuple):
     """Stored tables of each `vertex` that shares a bucket with another."""
 
     members: DataFrame  # its `size`, `copies` and `anchor`, which is its smallest neighbour
-    buckets: DataFrame  # every `bucket` that it shares
+    buckets: DataFrame  # every `bucket` that it shares. Unless it `leads`, it meets only leaders
     texts: DataFrame  # its `text`
+    largest_bucket: int
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,8 @@ class JaccardJoin:
     """Links documents whose sets of `ngram_words` consecutive words reach `threshold`.
 
     A pair exactly at the threshold is found with chance `recall`, and a closer one more surely. No
-    pair below it is ever linked. A block holds about `block_texts` texts or `block_ngrams` n-grams.
+    pair below it is ever linked. A block holds about `block_texts` texts or `block_ngrams` n-grams,
+    and a row lists at most about `listed_blocks` blocks.
 
     Case and punctuation are ignored. A text of fewer words is one n-gram. A text without words is
     linked only to identical texts, and null equals empty. Repeated rows are linked to each other.
@@ -61,6 +66,7 @@ class JaccardJoin:
     max_hashes: int = 160
     block_texts: int = 256
     block_ngrams: int = 500_000
+    listed_blocks: int = 50_000
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per row its `doc_id`, `class_id` and `n_links`, the number of rows that it is linked to.
@@ -80,7 +86,7 @@ class JaccardJoin:
         ids = vertices.select("vertex", "key.doc_id")
         no_cliques = vertices.select("vertex", F.col("vertex").alias("clique")).limit(0)
         return (
-            self._links(vertices, _candidates(docs, vertices), no_cliques, with_partners=True)
+            self._links(vertices, self._candidates(docs, vertices), no_cliques, with_partners=True)
             .select("vertex", F.inline(F.arrays_zip("partners", "jaccards")))
             .join(ids.toDF("vertex", "a"), "vertex")
             .join(ids.toDF("partners", "b"), "partners")
@@ -113,9 +119,27 @@ class JaccardJoin:
         vertices = vertices.withColumn("vertex", F.monotonically_increasing_id())
         return signed.select("key", "digest"), materialize(vertices, "ngram-sets")
 
+    def _candidates(self, docs: DataFrame, vertices: DataFrame) -> _Candidates:
+        banded = vertices.select("vertex", F.explode("bands").alias("bucket"))
+        buckets, largest = _shared_buckets(banded.withColumn("leads", F.lit(True)))
+        members, count = _members(buckets, vertices)
+        texts, is_crowded = _texts(docs, members, count), F.col("crowd") > self.block_texts
+        if largest > self.block_texts:
+            rare, largest = _shared_buckets(
+                rare_ngram_buckets(texts.where(is_crowded), self.ngram_words, self.threshold)
+            )
+            buckets = buckets.where(~is_crowded).unionByName(rare)
+            members, _ = _members(buckets, members.select("vertex", "key", "size", "copies"))
+        return _Candidates(
+            members.drop("key", "crowd"),
+            buckets.drop("anchor", "crowd"),
+            texts.drop("crowd"),
+            max(largest, self.block_texts),
+        )
+
     def _classified(self, docs: DataFrame, vertices: DataFrame) -> DataFrame:
         """Per `digest` its `n_links`, its `own` first document and the `first` of its class."""
-        candidates = _candidates(docs, vertices)
+        candidates = self._candidates(docs, vertices)
         cliques = self._cliques(candidates)
         verified = self._links(vertices, candidates, cliques, with_partners=False)
         links = verified.select("vertex", "root", "links").union(links_in_cliques(cliques))
@@ -163,35 +187,45 @@ class JaccardJoin:
         blocks = splittable_join(grouped, splits, ["group"]).select("vertex", "clique", block)
 
         placed = candidates.buckets.join(blocks, "vertex")
-        present = placed.groupBy("bucket", "clique").agg(F.collect_set("block"))
-        met = splittable_join(placed, present.toDF("bucket", "theirs", "present"), ["bucket"])
+        page = F.pmod("block", F.lit(math.ceil(candidates.largest_bucket / self.listed_blocks)))
+        present = placed.groupBy("bucket", "clique", "leads", page).agg(F.collect_set("block"))
+        present = present.toDF("bucket", "theirs", "they_lead", "page", "present")
+        met = splittable_join(placed, present, ["bucket"]).where("leads or they_lead")
         unsettled = met.where("clique is null or theirs is null or clique != theirs")
         others = F.array_distinct(F.flatten(F.collect_set("present"))).alias("others")
-        return unsettled.groupBy("vertex", "block").agg(others)
+        return unsettled.groupBy("vertex", "block", "page").agg(others)
 
     def _blocks_needed(self) -> Column:
         load = F.greatest(F.count("*") / self.block_texts, F.sum("size") / self.block_ngrams)
         return F.ceil(load)
 
 
-def _candidates(docs: DataFrame, vertices: DataFrame) -> _Candidates:
-    banded = vertices.select("vertex", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("vertex"), F.count("*"))
-    crowded = buckets.toDF("bucket", "anchor", "members").where("members > 1").drop("members")
-    shared = materialize(splittable_join(banded, crowded, ["bucket"]), "buckets")
+def _shared_buckets(placed: DataFrame) -> tuple[DataFrame, int]:
+    """The rows whose `bucket` has a leader and another `vertex`, and the size of the largest.
+
+    Each row gets the bucket's size as `crowd` and its smallest vertex as `anchor`.
+    """
+    buckets = placed.groupBy("bucket").agg(F.min("vertex"), F.count("*"), F.bool_or("leads"))
+    shared = buckets.toDF("bucket", "anchor", "crowd", "is_led").where("crowd > 1 and is_led")
+    kept = splittable_join(placed, shared.drop("is_led"), ["bucket"])
+    return materialize_measuring(kept, "buckets", F.zeroifnull(F.max("crowd")))
+
+
+def _members(buckets: DataFrame, vertices: DataFrame) -> tuple[DataFrame, int]:
+    """The vertices in `buckets` with their smallest `anchor` and largest `crowd`, and how many."""
+    met = buckets.groupBy("vertex").agg(F.min("anchor"), F.max("crowd"))
+    members = met.toDF("vertex", "anchor", "crowd").join(vertices.drop("digest", "bands"), "vertex")
+    return materialize_measuring(members, "candidates", F.count("*"))
+
 
-    anchors = shared.groupBy("vertex").agg(F.min("anchor").alias("anchor"))
-    members, size = materialize_measuring(
-        anchors.join(vertices.drop("digest", "bands"), "vertex"), "candidates", F.count("*")
-    )
+def _texts(docs: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The `vertex`, `crowd` and `text` of each of the `count` members."""
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    if size <= _MAX_BROADCAST_KEYS:
+    if count <= _MAX_BROADCAST_KEYS:
         wanted = F.broadcast(members.select(F.xxhash64("key").alias("wanted")))
         texts = texts.join(wanted, F.xxhash64("key") == F.col("wanted"), "semi")
-    texts = texts.join(members, "key").dropDuplicates(["key"]).select("vertex", "text")
-    return _Candidates(
-        members.drop("key"), shared.drop("anchor"), materialize(texts, "candidate-texts")
-    )
+    texts = texts.join(members, "key").dropDuplicates(["key"])
+    return materialize(texts.select("vertex", "crowd", "text"), "candidate-texts")
 
 
 def _first_key(key: str) -> Column:

@@ -63,7 +63,8 @@ def rows() -> list[tuple]:
 
 def test_classes_and_link_counts_hold_across_many_tiles(spark, tiny_limits, monkeypatch, rows):
     monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_KEYS", 0)
-    assert_same_rows(JaccardJoin(block_texts=8).classes(documents(spark, rows)), all_classes(rows))
+    join = JaccardJoin(block_texts=8, listed_blocks=4)
+    assert_same_rows(join.classes(documents(spark, rows)), all_classes(rows))
 
 
 def with_one_word_replaced(text: str, doc_id: int, place: int) -> tuple:
@@ -71,12 +72,30 @@ def with_one_word_replaced(text: str, doc_id: int, place: int) -> tuple:
     return doc_id, " ".join([*words[:place], f"edit{doc_id}", *words[place + 1 :]])
 
 
-def test_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+@pytest.fixture
+def no_tiles(monkeypatch) -> None:
     def refuse_tiles(*arguments):
         assert not sum(map(len, arguments[-1]))
         yield from ()
 
     monkeypatch.setattr(minhash, "verify_tiles", refuse_tiles)
+
+
+def test_texts_that_only_share_a_passage_are_parted_without_comparing_them(spark, no_tiles):
+    # With blocks of one text every shared bucket is crowded. No pair is nearer than 200 of 252.
+    rows = [(n, f"{prose('passage', 204)} own{n} {prose(n, 25 + n % 200)}") for n in range(2000)]
+    expected = [(doc_id, doc_id, 0) for doc_id, _ in rows]
+    assert_same_rows(JaccardJoin(block_texts=1).classes(documents(spark, rows)), expected)
+
+
+def test_links_among_texts_that_share_a_passage_are_all_found(spark):
+    # The passage alone is linked to the texts that add up to 25 words to its 100 n-grams.
+    rows = [(n, f"{prose('passage', 104)} {prose(n, n % 40)}") for n in range(120)]
+    rows += [(200 + n, f"{text} postscript") for n, text in rows[30:40]]
+    assert_same_rows(JaccardJoin(block_texts=8).classes(documents(spark, rows)), all_classes(rows))
+
+
+def test_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, no_tiles):
     original = prose("original", 200)
     rows = [with_one_word_replaced(original, doc_id, doc_id % 200) for doc_id in range(3000)]
     rows += rows[:10]
