@@ -18,10 +18,10 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.llm.corpus import unused_name, whole_text
+from boxtally.llm.corpus import whole_text
 from boxtally.operators.joins import splittable_join
 from boxtally.operators.slices import SlicedWindow, total
 from boxtally.workspace import materialize, materialize_measuring
@@ -77,24 +77,30 @@ def plan_mix(
 def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Repeat the rows of `docs` as `plan` says, numbering each one's copies from 1 in `copy`.
 
-    A column of `docs` with that name is replaced.
+    A column of `docs` with that name is replaced. Rows equal in id, text and source, which the plan
+    cannot tell apart, divide their copies evenly.
     """
-    key, share = unused_name(docs, "key"), unused_name(docs, "share")
-    shares = plan.groupBy(F.struct("doc_id", "text_hash", "source").alias(key)).agg(
-        F.struct(F.sum("copies").alias("copies"), F.count("*").alias("rows")).alias(share)
+    shares = plan.groupBy(F.struct("doc_id", "text_hash", "source").alias("key")).agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("rows")
     )
-    taken = materialize(shares.where(F.col(share)["copies"] > 0), "taken")
-    # Rows that the plan cannot tell apart divide their copies evenly.
-    turn = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    own_copies = ((F.col(share)["copies"] + turn) / F.col(share)["rows"]).cast("int")
-    return (
-        docs.withColumn(key, F.struct(*_identity()))
-        .join(taken, key)
-        .withColumn(share, own_copies)
-        .where(F.col(share) > 0)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), share)))
-        .drop(key, share)
+    taken, repeats = materialize_measuring(
+        shares.where("copies > 0"), "taken", F.count_if(F.col("rows") > 1)
     )
+    keyed = docs.select(F.struct(*_identity()), F.struct("*")).toDF("key", "row")
+    counted = keyed.join(taken.where("rows = 1"), "key").select("row", "copies")
+    if repeats:
+        counted = counted.union(_divided_evenly(keyed.join(taken.where("rows > 1"), "key")))
+    numbers = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    copied = counted.where("copies > 0").select("row", numbers)
+    return copied.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+
+
+def _divided_evenly(repeated: DataFrame) -> DataFrame:
+    """Divide the `copies` of a `key` among its `rows`, which may be too many for one task."""
+    numbered = materialize(repeated.withColumn("number", F.monotonically_increasing_id()), "twins")
+    in_turn = SlicedWindow(["key"], ["number"], sliced=True)
+    turns = in_turn.with_earlier(in_turn.cut(numbered), turn=total(F.lit(1)))
+    return turns.selectExpr("row", "(copies + turn) div rows as copies")
 
 
 def _identity() -> list[Column]:

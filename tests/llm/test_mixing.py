@@ -77,6 +77,14 @@ def test_mixed_rows_follow_the_plan_on_odd_rows(spark):
     assert_same_rows(mixed.select("doc_id"), copies)
 
 
+def test_many_equal_rows_divide_their_copies_across_tasks(spark, tiny_limits):
+    docs = documents(spark, [(None, "the same row", "en", None)] * 2000)
+    mixed = mix_documents(docs, plan_mix(docs, (1,), budget=1.25))
+    assert_same_rows(mixed.groupBy("copy").count(), [(1, 2000), (2, 500)])
+    per_task = Counter(rows_of(mixed.selectExpr("spark_partition_id()")))
+    assert max(per_task.values()) < 1250
+
+
 def test_sample_mix_is_as_large_as_the_corpus(spark, small_dir):
     rows = rows_of(source_mix(spark, small_dir))
     targets = {(source_size, target) for _, _, source_size, target, _ in rows}
