@@ -12,6 +12,7 @@ is then fitted with NumPy on a bounded sample.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -33,11 +34,9 @@ from boxtally.llm.tokens import (
     runs_of,
     words_of,
 )
-from boxtally.workspace import materialize, materialize_measuring
+from boxtally.workspace import materialize_measuring
 
 PREFIX_BYTES = (4, 6)
-MAX_CANDIDATES = 1 << 18
-MAX_FEATURES = 1 << 14
 
 # A feature must occur in so many toxic examples, by this log-likelihood ratio more often than in
 # other text, and this share of the texts that have it must be toxic by the class prior.
@@ -45,6 +44,8 @@ MIN_EXAMPLES, MIN_EVIDENCE, MIN_PRECISION = 3, 6.0, 0.5
 
 # Counts are divided by a text's words plus this, so that one word cannot dominate a short text.
 _LENGTH_PRIOR = 100
+# About so many features are counted in one scan of the corpus.
+_BLOCK_FEATURES = 1 << 20
 _STEPS, _STEP_SIZE, _RIDGE = 600, 0.1, 1e-5
 _ENCODED = (
     "place bigint, positive boolean, unlabelled boolean, columns array<int>, values array<float>"
@@ -90,12 +91,15 @@ def train_toxicity_model(
     prior: float | None = None,
     max_positives: int = 10_000,
     max_unlabelled: int = 30_000,
+    max_features: int = 1 << 14,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks 1, and all as unlabelled.
 
     `prior` is the share of toxic documents. By default it is their share among the labelled ones,
     which is the only use of the label 0; without any 0 it is their share of the corpus. The weights
     are fitted on at most `max_positives` distinct toxic texts and about `max_unlabelled` documents.
+    Every feature that recurs in those toxic texts is counted over all `docs`, and the most telling
+    `max_features` get a weight.
 
     Null labels and null ids are ignored, and a document labelled both ways is toxic. Without toxic
     examples the model gives every text a score near 0.
@@ -123,7 +127,8 @@ def train_toxicity_model(
         "toxicity-sample",
         F.count_if("positive"),
     )
-    features = _telling_features(docs, documents, sample.where("positive"), positives, prior)
+    chance = min(positives / documents, 1 - 1e-9)
+    features = _telling_features(docs, sample.where("positive"), chance, prior, max_features)
     encoded = sample.mapInArrow(partial(_encode_sample, features), _ENCODED).toArrow()
     # A fixed order of the rows makes every run fit exactly the same weights.
     return ToxicityModel(features, *_fit(encoded.sort_by("place"), len(features), prior))
@@ -134,31 +139,49 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score("text") < threshold)
 
 
-def _telling_features(
-    docs: DataFrame, documents: int, examples: DataFrame, positives: int, prior: float
-) -> np.ndarray:
-    """The sorted features that are far more common in the toxic `examples` than in all `docs`."""
+def _recurring_features(examples: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every feature that recurs in `examples`, with its count, in sorted blocks of bounded size."""
     counted = examples.select("text").mapInArrow(_count_features, "feature bigint, n bigint")
     totals = counted.groupBy("feature").agg(F.sum("n").alias("n"))
-    recurring = materialize(totals.where(F.col("n") >= MIN_EXAMPLES), "toxic-features")
-    top = recurring.orderBy(F.desc("n"), "feature").limit(MAX_CANDIDATES).toArrow()
-    candidates, order = np.unique(top["feature"].to_numpy().view(np.uint64), return_index=True)
-    in_examples = top["n"].to_numpy()[order]
+    recurring, count = materialize_measuring(
+        totals.where(F.col("n") >= MIN_EXAMPLES), "toxic-features", F.count("*")
+    )
+    blocks = math.ceil(count / _BLOCK_FEATURES)
+    for number in range(blocks):
+        block = recurring.where(F.pmod(F.xxhash64("feature"), F.lit(blocks)) == number).toArrow()
+        features, order = np.unique(block["feature"].to_numpy().view(np.uint64), return_index=True)
+        yield features, block["n"].to_numpy()[order]
 
-    def count_documents(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+
+def _document_counts(docs: DataFrame, features: np.ndarray) -> np.ndarray:
+    def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for chunk in chunks(batch["text"]):
-            np.add.at(counts, _encode(batch["text"][chunk], candidates).columns, 1)
+            np.add.at(counts, _encode(batch["text"][chunk], features).columns, 1)
 
-    texts = docs.select(whole_text().alias("text"))
-    in_corpus = summed_array(texts, count_documents, candidates.shape, np.int64)
-    chance, share = min(positives / documents, 1 - 1e-9), np.minimum(in_examples / in_corpus, 0.999)
-    evidence = in_corpus * (
-        share * np.log(share / chance) + (1 - share) * np.log((1 - share) / (1 - chance))
-    )
-    is_precise = (share > chance) & (prior * share / chance >= MIN_PRECISION)
-    telling = np.flatnonzero(is_precise & (evidence >= MIN_EVIDENCE))
-    strongest = telling[np.argsort(-evidence[telling], kind="stable")[:MAX_FEATURES]]
-    return np.sort(candidates[strongest])
+    return summed_array(docs.select(whole_text().alias("text")), count, features.shape, np.int64)
+
+
+def _telling_features(
+    docs: DataFrame, examples: DataFrame, chance: float, prior: float, wanted: int
+) -> np.ndarray:
+    """The `wanted` features that are most clearly commoner in the toxic `examples` than in `docs`.
+
+    `chance` is the share of `docs` that are examples. The result is sorted.
+    """
+    features, evidence = np.empty(0, np.uint64), np.empty(0)
+    for candidates, in_examples in _recurring_features(examples):
+        in_corpus = _document_counts(docs, candidates)
+        share = np.minimum(in_examples / in_corpus, 0.999)
+        ratio = in_corpus * (
+            share * np.log(share / chance) + (1 - share) * np.log((1 - share) / (1 - chance))
+        )
+        is_precise = (share > chance) & (prior * share / chance >= MIN_PRECISION)
+        is_telling = is_precise & (ratio >= MIN_EVIDENCE)
+        features = np.append(features, candidates[is_telling])
+        evidence = np.append(evidence, ratio[is_telling])
+        strongest = np.lexsort((features, -evidence))[:wanted]
+        features, evidence = features[strongest], evidence[strongest]
+    return np.sort(features)
 
 
 def _fit(sample: pa.Table, width: int, prior: float) -> tuple[np.ndarray, float]:

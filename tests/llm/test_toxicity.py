@@ -7,6 +7,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from boxtally.llm import toxicity
 from boxtally.llm.queries import toxicity_scores
 from boxtally.llm.toxicity import drop_toxic, train_toxicity_model
 from boxtally.sources.literals import small_table
@@ -47,6 +48,17 @@ def test_toxic_examples_alone_expose_the_unlabelled_ones(spark):
     assert_same_rows(kept, rows_of(documents(spark, [*harmless, *ODD_ROWS])))
 
 
+def test_features_counted_in_several_blocks_give_the_same_model(spark, monkeypatch):
+    docs = documents(spark, [(number, text(number)) for number in range(500)])
+    verdicts = labels(spark, [(number, int(number % 5 == 0)) for number in range(200)])
+    whole = train_toxicity_model(docs, verdicts)
+    monkeypatch.setattr(toxicity, "_BLOCK_FEATURES", 40)
+    in_blocks = train_toxicity_model(docs, verdicts)
+    assert len(whole.features) >= len(INSULTS)
+    assert in_blocks.features.tolist() == whole.features.tolist()
+    assert in_blocks.weights.tolist() == whole.weights.tolist()
+
+
 def test_nothing_is_toxic_without_examples_or_features(spark):
     docs = documents(spark, ODD_ROWS)
     for verdicts in ([], [(9001, 1), (9001, 0), (9002, 0), (9003, 0), (9006, 0)]):
