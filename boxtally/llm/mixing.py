@@ -86,6 +86,8 @@ def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     taken, repeats = materialize_measuring(
         shares.where("copies > 0"), "taken", F.count_if(F.col("rows") > 1)
     )
+    # The plan has a row per document, so it is never broadcast.
+    taken = taken.hint("merge")
     keyed = docs.select(F.struct(*_identity()), F.struct("*")).toDF("key", "row")
     counted = keyed.join(taken.where("rows = 1"), "key").select("row", "copies")
     if repeats:
