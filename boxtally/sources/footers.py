@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -16,22 +16,51 @@ from boxtally.sources.literals import small_table
 
 FOOTER_SCHEMA = "path string, row_count bigint, columns array<string>, schema_json string"
 
+# A Parquet file ends with its footer, the footer's length in four bytes, and this mark.
+_MAGIC = b"PAR1"
+_TRAILER_BYTES = 8
+
 
 def read_footers(spark: SparkSession, pattern: str) -> DataFrame:
     """One row per file matching `pattern`: its `path`, `row_count`, `columns` and `schema_json`.
 
-    No data page is read. Arrow must be able to open the storage: local, S3, GCS, HDFS or Azure.
+    If Arrow can open the storage, no data page is read. Storage that needs the cluster's Hadoop
+    settings or credentials is read by Spark, which fetches whole files of up to 2 GB.
     """
     if not files.exists(spark, pattern):
         return small_table(spark, [], FOOTER_SCHEMA)
     listing = spark.read.format("binaryFile").load(pattern)
-    return listing.select(F.col("_metadata.file_path")).mapInArrow(_describe_files, FOOTER_SCHEMA)
+    uri = F.col("_metadata.file_path").alias("uri")
+    is_direct = all(_arrow_opens(spark, row.uri) for row in listing.select(uri).take(1))
+    ending = F.lit(None).cast("binary") if is_direct else _ending("content")
+    return listing.select(uri, ending.alias("ending")).mapInArrow(_describe_files, FOOTER_SCHEMA)
+
+
+def _arrow_opens(spark: SparkSession, uri: str) -> bool:
+    """Asks an executor, whose access to the storage may differ from this process's."""
+
+    @F.arrow_udf("boolean")
+    def opens(uris: pa.Array) -> pa.Array:
+        try:
+            _read_footer(uris[0].as_py(), None)
+        except (OSError, pa.ArrowException):
+            return pa.array([False])
+        return pa.array([True])
+
+    return spark.range(0, 1, 1, 1).select(opens(F.lit(uri))).first()[0]
+
+
+def _ending(content: str) -> Column:
+    """A file's bytes from its footer on, so that no data page is passed to Python."""
+    digits = (F.hex(F.substring(content, place - _TRAILER_BYTES, 1)) for place in (3, 2, 1, 0))
+    length = F.conv(F.concat(*digits), 16, 10).cast("int") + _TRAILER_BYTES
+    return F.substr(content, -length)
 
 
 def _describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        uris = batch.column(0).to_pylist()
-        footers = [_read_footer(uri) for uri in uris]
+        uris = batch["uri"].to_pylist()
+        footers = list(map(_read_footer, uris, batch["ending"].to_pylist()))
         schemas = [
             from_arrow_schema(footer.schema.to_arrow_schema(), prefer_timestamp_ntz=True)
             for footer in footers
@@ -46,5 +75,7 @@ def _describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _read_footer(uri: str) -> pq.FileMetaData:
+def _read_footer(uri: str, ending: bytes | None) -> pq.FileMetaData:
+    if ending is not None:
+        return pq.read_metadata(pa.BufferReader(_MAGIC + ending))
     return pq.read_metadata(uri.replace("s3a://", "s3://", 1))
