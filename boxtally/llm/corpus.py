@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.sources.tables import table_path
+from boxtally.workspace import materialize_measuring
 
 COLUMN_TYPES = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"},
@@ -14,6 +15,8 @@ COLUMN_TYPES = {
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
 }
 
+_MAX_BROADCAST_ROWS = 1_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a corpus table with all its columns, the known ones in their declared types."""
@@ -32,6 +35,12 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def stored_lookup(hashes: DataFrame, label: str) -> DataFrame:
+    """Store a narrow table to join to texts. Unless it is large, the join shuffles no text."""
+    stored, count = materialize_measuring(hashes, label, F.count("*"))
+    return F.broadcast(stored) if count <= _MAX_BROADCAST_ROWS else stored
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name like `name` for a working column, which no column of `rows` has."""
     taken = {column.lower() for column in rows.columns}

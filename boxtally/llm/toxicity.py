@@ -6,8 +6,8 @@ harmless, less p times that risk on the toxic examples. That difference cannot t
 training backs off whenever it is, which keeps the model from memorising its examples.
 
 Features are words and their first four and six bytes, which carry over to unseen inflections. Spark
-counts them over the whole corpus to find the ones that toxic texts favour. A linear model on those
-is then fitted with NumPy on a bounded sample.
+counts them over all distinct texts to find the ones that toxic texts favour. A linear model on
+those is then fitted with NumPy on a bounded sample.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.llm.corpus import document_key, in_sample, whole_text
+from boxtally.llm.corpus import document_key, in_sample, stored_lookup, whole_text
 from boxtally.llm.tasks import summed_array
 from boxtally.llm.tokens import (
     CHUNK_ROW_BITS,
@@ -34,7 +34,7 @@ from boxtally.llm.tokens import (
     runs_of,
     words_of,
 )
-from boxtally.workspace import materialize_measuring
+from boxtally.workspace import materialize, materialize_measuring
 
 PREFIX_BYTES = (4, 6)
 
@@ -95,43 +95,51 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks 1, and all as unlabelled.
 
-    `prior` is the share of toxic documents. By default it is their share among the labelled ones,
+    Each distinct text counts once, so the number of its copies has no effect on the model.
+
+    `prior` is the share of toxic texts. By default it is their share among the labelled ones,
     which is the only use of the label 0; without any 0 it is their share of the corpus. The weights
-    are fitted on at most `max_positives` distinct toxic texts and about `max_unlabelled` documents.
-    Every feature that recurs in those toxic texts is counted over all `docs`, and the most telling
+    are fitted on at most `max_positives` toxic texts and about `max_unlabelled` of all texts.
+    Every feature that recurs in those toxic texts is counted over all texts, and the most telling
     `max_features` get a weight.
 
-    Null labels and null ids are ignored, and a document labelled both ways is toxic. Without toxic
-    examples the model gives every text a score near 0.
+    Null labels and null ids are ignored, and a text labelled both ways, in any of its copies, is
+    toxic. Without toxic examples the model gives every text a score near 0.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
     keys = docs.select("doc_id", document_key().alias("key")).join(verdicts, "doc_id", "left")
-    keys, (documents, labelled, toxic) = materialize_measuring(
-        keys, "verdicts", F.array(F.count("*"), F.count("toxic"), F.count_if("toxic"))
+    distinct, (total, labelled, toxic) = materialize_measuring(
+        keys.groupBy("key.text_hash").agg(
+            F.xxhash64(F.min("key")).alias("place"),
+            F.max("toxic").alias("toxic"),
+            F.count("*").alias("copies"),
+        ),
+        "verdicts",
+        F.array(F.count("*"), F.count("toxic"), F.count_if("toxic")),
     )
     if not toxic:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -20.0)
     if prior is None:
-        prior = toxic / (labelled if labelled > toxic else documents + 1)
+        prior = toxic / (labelled if labelled > toxic else total + 1)
 
-    distinct = keys.where("toxic").groupBy("key.text_hash").agg(F.min("key").alias("key"))
-    examples = distinct.orderBy("text_hash").limit(max_positives).select("key", F.lit(True))
+    texts = _distinct_texts(docs, distinct.where("copies > 1"))
+    examples = distinct.where("toxic").orderBy("text_hash").limit(max_positives)
     sample, positives = materialize_measuring(
-        docs.select("doc_id", whole_text().alias("text"), document_key().alias("key"))
-        .join(F.broadcast(examples.toDF("key", "positive")), "key", "left")
-        .withColumn("unlabelled", in_sample(max_unlabelled, documents))
+        texts.join(F.broadcast(examples.select("place", "toxic")), "place", "left")
+        .withColumn("positive", F.isnotnull("toxic"))
+        .withColumn("unlabelled", in_sample(max_unlabelled, total))
         .where("positive or unlabelled")
-        .withColumn("positive", F.isnotnull("positive"))
-        .select(F.xxhash64("key").alias("place"), "text", "positive", "unlabelled")
-        .distinct(),
+        .select("place", "text", "positive", "unlabelled"),
         "toxicity-sample",
         F.count_if("positive"),
     )
-    chance = min(positives / documents, 1 - 1e-9)
-    features = _telling_features(docs, sample.where("positive"), chance, prior, max_features)
+    chance = min(positives / total, 1 - 1e-9)
+    features = _telling_features(texts, sample.where("positive"), chance, prior, max_features)
+    suspect_share = _count_suspects(texts, features) / total
     encoded = sample.mapInArrow(partial(_encode_sample, features), _ENCODED).toArrow()
     # A fixed order of the rows makes every run fit exactly the same weights.
-    return ToxicityModel(features, *_fit(encoded.sort_by("place"), len(features), prior))
+    encoded = encoded.sort_by("place")
+    return ToxicityModel(features, *_fit(encoded, len(features), prior, suspect_share))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -139,6 +147,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score("text") < threshold)
 
 
+def _distinct_texts(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row of `docs` per text. `repeated` has the `place` of the copy to keep by `text_hash`."""
+    firsts = repeated.select("text_hash", F.col("place").alias("first"))
+    marked = (
+        docs.select(whole_text().alias("text"), document_key().alias("key"))
+        .select("text", "key.*", F.xxhash64("key").alias("place"))
+        .join(stored_lookup(firsts, "first-copies"), "text_hash", "left")
+    )
+    columns = "doc_id", "text", "place"
+    kept = marked.where(F.col("first") == F.col("place")).select(*columns).dropDuplicates(["place"])
+    single = marked.where(F.isnull("first")).select(*columns)
+    return single.union(materialize(kept, "repeated-texts"))
+
+
 def _recurring_features(examples: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every feature that recurs in `examples`, with its count, in sorted blocks of bounded size."""
     counted = examples.select("text").mapInArrow(_count_features, "feature bigint, n bigint")
@@ -184,13 +206,35 @@ def _telling_features(
     return np.sort(features)
 
 
-def _fit(sample: pa.Table, width: int, prior: float) -> tuple[np.ndarray, float]:
+def _count_suspects(texts: DataFrame, features: np.ndarray) -> int:
+    """How many `texts` have any of the `features`."""
+
+    def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for chunk in chunks(batch["text"]):
+            total += len(np.unique(_encode(batch["text"][chunk], features).rows))
+
+    return int(summed_array(texts.select("text"), count, (1,), np.int64)[0])
+
+
+def _stratified(is_sampled: np.ndarray, is_suspect: np.ndarray, suspect_share: float) -> np.ndarray:
+    """Weights for a sample that give its suspects the share that they have in the corpus.
+
+    If a sample by chance holds more toxic texts than the prior, the fit calls the excess harmless.
+    """
+    strata = (is_sampled & is_suspect, suspect_share), (is_sampled & ~is_suspect, 1 - suspect_share)
+    return sum(share * members / max(members.sum(), 1) for members, share in strata)
+
+
+def _fit(
+    sample: pa.Table, width: int, prior: float, suspect_share: float
+) -> tuple[np.ndarray, float]:
     """Minimise the non-negative PU risk under sigmoid loss with Adam. Weights stay at least 0."""
     columns, values = sample["columns"].combine_chunks(), sample["values"].combine_chunks()
     rows = owners_of(columns.value_lengths().to_numpy())
     matrix = _Matrix(rows, columns.flatten().to_numpy(), values.flatten().to_numpy(), len(sample))
     positive, unlabelled = (sample[name].to_numpy() for name in ("positive", "unlabelled"))
-    positive, unlabelled = prior * positive / positive.sum(), unlabelled / max(unlabelled.sum(), 1)
+    positive = prior * positive / positive.sum()
+    unlabelled = _stratified(unlabelled, columns.value_lengths().to_numpy() > 0, suspect_share)
 
     model, momentum, scale = np.zeros((3, width + 1))
     for step in range(1, _STEPS + 1):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from boxtally.llm import toxicity
@@ -48,6 +49,36 @@ def test_toxic_examples_alone_expose_the_unlabelled_ones(spark):
     assert_same_rows(kept, rows_of(documents(spark, [*harmless, *ODD_ROWS])))
 
 
+@pytest.mark.parametrize("copies", [30, 1500], ids=["a hundredth", "a third"])
+@pytest.mark.parametrize("ending", ["", " page{}"], ids=["exact", "near"])
+def test_toxic_text_stays_toxic_among_its_copies(spark, copies, ending):
+    def rarely_toxic(number: int) -> str:
+        return f"{prose(number, 60)} wuxjaw wuxjaw" if number % 200 == 1 else text(number)
+
+    rows = [(number, rarely_toxic(number)) for number in range(3000)]
+    rows += [(3000 + copy, rarely_toxic(1) + ending.format(copy)) for copy in range(copies)]
+    harmless = {number for number in range(3000) if number % 5 and number % 200 != 1}
+    judged = Random(3).sample(range(len(rows)), len(rows) * 2 // 5)
+    verdicts = labels(spark, [(number, int(number not in harmless)) for number in judged])
+    docs = documents(spark, rows)
+    kept = drop_toxic(docs, train_toxicity_model(docs, verdicts))
+    kept = {doc_id for (doc_id,) in rows_of(kept.select("doc_id"))}
+    assert len(kept - harmless) == 0
+    assert len(kept) >= 0.99 * len(harmless)
+
+
+def test_unlabelled_copies_and_repeated_rows_leave_the_model_as_it_is(spark):
+    rows = [(number, text(number)) for number in range(500)]
+    verdicts = labels(spark, [(number, int(number % 5 == 0)) for number in range(200)])
+    copies = [*((number, text(0)) for number in range(500, 750)), *rows[:20] * 3]
+    plain, copied = (
+        train_toxicity_model(documents(spark, own), verdicts, max_unlabelled=400)
+        for own in (rows, rows + copies)
+    )
+    assert copied.features.tolist() == plain.features.tolist()
+    assert (copied.weights.tolist(), copied.bias) == (plain.weights.tolist(), plain.bias)
+
+
 def test_features_counted_in_several_blocks_give_the_same_model(spark, monkeypatch):
     docs = documents(spark, [(number, text(number)) for number in range(500)])
     verdicts = labels(spark, [(number, int(number % 5 == 0)) for number in range(200)])
