@@ -1,7 +1,8 @@
 """Benchmark decontamination: finding test items in a corpus, word for word or paraphrased.
 
-Latent semantic search proposes the passages that resemble an item. Each is then checked exactly,
-by the longest common subsequence of their words and by whether the item's answer stands nearby.
+Latent semantic search proposes the passages that resemble an item. A loose paraphrase need not
+resemble it, but leaks only beside the item's answer, so every place of an answer is proposed too.
+Each is then checked exactly, by the longest common subsequence of their words and by the answer.
 The corpus is scanned once for each block of the benchmark. With one block nothing is shuffled.
 """
 
@@ -26,11 +27,15 @@ from boxtally.llm.latent_index import (
     fit_index,
     inverse_frequencies,
 )
+from boxtally.llm.word_lookups import Phrases, WordBags
 from boxtally.workspace import materialize, materialize_measuring
 
 # An item that has no answer column is taken to end with its answer, of so many words.
 CLOSING_WORDS = 4
 
+# The most candidates whose shared words are counted at once.
+_COUNTED_CANDIDATES = 1 << 11
+
 _LEAKS = "array<struct<overlap: double, item_id: bigint, has_answer: boolean>>"
 _LEAK = pa.struct({"overlap": pa.float64(), "item_id": pa.int64(), "has_answer": pa.bool_()})
 
@@ -39,9 +44,10 @@ _LEAK = pa.struct({"overlap": pa.float64(), "item_id": pa.int64(), "has_answer":
 class LeakRules:
     """What counts as a leak.
 
-    A candidate passage has a latent cosine of `min_cosine`, in a space of `rank` dimensions. It is
-    a leak if `min_overlap` of the item's words stand there in order, or `min_overlap_with_answer`
-    and the answer too. Fewer than `min_words` shared words are never a leak.
+    A candidate passage has a latent cosine of `min_cosine`, in a space of `rank` dimensions, or
+    holds the item's answer. It is a leak if `min_overlap` of the item's words stand there in order,
+    or `min_overlap_with_answer` and the answer too. Fewer than `min_words` shared words are never a
+    leak.
     """
 
     rank: int = 128
@@ -60,26 +66,59 @@ class _Block:
     item_ids: list[int | None]
     questions: list[np.ndarray]
     answers: list[np.ndarray]
+    question_words: WordBags
+    answer_phrases: Phrases
 
     def leaks_in(self, texts: pa.Array) -> list[list[tuple]]:
         strips = Pieces.strips(texts)
-        text_starts = tokens.starts_of(strips.words.counts)
-        strip_starts = tokens.starts_of(strips.sizes) - text_starts[strips.texts]
+        hashes, counts = strips.words.hashes, strips.words.counts
+        text_starts = tokens.starts_of(counts)
         best = [{} for _ in range(len(texts))]
-        for strip, query in self.index.search(strips, self.rules.min_cosine):
-            text, item = strips.texts[strip], self.item_ids[query]
-            words = strips.words.hashes[text_starts[text] :][: strips.words.counts[text]]
-            for evidence in self._verified(query, words, strip_starts[strip]):
+        for text, query, *firsts in self._candidates(strips):
+            words, item = hashes[text_starts[text] :][: counts[text]], self.item_ids[query]
+            for evidence in self._verified(query, words, range(*firsts)):
                 best[text][item] = max(evidence, best[text].get(item, evidence))
         return [[(overlap, item, ok) for item, (overlap, ok) in own.items()] for own in best]
 
-    def _verified(self, query: int, words: np.ndarray, start: int) -> Iterator[tuple[float, bool]]:
-        """Check the stretches of twice the query's length around the passage at `start`."""
+    def _candidates(self, strips: Pieces) -> Iterator[list[int]]:
+        """Each text and query, with the range of the first words of the stretches to check.
+
+        A proposal is left out only if all its stretches together share too few words for a leak.
+        """
+        words, rules, bags = strips.words, self.rules, self.question_words
+        text_starts, text_ends = tokens.starts_of(words.counts), np.cumsum(words.counts)
+        needed = min(rules.min_overlap, rules.min_overlap_with_answer)
+        for batch in map(np.stack, self._proposals(strips)):
+            for at in range(0, batch.shape[1], _COUNTED_CANDIDATES):
+                places, queries, reach, spans, steps = batch[:, at : at + _COUNTED_CANDIDATES]
+                texts, lengths = np.searchsorted(text_ends, places, "right"), bags.sizes[queries]
+                origins, highs = text_starts[texts], places - reach + spans
+                lows = np.maximum(places - reach, origins)
+                ends = np.minimum(highs - 1 + 2 * lengths, text_ends[texts])
+                shared = bags.shared(queries, words.hashes, lows, ends)
+                rows = np.stack([texts, queries, lows - origins, highs - origins, steps], axis=1)
+                yield from rows[(shared >= rules.min_words) & (shared / lengths >= needed)].tolist()
+
+    def _proposals(self, strips: Pieces) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of `places` among all words, and of `queries` that may be leaked around them.
+
+        The stretches begin from `reach` words before the place, over `spans` words in `steps`.
+        """
+        strip_starts, sizes = tokens.starts_of(strips.sizes), self.question_words.sizes
+        for found, queries in self.index.search(strips, self.rules.min_cosine):
+            places, reach = strip_starts[found], sizes[queries]
+            yield places, queries, reach, reach + PASSAGE_WORDS, np.maximum(reach // 2, 1)
+        for places, queries in self.answer_phrases.search(strips.words.hashes):
+            reach = 2 * sizes[queries]
+            yield places, queries, reach, reach + 1, np.ones_like(reach)
+
+    def _verified(
+        self, query: int, words: np.ndarray, firsts: range
+    ) -> Iterator[tuple[float, bool]]:
+        """Check the stretches of twice the query's length that begin at `firsts`."""
         question, rules = self.questions[query].tolist(), self.rules
         length = len(question)
-        if length < rules.min_words:
-            return
-        for first in range(max(start - length, 0), start + PASSAGE_WORDS, max(length // 2, 1)):
+        for first in firsts:
             common = common_subsequence(question, words[first : first + 2 * length].tolist())
             nearby = words[first : first + 2 * length + len(self.answers[query])]
             has_answer = self.answers[query].tobytes() in nearby.tobytes()
@@ -204,10 +243,13 @@ def _block(items: pa.Table, queries: Pieces, index: LatentIndex, rules: LeakRule
         answer if len(answer) else whole[-CLOSING_WORDS:]
         for answer, whole in zip(split(stated.hashes, stated.counts), wholes, strict=True)
     ]
+    answers = [answers[item] for item in queries.texts]
     return _Block(
         rules,
         index,
         items["item_id"].take(queries.texts).to_pylist(),
         split(queries.words.hashes, queries.sizes),
-        [answers[item] for item in queries.texts],
+        answers,
+        WordBags(queries.words.hashes, queries.sizes),
+        Phrases(answers),
     )

@@ -22,8 +22,8 @@ QUERY_WORDS = 2 * PASSAGE_WORDS
 TERM_BITS = 18
 
 _OVERSAMPLING = 8
-# The most pairs of a passage and a query that are scored at once, and that are confirmed at once.
-_SCORE_CELLS, _CONFIRMED_CELLS = 1 << 21, 1 << 14
+# The most pairs of a passage and a query that are scored at once.
+_SCORE_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -67,40 +67,24 @@ class LatentIndex:
     columns: np.ndarray  # the row of `basis` for each term, or -1
     basis: np.ndarray
     probes: np.ndarray
-    cells: np.ndarray  # the sorted pairs of a query and a term of it
-    gains: np.ndarray  # what each adds to the query's exact score
 
-    def search(self, strips: Pieces, min_cosine: float) -> Iterator[tuple[int, int]]:
-        """Each strip and query such that the passage starting at the strip resembles the query.
+    def search(self, strips: Pieces, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of strips and queries, where the passage from the strip on resembles the query.
 
-        The cosine is estimated in the latent space, and where that reaches `min_cosine` confirmed
-        on the terms themselves. It is relative to the best that a query of that length allows.
+        The cosine is estimated in the latent space. It is relative to the best that a query of that
+        length allows.
         """
         vectors = _sum_rows(self.basis, *_entries(strips, self.columns), len(strips.sizes))
         norms = strips.squared_norms(self.idf)
         continued = strips.texts[1:] == strips.texts[:-1]
         vectors[:-1] += vectors[1:] * continued[:, None]
         norms[:-1] += norms[1:] * continued
-        sizes = strips.sizes + np.append(strips.sizes[1:] * continued, 0)
-        starts, floors = tokens.starts_of(strips.sizes), min_cosine * np.sqrt(norms)
+        floors = min_cosine * np.sqrt(norms)
         step = max(1, _SCORE_CELLS // len(self.probes))
         for first in range(0, len(vectors), step):
             scores = vectors[first : first + step] @ self.probes.T
             hits = np.flatnonzero(scores >= floors[first : first + step, None])
-            for found in np.array_split(hits, len(hits) // _CONFIRMED_CELLS + 1):
-                rows, queries = first + found // len(self.probes), found % len(self.probes)
-                exact = self._exact_scores(strips.terms, 2 * starts[rows], 2 * sizes[rows], queries)
-                is_confirmed = exact >= floors[rows]
-                yield from zip(rows[is_confirmed], queries[is_confirmed], strict=True)
-
-    def _exact_scores(
-        self, terms: np.ndarray, starts: np.ndarray, counts: np.ndarray, queries: np.ndarray
-    ) -> np.ndarray:
-        passages = terms[np.repeat(starts, counts) + tokens.places_in(counts)]
-        wanted = np.repeat(queries, counts) << TERM_BITS | passages
-        places = np.searchsorted(self.cells[:-1], wanted)
-        gains = self.gains[places] * (self.cells[places] == wanted)
-        return np.add.reduceat(gains, tokens.starts_of(counts))
+            yield first + hits // len(self.probes), hits % len(self.probes)
 
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
@@ -157,10 +141,7 @@ def fit_index(texts: DataFrame, queries: Pieces, idf: np.ndarray, rank: int) ->
     norms = queries.squared_norms(idf)
     scale = np.sqrt(norms / reachable) / (np.square(vectors).sum(axis=1) + 1e-12)
     probes = (vectors * scale[:, None]).astype(np.float32)
-
-    cells, repeats = tokens.runs_of(np.sort(queries.term_owners() << TERM_BITS | queries.terms))
-    gains = repeats * idf[cells % len(idf)] ** 2 / np.sqrt(norms * reachable)[cells >> TERM_BITS]
-    return LatentIndex(idf, columns, basis, probes, cells, gains)
+    return LatentIndex(idf, columns, basis, probes)
 
 
 def _terms(words: tokens.Words) -> np.ndarray:

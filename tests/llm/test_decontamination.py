@@ -67,6 +67,33 @@ def test_recall_of_paraphrases_with_more_items_than_dimensions(spark, block_byte
     assert len(found) >= 0.97 * len(planted)
 
 
+def test_loose_paraphrases_with_their_answer_equal_a_check_of_every_stretch(spark):
+    dice = Random(11)
+    items = [prose(f"item {n}", dice.randint(14, 60)).split() for n in range(200)]
+    answers = [prose(f"answer {n}", n % 7) for n in range(200)]
+    texts, expected = [], []
+    for number, (item, answer) in enumerate(zip(items, answers, strict=True)):
+        # The garbled items are made up for the test.
+        replaced = dice.sample(range(len(item) - 4), int(dice.uniform(0.35, 0.55) * len(item)))
+        loose = " ".join(
+            f"x{number}y{at}" if at in replaced else word for at, word in enumerate(item)
+        )
+        before, after = prose(number, number % 3 * 41), prose(-number, number % 4 * 9)
+        texts.append(f"{before} {loose} {answer} {after}")
+        words, size = texts[-1].split(), len(item)
+        common = max(
+            common_subsequence(item, words[first : first + 2 * size]) for first in range(len(words))
+        )
+        if common / size >= 0.5:
+            expected.append((number, common / size, number, True))
+    docs = documents(spark, enumerate(texts))
+    rows = zip(range(200), map(" ".join, items), answers, strict=True)
+    found = leaks(docs, index_benchmark(small_table(spark, rows, f"{ITEMS}, answer string"), docs))
+    assert 150 < len(expected) < 200
+    assert len(found) == len(expected)
+    assert_same_rows(found, expected)
+
+
 def test_answer_turns_a_loose_paraphrase_into_a_leak_and_odd_rows_stay(spark):
     words = [f"term{number}" for number in range(30)]
     loose = " ".join(word if place % 10 < 6 else "else" for place, word in enumerate(words))
