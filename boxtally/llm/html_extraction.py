@@ -6,8 +6,10 @@ pages from a few templates, so most of them agree on where the article is:
 1. Every page scores its containers by the prose in them, and votes for the path of the best. A path
    is the chain of tags and classes from the body down, without numbers such as in `post-1234`.
 2. Spark counts per host how many of the pages that have a path vote for it. So each of a host's
-   templates finds its own winner. Only partial counts are shuffled.
-3. Every page is read again, and gives the text of the best winning path that it has.
+   templates finds its own winner, however small a part of the host it is.
+3. The winners are joined to each page's own paths. Pages that have the same winners share a
+   template, and their votes choose among those.
+4. Every page is read again, and gives the text of its template's choice.
 """
 
 from __future__ import annotations
@@ -15,13 +17,13 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.llm.corpus import whole_text
+from boxtally.llm.corpus import stored_lookup, whole_text
 from boxtally.llm.markup import Element, read_page
 from boxtally.llm.urls import url_host
 from boxtally.operators.joins import splittable_join
@@ -42,14 +44,13 @@ _INHERITED = 0.6
 _NAMED_BONUS, _ARTICLE_BONUS, _FURNITURE_PENALTY = 1.25, 2.5, 0.01
 
 
-def extract_main_text(pages: DataFrame, min_share: float = 0.01, min_votes: int = 2) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     """The `page_id`, `url` and main `text` of every row of `pages`, from its whole `html`.
 
-    A path wins with the votes of half the pages that have it, if those are `min_votes` and
-    `min_share` of its host's votes. A page that has no winning path, or no host, uses its own best
-    container. Between equal containers the first wins. Menus, headers, footers, sidebars, notices,
-    adverts, forms and comments inside the container are left out, and the other blocks are joined
-    by blank lines.
+    A path wins with the votes of half the pages of its host that have it, if those are `min_votes`.
+    A page that has no winning path, or no host, uses its own best container. Between equal
+    containers the first wins. Menus, headers, footers, sidebars, notices, adverts, forms and
+    comments inside the container are left out, and the other blocks are joined by blank lines.
 
     Null, empty and textless pages give empty text. Repeated rows each vote and are each returned.
     """
@@ -59,41 +60,73 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.01, min_votes: int
         return pa.array([_Page(html.as_py()).ballot() for html in htmls], pa.list_(pa.int64()))
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, winners: pa.Array) -> pa.Array:
-        pairs = zip(htmls, winners.to_pylist(), strict=True)
-        texts = (_Page(html.as_py()).text(paths or ()) for html, paths in pairs)
-        return pa.array(texts, pa.string())
+    def main_text(htmls: pa.Array, choices: pa.Array) -> pa.Array:
+        pairs = zip(htmls, choices.to_pylist(), strict=True)
+        return pa.array((_Page(html.as_py()).text(path) for html, path in pairs), pa.string())
 
     hosted = pages.select("page_id", "url", whole_text("html").alias("html"))
     hosted = hosted.withColumn("host", url_host("url"))
-    ballots = hosted.where(F.col("host") != "").select("host", F.posexplode_outer(ballot("html")))
-    winners = _winning_paths(ballots.toDF("host", "place", "path"), min_share, min_votes)
-    return hosted.join(winners, "host", "left").select(
-        "page_id", "url", main_text("html", "paths").alias("text")
+    hosted = hosted.withColumn("page", F.xxhash64("host", "html"))
+    cast = hosted.where(F.col("host") != "").select("page", "host", ballot("html").alias("ballot"))
+    ballots = cast.groupBy(*cast.columns).agg(F.count("*").alias("copies"))
+    held = materialize(ballots, "ballots").selectExpr(
+        "page",
+        "host",
+        "copies",
+        "ballot[0] as vote",
+        "explode(slice(ballot, 2, size(ballot))) as path",
     )
+    outvoted = stored_lookup(_outvoted_pages(held, _winning_paths(held, min_votes)), "outvoted")
+    return hosted.join(outvoted, "page", "left").select(
+        "page_id", "url", main_text("html", "choice").alias("text")
+    )
+
+
+def _votes() -> Column:
+    return F.sum(F.when(F.col("path") == F.col("vote"), F.col("copies")).otherwise(0))
 
 
-def _winning_paths(ballots: DataFrame, min_share: float, min_votes: int) -> DataFrame:
-    """Each `host` with its at most 1 / `min_share` winning `paths`, the surest first.
+def _winning_paths(held: DataFrame, min_votes: int) -> DataFrame:
+    """Every winning `path` of every `host` with its `sureness`, from a row per page and path.
 
-    The table is stored, so Spark broadcasts it if it is small, and otherwise splits a hot host.
+    The table is stored, so Spark broadcasts it if it is small, and otherwise splits a hot path.
     """
     votes, pages = F.col("votes"), F.col("pages")
-    tally = ballots.groupBy("host", "path").agg(
-        F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("pages")
-    )
-    tally = materialize(tally.where(votes > 0), "path-votes")
-    totals = tally.groupBy("host").agg(F.sum(votes).alias("total"))
-    ranked = F.sort_array(F.collect_list(F.struct(votes / (pages + 1), "path")), asc=False)
     winners = (
-        splittable_join(tally, totals, ["host"])
-        .where(votes >= F.greatest(pages / 2, F.lit(min_votes), min_share * F.col("total")))
-        .groupBy("host")
-        .agg(ranked["path"].alias("paths"))
+        held.where(F.isnotnull("vote"))
+        .groupBy("host", "path")
+        .agg(_votes().alias("votes"), F.sum("copies").alias("pages"))
+        .where(votes >= F.greatest(pages / 2, F.lit(min_votes)))
+        .select("host", "path", (votes / (pages + 1)).alias("sureness"))
     )
     return materialize(winners, "winning-paths")
 
 
+def _outvoted_pages(held: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each `page` whose template's `choice` is not its own vote.
+
+    A winner's sureness is weighted by its votes within the template. By sureness alone, the path
+    of a much commoner template would prevail even where no page votes for it.
+    """
+    own_winners = F.sort_array(F.collect_list(F.struct("path", "sureness")))
+    offers = materialize(
+        splittable_join(held, winners, ["host", "path"])
+        .groupBy("page", "host", "vote", "copies")
+        .agg(own_winners.alias("winners"))
+        .withColumn("template", F.xxhash64("host", "winners.path")),
+        "page-winners",
+    )
+    choices = (
+        offers.select("template", "vote", "copies", F.inline("winners"))
+        .groupBy("template", "path", "sureness")
+        .agg((_votes() * F.col("sureness")).alias("support"))
+        .groupBy("template")
+        .agg(F.max(F.struct("support", "sureness", "path"))["path"].alias("choice"))
+    )
+    chosen = splittable_join(offers, materialize(choices, "template-paths"), ["template"])
+    return chosen.where(~F.col("choice").eqNullSafe(F.col("vote"))).select("page", "choice")
+
+
 def _penalty(element: Element, inherited: float) -> float:
     """What scales a score in furniture. A form or a misnamed or open tag may wrap an article."""
     if element.is_furniture:
@@ -118,15 +151,17 @@ class _Page:
                     factor *= _ARTICLE_BONUS if element.tag == "article" else _NAMED_BONUS
                 self.scores[element] = prose[element] * factor
 
-    def ballot(self) -> list[int]:
-        """The page's paths, the one that it votes for first. Without prose it abstains."""
+    def vote(self) -> int | None:
+        """The path of the page's best container. Without prose it abstains."""
         best = max(self.scores, key=self.scores.get)
-        if self.scores[best] <= 0 or best.is_furniture:
-            return []
-        return list(dict.fromkeys(map(self.paths.get, (best, *self.scores))))
+        return None if self.scores[best] <= 0 or best.is_furniture else self.paths[best]
+
+    def ballot(self) -> list[int | None]:
+        """The page's vote, followed by all its paths."""
+        return [self.vote(), *dict.fromkeys(map(self.paths.get, self.scores))]
 
-    def text(self, winners: Sequence[int]) -> str:
-        for path in (*winners, *self.ballot()[:1]):
+    def text(self, choice: int | None) -> str:
+        for path in (choice, self.vote()):
             if matching := [element for element in self.scores if self.paths[element] == path]:
                 best = max(matching, key=self.scores.get)
                 # An article that is split over containers of exactly the same classes stays whole.

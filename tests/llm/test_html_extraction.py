@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 
+import pytest
+
 from boxtally.llm.html_extraction import extract_main_text
 from boxtally.llm.queries import page_main_text
 from tests.comparison import assert_same_rows, rows_of
@@ -61,11 +63,24 @@ def test_host_outvotes_a_page_whose_replies_outweigh_its_article(spark):
     assert_same_rows(extracted(spark, rows), [*((n, BODY * 2) for n in range(10)), *expected])
 
 
-def test_rare_template_is_not_read_by_the_path_of_a_common_one(spark):
-    common = [(n, f"<div>{BODY}</div>") for n in range(8)]
-    rare = [(n, f"<div>Welcome</div><section>{BODY}</section>") for n in range(8, 12)]
+@pytest.mark.parametrize("many", [8, 400])
+def test_rare_template_is_not_read_by_the_path_of_a_common_one(spark, many):
+    common = [(n, f"<div>{BODY}</div>") for n in range(many)]
+    rare = [(n, f"<div>Welcome</div><section>{BODY}</section>") for n in range(many, many + 4)]
     rows = [(number, "http://a.test/", page) for number, page in common + rare]
-    assert_same_rows(extracted(spark, rows), [(number, BODY) for number in range(12)])
+    assert_same_rows(extracted(spark, rows), [(number, BODY) for number in range(many + 4)])
+
+
+def test_each_of_many_templates_on_a_host_outvotes_its_misled_page(spark):
+    rows, expected = [], []
+    for number in range(600):
+        article = BODY * 2 if number % 4 else "Short."
+        page = f"<div class='x{'y' * (number // 4)}'>{article}</div><div class='zq'>{BODY}</div>"
+        rows.append((number, "http://a.test/", page))
+        expected.append((number, article))
+    found = extracted(spark, rows)
+    assert len(set(found) - set(expected)) == 0
+    assert_same_rows(found, expected)
 
 
 def test_sample_pages_give_exactly_their_article_element(spark, sample_dir):
