@@ -149,6 +149,8 @@ def delivered_records(
         .groupBy(*dataset.keys, "request_id")
         .agg(F.max(attempt_order()).response_id.alias("response_id"))
     )
+    # Spark takes anything drawn from beside a variant for tiny, and would always broadcast it.
+    last_good = materialize(last_good.select("response_id"), "last-answers")
     records = (
         parsed.where(F.col("record_no").isNotNull())
         .join(last_good, "response_id", "left_semi")

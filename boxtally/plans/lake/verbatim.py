@@ -91,7 +91,8 @@ def stored_values(spark: SparkSession, lake: str) -> DataFrame:
         levels.append(level.drop("members").dropna("all", subset=["value_text", "value_number"]))
         parents = level
     sizes = records.groupBy("partition_key").agg(F.count("*").alias("partition_rows"))
-    return reduce(DataFrame.union, levels).join(sizes, "partition_key")
+    # One row per partition. Left to its estimates, Spark would broadcast all the values instead.
+    return reduce(DataFrame.union, levels).join(F.broadcast(sizes), "partition_key")
 
 
 @job

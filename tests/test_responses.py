@@ -14,6 +14,7 @@ from boxtally.plans.lake.columns import column_names
 from boxtally.plans.lake.inference import json_inferred_landing, json_schema_inference
 from boxtally.plans.lake.responses import json_responses_land
 from boxtally.plans.lake.verbatim import json_lake_refresh
+from boxtally.session import session_settings
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.rows import response, write_tables
 
@@ -205,3 +206,15 @@ def _holds(stored: object, sent: object) -> bool:
     if isinstance(sent, str):
         return datetime.fromisoformat(stored) == datetime.fromisoformat(sent)
     return json.loads(stored) == sent
+
+
+def test_stored_values_are_never_broadcast_or_shuffled(spark, tmp_path, out_dir, capsys):
+    data_dir = write_tables(tmp_path, stats_responses=[response(1, '[{"PTS": 1, "REB": [2]}]')])
+    values = json_lake_refresh(spark, data_dir, out_dir)
+    for threshold in ("10m", "-1"):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            values.select("*").explain()
+        join, _, broadcast = capsys.readouterr().out.partition("BroadcastExchange")
+        assert "BuildRight" in join
+        assert "Exchange" not in join
+        assert "value_text" not in broadcast
