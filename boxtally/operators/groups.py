@@ -9,24 +9,25 @@ from pyspark.sql import functions as F
 
 from boxtally import limits
 from boxtally.operators.joins import splittable_join
+from boxtally.operators.shaping import task_count
 from boxtally.sources.literals import small_table
 from boxtally.workspace import materialize, materialize_measuring
 
 SAMPLE_ROWS = 200_000
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
+def hot_groups(rows: DataFrame, group: Sequence[str], tasks: int | None = None) -> DataFrame | None:
     """The keys of the groups that are large, and larger than an even share of a shuffle, if any.
 
-    So there are fewer of them than shuffle partitions. Sizes are estimated from a sample, which
-    shuffles little however big the table is. The answer only ever chooses a plan.
+    So there are fewer of them than shuffle partitions, or than `tasks`. Sizes are estimated from a
+    sample, which shuffles little however big the table is. The answer only ever chooses a plan.
     """
     spark = rows.sparkSession
     large, size = limits.hot_group_rows(spark), rows.count()
     if size <= large:
         return None
     fraction = min(1.0, SAMPLE_ROWS / size)
-    threshold = fraction * max(large, size / limits.shuffle_partitions(spark))
+    threshold = fraction * max(large, size / (tasks or limits.shuffle_partitions(spark)))
     sampled = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
     hot = sampled.where(F.col("count") > threshold).drop("count")
     keys = hot.collect()
@@ -50,6 +51,22 @@ def hot_groups_apart(
     return compute(ordinary, False).unionByName(compute(heavy, True))
 
 
+def gather_groups(rows: DataFrame, keys: DataFrame, split_by: Sequence[str]) -> DataFrame:
+    """Shuffle each ordinary group to one task, and deal out a hot one by the columns `split_by`.
+
+    `keys` is a cheap scan of just the group columns, by which the groups are measured. The added
+    column `share` is null in an ordinary group. Aggregations and windows whose keys include the
+    group and `share` then need no shuffle of their own.
+    """
+    group, tasks = keys.columns, task_count(keys)
+    hot = hot_groups(keys, group, tasks)
+    if hot is None:
+        return rows.repartition(tasks, *group).withColumn("share", F.lit(None).cast("int"))
+    marked = splittable_join(rows, F.broadcast(hot.withColumn("share", F.lit(0))), group, "left")
+    share = F.when(F.isnotnull("share"), F.hash(*split_by))
+    return marked.withColumn("share", share).repartition(tasks, *group, "share")
+
+
 def split_oversized(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that one task may hold, and those of the others if there are any."""
     limit = limits.task_rows(rows.sparkSession)

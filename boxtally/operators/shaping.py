@@ -1,7 +1,8 @@
-"""Two steps for costs that the optimizer cannot see. Neither changes any row."""
+"""Steps for costs that the optimizer cannot see. None changes any row."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from boxtally import limits
 
+# A task sorts or groups so many rows in a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are computed once, however often a later filter mentions them.
@@ -26,3 +30,12 @@ def spread(rows: DataFrame) -> DataFrame:
     Adaptive execution sizes tasks by what they read, and would leave such rows to very few.
     """
     return rows.repartition(limits.shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
+
+
+def task_count(stored: DataFrame) -> int:
+    """How many tasks keep all cores busy and have at most `ROWS_PER_TASK` of a stored table each.
+
+    Adaptive execution sizes tasks by compressed bytes, which say little about a sort's memory.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(stored.count() / ROWS_PER_TASK))

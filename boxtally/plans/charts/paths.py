@@ -13,14 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxtally.operators.graphs import connected_components
-from boxtally.operators.groups import has_hot_group
+from boxtally.operators.groups import gather_groups, has_hot_group
 from boxtally.operators.joins import splittable_join
+from boxtally.operators.shaping import task_count
 from boxtally.operators.slices import SlicedWindow, least
 from boxtally.plans.charts.gross import TITLE, along_run, chart_lines
+from boxtally.sources.parquet import DENSE
 from boxtally.workspace import materialize, materialize_measuring
 
 FIRST_PATH = 0
 FIGURE = [*TITLE, "scraped_date", "gross"]
+RUN = [*TITLE, "path"]
+RUN_DAY = [*RUN, "scraped_date"]
 
 
 def level(gross: str = "gross") -> Column:
@@ -32,75 +36,144 @@ def figures_on_paths(snapshots: DataFrame, greatest_factor: float = 30) -> DataF
     """Every distinct figure of a title and day, with its `row_count` and its revenue `path`.
 
     A total that changes by more than `greatest_factor` for good is another film's. The path that
-    starts first is `FIRST_PATH`, which also takes the lines without a readable gross.
+    starts first is `FIRST_PATH`, which also takes the lines without a readable gross. Unless it
+    `is_tangled`, a readable figure is the only one of its title and day.
     """
-    lines = chart_lines(snapshots).where(F.col("title").isNotNull())
-    figures = materialize(lines.groupBy(*FIGURE).agg(F.count("*").alias("row_count")), "figures")
-    readable, reach = figures.where(F.col("gross").isNotNull()), math.log(greatest_factor)
-
-    # A title with one figure a day and no jump is one chain, and needs no search to show that.
-    days = readable.groupBy(*TITLE, "scraped_date").agg(
-        F.count("*").alias("n"), F.max("gross").alias("gross")
-    )
-    is_break = (F.col("n") > 1) | (F.abs(level() - F.lag(level()).over(along_run())) > reach)
-    whole_run = along_run().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = (
-        days.withColumns({"scrape": F.row_number().over(along_run()), "is_break": is_break})
-        .withColumn("is_tangled", F.bool_or("is_break").over(whole_run))
-        .where("is_tangled")
-        .select(*TITLE, "scraped_date", "scrape")
-    )
-    tangled = splittable_join(readable, days, [*TITLE, "scraped_date"])
-    tangled = tangled.withColumns({"level": level(), "vertex": F.monotonically_increasing_id()})
+    reach = math.log(greatest_factor)
+    figures = materialize(_distinct_figures(snapshots, reach), "figures", compression=DENSE)
+    kept = [*FIGURE, "row_count", "is_tangled"]
+    plain = figures.where("not is_tangled").select(*kept)
+    plain = plain.withColumn("path", F.lit(FIRST_PATH).cast("bigint"))
+    tangled = _as_vertices(figures.where("is_tangled"))
     tangled, found = materialize_measuring(tangled, "tangled", F.count("*"))
     if not found:
-        return figures.withColumn("path", F.lit(FIRST_PATH).cast("bigint"))
+        return plain
 
     labelled = tangled.join(connected_components(_links(tangled, reach)), "vertex", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "vertex"))
+    labelled = labelled.select(*kept, F.coalesce("component", "vertex").alias("component"))
     labelled = materialize(labelled, "labelled")
     start = F.min(F.struct("scraped_date", "gross"))
     starts = labelled.groupBy(*TITLE, "component").agg(start.alias("start"))
     starts = splittable_join(starts, labelled.groupBy(*TITLE).agg(start.alias("first")), TITLE)
     later = starts.where("start != first").select("component", F.xxhash64("start").alias("path"))
-    paths = splittable_join(labelled, later, ["component"]).select(*FIGURE, "path")
-    return figures.join(materialize(paths, "paths"), FIGURE, "left").fillna(FIRST_PATH, ["path"])
+    paths = splittable_join(labelled, later, ["component"], "left").fillna(FIRST_PATH, ["path"])
+    return plain.unionByName(materialize(paths.drop("component"), "paths"))
+
+
+def run_days(figures: DataFrame) -> DataFrame:
+    """Per run and day: its greatest `gross`, its `row_count` and its `figure_count`.
+
+    Each run lies in one task, ready for windows. Only tangled figures can crowd a day, and they are
+    folded before they go there.
+    """
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("row_count", "figure_count"))
+        return rows.groupBy(*RUN_DAY).agg(F.max("gross").alias("gross"), *counts)
+
+    counted = figures.withColumn("figure_count", F.lit(1))
+    plain = counted.where("not is_tangled").drop("is_tangled")
+    days = plain.unionByName(by_day(counted.where("is_tangled")))
+    return by_day(days.repartition(task_count(figures), *RUN))
+
+
+def _distinct_figures(snapshots: DataFrame, reach: float) -> DataFrame:
+    """The figures in title order, with the number of their `scrape` unless they have a `share`.
+
+    A title with one figure a day and no jump is one chain, and needs no search to show that. Any
+    other `is_tangled`, as is one that is too large to be judged by one task.
+    """
+    lines = chart_lines(snapshots).where(F.col("title").isNotNull())
+    titles = snapshots.select("release_year", "release_group").toDF(*TITLE)
+    day, is_readable = F.col("scraped_date"), F.col("is_readable")
+    in_order = Window.partitionBy(*TITLE, "share", is_readable).orderBy(day)
+    whole_run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_break = (
+        F.isnotnull("share")
+        | (F.row_number().over(in_order) > F.dense_rank().over(in_order))
+        | (F.abs(level() - F.lag(level()).over(in_order)) > reach)
+    )
+    return (
+        gather_groups(lines, titles, FIGURE)
+        .groupBy(*FIGURE, "share")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("is_readable", F.isnotnull("gross"))
+        .withColumns({"scrape": F.dense_rank().over(in_order), "is_break": is_break})
+        .withColumn("is_tangled", is_readable & (F.count_if("is_break").over(whole_run) > 0))
+        .drop("is_readable", "is_break")
+    )
+
+
+def _as_vertices(figures: DataFrame) -> DataFrame:
+    """Give every figure its `scrape` and a `vertex`. Figures near in gross get near numbers.
+
+    Most links then stay inside one block of the search for components.
+    """
+    day = [*TITLE, "scraped_date"]
+    calendars = figures.where(F.isnotnull("share")).select(*day).distinct()
+    calendars = calendars.withColumn("place", F.row_number().over(along_run()))
+    return (
+        splittable_join(figures, materialize(calendars, "calendars"), day, "left")
+        .withColumn("scrape", F.coalesce("place", "scrape"))
+        .drop("share", "place")
+        .orderBy(*TITLE, "gross", "scraped_date")
+        .withColumn("vertex", F.monotonically_increasing_id())
+    )
 
 
 def _links(figures: DataFrame, reach: float) -> DataFrame:
     """The edges `a`, `b` between the figures of one path."""
-    nearest = materialize(_nearest_figures(figures), "nearest")
-    backwards = nearest.select("b", "a", -F.col("offset")).toDF("a", "b", "offset")
-    mutual = nearest.where(F.col("distance") <= reach).join(backwards, ["a", "b", "offset"], "semi")
-    mutual = materialize(mutual.withColumn("ahead", F.col("offset") > 0), "mutual")
-
-    direct = mutual.where("abs(offset) = 1")
-    bridges = (
-        mutual.where("abs(offset) = 2")
-        .join(direct.select("a", "ahead"), ["a", "ahead"], "anti")
-        .join(direct.select("b", "ahead"), ["b", "ahead"], "anti")
+    nearest = materialize(_nearest_figures(figures, reach), "nearest")
+    a, b, ahead = F.col("a"), F.col("b"), F.col("offset") > 0
+    mutual = nearest.where("is_mutual").withColumns(
+        {"a": F.when(ahead, a).otherwise(b), "b": F.when(ahead, b).otherwise(a)}
     )
-    tied = direct.unionByName(bridges).select("a", "b")
-    closest = F.min_by("b", F.struct(F.abs("offset"), "distance", "offset")).alias("b")
-    return tied.union(nearest.join(tied.select("a"), "a", "anti").groupBy("a").agg(closest))
+    direct, across = (mutual.where(F.abs("offset") == gap).select("a", "b") for gap in (1, 2))
+    bridges = across.join(direct.select("a"), "a", "anti").join(direct.select("b"), "b", "anti")
+    tied = direct.unionByName(materialize(bridges, "ties"))
+    partnered = tied.select(F.explode(F.array("a", "b")).alias("a"))
+    alone = nearest.where("not is_mutual").join(partnered, "a", "anti")
+    return tied.union(alone.groupBy("a").agg(F.min_by("b", F.struct("distance", "offset"))))
 
 
-def _nearest_figures(figures: DataFrame) -> DataFrame:
-    """For each figure `a`, the nearest figure `b` of its title up to two scrapes either way.
+def _nearest_figures(figures: DataFrame, reach: float) -> DataFrame:
+    """For each figure `a`, the nearest figure `b` of its title in the scrapes before and after.
 
-    Figures visit those scrapes and are sorted in among the ones that live there, once upwards and
-    once downwards. The scrapes of a dominant title are sorted in slices.
+    A pair `is_mutual` if each is the other's nearest and within `reach`. Such a pair is marked from
+    one of its ends only, and is also listed if it lies two scrapes apart.
+
+    The figures of every two such scrapes are sorted together, once upwards and once downwards.
+    The scrapes of a dominant title are sorted in slices.
     """
-    scrape, offset = [*TITLE, "scrape"], F.col("offset")
-    sliced = has_hot_group(figures, scrape)
-    rows = figures.withColumn("offset", F.explode(F.lit([-2, -1, 0, 1, 2])))
-    rows = rows.withColumn("scrape", F.col("scrape") + offset)
-    for side, sign in (("below", -1), ("above", 1)):
-        window = SlicedWindow(scrape, [-sign * F.col("level"), F.abs(offset), "vertex"], sliced)
-        resident = F.struct((sign * F.col("level")).alias("level"), "vertex")
-        rows = window.with_earlier(window.cut(rows), **{side: least(F.when(offset == 0, resident))})
+    offset, pair = F.col("offset"), [*TITLE, "scrape", "gap"]
+    sliced = has_hot_group(figures, [*TITLE, "scrape"])
+
+    def with_opposite(rows: DataFrame, window: SlicedWindow, name: str, value: Column) -> DataFrame:
+        """Add the least `value` among the earlier rows that belong to the other scrape."""
+        early, late = least(F.when(offset > 0, value)), least(F.when(offset < 0, value))
+        rows = window.with_earlier(rows, early=early, late=late)
+        opposite = F.when(offset > 0, F.col("late")).otherwise(F.col("early"))
+        return rows.withColumn(name, opposite).drop("early", "late")
+
+    offsets = F.explode(F.lit([-2, -1, 1, 2])).alias("offset")
+    rows = figures.select(*TITLE, "scrape", "vertex", level().alias("level"), offsets).withColumns(
+        {"scrape": F.col("scrape") + F.least(offset, F.lit(0)), "gap": F.abs(offset)}
+    )
+    for side, sign, direction in (("below", -1, F.asc), ("above", 1, F.desc)):
+        window = SlicedWindow(pair, [direction("level"), direction("vertex")], sliced)
+        figure = F.struct((sign * F.col("level")).alias("level"), "vertex")
+        rows = with_opposite(window.cut(rows.drop("slice")), window, side, figure)
         distance = (F.col(f"{side}.level") - sign * F.col("level")).alias("distance")
         neighbour = F.struct(distance, F.col(f"{side}.vertex").alias("b"))
-        rows = rows.withColumn(side, F.when(F.isnotnull(side), neighbour)).drop("slice")
-    visits = rows.where(offset != 0).withColumn("nearest", F.least("below", "above"))
-    return visits.select(F.col("vertex").alias("a"), "offset", "nearest.*").dropna()
+        rows = rows.withColumn(side, F.when(F.isnotnull(side), neighbour))
+    rows = rows.withColumn("nearest", F.least("below", "above")).drop("below", "above")
+
+    # Still going downwards, the lower figure of a pair learns which one the upper has chosen.
+    rows = with_opposite(rows, window, "upper", F.struct("level", "vertex", "nearest.b"))
+    is_mutual = F.expr("upper.vertex = nearest.b and upper.b = vertex")
+    is_mutual = (is_mutual & (F.col("nearest.distance") <= reach)).eqNullSafe(True)
+    return (
+        rows.select(F.col("vertex").alias("a"), "offset", "nearest.*", is_mutual.alias("is_mutual"))
+        .where("is_mutual or abs(offset) = 1")
+        .dropna()
+    )

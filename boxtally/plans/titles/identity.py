@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.text import bare_form
 from boxtally.operators.graphs import connected_components
-from boxtally.operators.joins import splittable_join
 from boxtally.operators.ranking import top_rows
+from boxtally.operators.shaping import task_count
 from boxtally.operators.spelling import within_edits
 from boxtally.plans.charts.gross import TITLE, read_snapshots
-from boxtally.plans.charts.paths import figures_on_paths
+from boxtally.plans.charts.paths import figures_on_paths, run_days
 from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import Sheets, sheets_from_tables
 from boxtally.registry import job
-from boxtally.session import run_together
+from boxtally.session import run_together, session_settings
 from boxtally.workspace import materialize
 
 # The longest absence from the chart across which a run can continue.
@@ -52,6 +52,9 @@ EDITS_PER_MOVE = 3
 # The usual size of a step in log gross where none is expected: in a flat run, or downwards.
 LEAST_STEP = 0.01
 
+# Lets a join use sides that are already partitioned by some of its keys.
+_KEEP_PARTITIONS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 class StepModel(NamedTuple):
     """How log gross moves: its `daily` step within a run, and its `spread` between two runs."""
@@ -92,10 +95,8 @@ def chart_runs(snapshots: DataFrame) -> DataFrame:
     three_days = [before, level, F.lead(level).over(along_run)]
     median = sum(three_days) - F.least(*three_days) - F.greatest(*three_days)
     days = (
-        figures_on_paths(snapshots)
-        .where(F.col("title") != "")
-        .groupBy(*TITLE, "path", "scraped_date")
-        .agg(F.log(F.max("gross")).alias("level"), F.sum("row_count").alias("lines"))
+        run_days(figures_on_paths(snapshots).where(F.col("title") != ""))
+        .withColumn("level", F.log("gross"))
         .withColumns({"step": F.abs(level - before), "median": median})
     )
 
@@ -116,7 +117,7 @@ def chart_runs(snapshots: DataFrame) -> DataFrame:
             end_level(F.min_by).alias("first_level"),
             end_level(F.max_by).alias("last_level"),
             F.avg("step").alias("mean_step"),
-            F.sum("lines").alias("chart_rows"),
+            F.sum("row_count").alias("chart_rows"),
         )
         .withColumns({"run": F.concat_ws("/", *TITLE, "path"), "form": _form(F.col("title"))})
     )
@@ -141,9 +142,16 @@ def continuations(runs: DataFrame, max_pause_days: int) -> DataFrame:
         return filed
 
     ends = in_cells("last_date", (1, max_pause_days), "last_level", STEP_RANGE)
-    priors = ends.groupBy(*cell).agg((PRIOR_ODDS / F.count("*")).alias("prior"))
+    starts = in_cells("first_date", (0,), "first_level", (0,))
     # A cell can be so crowded that no revenue would prove a link. Pairing it would find nothing.
-    ends = splittable_join(ends, priors.where(F.col("prior") * model.greatest_ratio > 1), cell)
+    priors = ends.groupBy(*cell).agg((PRIOR_ODDS / F.count("*")).alias("prior"))
+    crowded = materialize(priors.where(F.col("prior") * model.greatest_ratio <= 1), "crowded-cells")
+    # A run's cells of one part travel together, which costs little more than sending one of them.
+    tasks = task_count(ends)
+    ends, starts = (
+        side.join(crowded, cell, "anti").repartition(tasks, "part") for side in (ends, starts)
+    )
+    ends = ends.withColumn("prior", PRIOR_ODDS / F.count("*").over(Window.partitionBy(*cell)))
 
     pause = F.datediff("new.first_date", "old.last_date")
     step = F.col("new.first_level") - F.col("old.last_level")
@@ -154,12 +162,14 @@ def continuations(runs: DataFrame, max_pause_days: int) -> DataFrame:
     edits += (F.col("old.release_year") != F.col("new.release_year")).cast("int") * EDITS_PER_MOVE
     handovers = (
         ends.alias("old")
-        .join(in_cells("first_date", (0,), "first_level", (0,)).alias("new"), cell)
+        .join(starts.alias("new").hint("merge"), cell)
         .where(pause.between(1, max_pause_days) & (odds > 1))
         .select("old.run", "new.run", odds * F.pow(F.lit(ODDS_PER_EDIT), edits - 1))
         .toDF("a", "b", "odds")
         .where(F.col("odds") > 1)
     )
+    with session_settings(runs.sparkSession, _KEEP_PARTITIONS):
+        handovers = materialize(handovers, "handovers")
     for run, partner in ("ba", "ab"):
         handovers = top_rows(handovers, [run], [F.desc("odds"), partner], 1)
     return handovers.select("a", "b", (1 - 1 / (1 + F.col("odds"))).alias("confidence"))

@@ -20,6 +20,10 @@ log = logging.getLogger(__name__)
 # Files of this many rows are large enough not to be worth a shuffle.
 FILE_ROWS = 1_000_000
 
+# The codec of tables with a row per chart line. Others keep the session's: Spark broadcasts a table
+# by the size of its files, and would take a denser one for smaller than it is.
+DENSE = "zstd"
+
 # How Spark names the folder of a null key.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 

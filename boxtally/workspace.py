@@ -53,7 +53,9 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once into a working table, and return a scan of that table.
 
     This cuts the lineage as `checkpoint()` does. In addition later steps read only the columns
@@ -62,7 +64,7 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
