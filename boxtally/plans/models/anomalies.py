@@ -11,19 +11,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boxtally.operators.joins import splittable_join
+from boxtally.operators.shaping import task_count
 from boxtally.plans.charts.gross import TITLE, read_snapshots
-from boxtally.plans.charts.paths import figures_on_paths, level
+from boxtally.plans.charts.paths import RUN, RUN_DAY, figures_on_paths, level, run_days
 from boxtally.registry import job
-from boxtally.sources.parquet import save_table
+from boxtally.sources.parquet import DENSE, save_table
 from boxtally.workspace import materialize, output_folder
 
-RUN = [*TITLE, "path"]
-RUN_DAY = [*RUN, "scraped_date"]
-
 # Each early day of a run is a stage. Later ones are pooled, this many stages per doubling of age.
 STAGES_PER_DOUBLING = 8
 
@@ -36,13 +34,21 @@ ERROR_SCALE = math.log(10)
 # Even in a flat run a miss of this share is unremarkable.
 LEAST_SPREAD = 0.005
 
+# Fewer rows than this are not worth a percentile sketch of their own.
+SKETCH_ROWS = 50_000
+
 
 def along_run() -> WindowSpec:
     return Window.partitionBy(*RUN).orderBy("scraped_date")
 
 
+def sketched_by(stored: DataFrame, *keys: str) -> GroupedData:
+    """Group a stored table for approximate percentiles, which shift with every merge of tasks."""
+    return stored.coalesce(stored.count() // SKETCH_ROWS + 1).groupBy(*keys)
+
+
 def staged_days(figures: DataFrame) -> DataFrame:
-    """Per run and day: its greatest `gross`, its `stage`, and its `step` in level per day.
+    """The `run_days`, each with its `stage` and its `step` in level per day.
 
     Runs that began before scraping did may be older than they seem, and have stages of their own.
     So have those of crowded titles, by the order of their number, as their paths are less sure.
@@ -55,7 +61,7 @@ def staged_days(figures: DataFrame) -> DataFrame:
         (F.col("opened") == F.col("began")).alias("was_running"),
         F.zeroifnull("crowd").alias("crowd"),
     )
-    days = figures.groupBy(*RUN_DAY).agg(F.max("gross").alias("gross"))
+    days = run_days(figures)
     return (
         splittable_join(days, materialize(crowds.where("crowd > 0"), "crowds"), TITLE, "left")
         .withColumns(
@@ -74,7 +80,7 @@ def staged_days(figures: DataFrame) -> DataFrame:
 def with_expected_level(days: DataFrame) -> DataFrame:
     """Add the usual daily `growth` of each day's stage, and the level its neighbours expect."""
     # One row per stage.
-    shape = days.groupBy("stage").agg(F.percentile_approx("step", 0.5, 1000).alias("growth"))
+    shape = sketched_by(days, "stage").agg(F.percentile_approx("step", 0.5, 1000).alias("growth"))
     usual_rise = F.sum(F.zeroifnull(F.col("growth") * F.col("days"))).over(along_run())
     size = F.col("size")
     neighbours = F.array(*(F.lead(size, offset).over(along_run()) for offset in NEIGHBOURS))
@@ -84,7 +90,8 @@ def with_expected_level(days: DataFrame) -> DataFrame:
     # Of two middle values the nearer counts, so that one wrong neighbour cannot condemn a figure.
     median = F.when(F.abs(high - size) < F.abs(low - size), high).otherwise(low)
     return (
-        days.join(F.broadcast(shape), "stage")
+        days.repartition(task_count(days), *RUN)
+        .join(F.broadcast(shape), "stage")
         .withColumn("size", level() - usual_rise)
         .withColumn("sizes", F.sort_array(neighbours, asc=False))
         .withColumn("expected", level() + median - size)
@@ -92,6 +99,14 @@ def with_expected_level(days: DataFrame) -> DataFrame:
     )
 
 
+def figures_of_days(figures: DataFrame, days: DataFrame) -> DataFrame:
+    """Every figure with the columns of its day. A day with one figure needs no join for that."""
+    crowded = days.where("figure_count > 1").drop("gross", "row_count")
+    several = splittable_join(figures.where("is_tangled").drop("is_tangled"), crowded, RUN_DAY)
+    several = materialize(several, "crowded-days")
+    return days.where("figure_count = 1").unionByName(several).drop("figure_count")
+
+
 def error_probability(miss: Column, spread: Column) -> Column:
     """Bayes' rule between a right figure (Student's t, 3 degrees) and a wrong one (Laplace)."""
     if_right = 2 / (math.pi * math.sqrt(3) * spread * (1 + (miss / spread) ** 2 / 3) ** 2)
@@ -109,11 +124,11 @@ def gross_anomaly_scores(
     is certainly wrong.
     """
     figures = figures_on_paths(read_snapshots(spark, data_dir)).where(F.isnotnull("gross"))
-    days = with_expected_level(materialize(staged_days(figures), "days"))
-    figures = materialize(splittable_join(figures, days.drop("gross"), RUN_DAY), "levels")
+    days = with_expected_level(materialize(staged_days(figures), "days", compression=DENSE))
+    figures = figures_of_days(figures, materialize(days, "levels", compression=DENSE))
     miss = level() - F.col("expected")
     usual_miss = F.greatest(F.percentile_approx(F.abs(miss), 0.8, 1000), F.lit(LEAST_SPREAD))
-    model = figures.groupBy("stage", "growth").agg(usual_miss.alias("spread"))
+    model = sketched_by(figures, "stage", "growth").agg(usual_miss.alias("spread"))
     model = save_table(model, output_folder(spark, out_dir), "run_shape")
     score = F.when(F.col("gross") < 0, 1.0).otherwise(
         F.coalesce(error_probability(miss, F.col("spread")), F.lit(1 / FIGURES_PER_ERROR))
