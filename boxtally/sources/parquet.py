@@ -44,14 +44,18 @@ class RowCountError(RuntimeError):
 
 
 def write_table(
-    rows: DataFrame, out_dir: str, name: str, partition_by: str | list[str] | None = None
+    rows: DataFrame,
+    out_dir: str,
+    name: str,
+    partition_by: str | list[str] | None = None,
+    compression: str | None = None,
 ) -> None:
     """Replace the table `name` under `out_dir`.
 
     For tables that a rerun rebuilds: a stop midway leaves the table empty until then.
     """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(f"{out_dir}/{name}", partitionBy=partition_by)
+    writer.parquet(f"{out_dir}/{name}", partitionBy=partition_by, compression=compression)
 
 
 def save_table(
@@ -66,7 +70,8 @@ def save_named_table(rows: DataFrame, out_dir: str, name: str, table: str) -> Da
     """`save_table`, which also makes it the catalog's `table` and reads it back by that name."""
     # The catalog would take a relative path to lie in its warehouse.
     filesystem, path = files.locate(rows.sparkSession, f"{out_dir}/{name}")
-    rows.write.saveAsTable(table, "parquet", "overwrite", path=str(filesystem.makeQualified(path)))
+    writer = rows.write.option("compression", DENSE)
+    writer.saveAsTable(table, "parquet", "overwrite", path=str(filesystem.makeQualified(path)))
     return rows.sparkSession.table(table)
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boxtally import limits
+from boxtally.operators.joins import splittable_join
 from boxtally.sources import files
 from boxtally.sources.literals import small_table
-from boxtally.sources.parquet import clustered, partition_extents, write_table
+from boxtally.sources.parquet import DENSE, as_extents, clustered, measure_extents, write_table
 from boxtally.sources.tables import check_every_file, schema_of
 
 FOLDER_KEYS = ("release_year", "scraped_date")
@@ -37,11 +39,12 @@ def write_snapshot_lake(snapshots: DataFrame, out_dir: str, year: int | None = N
     lake, stored = f"{out_dir}/snapshots", snapshots.withColumnsRenamed(SOURCE_HEADERS)
     if year is not None:
         stored = stored.where(F.col("release_year") == year)
-    stored = clustered(stored, FOLDER_KEYS, partition_extents(stored, FOLDER_KEYS))
+    stored = _by_folder(stored)
     if year is None:
-        write_table(stored, out_dir, "snapshots", list(FOLDER_KEYS))
+        write_table(stored, out_dir, "snapshots", list(FOLDER_KEYS), DENSE)
     else:
-        write_table(stored.drop("release_year"), lake, f"release_year={year}", "scraped_date")
+        stored = stored.drop("release_year")
+        write_table(stored, lake, f"release_year={year}", "scraped_date", DENSE)
     return lake
 
 
@@ -76,6 +79,30 @@ def read_snapshot_lake(
     )
 
 
+def _by_folder(snapshots: DataFrame) -> DataFrame:
+    """Arrange snapshots for writing few files to each folder.
+
+    Most of a scrape lands at once, but a few late lines scatter it over the whole input. So each
+    folder's largest delivery is judged alone, and stays where it is if it arrives grouped.
+    """
+    spark, delivery = snapshots.sparkSession, [*FOLDER_KEYS, "landed_at"]
+    largest = F.max(F.struct("row_count", "splits", "landed_at")).alias("largest")
+    folders = (
+        measure_extents(snapshots, delivery)
+        .groupBy(*FOLDER_KEYS)
+        .agg(largest, F.sum("row_count").alias("folder_rows"))
+        .select(*FOLDER_KEYS, "largest.*", "folder_rows")
+        .collect()
+    )
+    extents = as_extents(folders, FOLDER_KEYS)
+    if sum(folder.folder_rows for folder in folders) <= limits.hot_group_rows(spark):
+        return clustered(snapshots, FOLDER_KEYS, extents)
+    keys = ([folder[name] for name in delivery] for folder in folders)
+    main = F.broadcast(small_table(spark, keys, snapshots.select(*delivery).schema))
+    bulk, rest = (splittable_join(snapshots, main, delivery, how) for how in ("semi", "anti"))
+    return clustered(bulk, FOLDER_KEYS, extents).union(clustered(rest, FOLDER_KEYS))
+
+
 def _stored_schema() -> T.StructType:
     schema = T.StructType()
     for header in SOURCE_HEADERS.values():
