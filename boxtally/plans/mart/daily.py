@@ -9,14 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxtally.operators.groups import gather_groups
 from boxtally.plans.mart import build
 from boxtally.plans.mart.build import DRAFT_YEAR
 from boxtally.plans.mart.sheets import WORKSHEETS, land_sheets, sheets_from_grids
 from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.sources import files
-from boxtally.sources.parquet import save_named_table, save_table
-from boxtally.sources.publication import publication_address, publish, read_publication
+from boxtally.sources.parquet import DENSE, save_named_table, save_table
+from boxtally.sources.publication import publication_address, publish, read_publication, render_text
 from boxtally.sources.snapshots import read_snapshot_lake, write_snapshot_lake
 from boxtally.sources.tables import check_table, read_table
 from boxtally.workspace import materialize, new_table_name, output_folder
@@ -122,14 +123,17 @@ def publish_with_changes(mart: DataFrame, out_dir: str) -> DataFrame:
     spark, root = mart.sparkSession, f"{out_dir}/publication"
     before = None
     if files.exists(spark, f"{publication_address(root)}/*.csv"):
-        before = materialize(read_publication(spark, root), "last-publication")
+        before = materialize(read_publication(spark, root), "last-publication", compression=DENSE)
     after = _publish(mart, out_dir)
-    both = after.withColumn("is_new", F.lit(True))
+    both, titles = after.withColumn("is_new", F.lit(True)), render_text(mart.select("title"))
     if before is not None:
         both = both.unionByName(before.withColumn("is_new", F.lit(False)))
+        titles = titles.union(before.select("title"))
     was, now = F.col("was"), F.col("now")
+    # A title's rows are much alike. Sent to one task they compress well, and are summed up there.
     return (
-        both.groupBy(*after.columns)
+        gather_groups(both, titles, after.columns)
+        .groupBy(*after.columns, "share")
         .agg(F.count_if(~F.col("is_new")).alias("was"), F.count_if("is_new").alias("now"))
         .groupBy("title")
         .agg(

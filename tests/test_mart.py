@@ -16,6 +16,7 @@ from boxtally.plans.mart.daily import (
     box_office_daily_publish,
     box_office_mart,
     land_snapshots,
+    publish_with_changes,
     refresh_mart,
     republish_with_changes,
 )
@@ -28,6 +29,7 @@ from boxtally.plans.mart.sheets import (
     pick_multipliers,
     sheets_from_tables,
 )
+from boxtally.sources.literals import small_table
 from boxtally.sources.publication import read_publication
 from boxtally.sources.tables import MissingColumnsError
 from tests.awkward import awkward_tables
@@ -231,3 +233,18 @@ def test_rejected_grids_are_quarantined_whole_with_their_reason(spark, tmp_path,
         [(2, "ragged_rows"), (2, "ragged_rows"), (3, "unknown_worksheet"), (4, "no_header")]
         + [(5, "missing_column"), (6, "repeated_column")],
     )
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_publications_are_compared_in_one_shuffle(spark, out_dir, request, capsys, is_hot):
+    if is_hot:
+        request.getfixturevalue("tiny_limits")
+    schema, same = "title string, revenue int", [("Same", 1), ("", None)]
+    first = [(None, number) for number in range(20)] + [("Less", 1)] * 3 + same
+    second = [("None", number) for number in range(5, 30)] + [("Less", 1)] + same
+    for rows in (first, second):
+        changes = publish_with_changes(small_table(spark, rows, schema), out_dir)
+    changes.explain()
+    # The counts of a hot title's shares take a second one.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1 + is_hot
+    assert_same_rows(changes, [(None, 20, 25, 10, 5), ("Less", 3, 1, 0, 2)])
