@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from boxtally.functions.aggregates import last_amount
 from boxtally.operators.changes import changes_between_versions
 from boxtally.operators.merge import deliveries, merge_into
+from boxtally.operators.shaping import task_count
 from boxtally.plans.charts.gross import (
     TITLE,
     along_run,
@@ -27,18 +28,26 @@ DELIVERY_CUTOFFS = (date(2025, 2, 1), date(2025, 4, 1))
 
 
 def gross_ranges(snapshots: DataFrame) -> DataFrame:
-    """One row per stretch of a title's run with an unchanged gross."""
-    changed = ~F.col("gross").eqNullSafe(F.lag("gross").over(along_run()))
-    stretches = (
-        daily_gross(snapshots)
-        .withColumn("changed_on", F.when(changed, F.col("scraped_date")))
-        .withColumn("valid_from", F.max("changed_on").over(along_run()))
-        .groupBy(*TITLE, "valid_from", "gross")
-        .agg(F.count("*").alias("days_seen"))
-    )
-    valid_to = F.lead("valid_from").over(Window.partitionBy(*TITLE).orderBy("valid_from"))
-    return stretches.select(
-        *TITLE, "valid_from", valid_to.alias("valid_to"), "gross", "days_seen"
+    """One row per stretch of a title's run with an unchanged gross.
+
+    Only the first day of each stretch is kept. Its length follows from the place of the next one
+    among the title's days, so one sort serves every step.
+    """
+    whole_run = along_run().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = daily_gross(snapshots).repartition(task_count(snapshots), *TITLE)
+    first_days = days.withColumns(
+        {
+            "changed": ~F.col("gross").eqNullSafe(F.lag("gross").over(along_run())),
+            "place": F.row_number().over(along_run()),
+            "end": F.count("*").over(whole_run) + 1,
+        }
+    ).where("changed")
+    return first_days.select(
+        *TITLE,
+        F.col("scraped_date").alias("valid_from"),
+        F.lead("scraped_date").over(along_run()).alias("valid_to"),
+        "gross",
+        (F.coalesce(F.lead("place").over(along_run()), "end") - F.col("place")).alias("days_seen"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from boxtally.operators.joins import left_join, splittable_join
 from boxtally.operators.ranking import newest
 from boxtally.plans.basketball.players import player_rolling_form
+from boxtally.plans.charts.history import gross_ranges
 from boxtally.plans.charts.quality import faulty_rows
 from boxtally.plans.charts.trends import daily_takings
 from boxtally.plans.lake.datasets import PLAYER_GAME_LOGS, with_partition_keys
@@ -99,3 +101,16 @@ def test_money_is_read_in_methods_short_enough_to_be_compiled(spark, sample_dir,
         for rows in (mart_of(spark, sample_dir), faulty, daily_takings(spark, sample_dir)):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
             assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_gross_history_sorts_once_in_tasks_of_bounded_size(spark, tmp_path, plan):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    days = list(enumerate(["$1", "$1", "$2", "$1", "$1"], 1))
+    lines = [snapshot(str(title), gross, day) for title in range(tasks) for day, gross in days]
+    snapshots = read_table(spark, write_tables(tmp_path, chart_snapshots=lines), "chart_snapshots")
+    assert plan(gross_ranges(snapshots), "simple").count("Sort [") == 1
+    with patch("boxtally.operators.shaping.ROWS_PER_TASK", len(days)):
+        ranges = gross_ranges(snapshots)
+    assert ranges.rdd.getNumPartitions() == tasks
+    history = ranges.where("title = '0'").orderBy("valid_from").collect()
+    assert [(row.gross, row.days_seen) for row in history] == [(1, 2), (2, 1), (1, 2)]
