mart_named_tables: prepare the inputs once for all draft years

Symptom: Every draft year checked the raw files, landed the whole snapshot lake and combined the sheets again, though none of that depends on the year.
Evidence: At 10 times sf0.1 the 3.07 million snapshot rows were scanned eight times, and the second year's preparation was 12.7 of the 49.5 million rows read.
Fix: replace_named_tables takes earlier_years and prepares once for all of them. Each year still builds its mart and replaces all nine tables, which are still read back by name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1565 -> 1313 s, shuffle 4.95 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 7.17 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 7374 -> 5630 s, shuffle 38.83 -> 27.55 GB, spill 0.11 -> 0.13 GB, read 65.15 -> 54.45 GB, longest task 43 -> 39 s, peak JVM execution memory of a task 2351 -> 2418 MB; with hot keys, at 1 GB of input CPU 1682 -> 1205 s, shuffle 4.68 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 6.91 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -25,14 +25,17 @@ def replace_named_tables(
     out_dir: str,
     year: int = build.DRAFT_YEAR,
     database: str | None = None,
+    earlier_years: Sequence[int] = (),
 ) -> DataFrame:
     """Replace the mart and its eight intermediate tables in the catalog, and list their columns.
 
     The tables belong to `database`, or to the session's current one, and lie under `out_dir`.
+    All nine are first replaced for each of `earlier_years` in turn. The checked inputs, the lake
+    and the sheets' terms do not depend on the year, so they are prepared only once.
     """
     check_inputs(spark, data_dir)
     raw, sheets = snapshot_lake_scan(spark, data_dir, out_dir), sheets_from_tables(spark, data_dir)
-    scraped, manual = build.figures_of_year(raw, year), build.manual_figures(sheets.manual_adds)
+    manual, terms = build.manual_figures(sheets.manual_adds), build.title_terms(sheets)
     tables = {
         "raw_snapshots": raw,
         "clean_snapshots": cleaned_snapshots(raw),
@@ -40,14 +43,16 @@ def replace_named_tables(
         "ratings": sheets.ratings,
         "manual_adds": type_manual_adds(sheets.manual_adds),
         **split_rules(sheets.rules)._asdict(),
-        "mart": build.mart_rows(scraped, manual, build.title_terms(sheets)),
     }
 
     def replace(name: str) -> DataFrame:
         qualified = f"{database}.{name}" if database else name
         return _column_report(name, save_named_table(tables[name], out_dir, name, qualified))
 
-    return reduce(DataFrame.union, run_together(spark, (partial(replace, name) for name in tables)))
+    for draft_year in (*earlier_years, year):
+        tables["mart"] = build.mart_rows(build.figures_of_year(raw, draft_year), manual, terms)
+        reports = run_together(spark, (partial(replace, name) for name in tables))
+    return reduce(DataFrame.union, reports)
 
 
 @job
@@ -59,7 +64,7 @@ def mart_named_tables(
 ) -> DataFrame:
     """Replace the named tables for one draft year after another, and list what they then hold."""
     out_dir = output_folder(spark, out_dir)
-    return [replace_named_tables(spark, data_dir, out_dir, year) for year in years][-1]
+    return replace_named_tables(spark, data_dir, out_dir, years[-1], earlier_years=years[:-1])
 
 
 def _column_report(name: str, table: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -10,6 +11,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from boxtally.plans.mart import build, named
 from boxtally.plans.mart.backfill import mart_all_years
 from boxtally.plans.mart.build import title_terms
 from boxtally.plans.mart.daily import (
@@ -22,7 +24,7 @@ from boxtally.plans.mart.daily import (
 )
 from boxtally.plans.mart.exports import sheet_grid_load
 from boxtally.plans.mart.incremental import mart_incremental_refresh
-from boxtally.plans.mart.named import mart_named_tables
+from boxtally.plans.mart.named import mart_named_tables, replace_named_tables
 from boxtally.plans.mart.sheets import (
     draft_rules_split,
     land_sheets,
@@ -40,6 +42,11 @@ from tests.rows import add_file, changed_folders, data_files, snapshot, write_ta
 JANUARY_1 = datetime(2025, 1, 1)
 
 
+def calls_to(module, name: str):
+    """Record the calls of a module's function, which still does its work."""
+    return patch.object(module, name, wraps=getattr(module, name))
+
+
 def test_mart_applies_overrides_exclusions_and_multipliers(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
@@ -143,6 +150,30 @@ def test_named_tables_hold_the_last_run_alone(spark, tmp_path, out_dir):
     assert_matches_definition(spark.sql("SELECT * FROM mart"), data_dir, "box_office_mart")
 
 
+def test_every_year_replaces_all_named_tables_from_inputs_prepared_once(spark, tmp_path, out_dir):
+    lines = [snapshot("A"), *[snapshot(None, None, release_year=2024)] * 2]
+    with (
+        calls_to(named, "check_inputs") as checks,
+        calls_to(named, "snapshot_lake_scan") as landings,
+        calls_to(build, "title_terms") as terms,
+        calls_to(named, "save_named_table") as saves,
+    ):
+        mart_named_tables(spark, write_tables(tmp_path, chart_snapshots=lines), out_dir)
+    assert (checks.call_count, landings.call_count, terms.call_count) == (1, 1, 1)
+    saved = [(name, rows) for (rows, _, name, _), _ in saves.call_args_list]
+    assert list(Counter(name for name, _ in saved).values()) == [2] * 9
+    marts = [rows_of(rows.select("title", "revenue")) for name, rows in saved if name == "mart"]
+    assert marts == [[(None, 0)] * 2, [("A", 100)]]
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_earlier_year_leaves_no_trace_in_the_named_tables(spark, request, out_dir, tables):
+    data_dir = request.getfixturevalue(tables)
+    alone = rows_of(replace_named_tables(spark, data_dir, out_dir))
+    assert_same_rows(mart_named_tables(spark, data_dir, out_dir), alone)
+    assert_matches_definition(spark.table("mart"), data_dir, "box_office_mart")
+
+
 def test_stopped_publication_leaves_the_last_one_until_a_retry(spark, tmp_path, out_dir, caplog):
     yesterday = write_tables(tmp_path / "yesterday", chart_snapshots=[snapshot("Old")])
     today = write_tables(tmp_path / "today", chart_snapshots=[snapshot("New")] * 2)
