@@ -16,14 +16,17 @@ from boxtally.workspace import materialize, materialize_measuring
 SAMPLE_ROWS = 200_000
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str], tasks: int | None = None) -> DataFrame | None:
+def hot_groups(
+    rows: DataFrame, group: Sequence[str], tasks: int | None = None, size: int | None = None
+) -> DataFrame | None:
     """The keys of the groups that are large, and larger than an even share of a shuffle, if any.
 
     So there are fewer of them than shuffle partitions, or than `tasks`. Sizes are estimated from a
     sample, which shuffles little however big the table is. The answer only ever chooses a plan.
+    The rows are counted first unless their number is given as `size`.
     """
     spark = rows.sparkSession
-    large, size = limits.hot_group_rows(spark), rows.count()
+    large, size = limits.hot_group_rows(spark), (rows.count() if size is None else size)
     if size <= large:
         return None
     fraction = min(1.0, SAMPLE_ROWS / size)
@@ -51,15 +54,18 @@ def hot_groups_apart(
     return compute(ordinary, False).unionByName(compute(heavy, True))
 
 
-def gather_groups(rows: DataFrame, keys: DataFrame, split_by: Sequence[str]) -> DataFrame:
+def gather_groups(
+    rows: DataFrame, keys: DataFrame, split_by: Sequence[str], size: int | None = None
+) -> DataFrame:
     """Shuffle each ordinary group to one task, and deal out a hot one by the columns `split_by`.
 
     `keys` is a cheap scan of just the group columns, by which the groups are measured. The added
     column `share` is null in an ordinary group. Aggregations and windows whose keys include the
-    group and `share` then need no shuffle of their own.
+    group and `share` then need no shuffle of their own. A caller that knows the number of rows
+    gives it as `size`, which saves counting them.
     """
-    group, tasks = keys.columns, task_count(keys)
-    hot = hot_groups(keys, group, tasks)
+    group, tasks = keys.columns, task_count(keys, size)
+    hot = hot_groups(keys, group, tasks, size)
     if hot is None:
         return rows.repartition(tasks, *group).withColumn("share", F.lit(None).cast("int"))
     marked = splittable_join(rows, F.broadcast(hot.withColumn("share", F.lit(0))), group, "left")

@@ -32,10 +32,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(limits.shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
 
 
-def task_count(stored: DataFrame) -> int:
+def task_count(stored: DataFrame, size: int | None = None) -> int:
     """How many tasks keep all cores busy and have at most `ROWS_PER_TASK` of a stored table each.
 
     Adaptive execution sizes tasks by compressed bytes, which say little about a sort's memory.
+    The rows are counted unless their number is given as `size`.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(stored.count() / ROWS_PER_TASK))
+    size = stored.count() if size is None else size
+    return max(cores, math.ceil(size / ROWS_PER_TASK))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.operators.groups import gather_groups
@@ -30,6 +31,13 @@ MART_TABLE = "box_office_mart"
 Grids = Sequence[tuple[str, str]]
 
 
+class _Published(NamedTuple):
+    """A publication as it is read from its address, and the number of rows written there."""
+
+    rows: DataFrame
+    row_count: int
+
+
 @job
 def refresh_mart(
     spark: SparkSession,
@@ -58,7 +66,7 @@ def refresh_and_publish(
     table: str = MART_TABLE,
 ) -> DataFrame:
     """Replace the saved mart and then its publication, and return the published rows."""
-    return _publish(refresh_mart(spark, lake, grids, out_dir, year, table), out_dir)
+    return _publish(refresh_mart(spark, lake, grids, out_dir, year, table), out_dir).rows
 
 
 def check_inputs(spark: SparkSession, data_dir: str) -> None:
@@ -111,7 +119,7 @@ def box_office_daily_publish(
     Readers see the old publication until the new one is whole. The result is read back from it.
     """
     out_dir = output_folder(spark, out_dir)
-    return _publish(box_office_mart(spark, data_dir, out_dir, year), out_dir)
+    return _publish(box_office_mart(spark, data_dir, out_dir, year), out_dir).rows
 
 
 def publish_with_changes(mart: DataFrame, out_dir: str) -> DataFrame:
@@ -121,18 +129,18 @@ def publish_with_changes(mart: DataFrame, out_dir: str) -> DataFrame:
     change are left out, and a first publication only adds rows.
     """
     spark, root = mart.sparkSession, f"{out_dir}/publication"
-    before = None
-    if files.exists(spark, f"{publication_address(root)}/*.csv"):
-        before = materialize(read_publication(spark, root), "last-publication", compression=DENSE)
-    after = _publish(mart, out_dir)
-    both, titles = after.withColumn("is_new", F.lit(True)), render_text(mart.select("title"))
-    if before is not None:
-        both = both.unionByName(before.withColumn("is_new", F.lit(False)))
-        titles = titles.union(before.select("title"))
+    if not files.exists(spark, f"{publication_address(root)}/*.csv"):
+        return _all_added(_publish(mart, out_dir).rows)
+    copied = Observation()
+    last = read_publication(spark, root).observe(copied, F.count("*").alias("rows"))
+    before = materialize(last, "last-publication", compression=DENSE)
+    after, row_count = _publish(mart, out_dir)
+    new, old = after.withColumn("is_new", F.lit(True)), before.withColumn("is_new", F.lit(False))
+    titles = render_text(mart.select("title")).union(before.select("title"))
     was, now = F.col("was"), F.col("now")
     # A title's rows are much alike. Sent to one task they compress well, and are summed up there.
     return (
-        gather_groups(both, titles, after.columns)
+        gather_groups(new.unionByName(old), titles, after.columns, row_count + copied.get["rows"])
         .groupBy(*after.columns, "share")
         .agg(F.count_if(~F.col("is_new")).alias("was"), F.count_if("is_new").alias("now"))
         .groupBy("title")
@@ -190,8 +198,19 @@ def _replace_mart(
     return save_named_table(build.mart_rows(scraped, manual, terms), out_dir, "mart", table)
 
 
-def _publish(mart: DataFrame, out_dir: str) -> DataFrame:
+def _publish(mart: DataFrame, out_dir: str) -> _Published:
     root = f"{out_dir}/publication"
     row_count = publish(mart, root)
     log.info("published %d rows to %s", row_count, publication_address(root))
-    return read_publication(mart.sparkSession, root)
+    return _Published(read_publication(mart.sparkSession, root), row_count)
+
+
+def _all_added(published: DataFrame) -> DataFrame:
+    """The changes of a first publication, which has no rows to be compared with."""
+    none, every = F.lit(0).cast("bigint"), F.count("*")
+    return published.groupBy("title").agg(
+        none.alias("rows_before"),
+        every.alias("rows_after"),
+        every.alias("rows_added"),
+        none.alias("rows_removed"),
+    )

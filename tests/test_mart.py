@@ -279,3 +279,36 @@ def test_publications_are_compared_in_one_shuffle(spark, out_dir, request, capsy
     # The counts of a hot title's shares take a second one.
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1 + is_hot
     assert_same_rows(changes, [(None, 20, 25, 10, 5), ("Less", 3, 1, 0, 2)])
+
+
+def test_comparison_is_sized_by_both_publications_without_counting_them(spark, out_dir):
+    schema, cores = "title string, revenue int", spark.sparkContext.defaultParallelism
+    first = small_table(spark, [(None, 1)] * cores, schema)
+    second = small_table(spark, [(None, 1), ("", None), ("", None)], schema)
+    with (
+        patch("boxtally.operators.shaping.ROWS_PER_TASK", 1),
+        patch.object(type(first), "count", side_effect=AssertionError("a scan only to count")),
+    ):
+        publish_with_changes(first, out_dir)
+        changes = publish_with_changes(second, out_dir)
+    assert changes.rdd.getNumPartitions() == cores + 3
+    assert ("", 0, 2, 2, 0) in rows_of(changes)
+
+
+def test_first_publication_shuffles_only_counts_per_title(spark, out_dir, capsys):
+    rows = [(None, 1), ("None", 1), ("", None), ("A", 1), ("A", 1), ("A", 2)]
+    changes = publish_with_changes(small_table(spark, rows, "title string, revenue int"), out_dir)
+    changes.explain()
+    assert "revenue" not in capsys.readouterr().out
+    assert_same_rows(changes, [(None, 0, 2, 2, 0), ("", 0, 1, 1, 0), ("A", 0, 3, 3, 0)])
+
+
+def test_empty_publications_are_compared_like_any_other(spark, out_dir):
+    blank, reports, types = [(None, None)] * 2, [], set()
+    for rows in ([], [], blank, blank, []):
+        mart = small_table(spark, rows, "title string, revenue int")
+        changes = publish_with_changes(mart, out_dir)
+        reports.append(rows_of(changes))
+        types.add(tuple(changes.dtypes))
+    assert reports == [[], [], [(None, 0, 2, 2, 0)], [], [(None, 2, 0, 0, 2)]]
+    assert len(types) == 1
