mart_sheet_edit_patch: patch in one pass over the mart and over the terms

Symptom: A sheet edit copied the whole mart to a working table and read it back to store it, and compared the old and new terms once in each direction.
Evidence: At 10 times sf0.1 the copy wrote and reread 2,040,205 rows, and the comparison took four scans and 19 MB of shuffle.
Fix: The patched rows go straight into the mart's partitions, which Spark swaps in after the last task; a partition left without rows is emptied. One signed count finds the edited titles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1476 -> 1118 s, shuffle 4.33 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.48 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 6770 -> 4576 s, shuffle 30.75 -> 30.19 GB, spill 0.18 -> 0.34 GB, read 26.90 -> 22.68 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 2519 -> 2150 MB; with hot keys, at 1 GB of input CPU 1403 -> 1247 s, shuffle 3.90 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.34 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.operators.joins import splittable_join
@@ -16,6 +16,7 @@ from boxtally.plans.mart.sheets import Sheets, fingerprint, sheets_from_tables
 from boxtally.registry import job
 from boxtally.session import run_together
 from boxtally.sources import files, parquet
+from boxtally.sources.literals import small_table
 from boxtally.sources.tables import read_table
 from boxtally.workspace import materialize, output_folder
 
@@ -76,15 +77,32 @@ class IncrementalMart:
         """Rebuild the manual rows, and the titles whose terms differ from the saved ones."""
         new = self._terms.rows
         old = self._spark.read.schema(new.schema).parquet(f"{self._root}/terms")
-        edited = old.exceptAll(new).union(new.exceptAll(old)).select("title").distinct()
-        edited = materialize(edited, "edited-titles")
+        edited = materialize(edited_titles(old, new), "edited-titles")
         as_charted = edited.toDF("release_group")
         affected = splittable_join(snapshots, as_charted, as_charted.columns, "semi")
         rebuilt = self._rows(affected, with_manual=True)
         scraped = self._stored(rebuilt).where(F.col("scrape") != MANUAL)
         patched = splittable_join(scraped, edited, ["title"], "anti").unionByName(rebuilt)
-        staged = parquet.clustered(materialize(patched, "patched-mart"), ["scrape"])
-        parquet.write_table(staged, self._root, "rows", "scrape")
+        self._replace_all(patched)
+
+    def _replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the whole mart. They may be read from it, and need no copy in between.
+
+        Spark swaps partitions in only after the last task has ended. It leaves alone those that
+        get no row, so they are emptied afterwards.
+        """
+        table, written = f"{self._root}/rows", Observation()
+        # Observed after the shuffle: Spark drops an empty shuffle with the metrics below it.
+        (
+            parquet.clustered(rows, ["scrape"])
+            .observe(written, F.collect_set("scrape").alias("scrapes"))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(table, "overwrite", "scrape")
+        )
+        filled = {f"scrape={scrape}" for scrape in written.get["scrapes"]}
+        no_rows = small_table(self._spark, [], rows.drop("scrape").schema)
+        for folder in set(files.matching(self._spark, table, "scrape=*")) - filled:
+            parquet.write_table(no_rows, table, folder)
 
     def _rows(self, snapshots: DataFrame, with_manual: bool) -> DataFrame:
         scrape = F.col("loaded_date").cast("date").cast("string")
@@ -98,6 +116,19 @@ class IncrementalMart:
         files.write_text(self._spark, f"{self._root}/progress.json", json.dumps(progress))
 
 
+def edited_titles(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each `title` with a row that is more frequent in one version of the terms than the other."""
+    return (
+        old.withColumn("gained", F.lit(-1))
+        .unionByName(new.withColumn("gained", F.lit(1)))
+        .groupBy(*new.columns)
+        .agg(F.sum("gained").alias("gained"))
+        .where("gained != 0")
+        .select("title")
+        .distinct()
+    )
+
+
 @job
 def mart_incremental_refresh(
     spark: SparkSession,

@@ -11,7 +11,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from boxtally.plans.mart import build, named
+from boxtally.plans.mart import build, incremental, named
 from boxtally.plans.mart.backfill import mart_all_years
 from boxtally.plans.mart.build import title_terms
 from boxtally.plans.mart.daily import (
@@ -23,7 +23,7 @@ from boxtally.plans.mart.daily import (
     republish_with_changes,
 )
 from boxtally.plans.mart.exports import sheet_grid_load
-from boxtally.plans.mart.incremental import mart_incremental_refresh
+from boxtally.plans.mart.incremental import edited_titles, mart_incremental_refresh
 from boxtally.plans.mart.named import mart_named_tables, replace_named_tables
 from boxtally.plans.mart.sheets import (
     draft_rules_split,
@@ -228,6 +228,59 @@ def test_edited_sheet_rebuilds_only_its_titles_in_the_incremental_mart(spark, tm
     )
 
 
+def test_patch_makes_no_working_copy_of_the_mart(spark, tmp_path, out_dir):
+    lines = [snapshot("A"), snapshot("B")]
+    with calls_to(incremental, "materialize") as copies:
+        for rated in ("R", "PG"):
+            tables = {"chart_snapshots": lines, "movie_ratings": [("A", rated, "")]}
+            data_dir = write_tables(tmp_path / rated, **tables)
+            mart = mart_incremental_refresh(spark, data_dir, out_dir, cutoffs=[])
+    assert_same_rows(mart.select("title", "rated"), [("A", "PG"), ("B", None)])
+    assert [call.args[0].columns for call in copies.call_args_list] == [["title"]]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_patch_empties_partitions_and_fills_them_again(spark, tmp_path, out_dir, request, is_large):
+    if is_large:
+        request.getfixturevalue("tiny_limits")
+    lines = [snapshot("A"), snapshot("A"), snapshot("B", day=2), snapshot(None, None, day=3)]
+    versions = [
+        {"manual_adds": [("Manual", "5", "", "", "")]},
+        {"draft_rules": [("exclusion", "B", "")]},
+        {"draft_rules": [("exclusion", "A", ""), ("exclusion", "B", "")]},
+        {},
+    ]
+    for number, sheets in enumerate(versions):
+        data_dir = write_tables(tmp_path / str(number), chart_snapshots=lines, **sheets)
+        mart = mart_incremental_refresh(spark, data_dir, out_dir, cutoffs=[])
+        assert_matches_definition(mart, data_dir, "box_office_mart")
+
+
+def test_patch_stopped_before_a_partition_is_emptied_is_healed_by_a_rerun(spark, tmp_path, out_dir):
+    lines, rules = [snapshot("A"), snapshot("B", day=2)], [("exclusion", "B", "")]
+    unedited = write_tables(tmp_path / "unedited", chart_snapshots=lines)
+    edited = write_tables(tmp_path / "edited", chart_snapshots=lines, draft_rules=rules)
+    mart_incremental_refresh(spark, unedited, out_dir, cutoffs=[])
+    with stop_at_write("rows", after=True), pytest.raises(Stopped):
+        mart_incremental_refresh(spark, edited, out_dir, cutoffs=[])
+    mart = mart_incremental_refresh(spark, edited, out_dir, cutoffs=[])
+    assert rows_of(mart.select("title")) == [("A",)]
+
+    healed = data_files(out_dir)
+    mart_incremental_refresh(spark, edited, out_dir, cutoffs=[])
+    assert not changed_folders(healed, out_dir)
+
+
+def test_edited_titles_are_found_in_one_scan_of_each_version(spark, capsys):
+    schema, same = "title string, multiplier float", [("Blank", None), ("NaN", float("nan"))] * 2
+    old = [*same, ("Fewer", 1.0), ("Fewer", 1.0), ("Changed", None), (None, 1.0), ("Zero", 0.0)]
+    new = [*same, ("Fewer", 1.0), ("Changed", 2.0), ("", 1.0), ("Zero", -0.0)]
+    edited = edited_titles(small_table(spark, old, schema), small_table(spark, new, schema))
+    edited.explain()
+    assert capsys.readouterr().out.count("Scan") == 2
+    assert_same_rows(edited, [("Fewer",), ("Changed",), (None,), ("",)])
+
+
 def test_rebuilding_one_year_leaves_the_files_of_the_others(spark, awkward_dir, out_dir):
     before = set(mart_all_years(spark, awkward_dir, out_dir).inputFiles())
     rebuilt = mart_all_years(spark, awkward_dir, out_dir, years=[2024])
